@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundflow.analytics import snapshots
-from fundflow.operators.joins import join_summary
-from fundflow.operators.ordering import top_n, top_ranked_values
+from fundflow.operators.joins import join_lookup
+from fundflow.operators.ordering import top_n
 from fundflow.schemas import HOLDING_KEY, MOVERS, POSITION_KEY, SNAPSHOT_KEY
 
 TOP_PLACES = 5
@@ -61,9 +61,16 @@ def rank_changes(changes: DataFrame, places: int = TOP_PLACES, nulls_first: bool
     after ranking. So unchanged positions outrank every sale, and new positions, whose change is
     null, use up places unless ``nulls_first`` is turned off.
     """
-    ranks = top_ranked_values(changes, SNAPSHOT_KEY, "shares_change", places, nulls_first)
-    ranked = join_summary(changes.where("shares_change != 0"), ranks, [*SNAPSHOT_KEY, "shares_change"])
-    return ranked.select(*HOLDING_KEY, F.col("rank").cast("int").alias("change_rank"), *CHANGES.values())
+    by_change = F.desc_nulls_first("shares_change") if nulls_first else F.desc_nulls_last("shares_change")
+    # Each task passes on only its own top ranks, but with all their ties. Null and zero changes tie in
+    # great numbers, so they are told apart here. That moves no other rank, and they are dropped anyway.
+    tie_break = F.expr("IF(shares_change != 0, NULL, stock_id)")
+    rank = F.rank().over(Window.partitionBy(*SNAPSHOT_KEY).orderBy(by_change, tie_break))
+    return (
+        changes.select(*HOLDING_KEY, rank.alias("change_rank"), *CHANGES.values())
+        .where(F.col("change_rank") <= places)
+        .where("shares_change != 0")
+    )
 
 
 def in_display_order(movers: DataFrame) -> DataFrame:
@@ -89,7 +96,7 @@ def biggest_changes(holdings: DataFrame, start: date, end: date, places: int = T
         .where("from_dt < to_dt")
     )
     ends = spans.withColumn("dt", F.explode(F.array("from_dt", "to_dt")))
-    rows = join_summary(holdings.where(F.col("dt").between(start, end)), ends, SNAPSHOT_KEY)
+    rows = join_lookup(holdings.where(F.col("dt").between(start, end)), ends, SNAPSHOT_KEY)
     changes = rows.groupBy(*POSITION_KEY, "from_dt", "to_dt").agg(
         *[
             F.expr(f"IF(count({measure}) = count(*), sum(IF(dt = to_dt, {measure}, -{measure})), NULL)")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fundflow.analytics.snapshots import load_calendar, with_previous
 from fundflow.functions.numbers import ratio
-from fundflow.operators.joins import join_summary
+from fundflow.operators.joins import join_lookup
 from fundflow.operators.ordering import exact_medians
 from fundflow.schemas import HOLDING_KEY, MEDIAN_PRICE
 from fundflow.session import materialize
@@ -87,7 +87,7 @@ def disagreements(holdings: DataFrame, tolerance: Decimal = Decimal("0.05"), min
     allowed = F.col("price") * F.expr(str(tolerance))
     is_disputed = F.expr("greatest(high - price, price - low)") > allowed
     disputed = daily_prices(holdings).where((F.col("n_funds") >= min_funds) & is_disputed)
-    judged = join_summary(holdings.where("average_price > 0"), disputed, _PRICE_KEY)
+    judged = join_lookup(holdings.where("average_price > 0"), disputed, _PRICE_KEY)
     return judged.where(F.expr("abs(average_price - price)") > allowed).select(
         *HOLDING_KEY,
         "average_price",

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundflow.operators.joins import join_summary
+from fundflow.operators.joins import join_lookup
 from fundflow.schemas import HOLDING_KEY, MEASURES, POSITION_KEY, SNAPSHOT_KEY
 
 
@@ -50,7 +50,7 @@ def latest_snapshots(holdings: DataFrame) -> DataFrame:
 def current_portfolios(holdings: DataFrame) -> DataFrame:
     """Each fund's rows on its own greatest load date, however old that is."""
     newest = holdings.groupBy("etf_id").agg(F.max("dt").alias("dt"))
-    return join_summary(holdings, newest, SNAPSHOT_KEY, "left_semi")
+    return join_lookup(holdings, newest, SNAPSHOT_KEY, "left_semi")
 
 
 def load_calendar(holdings: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def with_previous(holdings: DataFrame, calendar: DataFrame, measures: Sequence[s
     """
     rows = holdings.select(*HOLDING_KEY, *measures)
     if "etf_id" in calendar.columns:
-        dated = join_summary(rows, calendar, SNAPSHOT_KEY)
+        dated = join_lookup(rows, calendar, SNAPSHOT_KEY)
     else:
         dated = rows.join(F.broadcast(calendar), "dt")
     by_date = Window.partitionBy(*POSITION_KEY, *_series(calendar)).orderBy("dt")

@@ -4,18 +4,19 @@ Spark's CSV reader needs one layout for all files and a header on the first line
 neither, so they are cut up with expressions. A quote is special only where it opens a field, and a
 quoted field may hold commas, doubled quotes and line breaks.
 
-All repetition in the patterns is possessive, which keeps matching linear and the stack flat however
-long a file or a field is.
+The patterns read a doubled quote as the end of one quoted run and the start of the next. All their
+repetition is possessive, which keeps matching linear and the stack flat however long a field is.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")){_UNQUOTED}'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
-_BEFORE_RECORD = r"\G(?:\A\x{FEFF})?+(?:\r?\n)*+(?!\z)"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
+_AT_FIELD_START = r"(?<![^,\n])"
+_RECORD = rf'(?:[^"\r\n]++|{_AT_FIELD_START}(?:"[^"]*+"?+)++|"|\r(?!\n))++'
+_FIELD = r'(?:"[^"]*+")*+(?!")[^,]*+'
+_QUOTED_THEN_REST = r'(?s)\A"((?:[^"]++|"")*+)"(.*+)'
 
 
 def split_records(text: Column) -> Column:
@@ -23,12 +24,13 @@ def split_records(text: Column) -> Column:
 
     A quote that never closes makes the rest of the text the last record.
     """
-    return F.regexp_extract_all(text, F.lit(rf"{_BEFORE_RECORD}({_RECORD}(?=\r?\n|\z)|(?s:.++))"), 1)
+    unmarked = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    return F.regexp_extract_all(unmarked, F.lit(_RECORD), 0)
 
 
 def has_open_quote(record: Column) -> Column:
     """Whether a record ends inside a quoted field."""
-    return ~record.rlike(rf"\A{_RECORD}\z")
+    return ~record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 
 
 def starts_with_field(record: Column, value: str) -> Column:
@@ -49,6 +51,11 @@ def split_fields(record: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """The value of a field. Text after a closing quote is kept as it stands."""
-    parts = rf'(?s)\A"({_INSIDE_QUOTES})"(.*+)'
-    inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, parts, 2))).otherwise(field)
+    quote = F.lit('"')
+    has_one_pair = F.locate('"', field, 2) == F.length(field)
+    inside = F.replace(F.regexp_extract(field, _QUOTED_THEN_REST, 1), F.lit('""'), quote)
+    return (
+        F.when(~field.startswith(quote), field)
+        .when(has_one_pair, F.replace(field, quote))
+        .otherwise(F.concat(inside, F.regexp_extract(field, _QUOTED_THEN_REST, 2)))
+    )

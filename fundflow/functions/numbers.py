@@ -1,5 +1,7 @@
 """Parsing, rounding and dividing measures without losing exactness."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -32,7 +34,7 @@ def parse_grouped_number(text: Column) -> Column:
 
 def percent_to_fraction(percent: Column) -> Column:
     """A percentage as a fraction of one. Decimals stay decimals."""
-    return percent / 100
+    return percent * F.lit(Decimal("0.01"))
 
 
 def round_to(value: Column, target: DecimalType) -> Column:

@@ -9,9 +9,13 @@ from fundflow.analytics.movers import TOP_PLACES
 from fundflow.jobs.download import download_files, landed_files
 from fundflow.jobs.ingest import ingest_files
 from fundflow.jobs.reporting import refresh_movers
+from fundflow.schemas import BIGINT, DATE, INT, TEXT, columns
+from fundflow.sources.tables import Table
 from fundflow.sources.warehouse import Warehouse
 from fundflow.sources.web import Fetcher
 
+FUND_OUTCOMES = columns(etf_id=BIGINT, dt=DATE, status=INT, outcome=TEXT)
+
 
 def load_day(
     warehouse: Warehouse, fetch: Fetcher, ignored: DataFrame, load_date: date, places: int = TOP_PLACES
@@ -25,13 +29,21 @@ def load_day(
     if not warehouse.is_finished(load_date):
         downloads = download_files(warehouse, fetch, load_date)
         ingested = ingest_files(warehouse, landed_files(downloads), ignored)
-        warehouse.record("fund_outcomes", _fund_outcomes(downloads, ingested.outcomes))
+        _outcomes_table(warehouse).replace_dates(_final_outcomes(downloads, ingested.outcomes))
         warehouse.mark_finished(load_date)
     refresh_movers(warehouse, places)
 
 
-def _fund_outcomes(downloads: DataFrame, file_outcomes: DataFrame) -> DataFrame:
-    """What became of each catalogued fund: of its file if one landed, or else of its request."""
+def fund_outcomes(warehouse: Warehouse, load_date: date) -> DataFrame:
+    """What became of each catalogued fund in a load: of its file if one landed, or else of its request."""
+    return _outcomes_table(warehouse).read().where(F.col("dt") == load_date)
+
+
+def _outcomes_table(warehouse: Warehouse) -> Table:
+    return warehouse.table("fund_outcomes", FUND_OUTCOMES, by_date=True)
+
+
+def _final_outcomes(downloads: DataFrame, file_outcomes: DataFrame) -> DataFrame:
     of_files = file_outcomes.selectExpr("file_id AS etf_id", "outcome AS file_outcome")
     return downloads.join(of_files, "etf_id", "left").select(
         "etf_id", "dt", "status", F.coalesce("file_outcome", "outcome").alias("outcome")

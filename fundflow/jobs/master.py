@@ -30,9 +30,7 @@ REQUIRED_COLUMNS = {
 
 _PRECEDENCE = ["priority", "row_id"]
 
-_ENVELOPE = (
-    "asset struct<symbol: string, name: string, exchange: string, status: string>, is_complete boolean"
-)
+_ASSET_LIST = "array<struct<symbol: string, name: string, exchange: string, status: string, _end: string>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -46,13 +44,13 @@ class MasterLoad(NamedTuple):
 def decode_broker_feed(feed: DataFrame) -> DataFrame:
     """Add each payload's top-level symbol, name, exchange and status, and ``is_malformed``.
 
-    The JSON parser stops after the first value and would accept anything behind it. Parsing the
-    payload inside an envelope shows whether it was one whole object.
+    The JSON parser stops after the first value and would accept anything behind it. So a payload is
+    parsed in a list with an end marker, which comes second only if the payload is one whole value.
     """
-    wrapped = F.concat(F.lit('{"asset":'), "payload", F.lit(',"is_complete":true}'))
-    parsed = feed.select("*", F.inline_outer(F.array(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))))
-    checked = parsed.withColumn("asset", F.when(F.col("is_complete"), F.col("asset")))
-    return checked.select(*feed.columns, "asset.*", F.col("asset").isNull().alias("is_malformed"))
+    listed = F.concat(F.lit("["), "payload", F.lit(',{"_end":""}]'))
+    parsed = feed.withColumn("values", F.explode_outer(F.array(F.from_json(listed, _ASSET_LIST, _STRICT_JSON))))
+    asset = F.expr("IF(size(values) = 2 AND get(values, 1)._end IS NOT NULL, get(values, 0), NULL)")
+    return parsed.withColumn("asset", asset).selectExpr(*feed.columns, "asset.*", "asset IS NULL AS is_malformed")
 
 
 def active_assets(feed: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.operators.joins import join_summary
+from fundflow.operators.joins import join_lookup, join_summary
 
 
 class Screened(NamedTuple):
@@ -42,7 +42,7 @@ def flag_unknown(rows: DataFrame, id_columns: Sequence[str], known_ids: DataFram
 def flag_repeats(rows: DataFrame, keys: Sequence[str], serial: str) -> DataFrame:
     """Flag rows whose key an earlier row has, going by the unique column ``serial``."""
     repeated = rows.groupBy(*keys).agg(F.min(serial).alias("_first"), F.count("*").alias("_n")).where("_n > 1")
-    joined = join_summary(rows, repeated.drop("_n"), keys, "left")
+    joined = join_lookup(rows, repeated.drop("_n"), keys, "left")
     return _flag(joined, F.when(F.col(serial) > F.col("_first"), f"repeated {', '.join(keys)}")).drop("_first")
 
 

@@ -7,10 +7,14 @@ are ever gathered in one place. Passes are materialized to keep plans short and
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.operators.joins import join_summary
+from fundflow.functions.numbers import ratio
+from fundflow.operators.joins import join_summary, spread
 from fundflow.operators.merge import union_all
 from fundflow.session import materialize
 
+# A node with more edges than this has them dealt into several blocks.
+EDGES_PER_BLOCK = 10_000
+
 _PASSES_PER_CHECKPOINT = 4
 
 
@@ -93,23 +97,34 @@ def weighted_walks(edges: DataFrame, max_steps: int) -> DataFrame:
     return union_all(levels).groupBy("src", "dst").agg(F.sum("weight").alias("weight"), F.min("depth").alias("depth"))
 
 
-def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+def page_rank(edges: DataFrame, iterations: int, damping: float, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """``(node, score)`` after a fixed number of iterations on undirected, positively weighted edges.
 
-    Scores start out equal and add up to one. Every edge is followed both ways, so no score drains away.
+    Scores start out equal and add up to one. The edges are partitioned once, with those of a hub
+    dealt into blocks, and only scores travel from then on.
     """
     both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)", "weight")
-    strengths = both_ways.groupBy("node").agg(F.sum("weight").alias("strength"))
-    n_nodes = max(strengths.count(), 1)
-    shares = materialize(
-        join_summary(both_ways, strengths, ["node"]).selectExpr(
-            "node", "neighbour", "CAST(weight AS double) / CAST(strength AS double) AS share"
+    nodes = materialize(
+        both_ways.groupBy("node").agg(
+            F.sum("weight").alias("strength"), F.ceil(F.count("*") / edges_per_block).alias("n_blocks")
         )
     )
-    next_score = (1 - damping) / n_nodes + damping * F.sum(F.col("score") * F.col("share"))
-    scores = strengths.select("node", F.lit(1 / n_nodes).alias("score"))
-    for iteration in range(1, iterations + 1):
-        scores = join_summary(shares, scores, ["node"]).groupBy("neighbour").agg(next_score).toDF("node", "score")
-        if iteration % _PASSES_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
-    return scores
+    n_nodes = max(nodes.count(), 1)
+    shares = materialize(
+        both_ways.join(nodes, "node")
+        .select("node", "neighbour", ratio("weight", "strength").alias("share"), F.expr("pmod(hash(neighbour), n_blocks) AS block"))
+        .join(nodes.selectExpr("node AS neighbour", "n_blocks"), "neighbour")
+    )
+    pinned = spread(shares, "node", "block").persist()
+    next_score = (1 - damping) / n_nodes + damping * F.expr("sum(score * share)")
+    scores = nodes.select("node", "n_blocks", F.lit(1 / n_nodes).alias("score"))
+    try:
+        for iteration in range(1, iterations + 1):
+            sent = scores.selectExpr("node", "score", "explode_outer(sequence(0, n_blocks - 1)) AS block")
+            received = pinned.join(sent.hint("shuffle_hash"), ["node", "block"])
+            scores = received.groupBy("neighbour", "n_blocks").agg(next_score).toDF("node", "n_blocks", "score")
+            if iteration % _PASSES_PER_CHECKPOINT == 0 or iteration == iterations:
+                scores = materialize(scores)
+    finally:
+        pinned.unpersist()
+    return scores.drop("n_blocks")

@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundflow.session import materialize
+
+# A lookup of a few fixed-width columns with this many rows takes some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
+
 # In a many-to-many join, this many left rows of one key share a task.
 ROWS_PER_BLOCK = 500
 
@@ -19,6 +24,19 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a very large table to a computed lookup that has a few fixed-width columns.
+
+    Spark takes an aggregate to be as large as its input, so it would shuffle the table before it
+    learns otherwise. Here the lookup is computed and counted first. A small one is broadcast, and a
+    large one is joined by a shuffle in which adaptive execution splits hot keys.
+    """
+    lookup = materialize(lookup)
+    may_broadcast = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    is_small = may_broadcast and lookup.count() <= MAX_BROADCAST_ROWS
+    return rows.join(F.broadcast(lookup) if is_small else lookup, list(keys), how)
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, key: str, key_rows: str, rows_per_block: int = ROWS_PER_BLOCK
 ) -> DataFrame:
@@ -31,5 +49,9 @@ def salted_join(
     n_blocks = F.ceil(F.col(key_rows) / rows_per_block)
     dealt = left.withColumn("_block", F.pmod(F.xxhash64(*left.columns), n_blocks)).drop(key_rows)
     copied = right.withColumn("_block", F.explode(F.sequence(F.lit(0), n_blocks - 1))).drop(key_rows)
-    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return dealt.repartition(n_tasks, key, "_block").join(copied, [key, "_block"]).drop("_block")
+    return spread(dealt, key, "_block").join(copied, [key, "_block"]).drop("_block")
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows by ``keys`` into the session's full number of tasks, however few bytes they are."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

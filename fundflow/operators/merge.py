@@ -20,10 +20,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Rows with exactly the columns and types of ``schema``. Columns that they lack are null."""
-    present = set(rows.columns)
-    return rows.select(
+    sources = {name: f"`{name}`" for name in rows.columns}
+    return rows.selectExpr(
         *[
-            (rows[field.name] if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
+            f"CAST({sources.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS `{field.name}`"
             for field in schema
         ]
     )
@@ -63,26 +63,24 @@ def upsert(
     other values. The result has the columns of both sides and an ``action``: ``inserted``,
     ``updated``, ``kept``, or ``if_not_offered`` for a key that is only stored.
     """
-    old = stored.withColumn("_present", F.lit(True)).alias("old")
-    new = offered.withColumn("_present", F.lit(True)).alias("new")
-    is_stored, is_offered = F.col("old._present").isNotNull(), F.col("new._present").isNotNull()
-    shared = set(stored.columns) & set(offered.columns) - set(keys)
-
-    def merged(name: str):
-        if name not in shared:
-            return F.col(name)
-        takes_offer = is_offered if name in update else ~is_stored
-        return F.when(takes_offer, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
-
-    is_same = F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in update))
-    action = (
-        F.when(~is_stored, "inserted")
-        .when(~is_offered, if_not_offered)
-        .when(is_same, "kept")
-        .otherwise("updated")
-    )
+    shared = (set(stored.columns) & set(offered.columns)) - set(keys)
+
+    def merged(name: str) -> str:
+        if name in update:
+            return f"IF(_offered, new.{name}, old.{name}) AS {name}"
+        return f"IF(_stored, old.{name}, new.{name}) AS {name}" if name in shared else name
+
+    is_same = " AND ".join(f"old.{name} <=> new.{name}" for name in update)
+    action = f"""CASE
+        WHEN _stored IS NULL THEN 'inserted'
+        WHEN _offered IS NULL THEN '{if_not_offered}'
+        WHEN {is_same} THEN 'kept'
+        ELSE 'updated'
+    END AS action"""
+    old = stored.selectExpr("*", "true AS _stored").alias("old")
+    new = offered.selectExpr("*", "true AS _offered").alias("new")
     names = dict.fromkeys([*stored.columns, *offered.columns])
-    return old.join(new, list(keys), "full").select(*map(merged, names), action.alias("action"))
+    return old.join(new, list(keys), "full").selectExpr(*map(merged, names), action)
 
 
 def assign_ids(rows: DataFrame, stored: DataFrame, id_column: str, order: Order) -> DataFrame:

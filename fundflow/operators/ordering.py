@@ -25,20 +25,6 @@ def top_n(rows: DataFrame, keys: Sequence[str], order: Order, n: int) -> DataFra
     return rows.withColumn("place", place).where(F.col("place") <= n)
 
 
-def top_ranked_values(
-    rows: DataFrame, keys: Sequence[str], value: str, places: int, nulls_first: bool = False
-) -> DataFrame:
-    """Each group's greatest distinct values whose SQL ``rank`` among its rows is at most ``places``.
-
-    Ties are counted instead of sorted, because a limit on ``rank`` lets every tied row through to
-    one task, and a large fund has very many unchanged positions.
-    """
-    order = [F.desc_nulls_first(value) if nulls_first else F.desc_nulls_last(value)]
-    leading = top_n(rows.groupBy(*keys, value).agg(F.count("*").alias("n_tied")), keys, order, places)
-    rank = F.sum("n_tied").over(Window.partitionBy(*keys).orderBy("place")) - F.col("n_tied") + 1
-    return leading.select(*keys, value, rank.alias("rank")).where(F.col("rank") <= places)
-
-
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
     """Number all rows in ``order``, without gaps, in a new column ``name``.
 

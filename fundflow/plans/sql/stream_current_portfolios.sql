@@ -1,4 +1,7 @@
 SELECT DISTINCT etf_id, stock_id, dt, row_id,
-       nullif(COLUMNS('^(num_shares|weight|market_value|average_price)$'), 'NaN'::DOUBLE)
+       if(isnan(num_shares), NULL, num_shares) AS num_shares,
+       if(isnan(weight), NULL, weight) AS weight,
+       if(isnan(market_value), NULL, market_value) AS market_value,
+       if(isnan(average_price), NULL, average_price) AS average_price
 FROM staged_holdings WHERE etf_id IS NOT NULL AND stock_id IS NOT NULL AND dt IS NOT NULL
 QUALIFY dt = max(dt) OVER (PARTITION BY etf_id) AND row_id = max(row_id) OVER (PARTITION BY etf_id, stock_id, dt)

@@ -58,7 +58,7 @@ class Table:
             if location.endswith(_DATES):
                 replaced.update(self._dates_in(location))
         if not parts:
-            return conform(self.spark.range(0).drop("id").limit(0), self.schema)
+            return no_rows(self.spark, self.schema)
         return union_all(parts).select(*self.schema.names)
 
     def locations(self) -> list[str]:
@@ -107,6 +107,11 @@ class Table:
         return [date.fromisoformat(path.rpartition("=")[2]) for path in folders.find(self.spark, folder, "dt=*")]
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
+    return conform(spark.range(0).select().limit(0), schema)
+
+
 def on_dates_of(rows: DataFrame) -> Column:
     """A filter for the load dates that occur in ``rows``. They are literals, so partitions are pruned."""
     return F.col("dt").isin([row.dt for row in rows.select("dt").distinct().collect()])

@@ -8,9 +8,12 @@ import pytest
 import fundflow
 from fundflow.session import build_session
 from fundflow.sources.warehouse import Warehouse
+from tests.awkward_tables import write_awkward_tables
 
 TEST_SETTINGS = {
     "spark.driver.memory": "6g",
+    # Tests run many tiny jobs, on which the optimizing compiler never pays off.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
     "spark.executorEnv.PYTHONPATH": str(Path(fundflow.__file__).parent.parent),
@@ -29,6 +32,16 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> Path:
+    return data_root / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> Path:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=1)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -56,6 +56,21 @@ def landed(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return frame(spark, schemas.HOLDINGS_FILES, [(key, name, day(dt), NOON, text) for key, name, dt, text in rows])
 
 
+def write_files(folder: Path, texts: Mapping[str, str]) -> None:
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text, encoding="utf-8")
+
+
+def components(edges: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """The least node of each node's connected component."""
+    groups: dict[int, set[int]] = {}
+    for one, other in edges:
+        merged = groups.get(one, {one}) | groups.get(other, {other})
+        groups.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in groups.items()}
+
+
 def listed(result: DataFrame, *names: str) -> list[tuple]:
     """The rows of a result as tuples, in the result's own order."""
     return _tuples((result.select(*names) if names else result).toArrow())
@@ -106,7 +121,7 @@ def _duckdb_result(data_dir: Path, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in data_dir.glob("*.parquet"):
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def _tuples(table: pa.Table) -> list[tuple]:

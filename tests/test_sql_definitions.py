@@ -8,7 +8,8 @@ from tests.support import assert_matches_sql
 DEFINED = {name: query for name, query in named_queries().items() if has_sql_definition(name)}
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
+def test_query_matches_its_definition(spark, request, name, folder):
+    data_dir = request.getfixturevalue(folder)
     assert_matches_sql(DEFINED[name](spark, str(data_dir)), data_dir, sql_definition(name))
