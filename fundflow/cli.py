@@ -152,13 +152,13 @@ def _daily_load(warehouse: Warehouse, args: Arguments) -> DataFrame:
 
 def _ingest(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Append landed holdings files to the history."""
-    files = landing.read_landing(warehouse.spark, args.landing, args.dates)
+    files = landing.read_landing(warehouse, args.landing, args.dates)
     return ingest.ingest_files(warehouse, files, _ignored(warehouse.spark, args)).outcomes.groupBy("outcome").count()
 
 
 def _restate(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Replace stored snapshots with the newest good landed files."""
-    files = landing.read_landing(warehouse.spark, args.landing, args.dates)
+    files = landing.read_landing(warehouse, args.landing, args.dates)
     return ingest.restate_from_files(warehouse, files, _ignored(warehouse.spark, args)).groupBy("action").count()
 
 

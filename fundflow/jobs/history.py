@@ -5,21 +5,24 @@ Both read and write only the load dates concerned.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from fundflow.operators.merge import absent_rows, assign_ids, union_all
 from fundflow.schemas import HOLDING_KEY
 from fundflow.sources.tables import Table, on_dates_of
 
 
-def append_holdings(history: Table, offered: DataFrame, precedence: str, id_order: Sequence[str]) -> DataFrame:
+def append_holdings(
+    history: Table, offered: DataFrame, on_dates: Column, precedence: str, id_order: Sequence[str]
+) -> DataFrame:
     """Append the offered keys that the history lacks, and return the added rows.
 
-    Among offered rows of one key, the least in ``precedence`` wins. Holding ids follow ``id_order``.
-    An append that was cut short is completed by running it again.
+    ``on_dates`` is a filter that covers the offered dates. Among offered rows of one key, the least
+    in ``precedence`` wins. Holding ids follow ``id_order``. An append that was cut short is completed
+    by running it again.
     """
     stored = history.read()
-    absent = absent_rows(offered, stored.where(on_dates_of(offered)), HOLDING_KEY, [precedence])
+    absent = absent_rows(offered, stored.where(on_dates), HOLDING_KEY, [precedence])
     added = assign_ids(absent, stored, "holding_id", id_order)
     history.append(added)
     return added

@@ -38,13 +38,19 @@ def ingest_files(warehouse: Warehouse, files: DataFrame, ignored: DataFrame) ->
     """
     cleaned = _clean(warehouse, files, ignored)
     warehouse.record("unmatched_tickers", cleaned.unmatched)
-    added = append_holdings(warehouse.traced_holdings, cleaned.positions, "file_id", id_order=HOLDING_KEY)
+    history = warehouse.traced_holdings
+    on_load_dates = on_dates_of(cleaned.outcomes.where("n_kept > 0"))
+    added = append_holdings(history, cleaned.positions, on_load_dates, "file_id", id_order=HOLDING_KEY)
+
+    # Counting in the history credits a file also with what an interrupted run added from it.
+    origin = ["file_id", *SNAPSHOT_KEY]
+    counts = history.read().where(on_load_dates).groupBy(*origin).count()
     outcomes = (
-        cleaned.outcomes.drop("reason")
-        .join(added.groupBy("file_id").agg(F.count("*").alias("n_added")), "file_id", "left")
-        .withColumn("n_added", F.when(F.col("outcome") == "accepted", F.zeroifnull("n_added")))
+        cleaned.outcomes.join(counts, origin, "left")
+        .withColumn("n_added", F.expr("IF(outcome = 'accepted', zeroifnull(count), NULL)"))
+        .drop("count", "reason")
     )
-    warehouse.record("load_log", outcomes, keys=[*FILE_COLUMNS, "outcome"])
+    warehouse.record("load_log", outcomes)
     return Ingested(added.select(*HOLDING_KEY, *MEASURES, "file_id"), outcomes)
 
 

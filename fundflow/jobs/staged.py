@@ -18,7 +18,8 @@ from fundflow.sources.warehouse import Warehouse
 
 def append_batches(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Insert the keys that the history lacks and return the added rows. The first row of a key wins."""
-    added = append_holdings(warehouse.holdings, _admit(warehouse, staged), "row_id", id_order=["row_id"])
+    admitted = _admit(warehouse, staged)
+    added = append_holdings(warehouse.holdings, admitted, on_dates_of(admitted), "row_id", id_order=["row_id"])
     return added.select(*HOLDINGS.names)
 
 

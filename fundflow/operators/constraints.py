@@ -10,7 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.operators.joins import join_lookup, join_summary
+from fundflow.operators.joins import broadcast_if_small, join_summary
+from fundflow.operators.merge import union_all
 
 
 class Screened(NamedTuple):
@@ -39,11 +40,20 @@ def flag_unknown(rows: DataFrame, id_columns: Sequence[str], known_ids: DataFram
     return rows
 
 
-def flag_repeats(rows: DataFrame, keys: Sequence[str], serial: str) -> DataFrame:
-    """Flag rows whose key an earlier row has, going by the unique column ``serial``."""
-    repeated = rows.groupBy(*keys).agg(F.min(serial).alias("_first"), F.count("*").alias("_n")).where("_n > 1")
-    joined = join_lookup(rows, repeated.drop("_n"), keys, "left")
-    return _flag(joined, F.when(F.col(serial) > F.col("_first"), f"repeated {', '.join(keys)}")).drop("_first")
+def flag_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Flag rows whose key belongs to a row that is earlier in ``order``.
+
+    Rows that agree in both count as copies, of which one is kept. Only repeated keys pay for more
+    than being counted.
+    """
+    repeated = broadcast_if_small(rows.groupBy(*keys).count().where("count > 1").drop("count"))
+    if repeated.isEmpty():
+        return _flag(rows, F.lit(None).cast("string"))
+    rivals = rows.join(repeated, list(keys), "left_semi").dropDuplicates(list({*keys, *order}))
+    firsts = rivals.groupBy(*keys).agg(F.min(F.struct(*order)).alias("_first"))
+    is_later = F.struct(*order) > F.col("_first")
+    judged = _flag(join_summary(rivals, firsts, keys), F.when(is_later, f"repeated {', '.join(keys)}"))
+    return union_all([rows.join(repeated, list(keys), "left_anti"), judged.drop("_first")])
 
 
 def _flag(rows: DataFrame, *defects: Column) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from fundflow.session import materialize
 
-# A lookup of a few fixed-width columns with this many rows takes some tens of megabytes.
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+# Room for any value of fixed width, a wide decimal included.
+_BYTES_PER_VALUE = 24
 
 # In a many-to-many join, this many left rows of one key share a task.
 ROWS_PER_BLOCK = 500
@@ -25,16 +27,24 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a very large table to a computed lookup that has a few fixed-width columns.
+    """Join a very large table to a lookup that was computed from it.
 
     Spark takes an aggregate to be as large as its input, so it would shuffle the table before it
-    learns otherwise. Here the lookup is computed and counted first. A small one is broadcast, and a
-    large one is joined by a shuffle in which adaptive execution splits hot keys.
+    learns otherwise. Here the lookup is measured first. A small one is broadcast, and a large one is
+    joined by a shuffle in which adaptive execution splits hot keys.
     """
+    return rows.join(broadcast_if_small(lookup), list(keys), how)
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Materialize a table without nested columns, and mark it for broadcast if it is within the limit."""
     lookup = materialize(lookup)
-    may_broadcast = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
-    is_small = may_broadcast and lookup.count() <= MAX_BROADCAST_ROWS
-    return rows.join(F.broadcast(lookup) if is_small else lookup, list(keys), how)
+    if lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return lookup
+    texts = [f"zeroifnull(octet_length({name}))" for name, kind in lookup.dtypes if kind in ("string", "binary")]
+    row_bytes = " + ".join([str(_BYTES_PER_VALUE * len(lookup.columns)), *texts])
+    n_bytes = lookup.selectExpr(f"zeroifnull(sum({row_bytes}))").first()[0]
+    return F.broadcast(lookup) if n_bytes <= MAX_BROADCAST_BYTES else lookup
 
 
 def salted_join(

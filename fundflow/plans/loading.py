@@ -29,7 +29,8 @@ def download_holdings_files(spark: SparkSession, data_dir: str, load_date: date
 
 def parse_holdings_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all readable landed files, as text."""
-    return ingest.read_lines(Warehouse.sandbox(spark), _landed(spark, data_dir))
+    warehouse = Warehouse.sandbox(spark)
+    return ingest.read_lines(warehouse, _landed(warehouse, data_dir))
 
 
 def ingest_daily_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def holdings_file_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def restate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdings that change when each snapshot is replaced by its newest good file."""
     warehouse = Warehouse.sandbox(spark, data_dir)
-    return ingest.restate_from_files(warehouse, _landed(spark, data_dir), _ignored(spark, data_dir))
+    return ingest.restate_from_files(warehouse, _landed(warehouse, data_dir), _ignored(spark, data_dir))
 
 
 def append_staged_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,11 +68,12 @@ def run_daily_load(spark: SparkSession, data_dir: str, load_date: date = LOAD_DA
 
 
 def _ingest(spark: SparkSession, data_dir: str) -> ingest.Ingested:
-    return ingest.ingest_files(Warehouse.sandbox(spark, data_dir), _landed(spark, data_dir), _ignored(spark, data_dir))
+    warehouse = Warehouse.sandbox(spark, data_dir)
+    return ingest.ingest_files(warehouse, _landed(warehouse, data_dir), _ignored(spark, data_dir))
 
 
-def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_landing(spark, table_path(data_dir, "holdings_files"))
+def _landed(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    return read_landing(warehouse, table_path(data_dir, "holdings_files"))
 
 
 def _ignored(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,26 +1,34 @@
 """Readers for landed holdings files, one row per file.
 
-A landing folder is laid out as ``dt=<load date>/<etf_id>.csv``. A location ending in ``.parquet``
-is instead a table of files that were captured and numbered earlier.
+A landing folder is laid out as ``dt=<load date>/<etf_id>.csv``. Spark does not list files of zero
+bytes, so those give no row. A location ending in ``.parquet`` is instead a table of files that were
+captured and numbered earlier, and there an empty file is a row like any other.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from fundflow.operators.ordering import number_rows
-from fundflow.schemas import HOLDINGS_FILES
+from fundflow.operators.merge import assign_ids
+from fundflow.schemas import BIGINT, HOLDINGS_FILES, TEXT, TIMESTAMP, columns
 from fundflow.sources.listings import is_captured
+from fundflow.sources.warehouse import Warehouse
 
+DELIVERIES = columns(file_id=BIGINT, fetched_at=TIMESTAMP, path=TEXT)
+
+_ARRIVAL = ["fetched_at", "path"]
 _RAW_FILES = "path string, modificationTime timestamp, length long, content binary, dt date"
 
 
-def read_landing(spark: SparkSession, location: str, load_dates: Sequence[date] | None = None) -> DataFrame:
+def read_landing(warehouse: Warehouse, location: str, load_dates: Sequence[date] | None = None) -> DataFrame:
     """All landed files, or those of the given load dates."""
-    files = _load(spark.read, location)
-    return number_deliveries(files if load_dates is None else files.where(F.col("dt").isin(list(load_dates))))
+    files = _load(warehouse.spark.read, location)
+    if load_dates is not None:
+        files = files.where(F.col("dt").isin(list(load_dates)))
+    return number_deliveries(warehouse, files)
 
 
 def stream_landing(spark: SparkSession, location: str, **options: str) -> DataFrame:
@@ -28,12 +36,14 @@ def stream_landing(spark: SparkSession, location: str, **options: str) -> DataFr
     return _load(spark.readStream.options(**options), location)
 
 
-def number_deliveries(files: DataFrame) -> DataFrame:
-    """Give raw files a ``file_id`` in order of arrival. Contents take no part in the sort."""
+def number_deliveries(warehouse: Warehouse, files: DataFrame, register_name: str = "deliveries") -> DataFrame:
+    """Give raw files a ``file_id`` in order of arrival. A register keeps it the same from run to run."""
     if "file_id" in files.columns:
         return files
-    ids = number_rows(files.select("path", "fetched_at"), ["fetched_at", "path"], "file_id")
-    return files.join(ids.drop("fetched_at"), "path").select(*HOLDINGS_FILES.names)
+    register = warehouse.table(register_name, DELIVERIES)
+    known = register.read()
+    register.append(assign_ids(files.select(*_ARRIVAL).join(known, _ARRIVAL, "left_anti"), known, "file_id", _ARRIVAL))
+    return files.join(register.read(), _ARRIVAL).select(*HOLDINGS_FILES.names)
 
 
 def delivery_key(files: DataFrame) -> str:
@@ -41,13 +51,13 @@ def delivery_key(files: DataFrame) -> str:
     return "file_id" if "file_id" in files.columns else "path"
 
 
-def _load(reader, location: str) -> DataFrame:
+def _load(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
     if is_captured(location):
         return reader.schema(HOLDINGS_FILES).parquet(location)
-    return reader.load(location, "binaryFile", _RAW_FILES).select(
+    return reader.load(location, "binaryFile", _RAW_FILES).selectExpr(
         "path",
-        F.substring_index("path", "/", -1).alias("file_name"),
+        "substring_index(path, '/', -1) AS file_name",
         "dt",
-        F.col("modificationTime").alias("fetched_at"),
-        F.col("content").cast("string"),
+        "modificationTime AS fetched_at",
+        "CAST(content AS string) AS content",
     )

@@ -1,6 +1,5 @@
 """The tables, reports and markers that the jobs maintain under one root folder."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
 
@@ -83,15 +82,12 @@ class Warehouse:
         table.replace(rows)
         return table
 
-    def record(self, name: str, rows: DataFrame, keys: Sequence[str] | None = None) -> None:
-        """Add rows to the log ``name``, except those that an earlier run has put there.
-
-        Rows are recognized by ``keys``, or by all of their columns.
-        """
+    def record(self, name: str, rows: DataFrame) -> None:
+        """Add rows to the log ``name``, except those that an earlier run has put there."""
         table = self.table(name, rows.schema.toNullable())
         if table.locations():
             logged = table.read()
-            is_logged = [rows[key].eqNullSafe(logged[key]) for key in keys or rows.columns]
+            is_logged = [rows[key].eqNullSafe(logged[key]) for key in rows.columns]
             rows = rows.join(logged, is_logged, "left_anti")
         table.append(rows)
 

@@ -52,7 +52,7 @@ def start_ingest(
     """
 
     def load(batch: DataFrame) -> None:
-        ingest_files(warehouse, number_deliveries(batch), ignored)
+        ingest_files(warehouse, number_deliveries(warehouse, batch), ignored)
 
     return start_stream(warehouse, "ingest", files, load, interval)
 

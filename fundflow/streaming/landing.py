@@ -101,7 +101,7 @@ def start_distinct_payloads(warehouse: Warehouse, files: DataFrame, interval: st
 
     def pass_on(batch: DataFrame) -> None:
         digested = (
-            number_deliveries(batch)
+            number_deliveries(warehouse, batch, register_name="payload_deliveries")
             .where("content != ''")
             .withColumns({"n_bytes": F.octet_length("content"), "sha256": F.sha2("content", 256)})
         )

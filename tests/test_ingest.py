@@ -61,7 +61,7 @@ def test_a_landing_folder_loads_all_or_nothing_per_file(spark, warehouse, tmp_pa
 
     result = ingest_files(
         warehouse,
-        read_landing(spark, str(tmp_path / "landing"), [day(1)]),
+        read_landing(warehouse, str(tmp_path / "landing"), [day(1)]),
         read_ignore_list(spark, str(tmp_path / "ignore.csv")),
     )
 

@@ -49,7 +49,7 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, skewed, monkeypatch
 
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
         assert "Broadcast" in plan()
-        monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 100)
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1_000)
         assert "Broadcast" not in plan()
 
 

@@ -1,5 +1,7 @@
 """Every query with a plain SQL definition returns exactly the rows of that definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fundflow.plans.registry import has_sql_definition, named_queries, sql_definition
@@ -8,8 +10,21 @@ from tests.support import assert_matches_sql
 DEFINED = {name: query for name, query in named_queries().items() if has_sql_definition(name)}
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module")
+def comparisons(spark, request, sample_dir, awkward_dir):
+    """The selected comparisons, run several at a time because small jobs leave most cores idle."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir}
+
+    def compare(name, folder):
+        assert_matches_sql(DEFINED[name](spark, str(folders[folder])), folders[folder], sql_definition(name))
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["name"], case["folder"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", ["sample", "awkward"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(DEFINED[name](spark, str(data_dir)), data_dir, sql_definition(name))
+def test_query_matches_its_definition(comparisons, name, folder):
+    comparisons[name, folder].result()
