@@ -122,6 +122,22 @@ def splits(holdings: DataFrame, tolerance: Decimal = Decimal("0.1")) -> DataFram
     )
 
 
+def split_adjusted_prices(holdings: DataFrame) -> DataFrame:
+    """Daily prices restated in today's shares, so that a chart shows no cliff at a split.
+
+    ``split_factor`` is the number of today's shares that one share of that date has become.
+    """
+    factors = splits(holdings).selectExpr(*_PRICE_KEY, "new_shares / old_shares AS factor")
+    later_dates = Window.partitionBy("stock_id").orderBy(F.desc("dt")).rowsBetween(Window.unboundedPreceding, -1)
+    split_factor = F.coalesce(F.product("factor").over(later_dates), F.lit(1.0))
+    return (
+        daily_prices(holdings)
+        .join(factors, _PRICE_KEY, "left")
+        .select(*_PRICE_KEY, "price", split_factor.alias("split_factor"))
+        .withColumn("adjusted_price", ratio("price", "split_factor"))
+    )
+
+
 def market_betas(holdings: DataFrame, min_returns: int = 10) -> DataFrame:
     """The least squares line of each security's daily returns on the mean return of all securities.
 

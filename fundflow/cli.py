@@ -97,6 +97,7 @@ def build_parser() -> argparse.ArgumentParser:
     for options in (daily_load, job("refresh-movers", _refresh_movers)):
         options.add_argument("--places", type=int, default=TOP_PLACES, help="ranks to keep per fund")
 
+    job("compact", _compact)
     job("list-funds", _list_funds)
     job("report", _report).add_argument("symbol", help="the fund's symbol")
     return parser
@@ -189,6 +190,14 @@ def _refresh_movers(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return reporting.stored_movers(warehouse)
 
 
+def _compact(warehouse: Warehouse, _: Arguments) -> None:
+    """Rewrite the master, the history and the catalog, and print the folders that can then be deleted."""
+    for table in (warehouse.stocks, warehouse.traced_holdings, warehouse.urls):
+        table.compact()
+        for folder in table.superseded():
+            print(folder)
+
+
 def _list_funds(warehouse: Warehouse, _: Arguments) -> DataFrame:
     """List the funds that have stored movers."""
     return reporting.mover_funds(warehouse)

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from fundflow.operators.merge import absent_rows, assign_ids, union_all
+from fundflow.operators.merge import absent_rows, union_all
+from fundflow.operators.ordering import number_rows
 from fundflow.schemas import HOLDING_KEY
 from fundflow.sources.tables import Table, on_dates_of
 
@@ -21,16 +22,15 @@ def append_holdings(
     in ``precedence`` wins. Holding ids follow ``id_order``. An append that was cut short is completed
     by running it again.
     """
-    stored = history.read()
-    absent = absent_rows(offered, stored.where(on_dates), HOLDING_KEY, [precedence])
-    added = assign_ids(absent, stored, "holding_id", id_order)
+    absent = absent_rows(offered, history.read().where(on_dates), HOLDING_KEY, [precedence])
+    added = number_rows(absent, id_order, "holding_id", history.next_id("holding_id"))
     history.append(added)
     return added
 
 
 def apply_changes(history: Table, changes: DataFrame) -> None:
     """Apply rows whose ``action`` is ``inserted``, ``updated`` or ``deleted``: all of them, or none."""
-    stored = history.read()
-    untouched = stored.where(on_dates_of(changes)).join(changes.select(*HOLDING_KEY), HOLDING_KEY, "left_anti")
-    inserted = assign_ids(changes.where("action = 'inserted'"), stored, "holding_id", HOLDING_KEY)
+    untouched = history.read().where(on_dates_of(changes)).join(changes, HOLDING_KEY, "left_anti")
+    new_keys = changes.where("action = 'inserted'")
+    inserted = number_rows(new_keys, HOLDING_KEY, "holding_id", history.next_id("holding_id"))
     history.replace_dates(union_all([untouched, changes.where("action = 'updated'"), inserted]))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from fundflow.functions.text import comparable_name, empty_to_null, normalize_symbol
 from fundflow.operators.constraints import Screened, flag_missing, screen_batches
 from fundflow.operators.joins import join_summary
-from fundflow.operators.merge import absent_rows, assign_ids, conform, union_all, upsert
+from fundflow.operators.merge import absent_rows, conform, union_all, upsert
+from fundflow.operators.ordering import number_rows
 from fundflow.schemas import BIGINT, INT, STOCKS, TEXT, columns
 from fundflow.session import materialize
 from fundflow.sources.warehouse import Warehouse
@@ -50,7 +51,8 @@ def decode_broker_feed(feed: DataFrame) -> DataFrame:
     listed = F.concat(F.lit("["), "payload", F.lit(',{"_end":""}]'))
     parsed = feed.withColumn("values", F.explode_outer(F.array(F.from_json(listed, _ASSET_LIST, _STRICT_JSON))))
     asset = F.expr("IF(size(values) = 2 AND get(values, 1)._end IS NOT NULL, get(values, 0), NULL)")
-    return parsed.withColumn("asset", asset).selectExpr(*feed.columns, "asset.*", "asset IS NULL AS is_malformed")
+    decoded = parsed.withColumn("asset", asset).selectExpr(*feed.columns, "asset.*", "asset IS NULL AS is_malformed")
+    return decoded.drop("_end")
 
 
 def active_assets(feed: DataFrame) -> DataFrame:
@@ -99,7 +101,8 @@ def extend_master(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> Mas
     """
     stored = warehouse.stocks.read()
     offered = _admit(warehouse, sources)
-    added = assign_ids(absent_rows(offered, stored, ["symbol"], _PRECEDENCE), stored, "id", _PRECEDENCE)
+    winners = absent_rows(offered, stored, ["symbol"], _PRECEDENCE)
+    added = number_rows(winners, _PRECEDENCE, "id", warehouse.stocks.next_id("id"))
     warehouse.stocks.append(added)
     return MasterLoad(added.select(*STOCKS.names, "source"), find_conflicts(offered, stored))
 
@@ -148,7 +151,7 @@ def update_names(warehouse: Warehouse, listings: DataFrame) -> DataFrame:
         )
     )
     merged = materialize(upsert(stored, offered, ["symbol"], update=["name"]))
-    inserted = assign_ids(merged.where("action = 'inserted'"), stored, "id", ["row_id"])
+    inserted = number_rows(merged.where("action = 'inserted'"), ["row_id"], "id", warehouse.stocks.next_id("id"))
     master = merged.where("action != 'inserted'").unionByName(inserted).select(*STOCKS.names, "action")
     warehouse.stocks.replace(master)
     return master

@@ -24,8 +24,10 @@ REPORT_HEADINGS = {
 
 
 def refresh_movers(warehouse: Warehouse, places: int = TOP_PLACES) -> None:
-    """Work out the top movers of the warehouse's history and store them."""
-    store_movers(warehouse, top_movers(warehouse.holdings.read(), warehouse.stocks.read(), places))
+    """Work out the top movers of the warehouse's history and store them. Only two dates are read."""
+    previous, latest = [None, None, *warehouse.holdings.dates()][-2:]
+    movers = top_movers(warehouse.holdings.read(), warehouse.stocks.read(), places, (previous, latest))
+    store_movers(warehouse, movers)
 
 
 def store_movers(warehouse: Warehouse, movers: DataFrame) -> None:

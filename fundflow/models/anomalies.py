@@ -38,7 +38,9 @@ SIGNALS = {
     "prices_jumped": Signal("count_if(price_jumped) / (count(*) + 5)", 0.04, "bad_file"),
     "positions_opened": Signal("count_if(NOT was_held) / (count_if(is_held) + 5)", 0.04, "strategy_change"),
     # Money flowing in or out scales all counts alike and leaves this spread at zero.
-    "reweighting": Signal("zeroifnull(stddev_pop(log_share_ratio)) * count(*) / (count(*) + 5)", 0.04, "strategy_change"),
+    "reweighting": Signal(
+        "zeroifnull(stddev_pop(log_share_ratio)) * count(*) / (count(*) + 5)", 0.04, "strategy_change"
+    ),
 }
 
 

@@ -49,7 +49,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every node that has a parent has just one, and no children."""
     ends = links.selectExpr("stack(2, node, true, parent, false) AS (id, is_child)")
-    return ends.groupBy("id").agg(F.expr("any(is_child) AND count(*) > 1 AS is_unsettled")).where("is_unsettled").isEmpty()
+    nodes = ends.groupBy("id").agg(F.expr("any(is_child) AND count(*) > 1 AS is_unsettled"))
+    return nodes.where("is_unsettled").isEmpty()
 
 
 def shortest_chains(edges: DataFrame) -> DataFrame:
@@ -110,9 +111,10 @@ def page_rank(edges: DataFrame, iterations: int, damping: float, edges_per_block
         )
     )
     n_nodes = max(nodes.count(), 1)
+    block = F.expr("pmod(hash(neighbour), n_blocks) AS block")
     shares = materialize(
         both_ways.join(nodes, "node")
-        .select("node", "neighbour", ratio("weight", "strength").alias("share"), F.expr("pmod(hash(neighbour), n_blocks) AS block"))
+        .select("node", "neighbour", ratio("weight", "strength").alias("share"), block)
         .join(nodes.selectExpr("node AS neighbour", "n_blocks"), "neighbour")
     )
     pinned = spread(shares, "node", "block").persist()

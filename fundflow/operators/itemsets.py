@@ -47,9 +47,9 @@ def _frequent_contents(rows: DataFrame, min_count: int) -> DataFrame:
     Items sort by their count, so that an itemset is looked for among its rarest item's baskets.
     """
     frequent = rows.groupBy("item").agg(F.count("*").alias("n_baskets")).where(F.col("n_baskets") >= min_count)
-    copies, distinct = collapse_copies(
-        join_summary(rows, frequent, ["item"]).selectExpr("basket AS id", "struct(n_baskets, item) AS token", "1 AS weight")
-    )
+    kept = join_summary(rows, frequent, ["item"])
+    members = kept.selectExpr("basket AS id", "struct(n_baskets, item) AS token", "1 AS weight")
+    copies, distinct = collapse_copies(members)
     counts = copies.groupBy(F.col("representative").alias("id")).agg(F.count("*").alias("copies"))
     return materialize(
         join_summary(distinct, counts, ["id"]).selectExpr("id AS basket", "size AS width", "copies", "token AS item")

@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fundflow.operators.ordering import Order, number_rows
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. Columns that a frame lacks are null."""
@@ -81,9 +79,3 @@ def upsert(
     new = offered.selectExpr("*", "true AS _offered").alias("new")
     names = dict.fromkeys([*stored.columns, *offered.columns])
     return old.join(new, list(keys), "full").selectExpr(*map(merged, names), action)
-
-
-def assign_ids(rows: DataFrame, stored: DataFrame, id_column: str, order: Order) -> DataFrame:
-    """Give rows consecutive ids in ``order``, starting one above the greatest stored id."""
-    greatest = stored.agg(F.max(id_column)).first()[0]
-    return number_rows(rows, order, id_column, start=1 if greatest is None else greatest + 1)

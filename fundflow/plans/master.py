@@ -68,8 +68,10 @@ def _sources(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataF
 
 
 def _load_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return master.extend_master(Warehouse.sandbox(spark, data_dir), _sources(spark, data_dir, name)).added.drop("source")
+    load = master.extend_master(Warehouse.sandbox(spark, data_dir), _sources(spark, data_dir, name))
+    return load.added.drop("source")
 
 
 def _site(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_product_paths(spark, table_path(data_dir, "product_paths")), read_table(spark, data_dir, "product_pages")
+    paths = read_product_paths(spark, table_path(data_dir, "product_paths"))
+    return paths, read_table(spark, data_dir, "product_pages")

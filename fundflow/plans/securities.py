@@ -33,6 +33,11 @@ def detect_stock_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.splits(read_history(spark, data_dir))
 
 
+def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each security's daily prices, adjusted for the splits that came later."""
+    return prices.split_adjusted_prices(read_history(spark, data_dir))
+
+
 def price_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdings priced more than 5% away from what the other holders report."""
     return prices.disagreements(read_history(spark, data_dir))

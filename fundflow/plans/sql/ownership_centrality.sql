@@ -1,7 +1,11 @@
 WITH RECURSIVE used AS (SELECT * FROM ${parts/latest_rows} WHERE market_value > 0 AND etf_id <> stock_id),
 edges AS (
     SELECT src, dst, market_value::DOUBLE / (sum(market_value) OVER (PARTITION BY src))::DOUBLE AS share
-    FROM (SELECT etf_id AS src, stock_id AS dst, market_value FROM used UNION ALL SELECT stock_id, etf_id, market_value FROM used)
+    FROM (
+        SELECT etf_id AS src, stock_id AS dst, market_value FROM used
+        UNION ALL
+        SELECT stock_id, etf_id, market_value FROM used
+    )
 ),
 nodes AS (SELECT src AS id, count(*) OVER () AS n FROM edges GROUP BY src),
 scores AS (

@@ -8,7 +8,8 @@ requests AS (
     SELECT etf_id, redirect_url, hops + 1 FROM requests JOIN responses USING (url) WHERE redirects AND hops < 30
 )
 SELECT etf_id, DATE '2025-02-14' AS dt,
-       CASE WHEN status IS NULL THEN 'no_response' WHEN redirects THEN 'too_many_redirects' ELSE 'landed' END AS outcome,
+       CASE WHEN status IS NULL THEN 'no_response' WHEN redirects THEN 'too_many_redirects'
+            ELSE 'landed' END AS outcome,
        if(outcome = 'landed', etf_id || '.csv', NULL) AS file_name,
        if(outcome = 'landed', status, NULL) AS status,
        if(outcome = 'landed', coalesce(body, ''), NULL) AS content

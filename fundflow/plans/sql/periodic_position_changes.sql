@@ -5,8 +5,8 @@ WITH closings AS (
     GROUP BY frequency, period_start, etf_id
     QUALIFY previous_dt IS NOT NULL
 ),
-later AS (SELECT c.*, h.* EXCLUDE (etf_id) FROM closings c JOIN etf_holdings h ON h.etf_id = c.etf_id AND dt = closing_dt),
-earlier AS (SELECT c.*, h.* EXCLUDE (etf_id) FROM closings c JOIN etf_holdings h ON h.etf_id = c.etf_id AND dt = previous_dt)
+later AS (SELECT * FROM closings JOIN etf_holdings USING (etf_id) WHERE dt = closing_dt),
+earlier AS (SELECT * FROM closings JOIN etf_holdings USING (etf_id) WHERE dt = previous_dt)
 SELECT frequency, period_start, etf_id, stock_id, closing_dt AS dt, previous_dt,
        if(l.dt IS NULL, 0, l.num_shares) - if(e.dt IS NULL, 0, e.num_shares) AS shares_change,
        if(l.dt IS NULL, 0, l.market_value) - if(e.dt IS NULL, 0, e.market_value) AS market_val_change

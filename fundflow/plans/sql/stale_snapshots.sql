@@ -5,7 +5,10 @@ WITH contents AS (
 ),
 dated AS (
     SELECT *, max(dt) FILTER (is_fresh) OVER (PARTITION BY etf_id ORDER BY dt) AS fresh_dt
-    FROM (SELECT *, content IS DISTINCT FROM lag(content) OVER (PARTITION BY etf_id ORDER BY dt) AS is_fresh FROM contents)
+    FROM (
+        SELECT *, content IS DISTINCT FROM lag(content) OVER (PARTITION BY etf_id ORDER BY dt) AS is_fresh
+        FROM contents
+    )
 )
 SELECT etf_id, dt, fresh_dt, row_number() OVER (PARTITION BY etf_id, fresh_dt ORDER BY dt) AS n_repeats, n_positions
 FROM dated WHERE NOT is_fresh

@@ -5,7 +5,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundflow.analytics.snapshots import fund_calendar, has_null_measure, with_previous
+from fundflow.analytics.movers import TOP_PLACES, changes_between
+from fundflow.analytics.snapshots import fund_calendar, has_null_measure, latest_dates, on_date, with_previous
 from fundflow.functions.dates import is_weekday, weekday_from_number, weekday_number
 from fundflow.functions.numbers import total
 from fundflow.schemas import MEASURES, SNAPSHOT_KEY
@@ -45,6 +46,31 @@ def load_summary(holdings: DataFrame) -> DataFrame:
     )
 
 
+def mover_coverage(holdings: DataFrame, places: int = TOP_PLACES) -> DataFrame:
+    """For each fund loaded on either of the two latest dates, whether it has top movers, or why not.
+
+    ``crowded_out`` is the case to watch: the fund did trade, but new or unchanged positions took
+    all the places.
+    """
+    earlier, later = latest_dates(holdings)
+    changes = changes_between(holdings, (earlier, later))
+    counts = changes.groupBy("etf_id").agg(
+        F.expr("count_if(shares_change IS NULL) AS n_uncompared"),
+        F.expr("count_if(shares_change > 0) AS n_bought"),
+        F.expr("count_if(shares_change = 0) AS n_unchanged"),
+        F.expr("count_if(shares_change < 0) AS n_sold"),
+    )
+    loaded_before = on_date(holdings, earlier).selectExpr("etf_id", "true AS was_loaded").distinct()
+    status = f"""CASE
+        WHEN n_bought IS NULL THEN 'missed_latest_load'
+        WHEN was_loaded IS NULL THEN 'missed_previous_load'
+        WHEN n_bought + n_sold = 0 THEN 'no_trades'
+        WHEN n_uncompared + IF(n_bought = 0, n_unchanged, 0) >= {places} THEN 'crowded_out'
+        ELSE 'shown'
+    END AS status"""
+    return counts.join(loaded_before, "etf_id", "full").selectExpr("etf_id", status, *counts.columns[1:])
+
+
 def missed_loads(holdings: DataFrame, urls: DataFrame, ignored: DataFrame) -> DataFrame:
     """The stretches of weekdays, within the history's span, on which a catalogued fund has no rows.
 
@@ -85,10 +111,9 @@ def repeated_snapshots(holdings: DataFrame) -> DataFrame:
     is_stale = F.col("all_unchanged") & (F.col("n_positions") == F.lag("n_positions").over(by_date))
     judged = counted.withColumns({"is_stale": is_stale, "snapshot_no": F.count("*").over(by_date)})
     fresh = F.max(F.when(~F.col("is_stale"), F.struct("snapshot_no", "dt"))).over(by_date)
-    return (
-        judged.withColumn("fresh", fresh)
-        .where("is_stale")
-        .selectExpr(*SNAPSHOT_KEY, "fresh.dt AS fresh_dt", "snapshot_no - fresh.snapshot_no AS n_repeats", "n_positions")
+    stale = judged.withColumn("fresh", fresh).where("is_stale")
+    return stale.selectExpr(
+        *SNAPSHOT_KEY, "fresh.dt AS fresh_dt", "snapshot_no - fresh.snapshot_no AS n_repeats", "n_positions"
     )
 
 

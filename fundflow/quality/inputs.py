@@ -27,11 +27,12 @@ def missing_values(
             F.lit(table_name).alias("table_name"), "row_id", "column_name", "batch_id", "batch_rows"
         )
 
+    companies = listed_companies(exchange_listings)
     funds = listed_funds(fund_listings).withColumnRenamed("symbol", "ticker")
     return union_all(
         [
             check("staged_holdings", staged, staged, HOLDING_KEY),
-            check("exchange_listings", exchange_listings, listed_companies(exchange_listings), REQUIRED_COLUMNS["exchange"]),
+            check("exchange_listings", exchange_listings, companies, REQUIRED_COLUMNS["exchange"]),
             check("fund_listings", fund_listings, funds, ["ticker", "name"]),
             check("broker_assets", broker_feed, active_assets(broker_feed), REQUIRED_COLUMNS["broker"]),
         ]

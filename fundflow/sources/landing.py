@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from fundflow.operators.merge import assign_ids
+from fundflow.operators.ordering import number_rows
 from fundflow.schemas import BIGINT, HOLDINGS_FILES, TEXT, TIMESTAMP, columns
 from fundflow.sources.listings import is_captured
 from fundflow.sources.warehouse import Warehouse
@@ -41,8 +41,8 @@ def number_deliveries(warehouse: Warehouse, files: DataFrame, register_name: str
     if "file_id" in files.columns:
         return files
     register = warehouse.table(register_name, DELIVERIES)
-    known = register.read()
-    register.append(assign_ids(files.select(*_ARRIVAL).join(known, _ARRIVAL, "left_anti"), known, "file_id", _ARRIVAL))
+    unseen = files.select(*_ARRIVAL).join(register.read(), _ARRIVAL, "left_anti")
+    register.append(number_rows(unseen, _ARRIVAL, "file_id", register.next_id("file_id")))
     return files.join(register.read(), _ARRIVAL).select(*HOLDINGS_FILES.names)
 
 

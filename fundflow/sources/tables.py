@@ -53,7 +53,7 @@ class Table:
         """The rows as they are now. Later writes do not show in the returned DataFrame."""
         parts, replaced = [], set()
         for location in self.locations():
-            rows = self.spark.read.load(location, self.file_format, self.schema, **self.options)
+            rows = self._scan(location)
             parts.append(rows.where(~F.col("dt").isin(sorted(replaced))) if replaced else rows)
             if location.endswith(_DATES):
                 replaced.update(self._dates_in(location))
@@ -71,6 +71,33 @@ class Table:
                     return current
         return [*current, self.base] if self.base else current
 
+    def superseded(self) -> list[str]:
+        """The folders that no longer count. They can be deleted once no running job reads them."""
+        current = set(self.locations())
+        return [folder for folder in self._folders() if folder not in current]
+
+    def dates(self) -> list[date]:
+        """The table's load dates in ascending order. Partitioned folders are listed, not read."""
+        found = set()
+        for location in self.locations():
+            found.update(self._dates_in(location) or _dates_of(self._scan(location)))
+        return sorted(found)
+
+    def next_id(self, column: str) -> int:
+        """One above the greatest value of an id column, or 1 if there is none.
+
+        Each answer is noted as a hint. Filtering on the hint lets Parquet's statistics skip the older
+        files, so a daily load does not read the whole history's ids.
+        """
+        hints = [int(path.rpartition("=")[2]) for path in folders.find(self.spark, self.path, f"_hints/{column}=*")]
+        rows = self.read()
+        for candidates in [rows.where(F.col(column) >= max(hints)), rows] if hints else [rows]:
+            greatest = candidates.agg(F.max(column)).first()[0]
+            if greatest is not None:
+                folders.touch(self.spark, f"{self.path}/_hints/{column}={greatest}")
+                return greatest + 1
+        return 1
+
     def append(self, rows: DataFrame) -> None:
         """Add rows to the table."""
         newest = self._folders()[-1:]
@@ -86,6 +113,14 @@ class Table:
             raise ValueError(f"{self.path} is not partitioned by date")
         self._publish(rows, _DATES)
 
+    def compact(self) -> None:
+        """Rewrite the table into one folder of well-sized files, which supersedes all others."""
+        rows = self.read()
+        self.replace(rows if self.by_date else rows.hint("rebalance"))
+
+    def _scan(self, location: str) -> DataFrame:
+        return self.spark.read.load(location, self.file_format, self.schema, **self.options)
+
     def _publish(self, rows: DataFrame, kind: str) -> None:
         folder = self._new_folder(kind)
         self._write(rows, folder)
@@ -114,7 +149,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def on_dates_of(rows: DataFrame) -> Column:
     """A filter for the load dates that occur in ``rows``. They are literals, so partitions are pruned."""
-    return F.col("dt").isin([row.dt for row in rows.select("dt").distinct().collect()])
+    return F.col("dt").isin(_dates_of(rows))
+
+
+def _dates_of(rows: DataFrame) -> list[date]:
+    return [row.dt for row in rows.select("dt").distinct().collect()]
 
 
 def _folder_number(folder: str) -> int:

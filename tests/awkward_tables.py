@@ -62,8 +62,12 @@ def _mostly(random: Random, usual, *others, chance: float = 0.1):
 
 def _stocks(random: Random) -> list[tuple]:
     places = ["North", "South", "unknown", "all", "", None]
+
+    def name(key: int) -> str:
+        return _mostly(random, f"Company {key} Ltd", *NAMES, chance=0.5)
+
     return [
-        (key, _symbol(key), _mostly(random, f"Company {key} Ltd", *NAMES, chance=0.5), *random.choices(places, k=2), 1900)
+        (key, _symbol(key), name(key), *random.choices(places, k=2), 1900)
         for key in [*FUNDS, *SECURITIES]
         if key not in UNLISTED
     ]
@@ -81,7 +85,8 @@ def _history(random: Random) -> list[tuple]:
     rows, last_snapshots = [], {}
     for day in days:
         split = _mostly(random, None, *SECURITIES, chance=0.2)
-        prices = {key: price / 2 if key == split else price + random.choice([0, 1, 2.5]) for key, price in prices.items()}
+        for key, price in prices.items():
+            prices[key] = price / 2 if key == split else price + random.choice([0, 1, 2.5])
         for fund, counts in portfolios.items():
             for key in counts:
                 counts[key] = counts[key] * 2 if key == split else counts[key] + random.choice([0, 0, 10, 20, -20, 25])
@@ -152,9 +157,9 @@ def _files(random: Random) -> list[tuple]:
         odd_names = ["007.old.csv", "x.csv", ".csv", "-1.csv", "9" * 19, "1", "١.csv"]
         fresh = (_mostly(random, f"{random.choice(FUNDS)}.csv", *odd_names), _content(random))
         name, content = previous = _mostly(random, fresh, previous)
-        fetched_at = MIDNIGHT + timedelta(minutes=5 * random.randint(-24, 24), microseconds=random.choice([0, 0, 1, -1]))
+        offset = timedelta(minutes=5 * random.randint(-24, 24), microseconds=random.choice([0, 0, 1, -1]))
         day = date(2025, 2, random.choice([11, 12, 13]))
-        rows += [(file_id * 1_000, name, day, fetched_at, content)] * random.choice([1, 1, 1, 2])
+        rows += [(file_id * 1_000, name, day, MIDNIGHT + offset, content)] * random.choice([1, 1, 1, 2])
     return rows
 
 
@@ -192,8 +197,8 @@ def _exchange_listings(random: Random) -> list[tuple]:
 
     names = [*NAMES, *[f"Company {key} Ltd" for key in SECURITIES]]
     return [
-        (row_id, row_id // 2, maybe(random.choice(NEW_SYMBOLS)), maybe(random.choice(names)), maybe("North"), row_id, maybe("X"))
-        for row_id in range(100)
+        (n, n // 2, maybe(random.choice(NEW_SYMBOLS)), maybe(random.choice(names)), maybe("North"), n, maybe("X"))
+        for n in range(100)
     ]
 
 
@@ -226,8 +231,6 @@ def _site(random: Random) -> tuple[list[tuple], list[tuple]]:
 
     known = [f"/en/funds/{n}{random.choice(['', '', ' ', ',x', '/'])}" for n in range(30)]
     paths = list(enumerate([*random.choices(known, k=50), None, "", "/dead"]))
-    pages = [
-        (page_id, ISSUER_HOST + random.choice(known) + PAGE_QUERY, MIDNIGHT + timedelta(days=random.randint(0, 1)), page())
-        for page_id in range(70)
-    ]
+    urls = [ISSUER_HOST + path + PAGE_QUERY for path in known]
+    pages = [(n, random.choice(urls), MIDNIGHT + timedelta(days=random.randint(0, 1)), page()) for n in range(70)]
     return paths, pages

@@ -6,7 +6,6 @@ import pytest
 
 from fundflow import schemas
 from fundflow.jobs.ingest import ingest_files, restate_from_files
-from fundflow.schemas import MEASURES
 from fundflow.sources.landing import read_landing
 from fundflow.sources.listings import read_ignore_list
 from tests.support import HEADER, day, frame, holdings, landed, rows_of, stocks, write_files
@@ -87,7 +86,8 @@ def test_a_run_completes_a_partial_append_and_a_rerun_adds_nothing(spark, wareho
     assert rows_of(ingest_files(warehouse, files, none_ignored).added, "stock_id", "file_id") == [(2, 1), (5, 2)]
     assert ingest_files(warehouse, files, none_ignored).added.count() == 0
 
-    assert rows_of(warehouse.holdings.read(), "holding_id", "stock_id", "num_shares") == [(1, 1, 7), (2, 2, 1), (3, 5, 2)]
+    stored = rows_of(warehouse.holdings.read(), "holding_id", "stock_id", "num_shares")
+    assert stored == [(1, 1, 7), (2, 2, 1), (3, 5, 2)]
     assert rows_of(warehouse.read("load_log"), "file_id", "n_added") == [(1, 1), (2, 1)]
 
 
@@ -97,11 +97,11 @@ def test_restating_replaces_only_snapshots_with_a_good_file(spark, warehouse, no
     deliveries = [content(DDD=9), content(AAA=1, BBB=5, CCC=6), content(ZZZ=1), content(AAA="oops")]
     files = landed(spark, [(n, "101.csv", 1, text) for n, text in enumerate(deliveries)] + [(9, "102.csv", 1, "")])
 
-    changes = restate_from_files(warehouse, files, none_ignored)
+    changes = rows_of(restate_from_files(warehouse, files, none_ignored), "stock_id", "action", "num_shares")
 
-    assert rows_of(changes, "stock_id", "action", "num_shares") == [(2, "updated", 5), (3, "deleted", 1), (5, "inserted", 6)]
+    assert changes == [(2, "updated", 5), (3, "deleted", 1), (5, "inserted", 6)]
     assert restate_from_files(warehouse, files, none_ignored).count() == 0
-    assert rows_of(warehouse.holdings.read().drop(*list(MEASURES)[1:])) == [
+    assert rows_of(warehouse.holdings.read(), "holding_id", *schemas.HOLDING_KEY, "num_shares") == [
         (1, 101, 1, day(1), 1),
         (2, 101, 2, day(1), 5),
         (4, 102, 1, day(1), 1),

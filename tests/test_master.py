@@ -32,7 +32,8 @@ def locations(tmp_path):
             "broker/feed.jsonl": '{"symbol":"BOTH","name":"From broker","exchange":"B","status":"active"}\n'
             '{"symbol":"GONE","name":null,"status":"inactive"}\n'
             '{"symbol":"CUT","name":"Cu',
-            "exchange/a.csv": 'Symbol,Name,Country,IPO Year,Exchange,Note\nNA,"Nörth, ""N"" ",,1900,X,n\nBOTH,From X,,,X,n\n',
+            "exchange/a.csv": "Symbol,Name,Country,IPO Year,Exchange,Note\n"
+            'NA,"Nörth, ""N"" ",,1900,X,n\nBOTH,From X,,,X,n\n',
             "exchange/b.csv": "Symbol,Name,Country,IPO Year,Exchange\nLOST,Fine,,,X\nBAD,,,,X\n",
             "fund/list.csv": "Ticker,Name,Inception Date\nFND.U,Fund,2011-10-20",
         },

@@ -68,7 +68,7 @@ def test_exits_are_predicted_without_the_latest_date(large):
 
     scores = rows_of(scored.drop("exited"))
     assert set(scores) <= set(rows_of(exits.score_date(large, history, earlier)))
-    rewritten = history.withColumn("stock_id", F.when(F.col("dt") == later, -F.col("stock_id")).otherwise(F.col("stock_id")))
+    rewritten = history.withColumn("stock_id", F.expr(f"IF(dt = '{later}', -stock_id, stock_id)"))
     assert rows_of(exits.backtest_exits(large, rewritten).drop("exited")) == scores
 
 

@@ -26,7 +26,9 @@ LIKE_A_LARGE_TABLE = {
 def skewed(spark):
     """One date on which fund 0 has half of all positions."""
     return spark.range(60_000, numPartitions=8).selectExpr(
-        "IF(id % 2 = 0, 0, id % 500) AS etf_id", "xxhash64(id) AS stock_id", "date_from_unix_date(int(id div 99999)) AS dt"
+        "IF(id % 2 = 0, 0, id % 500) AS etf_id",
+        "xxhash64(id) AS stock_id",
+        "date_from_unix_date(int(id div 60000)) AS dt",
     )
 
 

@@ -70,7 +70,8 @@ def test_no_overlapping_pair_is_missed(spark, sets):
 
 
 def test_minhash_finds_nearly_all_pairs_and_no_others(spark, sets):
-    found = set(rows_of(similarity.probably_similar_pairs(members(spark, sets), SEVENTY_PERCENT, 22, 4), "id_a", "id_b"))
+    pairs = similarity.probably_similar_pairs(members(spark, sets), SEVENTY_PERCENT, bands=22, band_width=4)
+    found = set(rows_of(pairs, "id_a", "id_b"))
     expected = {pair[:2] for pair in similar(sets, Decimal("0.7"))}
     assert {pair[:2] for pair in similar(sets, 1)} <= found <= expected
     assert len(found) >= 0.95 * len(expected)

@@ -59,7 +59,10 @@ def test_late_rows_correct_the_movers(spark, warehouse):
 
 @pytest.mark.parametrize("write", [("append", "position_alerts"), ("replace", "last_share_counts")])
 def test_each_alert_is_raised_once_wherever_the_job_stops(spark, warehouse, crashing, write):
-    loads = [[(1, 7, 1, 100), (1, 7, 2, 119), (1, 7, 3, 0)], [(1, 7, 4, None), (1, 7, 5, 5), (1, 7, 6, 4), (1, 8, 6, 9)]]
+    loads = [
+        [(1, 7, 1, 100), (1, 7, 2, 119), (1, 7, 3, 0)],
+        [(1, 7, 4, None), (1, 7, 5, 5), (1, 7, 6, 4), (1, 8, 6, 9)],
+    ]
     start = crashing(partial(holdings_streams.start_alerts, warehouse), *write)
     deliver([holdings(spark, load) for load in loads], start)
     alerts = rows_of(holdings_streams.alerts_table(warehouse).read(), "previous_dt", "dt", "shares_change")

@@ -65,6 +65,30 @@ def test_a_replacement_does_not_count_until_it_is_published(table, rows):
     assert values(table.read()) == [10, 20]
 
 
+def test_dates_come_from_the_base_and_from_later_writes(table, rows):
+    table.append(rows((5, 1)))
+    table.replace_dates(rows((2, 1), (3, 1)))
+    assert table.dates() == [day(1), day(2), day(3), day(5)]
+
+
+def test_the_next_id_follows_the_rows_whatever_the_hints_say(table, rows):
+    assert table.next_id("value") == 21
+    table.append(rows((1, 70)))
+    assert table.next_id("value") == 71
+    table.replace(rows((1, -8)))
+    assert table.next_id("value") == -7
+    table.replace(rows())
+    assert table.next_id("value") == 1
+
+
+def test_compacting_keeps_the_rows_in_one_folder(table, rows):
+    table.append(rows((3, 30)))
+    table.replace_dates(rows((1, 11)))
+    table.compact()
+    assert values(table.read()) == [11, 20, 30]
+    assert (len(table.locations()), len(table.superseded())) == (1, 2)
+
+
 def test_csv_keeps_awkward_text(spark, warehouse):
     schema = columns(a=TEXT, b=TEXT)
     texts = [(" padded ", 'a "quote", a comma'), ("#two\nlines", "back\\slash é")]
