@@ -111,14 +111,22 @@ def splits(holdings: DataFrame, tolerance: Decimal = Decimal("0.1")) -> DataFram
 
     ratios = [pair for factor in SPLIT_FACTORS for pair in ((factor, 1), (1, factor))]
     votes = " ".join(
-        f"WHEN {is_near('num_shares', old, new)} AND {is_near('average_price', new, old)} THEN array({new}, {old})"
-        for new, old in ratios
+        f"WHEN {is_near('num_shares', old, new)} AND {is_near('average_price', new, old)} THEN {number}"
+        for number, (new, old) in enumerate(ratios)
     )
-    vote = F.expr(f"CASE WHEN num_shares = previous_num_shares THEN NULL {votes} END")
-    tallies = holders.groupBy(*_PRICE_KEY, vote.alias("vote")).agg(F.count("*").alias("n_supporting"))
-    counted = tallies.withColumn("n_holders", F.sum("n_supporting").over(Window.partitionBy(*_PRICE_KEY)))
-    return counted.where("vote IS NOT NULL AND 2 * n_supporting > n_holders").selectExpr(
-        *_PRICE_KEY, "vote[0] AS new_shares", "vote[1] AS old_shares", "n_holders", "n_supporting"
+    # Nearly all counts move far less than any split would make them, and skip the exact tests.
+    barely_moved = "double(num_shares) / double(previous_num_shares) BETWEEN 0.6D AND 1.6D"
+    tallies = ", ".join(
+        f"struct({new} AS new_shares, {old} AS old_shares, count_if(vote = {number}) AS n_supporting)"
+        for number, (new, old) in enumerate(ratios)
+    )
+    return (
+        holders.withColumn("vote", F.expr(f"CASE WHEN {barely_moved} THEN NULL {votes} END"))
+        .groupBy(*_PRICE_KEY)
+        .agg(F.count("*").alias("n_holders"), F.expr(f"IF(count(vote) > 0, array({tallies}), NULL) AS tallies"))
+        .select("*", F.inline("tallies"))
+        .where("2 * n_supporting > n_holders")
+        .select(*_PRICE_KEY, "new_shares", "old_shares", "n_holders", "n_supporting")
     )
 
 

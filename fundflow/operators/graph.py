@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.functions.numbers import ratio
-from fundflow.operators.joins import join_summary, spread
+from fundflow.operators.joins import join_summary
 from fundflow.operators.merge import union_all
-from fundflow.session import materialize
+from fundflow.session import materialize, shuffle_partitions
 
 # A node with more edges than this has them dealt into several blocks.
 EDGES_PER_BLOCK = 10_000
 
-_PASSES_PER_CHECKPOINT = 4
+_EDGES_PER_TASK = 1_000_000
+_PASSES_PER_CHECKPOINT = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -105,26 +106,29 @@ def page_rank(edges: DataFrame, iterations: int, damping: float, edges_per_block
     dealt into blocks, and only scores travel from then on.
     """
     both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)", "weight")
-    nodes = materialize(
-        both_ways.groupBy("node").agg(
-            F.sum("weight").alias("strength"), F.ceil(F.count("*") / edges_per_block).alias("n_blocks")
-        )
-    )
-    n_nodes = max(nodes.count(), 1)
+    degrees = both_ways.groupBy("node").agg(F.sum("weight").alias("strength"), F.count("*").alias("degree"))
+    nodes = materialize(degrees.withColumn("n_blocks", F.ceil(F.col("degree") / edges_per_block)))
+    n_nodes, n_edges, has_hubs = nodes.selectExpr(
+        "greatest(count(*), 1)", "zeroifnull(sum(degree))", "any(n_blocks > 1)"
+    ).first()
+    # Without hubs, scores are summed where the next iteration needs them, which saves it a shuffle.
+    keys = ["node", "block"] if has_hubs else ["node"]
     block = F.expr("pmod(hash(neighbour), n_blocks) AS block")
     shares = materialize(
         both_ways.join(nodes, "node")
         .select("node", "neighbour", ratio("weight", "strength").alias("share"), block)
         .join(nodes.selectExpr("node AS neighbour", "n_blocks"), "neighbour")
     )
-    pinned = spread(shares, "node", "block").persist()
+    spark = edges.sparkSession
+    n_tasks = min(max(n_edges // _EDGES_PER_TASK, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
+    pinned = shares.repartition(n_tasks, *keys).persist()
     next_score = (1 - damping) / n_nodes + damping * F.expr("sum(score * share)")
     scores = nodes.select("node", "n_blocks", F.lit(1 / n_nodes).alias("score"))
     try:
         for iteration in range(1, iterations + 1):
             sent = scores.selectExpr("node", "score", "explode_outer(sequence(0, n_blocks - 1)) AS block")
-            received = pinned.join(sent.hint("shuffle_hash"), ["node", "block"])
-            scores = received.groupBy("neighbour", "n_blocks").agg(next_score).toDF("node", "n_blocks", "score")
+            received = pinned.join(sent.hint("shuffle_hash"), keys)
+            scores = received.groupBy("neighbour").agg(F.max("n_blocks"), next_score).toDF("node", "n_blocks", "score")
             if iteration % _PASSES_PER_CHECKPOINT == 0 or iteration == iterations:
                 scores = materialize(scores)
     finally:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.session import materialize
+from fundflow.session import materialize, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
@@ -64,4 +64,4 @@ def salted_join(
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows by ``keys`` into the session's full number of tasks, however few bytes they are."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

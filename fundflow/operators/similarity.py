@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.operators.graph import connected_components
-from fundflow.operators.joins import join_summary, salted_join
+from fundflow.operators.joins import join_summary, salted_join, spread
 from fundflow.operators.merge import first_per_key
 from fundflow.operators.ordering import running_totals
 from fundflow.session import materialize
@@ -192,7 +192,7 @@ def _verify(candidates: DataFrame, members: DataFrame, criterion: Criterion) ->
 
 def _measure(pairs: DataFrame, left: DataFrame, right: DataFrame, criterion: Criterion) -> DataFrame:
     """The pairs that are similar, found by looking up the tokens of set ``a`` in set ``b``."""
-    lookups = join_summary(_as_side(left, "a"), pairs.select("id_a", "id_b").distinct(), ["id_a"])
+    lookups = spread(pairs.select("id_a", "id_b"), "id_a", "id_b").distinct().join(_as_side(left, "a"), "id_a")
     measured = (
         lookups.join(_as_side(right, "b"), ["id_b", "token"])
         .groupBy("id_a", "id_b", "size_a", "size_b")

@@ -16,7 +16,7 @@ from fundflow.schemas import BIGINT, DATE, HOLDINGS_FILES, TEXT, TIMESTAMP, colu
 from fundflow.sources.landing import delivery_key, number_deliveries
 from fundflow.sources.tables import Table
 from fundflow.sources.warehouse import Warehouse
-from fundflow.streaming.runner import start_stream
+from fundflow.streaming.runner import start_aggregation, start_stream
 
 HOURLY_COUNTS = columns(hour_start=TIMESTAMP, n_files=BIGINT, n_bytes=BIGINT, n_empty=BIGINT, n_late=BIGINT)
 RUNS = columns(dt=DATE, started_at=TIMESTAMP, ended_at=TIMESTAMP, n_files=BIGINT, n_empty=BIGINT)
@@ -53,7 +53,7 @@ def start_monitor(warehouse: Warehouse, files: DataFrame, interval: str | None =
             F.count_if(fetch_day > F.unix_date("dt")).alias("n_late"),
         )
     )
-    return start_stream(warehouse, "monitor", counts, hourly_counts_table(warehouse).replace, interval, "complete")
+    return start_aggregation(warehouse, "monitor", counts, hourly_counts_table(warehouse).replace, interval)
 
 
 def start_runs(
@@ -89,7 +89,7 @@ def start_runs(
             )
         )
 
-    return start_stream(warehouse, "runs", slots, stitch, interval, "complete")
+    return start_aggregation(warehouse, "runs", slots, stitch, interval)
 
 
 def start_distinct_payloads(warehouse: Warehouse, files: DataFrame, interval: str | None = None) -> StreamingQuery:

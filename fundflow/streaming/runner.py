@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fundflow.session import scratch_path
+from fundflow.session import SHUFFLE_SETTING, scratch_path, shuffle_partitions
 from fundflow.sources.warehouse import Warehouse
 
 REPLAY_BATCHES = 3
@@ -37,6 +37,27 @@ def start_stream(
     )
 
 
+def start_aggregation(
+    warehouse: Warehouse,
+    name: str,
+    totals: DataFrame,
+    handle_totals: Callable[[DataFrame], object],
+    interval: str | None = None,
+) -> StreamingQuery:
+    """``start_stream`` for a streaming aggregation, whose handler gets all totals after every batch.
+
+    Each state partition writes files in every batch, and adaptive execution cannot merge them, so
+    the stream gets no more partitions than there are cores. It copies the setting as it starts.
+    """
+    spark = totals.sparkSession
+    usual = shuffle_partitions(spark)
+    spark.conf.set(SHUFFLE_SETTING, min(usual, spark.sparkContext.defaultParallelism))
+    try:
+        return start_stream(warehouse, name, totals, handle_totals, interval, "complete")
+    finally:
+        spark.conf.set(SHUFFLE_SETTING, usual)
+
+
 def replay(rows: DataFrame, order: str, start: StreamStarter, n_batches: int = REPLAY_BATCHES) -> None:
     """Backfill a streaming job from a table, in batches of ascending ``order``, a column without nulls."""
     shares = [number / n_batches for number in range(1, n_batches)]
