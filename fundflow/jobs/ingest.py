@@ -9,7 +9,7 @@ from fundflow.jobs.cleaning import FILE_COLUMNS, CleanedFiles, clean_files
 from fundflow.jobs.history import append_holdings, apply_changes
 from fundflow.operators.joins import join_summary
 from fundflow.operators.merge import upsert
-from fundflow.schemas import HOLDING_KEY, MEASURES, SNAPSHOT_KEY
+from fundflow.schemas import HOLDING_KEY, MEASURES, POSITION_KEY, SNAPSHOT_KEY
 from fundflow.session import materialize
 from fundflow.sources.holdings_files import split_files, ticker_lines
 from fundflow.sources.tables import on_dates_of
@@ -37,10 +37,9 @@ def ingest_files(warehouse: Warehouse, files: DataFrame, ignored: DataFrame) ->
     follows a failed one adds exactly what is missing.
     """
     cleaned = _clean(warehouse, files, ignored)
-    warehouse.record("unmatched_tickers", cleaned.unmatched)
     history = warehouse.traced_holdings
-    on_load_dates = on_dates_of(cleaned.outcomes.where("n_kept > 0"))
-    added = append_holdings(history, cleaned.positions, on_load_dates, "file_id", id_order=HOLDING_KEY)
+    on_load_dates = on_dates_of(cleaned.outcomes)
+    added = append_holdings(history, cleaned.positions, on_load_dates, "file_id", id_order=["dt", *POSITION_KEY])
 
     # Counting in the history credits a file also with what an interrupted run added from it.
     origin = ["file_id", *SNAPSHOT_KEY]
@@ -50,7 +49,8 @@ def ingest_files(warehouse: Warehouse, files: DataFrame, ignored: DataFrame) ->
         .withColumn("n_added", F.expr("IF(outcome = 'accepted', zeroifnull(count), NULL)"))
         .drop("count", "reason")
     )
-    warehouse.record("load_log", outcomes)
+    warehouse.record("load_log", outcomes, within=on_load_dates)
+    warehouse.record("unmatched_tickers", cleaned.unmatched, within=on_load_dates)
     return Ingested(added.select(*HOLDING_KEY, *MEASURES, "file_id"), outcomes)
 
 

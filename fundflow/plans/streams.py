@@ -22,7 +22,8 @@ def stream_ingest_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_refresh_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored top movers after being refreshed for each load of the history."""
     warehouse = Warehouse.sandbox(spark, data_dir)
-    replay(read_history(spark, data_dir), "holding_id", partial(holdings.start_movers, warehouse))
+    loads = read_history(spark, data_dir).select(*holdings.RECENT_HOLDINGS.names)
+    replay(loads, "holding_id", partial(holdings.start_movers, warehouse))
     return warehouse.movers.read()
 
 

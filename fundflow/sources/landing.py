@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from fundflow.operators.joins import join_lookup
 from fundflow.operators.ordering import number_rows
 from fundflow.schemas import BIGINT, HOLDINGS_FILES, TEXT, TIMESTAMP, columns
+from fundflow.session import materialize
 from fundflow.sources.listings import is_captured
 from fundflow.sources.warehouse import Warehouse
 
@@ -41,9 +43,10 @@ def number_deliveries(warehouse: Warehouse, files: DataFrame, register_name: str
     if "file_id" in files.columns:
         return files
     register = warehouse.table(register_name, DELIVERIES)
-    unseen = files.select(*_ARRIVAL).join(register.read(), _ARRIVAL, "left_anti")
+    arrivals = materialize(files.select(*_ARRIVAL))
+    unseen = arrivals.join(register.read(), _ARRIVAL, "left_anti")
     register.append(number_rows(unseen, _ARRIVAL, "file_id", register.next_id("file_id")))
-    return files.join(register.read(), _ARRIVAL).select(*HOLDINGS_FILES.names)
+    return join_lookup(files, register.read().join(arrivals, _ARRIVAL), _ARRIVAL).select(*HOLDINGS_FILES.names)
 
 
 def delivery_key(files: DataFrame) -> str:

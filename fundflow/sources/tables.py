@@ -99,7 +99,7 @@ class Table:
         return 1
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows to the table."""
+        """Add rows to the table. Each task writes its rows as they are, one file per date."""
         newest = self._folders()[-1:]
         self._write(rows, newest[0] if newest and newest[0].endswith(_ADDED) else self._new_folder(_ADDED))
 
@@ -123,14 +123,13 @@ class Table:
 
     def _publish(self, rows: DataFrame, kind: str) -> None:
         folder = self._new_folder(kind)
-        self._write(rows, folder)
+        # Rebalancing gives a small date one file and splits a large date across tasks.
+        self._write(rows.hint("rebalance", "dt") if self.by_date else rows, folder)
         folders.touch(self.spark, f"{folder}/{PUBLISHED}")
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows = conform(rows, self.schema)
-        # Rebalancing gives a small date one file and splits a large date across tasks.
-        writer = rows.hint("rebalance", "dt").write.partitionBy("dt") if self.by_date else rows.write
-        writer.save(folder, self.file_format, "append", **self.options)
+        partitions = "dt" if self.by_date else None
+        conform(rows, self.schema).write.save(folder, self.file_format, "append", partitions, **self.options)
 
     def _folders(self) -> list[str]:
         return sorted(folders.find(self.spark, self.path, "[0-9]*-*"), key=_folder_number)

@@ -4,7 +4,7 @@ from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fundflow import schemas
@@ -82,13 +82,15 @@ class Warehouse:
         table.replace(rows)
         return table
 
-    def record(self, name: str, rows: DataFrame) -> None:
-        """Add rows to the log ``name``, except those that an earlier run has put there."""
+    def record(self, name: str, rows: DataFrame, within: Column | None = None) -> None:
+        """Add rows to the log ``name``, except those that an earlier run has put there.
+
+        ``within`` is a filter that all the rows meet. It spares reading the rest of a long log.
+        """
         table = self.table(name, rows.schema.toNullable())
         if table.locations():
-            logged = table.read()
-            is_logged = [rows[key].eqNullSafe(logged[key]) for key in rows.columns]
-            rows = rows.join(logged, is_logged, "left_anti")
+            logged = table.read() if within is None else table.read().where(within)
+            rows = rows.join(logged, [rows[key].eqNullSafe(logged[key]) for key in rows.columns], "left_anti")
         table.append(rows)
 
     def quarantine(self, name: str, rejected: DataFrame) -> None:

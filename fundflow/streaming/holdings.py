@@ -26,6 +26,7 @@ from fundflow.streaming.runner import start_stream
 
 _KEY_TYPES = {"etf_id": BIGINT, "stock_id": BIGINT, "dt": DATE}
 
+RECENT_HOLDINGS = schemas.columns(holding_id=BIGINT, **_KEY_TYPES, num_shares=AMOUNT, market_value=AMOUNT)
 SHARE_COUNTS = schemas.columns(**_KEY_TYPES, num_shares=AMOUNT)
 ALERTS = schemas.columns(
     **_KEY_TYPES, previous_dt=DATE, previous_shares=AMOUNT, num_shares=AMOUNT, shares_change=AMOUNT_CHANGE
@@ -64,10 +65,10 @@ def start_movers(
 
     Only the two latest dates are kept, since an older one can never count again.
     """
-    recent = warehouse.table("recent_holdings", schemas.HOLDINGS)
+    recent = warehouse.table("recent_holdings", RECENT_HOLDINGS)
 
     def refresh(batch: DataFrame) -> None:
-        rows = recent.read().unionByName(batch)
+        rows = recent.read().unionByName(batch.select(*RECENT_HOLDINGS.names))
         dates = latest_dates(rows)
         recent.replace(first_per_key(rows.where(F.col("dt").isin(*dates)), HOLDING_KEY, ["holding_id"]))
         store_movers(warehouse, top_movers(recent.read(), warehouse.stocks.read(), places, dates))
