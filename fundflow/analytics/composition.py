@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundflow.analytics.snapshots import current_portfolios, with_names
+from fundflow.analytics.snapshots import current_portfolios, join_snapshots, with_names
 from fundflow.functions.numbers import ratio, total
-from fundflow.operators.joins import join_lookup, join_summary
+from fundflow.operators.joins import join_summary
 from fundflow.operators.ordering import running_totals, top_n
 from fundflow.schemas import AMOUNT_TOTAL, HOLDING_KEY, SNAPSHOT_KEY, WEIGHT_TOTAL
 
@@ -93,7 +93,7 @@ def active_share(holdings: DataFrame) -> DataFrame:
     pool_shares = securities.join(F.broadcast(pools), "dt").select(
         "stock_id", "dt", ratio("stock_value", "pool_value").alias("pool_share")
     )
-    compared = join_lookup(join_summary(positions, pool_shares, ["stock_id", "dt"]), funds, SNAPSHOT_KEY)
+    compared = join_summary(join_snapshots(positions, funds), pool_shares, ["stock_id", "dt"])
     overweight = F.greatest(ratio("market_value", "fund_value") - F.col("pool_share"), F.lit(0.0))
     return compared.groupBy(*SNAPSHOT_KEY).agg(
         F.count("*").alias("n_positions"),

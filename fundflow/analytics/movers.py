@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundflow.analytics import snapshots
-from fundflow.operators.joins import join_lookup
 from fundflow.operators.ordering import top_n
 from fundflow.schemas import HOLDING_KEY, MOVERS, POSITION_KEY, SNAPSHOT_KEY
 
@@ -89,14 +88,10 @@ def biggest_changes(holdings: DataFrame, start: date, end: date, places: int = T
 
     Unlike the top movers, this goes by size alone and counts openings and closings too.
     """
-    spans = (
-        holdings.where(F.col("dt").between(start, end))
-        .groupBy("etf_id")
-        .agg(F.min("dt").alias("from_dt"), F.max("dt").alias("to_dt"))
-        .where("from_dt < to_dt")
-    )
-    ends = spans.withColumn("dt", F.explode(F.array("from_dt", "to_dt")))
-    rows = join_lookup(holdings.where(F.col("dt").between(start, end)), ends, SNAPSHOT_KEY)
+    in_range = holdings.where(F.col("dt").between(start, end))
+    spans = in_range.groupBy("etf_id").agg(F.min("dt").alias("from_dt"), F.max("dt").alias("to_dt"))
+    ends = spans.where("from_dt < to_dt").withColumn("dt", F.explode(F.array("from_dt", "to_dt")))
+    rows = snapshots.join_snapshots(in_range, ends)
     changes = rows.groupBy(*POSITION_KEY, "from_dt", "to_dt").agg(
         *[
             F.expr(f"IF(count({measure}) = count(*), sum(IF(dt = to_dt, {measure}, -{measure})), NULL)")

@@ -87,7 +87,7 @@ def disagreements(holdings: DataFrame, tolerance: Decimal = Decimal("0.05"), min
     allowed = F.col("price") * F.expr(str(tolerance))
     is_disputed = F.expr("greatest(high - price, price - low)") > allowed
     disputed = daily_prices(holdings).where((F.col("n_funds") >= min_funds) & is_disputed)
-    judged = join_lookup(holdings.where("average_price > 0"), disputed, _PRICE_KEY)
+    judged = join_lookup(holdings.where("average_price > 0"), disputed, _PRICE_KEY, salt_by="etf_id")
     return judged.where(F.expr("abs(average_price - price)") > allowed).select(
         *HOLDING_KEY,
         "average_price",

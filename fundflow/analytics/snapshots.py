@@ -30,6 +30,11 @@ def with_names(rows: DataFrame, stocks: DataFrame, *roles: str) -> DataFrame:
     return rows
 
 
+def join_snapshots(holdings: DataFrame, per_snapshot: DataFrame, how: str = "inner") -> DataFrame:
+    """Join holdings to a narrow table about their snapshots, without gathering a large fund in one task."""
+    return join_lookup(holdings, per_snapshot, SNAPSHOT_KEY, salt_by="stock_id", how=how)
+
+
 def latest_dates(holdings: DataFrame) -> tuple[date | None, date | None]:
     """The table's second greatest and greatest load dates, whatever the gap; ``None`` if absent."""
     found = [row.dt for row in holdings.select("dt").distinct().orderBy(F.desc("dt")).take(2)]
@@ -50,7 +55,7 @@ def latest_snapshots(holdings: DataFrame) -> DataFrame:
 def current_portfolios(holdings: DataFrame) -> DataFrame:
     """Each fund's rows on its own greatest load date, however old that is."""
     newest = holdings.groupBy("etf_id").agg(F.max("dt").alias("dt"))
-    return join_lookup(holdings, newest, SNAPSHOT_KEY, "left_semi")
+    return join_snapshots(holdings, newest, "left_semi")
 
 
 def load_calendar(holdings: DataFrame) -> DataFrame:
@@ -85,7 +90,7 @@ def with_previous(holdings: DataFrame, calendar: DataFrame, measures: Sequence[s
     """
     rows = holdings.select(*HOLDING_KEY, *measures)
     if "etf_id" in calendar.columns:
-        dated = join_lookup(rows, calendar, SNAPSHOT_KEY)
+        dated = join_snapshots(rows, calendar)
     else:
         dated = rows.join(F.broadcast(calendar), "dt")
     by_date = Window.partitionBy(*POSITION_KEY, *_series(calendar)).orderBy("dt")

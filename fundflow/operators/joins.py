@@ -2,19 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.session import materialize, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
-# Room for any value of fixed width, a wide decimal included.
-_BYTES_PER_VALUE = 24
+# A key with more rows than this is hot, and is shared out among tasks.
+MAX_GROUP_ROWS = 100_000
 
-# In a many-to-many join, this many left rows of one key share a task.
+# The same for a many-to-many join, in which each of these rows may meet very many others.
 ROWS_PER_BLOCK = 500
 
+# Room for any value of fixed width, a wide decimal included.
+_BYTES_PER_VALUE = 24
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a summary that was aggregated by the same keys.
@@ -26,25 +29,28 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a very large table to a lookup that was computed from it.
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join a very large table to a lookup that was computed from it. ``how`` is inner or a left kind.
 
     Spark takes an aggregate to be as large as its input, so it would shuffle the table before it
-    learns otherwise. Here the lookup is measured first. A small one is broadcast, and a large one is
-    joined by a shuffle in which adaptive execution splits hot keys.
+    learns otherwise. Here the lookup is measured first, and broadcast if it is small. If not, the
+    rows of each hot key are dealt out by the column ``salt_by``, each share with a copy of its lookup.
     """
-    return rows.join(broadcast_if_small(lookup), list(keys), how)
-
+    lookup, keys = materialize(lookup), list(keys)
+    if _fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Materialize a table without nested columns, and mark it for broadcast if it is within the limit."""
-    lookup = materialize(lookup)
-    if lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return lookup
-    texts = [f"zeroifnull(octet_length({name}))" for name, kind in lookup.dtypes if kind in ("string", "binary")]
-    row_bytes = " + ".join([str(_BYTES_PER_VALUE * len(lookup.columns)), *texts])
-    n_bytes = lookup.selectExpr(f"zeroifnull(sum({row_bytes}))").first()[0]
-    return F.broadcast(lookup) if n_bytes <= MAX_BROADCAST_BYTES else lookup
+    # No more keys than there are tasks can exceed a task's fair share, which bounds this broadcast.
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    hot = rows.groupBy(*keys).count().where(F.col("count") > MAX_GROUP_ROWS).orderBy(F.desc("count")).limit(n_tasks)
+    n_blocks = f"least(ceil(count / {MAX_GROUP_ROWS}), {n_tasks}) AS _n_blocks"
+    hot = F.broadcast(materialize(hot.selectExpr(*keys, n_blocks)))
+    blocks = F.expr("coalesce(_n_blocks, 1)")
+    dealt = _deal(rows.join(hot, keys, "left"), blocks, [salt_by]).drop("_n_blocks")
+    copied = _copy(lookup.join(hot, keys, "left"), blocks).drop("_n_blocks")
+    return dealt.join(copied, [*keys, "_block"], how).drop("_block")
 
 
 def salted_join(
@@ -57,11 +63,33 @@ def salted_join(
     itself, since it judges a task by its input and here it is the output that is large.
     """
     n_blocks = F.ceil(F.col(key_rows) / rows_per_block)
-    dealt = left.withColumn("_block", F.pmod(F.xxhash64(*left.columns), n_blocks)).drop(key_rows)
-    copied = right.withColumn("_block", F.explode(F.sequence(F.lit(0), n_blocks - 1))).drop(key_rows)
-    return spread(dealt, key, "_block").join(copied, [key, "_block"]).drop("_block")
+    dealt = spread(_deal(left, n_blocks, left.columns).drop(key_rows), key, "_block")
+    return dealt.join(_copy(right, n_blocks).drop(key_rows), [key, "_block"]).drop("_block")
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Materialize a table without nested columns, and mark it for broadcast if it is within the limit."""
+    lookup = materialize(lookup)
+    return F.broadcast(lookup) if _fits_broadcast(lookup) else lookup
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows by ``keys`` into the session's full number of tasks, however few bytes they are."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def _fits_broadcast(lookup: DataFrame) -> bool:
+    if lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    texts = [f"zeroifnull(octet_length({name}))" for name, kind in lookup.dtypes if kind in ("string", "binary")]
+    row_bytes = " + ".join([str(_BYTES_PER_VALUE * len(lookup.columns)), *texts])
+    return lookup.selectExpr(f"zeroifnull(sum({row_bytes}))").first()[0] <= MAX_BROADCAST_BYTES
+
+
+def _deal(rows: DataFrame, n_blocks: Column, by: Sequence[str]) -> DataFrame:
+    """Put each row into one block. A hash, unlike a random number, is the same when a task is retried."""
+    return rows.withColumn("_block", F.pmod(F.xxhash64(*by), n_blocks))
+
+
+def _copy(rows: DataFrame, n_blocks: Column) -> DataFrame:
+    return rows.withColumn("_block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))

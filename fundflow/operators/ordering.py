@@ -6,12 +6,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundflow.operators.joins import join_summary
+from fundflow.operators.joins import MAX_GROUP_ROWS, join_summary
 from fundflow.session import materialize
 
-# A group with more rows than this is cut into ranges that separate tasks sort.
-MAX_GROUP_ROWS = 100_000
-
 Order = Sequence[Column | str]
 
 

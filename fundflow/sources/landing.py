@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from fundflow.operators.joins import join_lookup
+from fundflow.operators.joins import broadcast_if_small
 from fundflow.operators.ordering import number_rows
 from fundflow.schemas import BIGINT, HOLDINGS_FILES, TEXT, TIMESTAMP, columns
 from fundflow.session import materialize
@@ -46,7 +46,8 @@ def number_deliveries(warehouse: Warehouse, files: DataFrame, register_name: str
     arrivals = materialize(files.select(*_ARRIVAL))
     unseen = arrivals.join(register.read(), _ARRIVAL, "left_anti")
     register.append(number_rows(unseen, _ARRIVAL, "file_id", register.next_id("file_id")))
-    return join_lookup(files, register.read().join(arrivals, _ARRIVAL), _ARRIVAL).select(*HOLDINGS_FILES.names)
+    ids = broadcast_if_small(register.read().join(arrivals, _ARRIVAL))
+    return files.join(ids, _ARRIVAL).select(*HOLDINGS_FILES.names)
 
 
 def delivery_key(files: DataFrame) -> str:

@@ -11,7 +11,7 @@ from fundflow.operators.ordering import top_n
 from fundflow.session import materialize, shared_folder
 from fundflow.sources.dataset import read_history, read_table
 from fundflow.sources.holdings_files import parse_lines
-from tests.support import day, executed_plan, holdings, settings
+from tests.support import day, executed_plan, holdings, rows_of, settings
 
 # Settings under which a few thousand rows behave like a table that is too large to broadcast.
 LIKE_A_LARGE_TABLE = {
@@ -32,27 +32,30 @@ def skewed(spark):
     )
 
 
-@pytest.mark.parametrize("join", [joins.join_summary, joins.join_lookup])
-def test_a_hot_key_is_split_when_rows_meet_their_own_summary(spark, skewed, join):
+def test_a_hot_key_is_split_when_rows_meet_their_own_summary(spark, skewed):
     with settings(spark, LIKE_A_LARGE_TABLE):
-        joined = join(skewed, skewed.groupBy("etf_id").count(), ["etf_id"])
+        joined = joins.join_summary(skewed, skewed.groupBy("etf_id").count(), ["etf_id"])
         assert "skew=true" in executed_plan(joined.agg(F.max("stock_id"), F.max("count")))
 
 
-def test_a_hot_fund_is_split_when_snapshots_are_compared(spark, skewed):
-    with settings(spark, LIKE_A_LARGE_TABLE):
-        steps = snapshots.position_steps(skewed, snapshots.fund_calendar(skewed), [])
-        assert "skew=true" in executed_plan(steps.where("was_held"))
-
-
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, skewed, monkeypatch):
     def plan():
-        return executed_plan(joins.join_lookup(skewed, skewed.groupBy("etf_id").count(), ["etf_id"]).limit(1))
+        return executed_plan(snapshots.current_portfolios(skewed).agg(F.max("stock_id")))
 
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
-        assert "Broadcast" in plan()
+        assert "SortMergeJoin" not in plan()
         monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1_000)
-        assert "Broadcast" not in plan()
+        assert "SortMergeJoin" in plan()
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_large_lookup_is_salted_without_help_from_adaptive_execution(spark, skewed, monkeypatch, how):
+    monkeypatch.setattr(joins, "MAX_GROUP_ROWS", 1_000)
+    lookup = skewed.groupBy("etf_id").count().where("etf_id < 400")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        joined = joins.join_lookup(skewed, lookup, ["etf_id"], salt_by="stock_id", how=how)
+        assert rows_of(joined) == rows_of(skewed.join(lookup, "etf_id", how))
+        assert joined.where("etf_id = 0").select(F.spark_partition_id()).distinct().count() >= 4
 
 
 def test_rankings_are_cut_before_the_shuffle(skewed):
