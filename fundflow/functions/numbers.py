@@ -13,6 +13,7 @@ MISSING_MARKERS = ("NA", "N/A", "NaN", "null")
 PARSED_NUMBER = DecimalType(38, 18)
 
 _DECIMAL_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++) *+\z"
+_SURPLUS_PLACES = r"(?<=\.[0-9]{17})[0-9]0*+[1-9][0-9]*+"
 _MAX_PRECISION = 38
 _LARGEST_EXACT_DOUBLE = 2.0**53
 
@@ -23,8 +24,12 @@ def is_missing(text: Column) -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """A plain decimal number, perhaps between spaces; null for any other text."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast(PARSED_NUMBER))
+    """A plain decimal number, perhaps between spaces; null for any other text.
+
+    Places beyond the 18th are not rounded but leave a final 1, so that no number is mistaken for a tie.
+    """
+    shortened = F.when(F.octet_length(text) > PARSED_NUMBER.scale, F.regexp_replace(text, _SURPLUS_PLACES, "1"))
+    return F.when(text.rlike(_DECIMAL_NUMBER), shortened.otherwise(text).try_cast(PARSED_NUMBER))
 
 
 def parse_grouped_number(text: Column) -> Column:
@@ -32,9 +37,9 @@ def parse_grouped_number(text: Column) -> Column:
     return parse_number(F.replace(text, F.lit(",")))
 
 
-def percent_to_fraction(percent: Column) -> Column:
-    """A percentage as a fraction of one. Decimals stay decimals."""
-    return percent * F.lit(Decimal("0.01"))
+def percent_to_fraction(percent: Column, places: int) -> Column:
+    """A decimal percentage as a fraction of one, rounded half to even to so many places."""
+    return F.bround(percent, places - 2) * F.lit(Decimal("0.01"))
 
 
 def round_to(value: Column, target: DecimalType) -> Column:

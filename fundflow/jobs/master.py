@@ -90,7 +90,7 @@ def screen_sources(sources: Mapping[str, DataFrame]) -> Screened:
         )
         for priority, (source, raw) in enumerate(sources.items())
     )
-    return screen_batches(materialize(flagged), ["source", "batch_id"])
+    return screen_batches(flagged, ["source", "batch_id"])
 
 
 def extend_master(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> MasterLoad:

@@ -39,7 +39,7 @@ def upsert_batches(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 def _admit(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Quarantine the batches that break a constraint, and bring the others to the history's types."""
     flagged = flag_unknown(flag_missing(staged, HOLDING_KEY), POSITION_KEY, warehouse.stocks.read().select("id"))
-    accepted, rejected = screen_batches(materialize(flagged), ["batch_id"])
+    accepted, rejected = screen_batches(flagged, ["batch_id"])
     warehouse.quarantine("staged_holdings", rejected.select(*STAGED_HOLDINGS.names, "reason").distinct())
     measures = [double_to_decimal(F.col(name), target).alias(name) for name, target in MEASURES.items()]
     return accepted.select("row_id", *HOLDING_KEY, *measures)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fundflow.operators.joins import broadcast_if_small, join_summary
 from fundflow.operators.merge import union_all
+from fundflow.session import materialize
 
 
 class Screened(NamedTuple):
@@ -70,7 +71,7 @@ def screen_batches(flagged: DataFrame, batch_keys: Sequence[str]) -> Screened:
     """Reject every row of a batch that has a flagged row. Other batches are unaffected."""
     reason = F.concat(F.lit("batch has a row with "), F.min("defect")).alias("reason")
     failed = flagged.where("defect IS NOT NULL").groupBy(*batch_keys).agg(reason)
-    return _split(join_summary(flagged.drop("defect"), failed, batch_keys, "left"))
+    return _split(materialize(join_summary(flagged.drop("defect"), failed, batch_keys, "left")))
 
 
 def _split(judged: DataFrame) -> Screened:

@@ -62,7 +62,7 @@ class RecordedWeb:
         is_redirect = F.col("status").isin(*REDIRECT_STATUSES) & F.col("redirect_url").isNotNull()
         jumps = self.responses.where(is_redirect).selectExpr("url", "redirect_url AS target", "1 AS hops")
         for _ in range(self.max_redirects.bit_length()):
-            onward = jumps.toDF("target", "next_target", "next_hops")
+            onward = jumps.toDF("target", "next_target", "next_hops").hint("shuffle_hash")
             jumps = materialize(
                 jumps.join(onward, "target", "left").selectExpr(
                     "url", "coalesce(next_target, target) AS target", "hops + coalesce(next_hops, 0) AS hops"

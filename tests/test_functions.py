@@ -30,6 +30,12 @@ def test_grouped_numbers(spark):
     check(spark, numbers.parse_number, {"1,25": None, "1.25": Decimal("1.25")})
 
 
+def test_a_far_digit_decides_what_would_be_a_tie(spark):
+    zeros, nines = "0" * 30, "9" * 30
+    cases = {f"0.005{zeros}": 0, f"0.005{zeros}1": Decimal("0.01"), f"-0.014{nines}": Decimal("-0.01")}
+    check(spark, lambda value: numbers.round_to(numbers.parse_number(value), AMOUNT), cases)
+
+
 def test_missing_markers_are_exact(spark):
     check(spark, numbers.is_missing, {None: True, "NA": True, "N/A": True, " NA": False, "na": False, "-": False})
 
