@@ -73,7 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = job("build-catalog", _build_catalog)
     options.add_argument("--paths", required=True, help="text with one product path per line")
-    options.add_argument("--pages", required=True, help="Parquet table of captured pages")
+    options.add_argument("--pages", help="Parquet table of captured pages; default: fetch them")
     options.add_argument("--host", required=True, help="scheme and host that the paths are on")
 
     downloading, daily_load = job("download", _download), job("daily-load", _daily_load)
@@ -134,7 +134,10 @@ def _update_names(warehouse: Warehouse, args: Arguments) -> DataFrame:
 def _build_catalog(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Add the download links of product pages to the catalog."""
     paths = listings.read_product_paths(warehouse.spark, args.paths)
-    pages = warehouse.spark.read.schema(schemas.PRODUCT_PAGES).parquet(args.pages)
+    if args.pages:
+        pages = warehouse.spark.read.schema(schemas.PRODUCT_PAGES).parquet(args.pages)
+    else:
+        pages = catalog.capture_pages(warehouse, paths, LiveWeb(), args.host)
     return catalog.build_catalog(warehouse, paths, pages, args.host).groupBy("origin").count()
 
 

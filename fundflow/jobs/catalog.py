@@ -1,5 +1,7 @@
 """Building the catalog of holdings URLs from the issuer's product pages."""
 
+from http import HTTPStatus
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,28 +10,41 @@ from fundflow.functions.text import dot_share_class, empty_to_null
 from fundflow.functions.urls import absolute_url, page_url, ticker_from_url
 from fundflow.operators.joins import join_summary
 from fundflow.operators.merge import absent_rows, last_per_key
-from fundflow.schemas import URL_PAIRS, URLS
+from fundflow.schemas import PRODUCT_PAGES, URL_PAIRS, URLS
 from fundflow.session import materialize
 from fundflow.sources.listings import with_file_position
 from fundflow.sources.tables import EXACT_CSV, Table
 from fundflow.sources.warehouse import Warehouse
+from fundflow.sources.web import Fetcher
 
 # The text of the link that leads from a product page to the fund's holdings file.
 LINK_LABEL = "Download Holdings"
 
 
+def capture_pages(warehouse: Warehouse, paths: DataFrame, fetch: Fetcher, host: str) -> DataFrame:
+    """Fetch each product page once, add those that answer to ``product_pages``, and return all captures.
+
+    No scripts run, so pages that build their links in the browser must be captured by other means.
+    """
+    requests = _distinct_paths(paths, host).selectExpr("row_id AS request_id", "base_url AS url")
+    answered = fetch(requests).where(F.col("status") == HTTPStatus.OK.value).join(requests, "request_id")
+    pages = warehouse.table("product_pages", PRODUCT_PAGES)
+    page_id = f"request_id + {pages.next_id('page_id')} AS page_id"
+    pages.append(answered.selectExpr(page_id, "url", "current_timestamp() AS fetched_at", "content AS html"))
+    return pages.read()
+
+
 def visit_pages(paths: DataFrame, pages: DataFrame, host: str, label: str = LINK_LABEL) -> DataFrame:
     """One row per distinct path: its first ``row_id``, ``base_url``, ``has_page`` and ``csv_url``.
 
     Only a page's newest capture counts, so ``csv_url`` is null if that one has no link. Links are
     extracted where the pages are read, which keeps the HTML out of the shuffle.
     """
-    wanted = paths.where("path IS NOT NULL").groupBy("path").agg(F.min("row_id").alias("row_id"))
     captures = pages.where("html IS NOT NULL").select(
         F.col("url").alias("base_url"), "fetched_at", "page_id", first_link(F.col("html"), label).alias("href")
     )
     newest = last_per_key(captures, ["base_url"], ["fetched_at", "page_id"])
-    visited = wanted.withColumn("base_url", page_url(host, F.col("path"))).join(newest, "base_url", "left")
+    visited = _distinct_paths(paths, host).join(newest, "base_url", "left")
     return visited.select(
         "path",
         "row_id",
@@ -106,3 +121,8 @@ def explain_paths(paths: DataFrame, pages: DataFrame, stocks: DataFrame, urls: D
     )
     judged = join_summary(links, firsts, ["etf_id"], "left").join(stored, "etf_id", "left")
     return judged.select("path", outcome.alias("outcome"), "ticker", "etf_id")
+
+
+def _distinct_paths(paths: DataFrame, host: str) -> DataFrame:
+    firsts = paths.where("path IS NOT NULL").groupBy("path").agg(F.min("row_id").alias("row_id"))
+    return firsts.withColumn("base_url", page_url(host, F.col("path")))

@@ -18,8 +18,12 @@ def download_files(warehouse: Warehouse, fetch: Fetcher, load_date: date) -> Dat
     """
     on_date = F.col("dt") == load_date
     kept = warehouse.downloads.read().where(on_date & (F.col("status") == HTTPStatus.OK.value))
-    requests = warehouse.urls.read().join(kept, "etf_id", "left_anti").selectExpr("etf_id", "csv_url AS url")
-    fetched = fetch(requests).withColumns({"dt": F.lit(load_date), "fetched_at": F.current_timestamp()})
+    pending = warehouse.urls.read().join(kept, "etf_id", "left_anti")
+    fetched = (
+        fetch(pending.selectExpr("etf_id AS request_id", "csv_url AS url"))
+        .withColumnRenamed("request_id", "etf_id")
+        .withColumns({"dt": F.lit(load_date), "fetched_at": F.current_timestamp()})
+    )
     warehouse.downloads.replace_dates(kept.unionByName(fetched))
     return warehouse.downloads.read().where(on_date)
 

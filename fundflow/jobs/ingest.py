@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundflow.jobs.cleaning import FILE_COLUMNS, CleanedFiles, clean_files
 from fundflow.jobs.history import append_holdings, apply_changes
-from fundflow.operators.joins import join_summary
+from fundflow.operators.joins import broadcast_if_small
 from fundflow.operators.merge import upsert
 from fundflow.schemas import HOLDING_KEY, MEASURES, POSITION_KEY, SNAPSHOT_KEY
 from fundflow.session import materialize
@@ -61,13 +61,14 @@ def restate_from_files(warehouse: Warehouse, files: DataFrame, ignored: DataFram
     measures it had. Snapshots without a good file stay as they are.
     """
     cleaned = _clean(warehouse, files, ignored)
-    newest = cleaned.outcomes.where("n_kept > 0").groupBy(*SNAPSHOT_KEY).agg(F.max("file_id").alias("file_id"))
+    usable = cleaned.outcomes.where("n_kept > 0")
+    newest = broadcast_if_small(usable.groupBy(*SNAPSHOT_KEY).agg(F.max("file_id").alias("file_id")))
     history = warehouse.traced_holdings
-    stored = join_summary(history.read().where(on_dates_of(newest)), newest, SNAPSHOT_KEY, "left_semi")
-    restated = join_summary(cleaned.positions, newest, ["file_id"], "left_semi")
+    stored = history.read().where(on_dates_of(usable)).join(newest, SNAPSHOT_KEY, "left_semi")
+    restated = cleaned.positions.join(newest, "file_id", "left_semi")
     merged = upsert(stored, restated, HOLDING_KEY, update=list(MEASURES), if_not_offered="deleted")
-    changed = merged.where("action != 'kept'").drop("file_id")
-    changes = materialize(join_summary(changed, newest, SNAPSHOT_KEY))
+    # A changed row is traced to the file that changed it.
+    changes = materialize(merged.where("action != 'kept'").drop("file_id").join(newest, SNAPSHOT_KEY))
     apply_changes(history, changes)
     return changes.select(*HOLDING_KEY, "action", *MEASURES)
 

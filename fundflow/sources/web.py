@@ -1,8 +1,8 @@
 """Two interchangeable ways to fetch a table of URLs: the live web, or recorded responses.
 
-A fetcher maps rows of ``(etf_id, url)`` to rows of ``(etf_id, outcome, status, content)``. The
-outcome is ``landed``, whatever the HTTP status, or else ``no_response`` or ``too_many_redirects``,
-which leave status and content null. One request's failure never affects another.
+A fetcher maps rows of ``(request_id, url)`` to rows of ``(request_id, outcome, status, content)``.
+The outcome is ``landed``, whatever the HTTP status, or else ``no_response`` or
+``too_many_redirects``, which leave status and content null. One request's failure never affects another.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,9 +23,9 @@ Fetcher = Callable[[DataFrame], DataFrame]
 REDIRECT_STATUSES = (301, 302, 303, 307, 308)
 MAX_REDIRECTS = 30
 
-_FETCHED = "etf_id long, outcome string, status int, content binary"
+_FETCHED = "request_id long, outcome string, status int, content binary"
 _FETCHED_ARROW = pa.schema(
-    {"etf_id": pa.int64(), "outcome": pa.string(), "status": pa.int32(), "content": pa.binary()}
+    {"request_id": pa.int64(), "outcome": pa.string(), "status": pa.int32(), "content": pa.binary()}
 )
 
 
@@ -39,7 +39,7 @@ class RecordedWeb:
     def __call__(self, requests: DataFrame) -> DataFrame:
         gives_up = F.col("hops") > self.max_redirects
         final = requests.join(self._redirect_targets(), "url", "left").select(
-            "etf_id", "hops", F.coalesce("target", "url").alias("url")
+            "request_id", "hops", F.coalesce("target", "url").alias("url")
         )
         outcome = (
             F.when(gives_up, "too_many_redirects")
@@ -47,7 +47,7 @@ class RecordedWeb:
             .otherwise("landed")
         )
         return final.join(self.responses, "url", "left").select(
-            "etf_id",
+            "request_id",
             outcome.alias("outcome"),
             F.when(outcome == "landed", F.col("status")).alias("status"),
             F.when(outcome == "landed", F.coalesce("body", F.lit("")).cast("binary")).alias("content"),
@@ -102,14 +102,14 @@ class LiveWeb:
     get: Callable[[str, float], tuple[int, str | None, bytes]] = http_get
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        spread = requests.select("etf_id", "url").repartition(self.connections, "etf_id")
+        spread = requests.select("request_id", "url").repartition(self.connections, "request_id")
         return spread.mapInArrow(self._fetch_all, _FETCHED)
 
     def _fetch_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Yield each response on its own, so that a task holds one body at a time."""
         for batch in batches:
             for request in batch.to_pylist():
-                answer = (request["etf_id"], *self._fetch(request["url"]))
+                answer = (request["request_id"], *self._fetch(request["url"]))
                 yield pa.record_batch([[value] for value in answer], schema=_FETCHED_ARROW)
 
     def _fetch(self, url: str) -> tuple[str, int | None, bytes | None]:

@@ -31,7 +31,7 @@ def test_live_requests_follow_redirects_retry_and_fail_alone(spark):
         return (302, redirects[url], b"") if url in redirects else (404, None, url.encode())
 
     requests = [(n, f"http://x/{path}") for n, path in enumerate(["a/moved", "flaky", "down", "loop"])]
-    assert rows_of(LiveWeb(connections=2, get=get)(frame(spark, "etf_id long, url string", requests))) == [
+    assert rows_of(LiveWeb(connections=2, get=get)(frame(spark, "request_id long, url string", requests))) == [
         (0, "landed", 404, b"http://x/file"),
         (1, "landed", 404, b"http://x/flaky"),
         (2, "no_response", None, None),
