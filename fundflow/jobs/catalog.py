@@ -11,7 +11,7 @@ from fundflow.functions.urls import absolute_url, page_url, ticker_from_url
 from fundflow.operators.joins import join_summary
 from fundflow.operators.merge import absent_rows, last_per_key
 from fundflow.schemas import PRODUCT_PAGES, URL_PAIRS, URLS
-from fundflow.session import materialize
+from fundflow.session import materialize, on_all_cores
 from fundflow.sources.listings import with_file_position
 from fundflow.sources.tables import EXACT_CSV, Table
 from fundflow.sources.warehouse import Warehouse
@@ -40,7 +40,7 @@ def visit_pages(paths: DataFrame, pages: DataFrame, host: str, label: str = LINK
     Only a page's newest capture counts, so ``csv_url`` is null if that one has no link. Links are
     extracted where the pages are read, which keeps the HTML out of the shuffle.
     """
-    captures = pages.where("html IS NOT NULL").select(
+    captures = on_all_cores(pages.where("html IS NOT NULL")).select(
         F.col("url").alias("base_url"), "fetched_at", "page_id", first_link(F.col("html"), label).alias("href")
     )
     newest = last_per_key(captures, ["base_url"], ["fetched_at", "page_id"])

@@ -10,7 +10,7 @@ from fundflow.jobs.history import append_holdings, apply_changes
 from fundflow.operators.joins import broadcast_if_small
 from fundflow.operators.merge import upsert
 from fundflow.schemas import HOLDING_KEY, MEASURES, POSITION_KEY, SNAPSHOT_KEY
-from fundflow.session import materialize
+from fundflow.session import materialize, on_all_cores
 from fundflow.sources.holdings_files import split_files, ticker_lines
 from fundflow.sources.tables import on_dates_of
 from fundflow.sources.warehouse import Warehouse
@@ -25,7 +25,7 @@ class Ingested(NamedTuple):
 
 def read_lines(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """The text lines of all readable files. The unreadable ones are quarantined."""
-    records = materialize(split_files(files))
+    records = materialize(split_files(on_all_cores(files)))
     _quarantine(warehouse, records.withColumnRenamed("problem", "reason"))
     return ticker_lines(records)
 

@@ -39,6 +39,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_SETTING))
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal a scan out to every core if it has fewer tasks than that. A large scan is left alone.
+
+    Spark sizes a scan by compressed bytes, which says little about the work of parsing them.
+    """
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(n_cores) if scan.rdd.getNumPartitions() < n_cores else scan
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 

@@ -13,6 +13,9 @@ from fundflow.sources import folders
 from fundflow.sources.dataset import table_path
 from fundflow.sources.tables import PUBLISHED, Table
 
+# A row group is read by one task, and raw files compress so well that the usual size is far too much work.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(8 * 2**20)}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -54,7 +57,7 @@ class Warehouse:
     @property
     def downloads(self) -> Table:
         """The raw bytes fetched for each fund and load date, or why there are none."""
-        return self.table("downloads", schemas.DOWNLOADS, by_date=True)
+        return self.table("downloads", schemas.DOWNLOADS, by_date=True, options=_SMALL_ROW_GROUPS)
 
     @property
     def movers(self) -> Table:

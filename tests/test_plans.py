@@ -76,10 +76,12 @@ def test_the_latest_date_is_pushed_into_an_unpartitioned_scan(spark, sample_dir)
     assert "EqualTo(dt," in executed_plan(snapshots.latest_snapshots(read_history(spark, str(sample_dir))))
 
 
-def test_files_are_split_once_with_one_shuffle_and_no_python(spark, sample_dir):
-    plan = executed_plan(parse_lines(read_table(spark, str(sample_dir), "holdings_files")))
+@pytest.mark.parametrize(("bytes_per_task", "n_shuffles"), [("512", 1), ("128m", 2)])
+def test_files_are_split_once_and_shuffled_once_unless_cores_would_idle(spark, sample_dir, bytes_per_task, n_shuffles):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": bytes_per_task}):
+        plan = executed_plan(parse_lines(read_table(spark, str(sample_dir), "holdings_files")))
     assert len(re.findall(r"regexp_extract_all\(CASE WHEN StartsWith\(content", plan)) == 1
-    assert plan.count("Exchange") == 1
+    assert plan.count("Exchange") == n_shuffles
     assert "Python" not in plan
 
 
