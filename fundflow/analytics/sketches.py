@@ -80,7 +80,5 @@ def most_held(holdings: DataFrame, min_share: float = 0.002) -> DataFrame:
     months = holdings.groupBy(F.trunc("dt", "month").alias("month_start")).agg(
         F.count("*").alias("month_rows"), F.expr(f"approx_top_k(stock_id, {n_reported}, {n_counters}) AS top")
     )
-    return (
-        months.select("month_start", F.inline("top").alias("stock_id", "n_rows"), "month_rows")
-        .where(F.col("n_rows") >= F.col("month_rows") * (min_share - error))
-    )
+    counts = months.select("month_start", F.inline("top").alias("stock_id", "n_rows"), "month_rows")
+    return counts.where(F.col("n_rows") >= F.col("month_rows") * (min_share - error))

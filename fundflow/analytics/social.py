@@ -9,7 +9,6 @@ from fundflow.operators.joins import join_summary
 from fundflow.operators.merge import union_all
 from fundflow.operators.ordering import top_n
 from fundflow.schemas import POSITION_KEY
-from fundflow.session import materialize
 
 # A dollar sign and a symbol, as in $ABC or $ABC.U. Punctuation after it is not part of the symbol.
 _CASHTAG = r"(?<![\w$])\$([A-Z][A-Z0-9]*+(?:[./][A-Z0-9]++)*+)(?!\w)"
@@ -18,7 +17,7 @@ _CASHTAG = r"(?<![\w$])\$([A-Z][A-Z0-9]*+(?:[./][A-Z0-9]++)*+)(?!\w)"
 def mentions(posts: DataFrame) -> DataFrame:
     """One row per post of ``(post_id, posted_at, text)`` and distinct symbol (``stock``) that it tags."""
     tags = F.array_distinct(F.regexp_extract_all("text", F.lit(_CASHTAG), 1))
-    return posts.select("post_id", "posted_at", F.explode(tags).alias("stock"))
+    return posts.select("post_id", "posted_at", "text", F.explode(tags).alias("stock"))
 
 
 def social_feed(holdings: DataFrame, stocks: DataFrame, posts: DataFrame, posts_per_stock: int = 3) -> DataFrame:
@@ -37,11 +36,9 @@ def social_feed(holdings: DataFrame, stocks: DataFrame, posts: DataFrame, posts_
     shown = highlights.groupBy(*named).agg(
         F.expr("any(shown_as = 'holding') AS is_top_holding"), F.expr("any(shown_as = 'mover') AS is_top_mover")
     )
-    tagged = materialize(mentions(posts))
+    tagged = mentions(posts)
     newest = top_n(tagged, ["stock"], [F.desc("posted_at"), F.desc("post_id")], posts_per_stock)
-    feed = newest.join(tagged.groupBy("stock").agg(F.count("*").alias("n_posts")), "stock").join(
-        posts.select("post_id", "text"), "post_id"
-    )
+    feed = newest.join(tagged.groupBy("stock").agg(F.count("*").alias("n_posts")), "stock")
     return join_summary(shown, feed, ["stock"]).select(
         *shown.columns, "n_posts", "place", "post_id", "posted_at", "text"
     )

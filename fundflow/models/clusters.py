@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundflow.analytics.snapshots import current_portfolios
@@ -36,8 +36,9 @@ def peer_groups(warehouse: Warehouse, holdings: DataFrame, n_clusters: int = 6)
     The mean profiles are published as ``cluster_profiles``.
     """
     shares = materialize(country_shares(holdings, warehouse.stocks.read()))
-    countries = F.lit([row.country for row in shares.select("country").distinct().sort("country").collect()])
-    countries = countries.cast("array<string>")
+    # The world has a few hundred countries, so they can be listed and each be given a dimension.
+    names = [row.country for row in shares.select("country").distinct().collect()]
+    countries = F.sort_array(F.lit(names).cast("array<string>"))
     assigned = _assign(materialize(_profiles(shares, countries)), n_clusters)
 
     # At most n_clusters rows, so they can be broadcast.
@@ -54,10 +55,10 @@ def peer_groups(warehouse: Warehouse, holdings: DataFrame, n_clusters: int = 6)
     return assigned.join(F.broadcast(clusters), "cluster").selectExpr("etf_id", "cluster_id", f"{distance} AS distance")
 
 
-def _profiles(shares: DataFrame, countries) -> DataFrame:
+def _profiles(shares: DataFrame, countries: Column) -> DataFrame:
     """Each fund's shares as an array with one entry per country."""
 
-    def share_of(country):
+    def share_of(country: Column) -> Column:
         return F.zeroifnull(F.get(F.filter("held", lambda entry: entry.country.eqNullSafe(country)), 0).share)
 
     gathered = shares.groupBy("etf_id").agg(F.collect_list(F.struct("country", "share")).alias("held"))

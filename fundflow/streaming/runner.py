@@ -1,5 +1,6 @@
 """Starting a stream, and feeding one from a table."""
 
+import threading
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ REPLAY_BATCHES = 3
 
 StreamStarter = Callable[[DataFrame], StreamingQuery]
 
+_CHANGING_SETTINGS = threading.Lock()
+
 
 def start_stream(
     warehouse: Warehouse,
@@ -50,12 +53,13 @@ def start_aggregation(
     the stream gets no more partitions than there are cores. It copies the setting as it starts.
     """
     spark = totals.sparkSession
-    usual = shuffle_partitions(spark)
-    spark.conf.set(SHUFFLE_SETTING, min(usual, spark.sparkContext.defaultParallelism))
-    try:
-        return start_stream(warehouse, name, totals, handle_totals, interval, "complete")
-    finally:
-        spark.conf.set(SHUFFLE_SETTING, usual)
+    with _CHANGING_SETTINGS:
+        usual = shuffle_partitions(spark)
+        spark.conf.set(SHUFFLE_SETTING, min(usual, spark.sparkContext.defaultParallelism))
+        try:
+            return start_stream(warehouse, name, totals, handle_totals, interval, "complete")
+        finally:
+            spark.conf.set(SHUFFLE_SETTING, usual)
 
 
 def replay(rows: DataFrame, order: str, start: StreamStarter, n_batches: int = REPLAY_BATCHES) -> None:

@@ -12,8 +12,10 @@ from tests.awkward_tables import write_awkward_tables
 
 TEST_SETTINGS = {
     "spark.driver.memory": "6g",
-    # Tests run many tiny jobs, on which the optimizing compiler never pays off.
+    # Tests run many tiny jobs, so these three settings cut what each job costs to set up.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
     "spark.executorEnv.PYTHONPATH": str(Path(fundflow.__file__).parent.parent),
