@@ -8,34 +8,42 @@ captured and numbered earlier, and there an empty file is a row like any other.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from fundflow.operators.joins import broadcast_if_small
 from fundflow.operators.ordering import number_rows
 from fundflow.schemas import BIGINT, HOLDINGS_FILES, TEXT, TIMESTAMP, columns
 from fundflow.session import materialize
+from fundflow.sources import folders
 from fundflow.sources.listings import is_captured
 from fundflow.sources.warehouse import Warehouse
 
 DELIVERIES = columns(file_id=BIGINT, fetched_at=TIMESTAMP, path=TEXT)
 
 _ARRIVAL = ["fetched_at", "path"]
-_RAW_FILES = "path string, modificationTime timestamp, length long, content binary, dt date"
+_RAW_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
 def read_landing(warehouse: Warehouse, location: str, load_dates: Sequence[date] | None = None) -> DataFrame:
-    """All landed files, or those of the given load dates."""
-    files = _load(warehouse.spark.read, location)
-    if load_dates is not None:
-        files = files.where(F.col("dt").isin(list(load_dates)))
-    return number_deliveries(warehouse, files)
+    """All landed files, or those of the given load dates. The folders of other dates are not even listed."""
+    spark = warehouse.spark
+    if is_captured(location):
+        files = spark.read.schema(HOLDINGS_FILES).parquet(location)
+        return files if load_dates is None else files.where(F.col("dt").isin(list(load_dates)))
+    if not folders.exists(spark, location):
+        raise FileNotFoundError(f"There is no landing folder at {location}")
+    patterns = ["dt=*"] if load_dates is None else {f"dt={day}" for day in load_dates}
+    dated = [folder for pattern in patterns for folder in folders.find(spark, location, pattern)]
+    return number_deliveries(warehouse, _describe(spark.read.load(dated, "binaryFile", _RAW_FILES)))
 
 
 def stream_landing(spark: SparkSession, location: str, **options: str) -> DataFrame:
     """Files as they land. Raw files have a ``path`` until ``number_deliveries`` gives them an id."""
-    return _load(spark.readStream.options(**options), location)
+    reader = spark.readStream.options(**options)
+    if is_captured(location):
+        return reader.schema(HOLDINGS_FILES).parquet(location)
+    return _describe(reader.load(f"{location}/dt=*", "binaryFile", _RAW_FILES))
 
 
 def number_deliveries(warehouse: Warehouse, files: DataFrame, register_name: str = "deliveries") -> DataFrame:
@@ -55,13 +63,12 @@ def delivery_key(files: DataFrame) -> str:
     return "file_id" if "file_id" in files.columns else "path"
 
 
-def _load(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
-    if is_captured(location):
-        return reader.schema(HOLDINGS_FILES).parquet(location)
-    return reader.load(location, "binaryFile", _RAW_FILES).selectExpr(
+def _describe(raw_files: DataFrame) -> DataFrame:
+    """The date is taken from the path, since partition discovery fails while a folder is still empty."""
+    return raw_files.selectExpr(
         "path",
         "substring_index(path, '/', -1) AS file_name",
-        "dt",
+        "to_date(regexp_extract(path, '.*/dt=([^/]+)/')) AS dt",
         "modificationTime AS fetched_at",
         "CAST(content AS string) AS content",
     )

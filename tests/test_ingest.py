@@ -79,6 +79,13 @@ def test_a_landing_folder_loads_all_or_nothing_per_file(spark, warehouse, tmp_pa
     assert reasons == {103: "a measure is not a decimal number", 105: "a measure is too large"}
 
 
+def test_an_empty_landing_folder_has_no_files_but_an_absent_one_is_an_error(warehouse, tmp_path):
+    (tmp_path / "landing").mkdir()
+    assert read_landing(warehouse, str(tmp_path / "landing")).count() == 0
+    with pytest.raises(FileNotFoundError):
+        read_landing(warehouse, str(tmp_path / "mistyped"))
+
+
 def test_a_run_completes_a_partial_append_and_a_rerun_adds_nothing(spark, warehouse, none_ignored):
     warehouse.holdings.append(holdings(spark, [(101, 1, 1, 7)]))
     files = landed(spark, [(2, "101.csv", 1, content(BBB=2, CCC=2)), (1, "101.csv", 1, content(AAA=1, BBB=1))])

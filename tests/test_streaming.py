@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fundflow import schemas
+from fundflow.sources.landing import stream_landing
 from fundflow.sources.tables import Table
 from fundflow.streaming import holdings as holdings_streams
 from fundflow.streaming import landing as landing_streams
 from fundflow.streaming.runner import deliver
-from tests.support import HEADER, NOON, day, frame, holdings, landed, rows_of, settings, stocks
+from tests.support import HEADER, NOON, day, frame, holdings, landed, rows_of, settings, stocks, write_files
 
 
 def arrivals(spark, *rows):
@@ -87,6 +88,15 @@ def test_hours_are_utc_and_a_late_copy_counts_once(spark, warehouse):
     ]
 
 
+def test_a_stream_can_start_before_the_first_file_lands(spark, warehouse, tmp_path):
+    (tmp_path / "landing").mkdir()
+    files = stream_landing(spark, str(tmp_path / "landing"))
+    landing_streams.start_distinct_payloads(warehouse, files).awaitTermination()
+    write_files(tmp_path / "landing", {f"dt={day(1)}/1.csv": "a", f"dt={day(2)}/1.csv": "b"})
+    landing_streams.start_distinct_payloads(warehouse, files).awaitTermination()
+    assert rows_of(landing_streams.payloads_table(warehouse).read(), "dt", "content") == [(day(1), "a"), (day(2), "b")]
+
+
 def test_a_late_file_joins_two_runs(spark, warehouse):
     batches = [arrivals(spark, (1, 1, "a"), (2, 21, "a"), (3, 31.01, "")), arrivals(spark, (4, 11, "a"), (1, 1, "a"))]
     deliver(batches, partial(landing_streams.start_runs, warehouse))
