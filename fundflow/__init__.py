@@ -1,3 +1 @@
 """Spark jobs that load what investment funds hold and track how it changes."""
-
-__version__ = "0.1.0"

@@ -98,10 +98,9 @@ def disagreements(holdings: DataFrame, tolerance: Decimal = Decimal("0.05"), min
 
 
 def splits(holdings: DataFrame, tolerance: Decimal = Decimal("0.1")) -> DataFrame:
-    """Dates on which most holders' share counts and prices moved inversely by a usual split ratio.
-
-    Below a tolerance of one ninth no holder can fit two ratios, so each casts at most one vote.
-    """
+    """Dates on which most holders' share counts and prices moved inversely by a usual split ratio."""
+    if tolerance * 9 >= 1:
+        raise ValueError("The tolerance must be below one ninth, or one holder could fit both 4:1 and 5:1")
     quoted = holdings.where("num_shares > 0 AND average_price > 0")
     holders = with_previous(quoted, load_calendar(holdings), ["num_shares", "average_price"]).where("was_held")
 

@@ -42,18 +42,19 @@ def flag_unknown(rows: DataFrame, id_columns: Sequence[str], known_ids: DataFram
 
 
 def flag_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Flag rows whose key belongs to a row that is earlier in ``order``.
+    """Flag rows whose key belongs to a row that is earlier in ``order``. A flagged row claims no key.
 
-    Rows that agree in both count as copies, of which one is kept. Only repeated keys pay for more
-    than being counted.
+    Rows that agree in key and order count as copies, of which one is kept. Only repeated keys pay for
+    more than being counted.
     """
+    rows = _flag(rows, F.lit(None).cast("string"))
     repeated = broadcast_if_small(rows.groupBy(*keys).count().where("count > 1").drop("count"))
     if repeated.isEmpty():
-        return _flag(rows, F.lit(None).cast("string"))
+        return rows
     rivals = rows.join(repeated, list(keys), "left_semi").dropDuplicates(list({*keys, *order}))
-    firsts = rivals.groupBy(*keys).agg(F.min(F.struct(*order)).alias("_first"))
+    firsts = rivals.where("defect IS NULL").groupBy(*keys).agg(F.min(F.struct(*order)).alias("_first"))
     is_later = F.struct(*order) > F.col("_first")
-    judged = _flag(join_summary(rivals, firsts, keys), F.when(is_later, f"repeated {', '.join(keys)}"))
+    judged = _flag(join_summary(rivals, firsts, keys, "left"), F.when(is_later, f"repeated {', '.join(keys)}"))
     return union_all([rows.join(repeated, list(keys), "left_anti"), judged.drop("_first")])
 
 
