@@ -68,7 +68,7 @@ def salted_join(
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Materialize a table without nested columns, and mark it for broadcast if it is within the limit."""
+    """Materialize a table, and mark it for broadcast if it is within the limit."""
     lookup = materialize(lookup)
     return F.broadcast(lookup) if _fits_broadcast(lookup) else lookup
 
@@ -81,8 +81,10 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def _fits_broadcast(lookup: DataFrame) -> bool:
     if lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    texts = [f"zeroifnull(octet_length({name}))" for name, kind in lookup.dtypes if kind in ("string", "binary")]
-    row_bytes = " + ".join([str(_BYTES_PER_VALUE * len(lookup.columns)), *texts])
+    texts = [name for name, kind in lookup.dtypes if kind in ("string", "binary")]
+    texts += [f"to_json({name})" for name, kind in lookup.dtypes if kind.endswith(">")]
+    sizes = [f"zeroifnull(octet_length({text}))" for text in texts]
+    row_bytes = " + ".join([str(_BYTES_PER_VALUE * len(lookup.columns)), *sizes])
     return lookup.selectExpr(f"zeroifnull(sum({row_bytes}))").first()[0] <= MAX_BROADCAST_BYTES
 
 
