@@ -40,7 +40,7 @@ class Syncmers:
     def fingerprint(self, text: Column | str) -> Column:
         """The fingerprint of a whole text.
 
-        That of a null or empty text is the empty string. A text shorter than ``k`` is its own only anchor.
+        That of a null or empty text is the empty string. A text too short for an anchor gets one at its start.
         """
         expose_package(SparkSession.active())
 
@@ -67,15 +67,15 @@ class Syncmers:
         return shared_spans(or_empty(fingerprint), or_empty(other))
 
     def _fingerprints(self, texts: list[str]) -> list[bytes]:
-        lengths = np.array([len(text) for text in texts])
-        bounds = arrays.offsets(lengths)
+        bounds = arrays.offsets([len(text) for text in texts])
         hashes = arrays.SpanHashes(np.frombuffer("".join(texts).encode("utf-32-le"), "<u4"))
         inner = hashes.sliding(self.s).astype(np.uint32)
         least = arrays.sliding_min(inner, self.k - self.s + 1)
         is_anchor = np.zeros(bounds[-1], bool)
         is_anchor[: len(least)] = (least == inner[: len(least)]) | (least == inner[self.k - self.s :])
         is_anchor[arrays.overhanging_starts(bounds, self.k)] = False
-        is_anchor[bounds[:-1][(lengths > 0) & (lengths < self.k)]] = True
+        firsts = bounds[:-1][np.diff(bounds) > 0]
+        is_anchor[firsts] |= ~np.logical_or.reduceat(is_anchor, firsts)
 
         starts = np.flatnonzero(is_anchor)
         edges = np.searchsorted(starts, bounds)

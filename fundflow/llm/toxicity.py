@@ -24,7 +24,7 @@ STEM_LETTERS = 5
 
 # A term counts if it multiplies the odds of toxicity by this much, with a G statistic that chance exceeds only
 # once in a thousand times.
-_MIN_ODDS_RATIO = 4
+_MIN_ODDS_RATIO = 20
 _MIN_ASSOCIATION = 10.83
 
 # Longer runs of letters are read as several words, which bounds the size of a term.
@@ -45,7 +45,7 @@ class ToxicityModel:
         self.doc_ids, self.labels = examples["doc_id"].to_numpy()[order], examples["toxic"].to_numpy()[order]
         self._index = BlockMaxIndex(self.vectors, len(terms))
         votes = [self._votes_of_others(number) for number in range(len(order))]
-        self._curve = _fit_logistic(np.reshape(votes, (-1, 3)), self.labels)
+        self._curve = _fit_logistic(np.reshape(votes, (-1, 2)), self.labels)
 
     def vector(self, counts: np.ndarray) -> Vector:
         """The unit TF-IDF vector for pairs of a term's number and count, with logarithmic term frequencies."""
@@ -60,8 +60,9 @@ class ToxicityModel:
         return _sigmoid(self._votes(nearest, cosines) @ self._curve), evidence
 
     def _votes(self, nearest: np.ndarray, cosines: np.ndarray) -> np.ndarray:
-        """A constant, and the logarithms of the clean and the toxic vote. Each example weighs its squared cosine."""
-        return np.append(1.0, np.log1p(np.bincount(self.labels[nearest], cosines**2, minlength=2)))
+        """A constant, and the toxic share of the vote. Examples weigh their squared cosine, against one clean vote."""
+        weights = cosines**2
+        return np.array([1.0, weights @ self.labels[nearest] / (weights.sum() + 1)])
 
     def _votes_of_others(self, number: int) -> np.ndarray:
         nearest, cosines = self._index.nearest(self.vectors[number], self._k + 1)
