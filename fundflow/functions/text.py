@@ -5,10 +5,6 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Shapes of the names that fund files give to cash balances and to currency pairs.
-CASH_NAME_SHAPE = "XXX CASH"
-CURRENCY_PAIR_SHAPE = "XXX/XXX"
-
 GRAM_LENGTH = 3
 
 
@@ -39,17 +35,13 @@ def fund_id_from_file_name(file_name: Column) -> Column:
 
 
 def is_currency_name(name: Column) -> Column:
-    """Whether a line's name is shaped like ``USD CASH`` or ``CAD/USD``; false for a null name.
+    """Whether a name, stripped, has 8 characters that contain ``CASH``, or 7 with a slash fourth. Null has not.
 
-    The test keeps a cash balance from matching a security that has the same ticker.
+    The test keeps a cash balance or a currency pair from matching a security that has the same ticker.
     """
-    stripped = strip_white_space(name)
-    length = F.length(stripped)
-    slash_place = CURRENCY_PAIR_SHAPE.index("/") + 1
-    is_cash = (length == len(CASH_NAME_SHAPE)) & stripped.contains("CASH")
-    is_pair = (length == len(CURRENCY_PAIR_SHAPE)) & (F.substring(stripped, slash_place, 1) == "/")
+    has_shape = strip_white_space(name).rlike(r"(?s)\A(?:(?=.*CASH).{8}|.{3}/.{3})\z")
     # The cheap outer test spares nearly every line the regular expression.
-    return F.when(name.contains("CASH") | name.contains("/"), is_cash | is_pair).otherwise(False)
+    return F.when(name.contains("CASH") | name.contains("/"), has_shape).otherwise(False)
 
 
 def comparable_name(name: Column) -> Column:
