@@ -27,10 +27,11 @@ Trait = Callable[[Column, Column], Column]
 # The penalty on the tilts. It lets a trait give way where the sources' targets leave it no room.
 _RIDGE = 0.01
 _TOLERANCE = 1e-6
+_ROUNDING = 1e-9
 _MAX_PASSES = 200
 
 # Stands for an infinite multiplier, of a source that is taken in full or not at all.
-_EXTREME = 500.0
+_EXTREME = 1e6
 
 
 def log_size(doc: Column, size: Column) -> Column:
@@ -171,7 +172,7 @@ def _balance(mix: Mix, cells: DataFrame, total: float) -> Mix:
         if current.error <= _TOLERANCE:
             return current.advance(0.0)
         trial = _evaluate(current.advance(length), cells, total)
-        is_lower = trial.dual <= current.dual + _TOLERANCE**2 * total
+        is_lower = trial.dual <= current.dual + _ROUNDING * total
         current, length = (trial, 1.0) if is_lower else (current, length / 2)
     raise ValueError(f"The mix is still off by {current.error:.2g} after {_MAX_PASSES} passes. Scale the traits down")
 

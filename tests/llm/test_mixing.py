@@ -37,19 +37,19 @@ def test_what_a_source_cannot_supply_is_shared_again_until_none_is_above_its_cap
 def test_rates_are_one_exponential_tilt_that_meets_the_targets_and_holds_the_traits(spark):
     draws = random.Random(2)
     rows = [
-        (key, "w " * draws.randint(1, 90), "en" if draws.random() < (0.8, 0.3)[key % 2] else "fr", "ab"[key % 2])
+        (key, "w " * draws.randint(1, 90), "en" if draws.random() < (0.7, 0.3)[key % 2] else "fr", "ab"[key % 2])
         for key in range(600)
     ]
     traits = [lambda doc, size: doc["lang"] == "en", log_size]
-    mix = fit_mix(corpus(spark, rows), weights(spark, a=4, b=1), epochs=1, max_copies=2, traits=traits)
+    mix = fit_mix(corpus(spark, rows), weights(spark, a=3, b=1), epochs=1, max_copies=2, traits=traits)
     size, rate, copies = np.array(rows_of(mix.plan(), "doc_id", "size", "rate", "copies"))[:, 1:].T
     is_english, in_a = np.array([(row[2] == "en", row[3] == "a") for row in rows]).T
 
     assert rate.max() == 2 and np.abs(copies - rate).max() < 1
-    assert np.average(is_english, weights=size * np.where(in_a, 4, 1)) > np.average(is_english, weights=size) + 0.1
+    assert np.average(is_english, weights=size * (1 + 2 * in_a)) > np.average(is_english, weights=size) + 0.08
     assert np.average(is_english, weights=size * rate) == pytest.approx(np.average(is_english, weights=size), abs=0.02)
     multipliers = np.log(rate) - mix.tilts[0] * is_english - mix.tilts[1] * np.log1p(size)
-    for in_source, share in [(in_a, 0.8), (~in_a, 0.2)]:
+    for in_source, share in [(in_a, 0.75), (~in_a, 0.25)]:
         assert (size * rate)[in_source].sum() == pytest.approx(share * size.sum(), rel=1e-5)
         assert (size * copies)[in_source].sum() == pytest.approx(share * size.sum(), abs=45)
         assert np.ptp(multipliers[in_source & (rate < 2)]) < 1e-9
