@@ -25,6 +25,9 @@ _ANCHOR = np.dtype([("hash", "<u4"), ("step", "u1")])
 
 _SPAN_FIELDS = ("start", "other_start", "length")
 
+# So little text at a time keeps its hashes in the processor's cache.
+_CHUNK_BYTES = 2**16
+
 
 @dataclass(frozen=True)
 class Syncmers:
@@ -46,12 +49,26 @@ class Syncmers:
 
         @F.arrow_udf("string")
         def fingerprint(texts: pa.Array) -> pa.Array:
-            spans = arrays.chunk_spans(pc.binary_length(texts).to_numpy(), arrays.CHUNK_BYTES // 8)
-            found = [each for start, end in spans for each in self._fingerprints(texts[start:end].to_pylist())]
-            return pa.array(found, pa.string())
+            return self._fingerprint_all(texts)
 
         return fingerprint(or_empty(text))
 
+    def compare(self, text: Column | str, *others: Column | str) -> Column:
+        """An array with the ``fingerprint`` of the text and of each other, and the ``likeness`` of each to the first.
+
+        The texts go to Python once, which spares the round trip that fingerprinting and then comparing takes.
+        """
+        expose_package(SparkSession.active())
+
+        @F.arrow_udf("array<struct<fingerprint: string, likeness: double>>")
+        def compare(rows: pa.Array) -> pa.Array:
+            marks, width = self._fingerprint_all(rows.flatten()), 1 + len(others)
+            firsts = marks.take(np.arange(len(marks)) // width * width)
+            compared = pa.StructArray.from_arrays([marks, _likenesses(firsts, marks)], ["fingerprint", "likeness"])
+            return arrays.lists(compared, np.arange(len(rows) + 1) * width)
+
+        return compare(F.array(*map(or_empty, (text, *others))))
+
     def shared_spans(self, fingerprint: Column | str, other: Column | str) -> Column:
         """Where two texts agree, from their fingerprints: ``start``, ``other_start`` and ``length`` in characters.
 
@@ -66,7 +83,11 @@ class Syncmers:
 
         return shared_spans(or_empty(fingerprint), or_empty(other))
 
-    def _fingerprints(self, texts: list[str]) -> list[bytes]:
+    def _fingerprint_all(self, texts: pa.Array) -> pa.Array:
+        spans = arrays.chunk_spans(pc.binary_length(texts).to_numpy(), _CHUNK_BYTES)
+        return pa.concat_arrays([self._fingerprints(texts[start:end].to_pylist()) for start, end in spans])
+
+    def _fingerprints(self, texts: list[str]) -> pa.Array:
         bounds = arrays.offsets([len(text) for text in texts])
         hashes = arrays.SpanHashes(np.frombuffer("".join(texts).encode("utf-32-le"), "<u4"))
         inner = hashes.sliding(self.s).astype(np.uint32)
@@ -83,7 +104,7 @@ class Syncmers:
         anchors = np.empty(len(starts), _ANCHOR)
         anchors["hash"] = hashes.between(starts, np.minimum(starts + self.k, text_ends))
         anchors["step"] = np.minimum(np.diff(starts, prepend=0), starts - text_starts)
-        return [b64encode(anchors[low:high].tobytes()) for low, high in pairwise(edges.tolist())]
+        return pa.array([b64encode(anchors[low:high].tobytes()) for low, high in pairwise(edges)], pa.string())
 
     def _spans(self, one: np.ndarray, other: np.ndarray) -> list[tuple[int, int, int]]:
         ours, theirs = _matches(one, other)
@@ -111,12 +132,12 @@ def likeness(fingerprint: Column | str, other: Column | str) -> Column:
     Equal fingerprints give 1, even empty ones. A null fingerprint counts as empty.
     """
     expose_package(SparkSession.active())
+    return F.arrow_udf(_likenesses, "double")(or_empty(fingerprint), or_empty(other))
 
-    @F.arrow_udf("double")
-    def compare(ones: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array([_likeness(_anchors(one), _anchors(two)) for one, two in zip(ones, others)], pa.float64())
 
-    return compare(or_empty(fingerprint), or_empty(other))
+def _likenesses(ones: pa.Array, others: pa.Array) -> pa.Array:
+    found = [1.0 if one == other else _likeness(_anchors(one), _anchors(other)) for one, other in zip(ones, others)]
+    return pa.array(found, pa.float64())
 
 
 def _anchors(fingerprint: pa.Scalar) -> np.ndarray:
@@ -131,7 +152,7 @@ def _likeness(one: np.ndarray, other: np.ndarray) -> float:
             chain_ends.append(place)
         else:
             chain_ends[bisect_left(chain_ends, place)] = place
-    return 2 * len(chain_ends) / (len(one) + len(other)) if len(one) + len(other) else 1.0
+    return 2 * len(chain_ends) / (len(one) + len(other))
 
 
 def _matches(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

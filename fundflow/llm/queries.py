@@ -13,7 +13,7 @@ from fundflow.llm.near_duplicates import Nearness, group_near_duplicates
 from fundflow.llm.suffix_arrays import remove_repeated_bytes
 from fundflow.llm.surrogates import replace_personal_data
 from fundflow.llm.toxicity import fit_toxicity, score_toxicity
-from fundflow.llm.unigram import Vocabulary, decode_documents, encode_documents
+from fundflow.llm.unigram import Vocabulary, encode_documents
 
 # Spark keeps a setting with "secret" in its name out of its logs.
 SURROGATE_KEY_SETTING = "spark.fundflow.surrogate.secret"
@@ -34,11 +34,8 @@ def standard_mix(docs: DataFrame) -> mixing.Mix:
 
 def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's token ids, and whether they decode to its text."""
-    vocabulary = Vocabulary.load(model_path)
-    encoded = encode_documents(id_and_text(read_documents(spark, data_dir)), vocabulary)
-    return decode_documents(encoded, vocabulary).selectExpr(
-        "doc_id", "n_tokens", "token_ids", "decoded = text AS round_trips"
-    )
+    encoded = encode_documents(id_and_text(read_documents(spark, data_dir)), Vocabulary.load(model_path), verify=True)
+    return encoded.select("doc_id", "n_tokens", "token_ids", "round_trips")
 
 
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

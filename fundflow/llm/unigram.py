@@ -122,9 +122,11 @@ class Vocabulary:
         return arrays.lists(ids[last_edge[is_piece_end]].astype(np.int32), np.cumsum(is_piece_end)[bounds])
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` to every row, in place of any columns of those names.
 
+    With ``verify``, each task also decodes its ids, and ``round_trips`` says whether that gave the text.
+
     A null or empty text has no tokens, and a text of any length is encoded whole. Between cuts of equal
     score, the one with the longer last piece wins. Rows are encoded one by one and nothing is shuffled,
     so null ids and repeated rows pass through, and an empty table gives no rows.
@@ -132,12 +134,18 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     expose_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @F.arrow_udf("array<int>")
+    def encode_chunk(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        is_same = pc.equal(shared.value.decode(ids), texts) if verify else pa.nulls(len(texts), pa.bool_())
+        return pa.StructArray.from_arrays([ids, is_same], ["token_ids", "round_trips"])
+
+    @F.arrow_udf("struct<token_ids: array<int>, round_trips: boolean>")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value.encode(chunk) for chunk in _chunks(texts, pc.binary_length(texts))])
+        return pa.concat_arrays([encode_chunk(chunk) for chunk in _chunks(texts, pc.binary_length(texts))])
 
-    encoded = enclose(docs).withColumn("token_ids", encode(or_empty("doc.text")))
-    return disclose(encoded.withColumn("n_tokens", F.size("token_ids").cast("long")), "token_ids", "n_tokens")
+    encoded = enclose(docs).withColumn("encoded", encode(or_empty("doc.text")))
+    counted = encoded.selectExpr("doc", "encoded.*", "bigint(size(encoded.token_ids)) AS n_tokens")
+    return disclose(counted, "token_ids", "n_tokens", *(["round_trips"] if verify else []))
 
 
 def decode_documents(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
