@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fundflow.analytics.snapshots import current_portfolios, latest_snapshots
 from fundflow.operators import graph
-from fundflow.operators.joins import join_summary
+from fundflow.operators.joins import hub_join, join_summary
 from fundflow.session import materialize
 
 
@@ -21,9 +21,9 @@ def look_through(holdings: DataFrame, max_steps: int = 10) -> DataFrame:
     to_funds = materialize(join_summary(steps, funds, ["dst"], "left_semi"))
     to_securities = join_summary(steps, funds, ["dst"], "left_anti")
     return (
-        join_summary(
+        hub_join(
+            materialize(graph.weighted_walks(to_funds, max_steps - 1)),
             to_securities.selectExpr("src AS dst", "dst AS stock_id", "weight AS last_weight"),
-            graph.weighted_walks(to_funds, max_steps - 1),
             ["dst"],
         )
         .groupBy(F.col("src").alias("etf_id"), "stock_id")

@@ -13,7 +13,7 @@ from fundflow.analytics.snapshots import load_calendar, with_previous
 from fundflow.functions.numbers import ratio
 from fundflow.operators.joins import join_lookup
 from fundflow.operators.ordering import exact_medians
-from fundflow.schemas import HOLDING_KEY, MEDIAN_PRICE
+from fundflow.schemas import HOLDING_KEY, MEDIAN_PRICE, POSITION_KEY
 from fundflow.session import materialize
 
 # A price that moves by more than this factor between snapshots is taken for a split or a misquote.
@@ -22,6 +22,12 @@ MAX_PRICE_FACTOR = Decimal("1.5")
 # The usual splits, as new shares per old share. Their reverses are tried too.
 SPLIT_FACTORS = (2, 3, 4, 5, 10)
 
+# A fund with a stale file reports a split up to this many days late.
+MAX_REPORTING_LAG = 7
+
+# How far, as a logarithm, the trades and price moves of a few days may take a split from its ratio.
+_SPLIT_SLACK = 0.2
+
 _PRICE_KEY = ["stock_id", "dt"]
 
 
@@ -35,8 +41,7 @@ def daily_prices(holdings: DataFrame) -> DataFrame:
 
     However many funds hold a security, they report few distinct prices, and only those are sorted.
     """
-    medians = exact_medians(holdings.where("average_price > 0"), _PRICE_KEY, "average_price", max_group_rows=None)
-    return medians.select(
+    return _median_prices(holdings).select(
         *_PRICE_KEY,
         F.col("median").cast(MEDIAN_PRICE).alias("price"),
         "low",
@@ -132,16 +137,27 @@ def splits(holdings: DataFrame, tolerance: Decimal = Decimal("0.1")) -> DataFram
 def split_adjusted_prices(holdings: DataFrame) -> DataFrame:
     """Daily prices restated in today's shares, so that a chart shows no cliff at a split.
 
-    ``split_factor`` is the number of today's shares that one share of that date has become.
+    ``split_factor`` is the number of today's shares that one share of that date has become. A split is
+    placed where the price moves by its ratio, if around then some holder's shares and price moved inversely
+    by that ratio between two of its own rows. So holders may report it late, or after a missed load.
+
+    On a date when just half of the holders have reported it, the median lies between the old and the new
+    price. There, and in following the price, the lower of the two middle quotes stands in.
     """
-    factors = splits(holdings).selectExpr(*_PRICE_KEY, "new_shares / old_shares AS factor")
+    by_date = Window.partitionBy("stock_id").orderBy("dt")
+    prices = _median_prices(holdings).join(_split_reports(holdings), "stock_id", "left").withColumns(
+        {"previous_dt": F.lag("dt").over(by_date), "fall": ratio(F.lag("lower_middle").over(by_date), "lower_middle")}
+    )
+    fitting = f"""filter(reports, report ->
+        report.from_dt < dt + {MAX_REPORTING_LAG} AND report.to_dt > previous_dt - {MAX_REPORTING_LAG}
+        AND abs(ln(fall / report.factor)) < {_SPLIT_SLACK}D)"""
+    factor = f"array_min(transform({fitting}.factor, factor -> array(abs(ln(fall / factor)), factor)))[1]"
     later_dates = Window.partitionBy("stock_id").orderBy(F.desc("dt")).rowsBetween(Window.unboundedPreceding, -1)
-    split_factor = F.coalesce(F.product("factor").over(later_dates), F.lit(1.0))
-    return (
-        daily_prices(holdings)
-        .join(factors, _PRICE_KEY, "left")
-        .select(*_PRICE_KEY, "price", split_factor.alias("split_factor"))
-        .withColumn("adjusted_price", ratio("price", "split_factor"))
+    return prices.withColumn("split_factor", F.coalesce(F.product(F.expr(factor)).over(later_dates), F.lit(1.0))).select(
+        *_PRICE_KEY,
+        F.col("median").cast(MEDIAN_PRICE).alias("price"),
+        "split_factor",
+        ratio(F.expr("IF(median > 1.25 * lower_middle, lower_middle, median)"), "split_factor").alias("adjusted_price"),
     )
 
 
@@ -172,6 +188,30 @@ def market_betas(holdings: DataFrame, min_returns: int = 10) -> DataFrame:
     return fits.where(F.col("market_moved") & (F.col("n_returns") >= min_returns)).drop("market_moved")
 
 
+def _median_prices(holdings: DataFrame) -> DataFrame:
+    return exact_medians(holdings.where("average_price > 0"), _PRICE_KEY, "average_price", max_group_rows=None)
+
+
+def _split_reports(holdings: DataFrame) -> DataFrame:
+    """Per security, the distinct spans of dates over which a holder's row moved like a split."""
+    by_date = Window.partitionBy(*POSITION_KEY).orderBy("dt")
+    steps = holdings.where("num_shares != 0 AND average_price > 0").select(
+        "stock_id",
+        F.lag("dt").over(by_date).alias("from_dt"),
+        F.col("dt").alias("to_dt"),
+        ratio("num_shares", F.lag("num_shares").over(by_date)).alias("rise"),
+        ratio(F.lag("average_price").over(by_date), "average_price").alias("fall"),
+    )
+    factors = F.lit([factor**power for factor in SPLIT_FACTORS for power in (1.0, -1.0)])
+    return (
+        steps.where("fall NOT BETWEEN 0.7D AND 1.5D")
+        .withColumn("factor", F.explode(factors))
+        .where(f"abs(ln(rise / factor)) < {_SPLIT_SLACK}D AND abs(ln(fall / factor)) < {_SPLIT_SLACK}D")
+        .groupBy("stock_id")
+        .agg(F.collect_set(F.struct("from_dt", "to_dt", "factor")).alias("reports"))
+    )
+
+
 def _with_previous_price(prices: DataFrame) -> DataFrame:
     by_date = Window.partitionBy("stock_id").orderBy("dt")
     return prices.withColumns(

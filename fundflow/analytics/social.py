@@ -1,23 +1,78 @@
-"""Public posts about the securities that matter most to a fund."""
+"""Public posts about securities: the newest for each fund, and the days on which talk flares up."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundflow.analytics.composition import largest_holdings
 from fundflow.analytics.movers import top_movers
-from fundflow.operators.joins import join_summary
+from fundflow.functions.numbers import total
+from fundflow.operators.joins import broadcast_if_small, join_summary
 from fundflow.operators.merge import union_all
 from fundflow.operators.ordering import top_n
-from fundflow.schemas import POSITION_KEY
+from fundflow.schemas import AMOUNT_TOTAL, POSITION_KEY
+from fundflow.session import materialize
+from fundflow.sources.tables import dates_of
 
-# A dollar sign and a symbol, as in $ABC or $ABC.U. Punctuation after it is not part of the symbol.
-_CASHTAG = r"(?<![\w$])\$([A-Z][A-Z0-9]*+(?:[./][A-Z0-9]++)*+)(?!\w)"
+# A dollar sign and a symbol, as in $ABC, $ABC.U or $ABC/WS, with no letter or digit on either side.
+_CASHTAG = r"(?<![A-Za-z0-9$])\$([A-Za-z0-9]++(?:[./][A-Za-z0-9]++)*+\.?)"
 
+_SECONDS_PER_DAY = 86_400
 
-def mentions(posts: DataFrame) -> DataFrame:
-    """One row per post of ``(post_id, posted_at, text)`` and distinct symbol (``stock``) that it tags."""
-    tags = F.array_distinct(F.regexp_extract_all("text", F.lit(_CASHTAG), 1))
-    return posts.select("post_id", "posted_at", "text", F.explode(tags).alias("stock"))
+
+def mentions(posts: DataFrame, stocks: DataFrame) -> DataFrame:
+    """One row per post and security that it tags, with the post's columns but for its text, and ``stock_id``.
+
+    A tag must be a symbol exactly, so ``$ABC.Z`` says nothing about ``ABC``. A dot at its end is
+    punctuation, unless it is part of a symbol. Repeated rows and tags count once.
+    """
+    tags = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(_CASHTAG), 1)))
+    spellings = stocks.selectExpr("stack(2, symbol, 0, symbol || '.', 1) AS (tag, choice)", "id")
+    meanings = spellings.groupBy("tag").agg(F.min_by("id", "choice").alias("stock_id"))
+    return join_summary(posts.withColumn("tag", tags).drop("text"), meanings, ["tag"]).drop("tag").distinct()
+
+
+def trending(
+    posts: DataFrame, stocks: DataFrame, holdings: DataFrame, min_authors: int = 5, factor: int = 3, n_days: int = 7
+) -> DataFrame:
+    """The UTC days on which ``min_authors`` post about a security, ``factor`` times as much as usual.
+
+    ``usual_posts`` is the mean over the ``n_days`` before, silent ones included, but not those before the
+    first post of all. With each day come the funds that held the security on the last load date by then.
+    """
+    first_day = posts.agg(F.min(_utc_day())).first()[0] or 0
+    daily = (
+        mentions(posts, stocks)
+        .groupBy("stock_id", _utc_day().alias("day"))
+        .agg(F.count("*").alias("n_posts"), F.count_distinct("author_id").alias("n_authors"))
+    )
+    days_before = Window.partitionBy("stock_id").orderBy("day").rangeBetween(-n_days, -1)
+    compared = daily.withColumns(
+        {
+            "posts_before": F.zeroifnull(F.sum("n_posts").over(days_before)),
+            "days_before": F.least(F.col("day") - first_day, F.lit(n_days)),
+            "dt": F.date_from_unix_date("day"),
+        }
+    )
+    is_burst = f"days_before > 0 AND n_authors >= {min_authors} AND n_posts * days_before >= {factor} * posts_before"
+    loaded_by_then = F.filter(F.lit(dates_of(holdings)).cast("array<date>"), lambda day: day <= F.col("dt"))
+    bursts = materialize(compared.where(is_burst).withColumn("holdings_dt", F.array_max(loaded_by_then)))
+    held = (
+        holdings.where(F.col("dt").isin(dates_of(bursts.selectExpr("holdings_dt AS dt"))))
+        .groupBy("stock_id", F.col("dt").alias("holdings_dt"))
+        .agg(F.count_distinct("etf_id").alias("n_funds"), total("market_value").alias("market_value"))
+    )
+    named = bursts.join(stocks.selectExpr("id AS stock_id", "symbol"), "stock_id")
+    return named.join(held, ["stock_id", "holdings_dt"], "left").selectExpr(
+        "stock_id",
+        "dt",
+        "symbol",
+        "n_posts",
+        "n_authors",
+        "posts_before / days_before AS usual_posts",
+        "holdings_dt",
+        "zeroifnull(n_funds) AS n_funds",
+        f"CAST(zeroifnull(market_value) AS {AMOUNT_TOTAL.simpleString()}) AS market_value",
+    )
 
 
 def social_feed(holdings: DataFrame, stocks: DataFrame, posts: DataFrame, posts_per_stock: int = 3) -> DataFrame:
@@ -36,9 +91,14 @@ def social_feed(holdings: DataFrame, stocks: DataFrame, posts: DataFrame, posts_
     shown = highlights.groupBy(*named).agg(
         F.expr("any(shown_as = 'holding') AS is_top_holding"), F.expr("any(shown_as = 'mover') AS is_top_mover")
     )
-    tagged = mentions(posts)
-    newest = top_n(tagged, ["stock"], [F.desc("posted_at"), F.desc("post_id")], posts_per_stock)
-    feed = newest.join(tagged.groupBy("stock").agg(F.count("*").alias("n_posts")), "stock")
-    return join_summary(shown, feed, ["stock"]).select(
+    tagged = materialize(mentions(posts.select("post_id", "posted_at", "text"), stocks))
+    newest = top_n(tagged, ["stock_id"], [F.desc("posted_at"), F.desc("post_id")], posts_per_stock)
+    counted = newest.join(tagged.groupBy("stock_id").agg(F.count("*").alias("n_posts")), "stock_id")
+    feed = posts.select("post_id", "text").join(broadcast_if_small(counted), "post_id").distinct()
+    return join_summary(shown, feed, ["stock_id"]).select(
         *shown.columns, "n_posts", "place", "post_id", "posted_at", "text"
     )
+
+
+def _utc_day() -> Column:
+    return F.floor(F.unix_seconds("posted_at") / _SECONDS_PER_DAY).cast("int")

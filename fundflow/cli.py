@@ -6,10 +6,11 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from fundflow import schemas
 from fundflow.analytics.movers import TOP_PLACES
-from fundflow.jobs import catalog, daily, download, ingest, master, reporting, staged, store
+from fundflow.jobs import bootstrap, catalog, daily, download, ingest, master, reporting, staged, store
 from fundflow.plans.registry import named_queries
 from fundflow.session import build_session
 from fundflow.sources import landing, listings
@@ -23,6 +24,13 @@ from fundflow.streaming import landing as landing_streams
 
 Arguments = argparse.Namespace
 
+# The streams that follow a growing Parquet folder, each with the columns that it expects there.
+_TABLE_STREAMS = {
+    "movers": (holdings_streams.start_movers, schemas.HOLDINGS),
+    "alerts": (holdings_streams.start_alerts, schemas.HOLDINGS),
+    "portfolios": (holdings_streams.start_portfolios, schemas.STAGED_HOLDINGS),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and show or write what it returns."""
@@ -64,22 +72,25 @@ def build_parser() -> argparse.ArgumentParser:
     options = job("import-database", _import_database)
     options.add_argument("--settings", required=True, help="INI file with url, user and password under [jdbc]")
 
-    options = job("load-master", _load_master)
-    options.add_argument(
-        "sources", nargs="+", type=_source, metavar="KIND=LOCATION", help="broker, exchange or fund; best first"
-    )
+    listing, cataloguing = job("load-master", _load_master), job("build-catalog", _build_catalog)
+    bootstrapping = job("bootstrap", _bootstrap)
+    for options in (listing, bootstrapping):
+        options.add_argument(
+            "sources", nargs="+", type=_source, metavar="KIND=LOCATION", help="broker, exchange or fund; best first"
+        )
+        options.add_argument("--repair-symbols", action="store_true", help="restore lost symbols from stored names")
+    for options in (cataloguing, bootstrapping):
+        options.add_argument("--paths", required=True, help="text with one product path per line")
+        options.add_argument("--pages", help="Parquet table of captured pages; default: fetch them")
+        options.add_argument("--host", required=True, help="scheme and host that the paths are on")
 
     job("update-names", _update_names).add_argument("--listings", required=True, help="exchange listings")
 
-    options = job("build-catalog", _build_catalog)
-    options.add_argument("--paths", required=True, help="text with one product path per line")
-    options.add_argument("--pages", help="Parquet table of captured pages; default: fetch them")
-    options.add_argument("--host", required=True, help="scheme and host that the paths are on")
-
     downloading, daily_load = job("download", _download), job("daily-load", _daily_load)
     for options in (downloading, daily_load):
         options.add_argument("--date", type=date.fromisoformat, default=date.today(), help="default: today")
         options.add_argument("--responses", help="Parquet table of recorded responses to use instead of the web")
+    daily_load.add_argument("--retry", action="store_true", help="request the failed funds of a finished date again")
 
     ingesting, restating, watching = job("ingest", _ingest), job("restate", _restate), job("watch", _watch)
     for options in (ingesting, restating, watching):
@@ -88,13 +99,19 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--dates", nargs="+", type=date.fromisoformat, help="default: all load dates")
     for options in (ingesting, restating, watching, daily_load):
         options.add_argument("--ignore-list", help="CSV of the funds that are not to be loaded")
-    watching.add_argument("--interval", help='such as "5 minutes"; default: stop when caught up')
+    watching.add_argument("--payloads", action="store_true", help="also keep each new content in new_payloads")
+
+    following = job("follow", _follow)
+    following.add_argument("stream", choices=list(_TABLE_STREAMS))
+    following.add_argument("--feed", required=True, help="Parquet folder of holdings, or staged ones for portfolios")
+    for options in (watching, following):
+        options.add_argument("--interval", help='such as "5 minutes"; default: stop when caught up')
 
     options = job("apply-staged", _apply_staged)
     options.add_argument("--staged", required=True, help="Parquet table of staged holdings")
     options.add_argument("--overwrite", action="store_true", help="let staged rows replace stored ones")
 
-    for options in (daily_load, job("refresh-movers", _refresh_movers)):
+    for options in (daily_load, watching, job("refresh-movers", _refresh_movers)):
         options.add_argument("--places", type=int, default=TOP_PLACES, help="ranks to keep per fund")
 
     job("compact", _compact)
@@ -122,6 +139,8 @@ def _import_database(warehouse: Warehouse, args: Arguments) -> DataFrame:
 def _load_master(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Add securities to the master. The first source to list a symbol owns it."""
     sources = listings.read_sources(warehouse.spark, dict(args.sources))
+    if args.repair_symbols:
+        sources = master.with_repaired_symbols(sources, warehouse.stocks.read())
     return master.build_master(warehouse, sources).groupBy("source").count()
 
 
@@ -133,12 +152,14 @@ def _update_names(warehouse: Warehouse, args: Arguments) -> DataFrame:
 
 def _build_catalog(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Add the download links of product pages to the catalog."""
-    paths = listings.read_product_paths(warehouse.spark, args.paths)
-    if args.pages:
-        pages = warehouse.spark.read.schema(schemas.PRODUCT_PAGES).parquet(args.pages)
-    else:
-        pages = catalog.capture_pages(warehouse, paths, LiveWeb(), args.host)
-    return catalog.build_catalog(warehouse, paths, pages, args.host).groupBy("origin").count()
+    return catalog.build_catalog(warehouse, *_site(warehouse, args), args.host).groupBy("origin").count()
+
+
+def _bootstrap(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Extend the master from listings, and then the catalog from product pages."""
+    sources = listings.read_sources(warehouse.spark, dict(args.sources))
+    securities = bootstrap.bootstrap(warehouse, sources, *_site(warehouse, args), args.host, args.repair_symbols)
+    return securities.groupBy("source", "origin").count()
 
 
 def _download(warehouse: Warehouse, args: Arguments) -> DataFrame:
@@ -149,8 +170,8 @@ def _download(warehouse: Warehouse, args: Arguments) -> DataFrame:
 
 def _daily_load(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Download, ingest and refresh the movers for one date."""
-    spark = warehouse.spark
-    daily.load_day(warehouse, _fetcher(spark, args), _ignored(spark, args), args.date, args.places)
+    spark, load = warehouse.spark, daily.retry_day if args.retry else daily.load_day
+    load(warehouse, _fetcher(spark, args), _ignored(spark, args), args.date, args.places)
     return daily.fund_outcomes(warehouse, args.date).groupBy("outcome").count()
 
 
@@ -167,16 +188,24 @@ def _restate(warehouse: Warehouse, args: Arguments) -> DataFrame:
 
 
 def _watch(warehouse: Warehouse, args: Arguments) -> None:
-    """Ingest holdings files as they land, and keep the hourly counts and the download runs current."""
-    files = landing.stream_landing(warehouse.spark, args.landing)
+    """Ingest holdings files as they land, and keep the movers, the hourly counts and the download runs current."""
+    files, ignored = landing.stream_landing(warehouse, args.landing), _ignored(warehouse.spark, args)
     streams = [
-        holdings_streams.start_ingest(warehouse, files, _ignored(warehouse.spark, args), args.interval),
+        holdings_streams.start_load_and_refresh(warehouse, files, ignored, args.places, args.interval),
         landing_streams.start_monitor(warehouse, files, args.interval),
         landing_streams.start_runs(warehouse, files, interval=args.interval),
     ]
-    # Waiting on each in turn, briefly, raises as soon as any of them fails.
-    while not all([stream.awaitTermination(1) for stream in streams]):
-        pass
+    if args.payloads:
+        streams.append(landing_streams.start_distinct_payloads(warehouse, files, args.interval))
+    if args.interval:
+        streams.append(landing_streams.start_capture(warehouse, args.landing, args.interval))
+    _await_all(streams)
+
+
+def _follow(warehouse: Warehouse, args: Arguments) -> None:
+    """Keep the movers, the position alerts or the current portfolios up to date from a folder of loads."""
+    start, schema = _TABLE_STREAMS[args.stream]
+    _await_all([start(warehouse, landing.stream_table(warehouse.spark, args.feed, schema), interval=args.interval)])
 
 
 def _apply_staged(warehouse: Warehouse, args: Arguments) -> DataFrame:
@@ -194,8 +223,8 @@ def _refresh_movers(warehouse: Warehouse, args: Arguments) -> DataFrame:
 
 
 def _compact(warehouse: Warehouse, _: Arguments) -> None:
-    """Rewrite the master, the history and the catalog, and print the folders that can then be deleted."""
-    for table in (warehouse.stocks, warehouse.traced_holdings, warehouse.urls):
+    """Rewrite every table, stream state included, and print the folders that can then be deleted."""
+    for table in warehouse.tables():
         table.compact()
         for folder in table.superseded():
             print(folder)
@@ -211,6 +240,19 @@ def _report(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return reporting.write_fund_report(warehouse, args.symbol).read()
 
 
+def _await_all(streams: Sequence[StreamingQuery]) -> None:
+    """Waiting on each stream in turn, briefly, raises as soon as any of them fails."""
+    while not all([stream.awaitTermination(1) for stream in streams]):
+        pass
+
+
+def _site(warehouse: Warehouse, args: Arguments) -> tuple[DataFrame, DataFrame]:
+    paths = listings.read_product_paths(warehouse.spark, args.paths)
+    if args.pages:
+        return paths, warehouse.spark.read.schema(schemas.PRODUCT_PAGES).parquet(args.pages)
+    return paths, catalog.capture_pages(warehouse, paths, LiveWeb(), args.host)
+
+
 def _source(text: str) -> tuple[str, str]:
     kind, _, location = text.partition("=")
     if kind not in master.REQUIRED_COLUMNS or not location:

@@ -9,11 +9,14 @@ from pyspark.sql.types import DecimalType
 # What fund files write in place of a measure that they do not have.
 MISSING_MARKERS = ("NA", "N/A", "NaN", "null")
 
-# Parsed numbers keep 18 decimal places, so sums are exact before they are rounded for storage.
+# Parsed numbers keep 18 decimal places, so nearly all sums are exact before they are rounded for storage.
 PARSED_NUMBER = DecimalType(38, 18)
 
 _DECIMAL_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++) *+\z"
 _SURPLUS_PLACES = r"(?<=\.[0-9]{17})[0-9]0*+[1-9][0-9]*+"
+_WITH_EXPONENT = r"\A *+([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)[eE]([+-]?[0-9]++) *+\z"
+# No measure can tell an exponent of this size from a larger one, whose zeros need not be written out.
+_MAX_EXPONENT = 10_000
 _MAX_PRECISION = 38
 _LARGEST_EXACT_DOUBLE = 2.0**53
 
@@ -23,11 +26,31 @@ def is_missing(text: Column) -> Column:
     return text.isNull() | text.isin(*MISSING_MARKERS)
 
 
+def without_exponent(text: Column) -> Column:
+    """A number such as ``-2.5E-4`` in plain digits. Any other text stays as it is."""
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _WITH_EXPONENT, group) for group in (1, 2, 3, 4))
+    limit = F.length(text) + _MAX_EXPONENT
+    shift = F.greatest(F.least(exponent.try_cast("double"), limit), -limit).cast("int")
+    digits = F.concat(F.repeat(F.lit("0"), -shift), whole, fraction, F.repeat(F.lit("0"), shift))
+    plain = F.concat(sign, F.overlay(digits, F.lit("."), F.length(whole) + F.greatest(shift, F.lit(0)) + 1, 0))
+    return F.when(text.rlike(_WITH_EXPONENT), plain).otherwise(text)
+
+
+def may_lose_digits(text: Column) -> Column:
+    """A cheap test that holds for every number with more places than ``parse_number`` keeps."""
+    return (F.octet_length(text) > PARSED_NUMBER.scale) | text.contains("e-") | text.contains("E-")
+
+
 def parse_number(text: Column) -> Column:
-    """A plain decimal number, perhaps between spaces; null for any other text.
+    """A decimal number, perhaps with an exponent and between spaces; null for any other text.
 
     Places beyond the 18th are not rounded but leave a final 1, so that no number is mistaken for a tie.
     """
+    rewritten = F.transform(F.array(without_exponent(text)), _parse_plain)[0]
+    return F.when(text.contains("e") | text.contains("E"), rewritten).otherwise(_parse_plain(text))
+
+
+def _parse_plain(text: Column) -> Column:
     shortened = F.when(F.octet_length(text) > PARSED_NUMBER.scale, F.regexp_replace(text, _SURPLUS_PLACES, "1"))
     return F.when(text.rlike(_DECIMAL_NUMBER), shortened.otherwise(text).try_cast(PARSED_NUMBER))
 

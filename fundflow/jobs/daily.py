@@ -9,6 +9,7 @@ from fundflow.analytics.movers import TOP_PLACES
 from fundflow.jobs.download import download_files, landed_files
 from fundflow.jobs.ingest import ingest_files
 from fundflow.jobs.reporting import refresh_movers
+from fundflow.operators.joins import broadcast_if_small
 from fundflow.schemas import BIGINT, DATE, INT, TEXT, columns
 from fundflow.sources.tables import Table
 from fundflow.sources.warehouse import Warehouse
@@ -27,20 +28,60 @@ def load_day(
     Every stage can be repeated, so after a stop at any point the same call ends in the same state.
     """
     if not warehouse.is_finished(load_date):
-        downloads = download_files(warehouse, fetch, load_date)
-        ingested = ingest_files(warehouse, landed_files(downloads), ignored)
-        _outcomes_table(warehouse).replace_dates(_final_outcomes(downloads, ingested.outcomes))
-        warehouse.mark_finished(load_date)
+        _load(warehouse, download_files(warehouse, fetch, load_date), ignored, load_date)
     refresh_movers(warehouse, places)
 
 
+def retry_day(
+    warehouse: Warehouse, fetch: Fetcher, ignored: DataFrame, load_date: date, places: int = TOP_PLACES
+) -> DataFrame:
+    """Load a date again, even a finished one, for the funds whose file it has not accepted.
+
+    Accepted funds are not requested again and gain nothing. After a stop, the same call ends in the same
+    state. Returns each fund's outcome and its numbers of holdings and movers, before and after.
+    """
+    before = _summary(warehouse, load_date).toDF("etf_id", "first_outcome", "first_added", "first_movers")
+    accepted = fund_outcomes(warehouse, load_date).where("outcome = 'accepted'")
+    _load(warehouse, download_files(warehouse, fetch, load_date, keep=accepted), ignored, load_date, accepted)
+    refresh_movers(warehouse, places)
+    both = _summary(warehouse, load_date).join(before, "etf_id", "left").fillna(0).withColumn("dt", F.lit(load_date))
+    return both.selectExpr(
+        "etf_id",
+        "dt",
+        "first_outcome",
+        "outcome AS final_outcome",
+        "first_added",
+        "n_holdings - first_added AS retry_added",
+        "first_movers",
+        "n_movers AS final_movers",
+    )
+
+
 def fund_outcomes(warehouse: Warehouse, load_date: date) -> DataFrame:
     """What became of each catalogued fund in a load: of its file if one landed, or else of its request."""
-    return _outcomes_table(warehouse).read().where(F.col("dt") == load_date)
+    return _outcomes_table(warehouse).read([load_date])
+
+
+def _summary(warehouse: Warehouse, load_date: date) -> DataFrame:
+    summary = fund_outcomes(warehouse, load_date).select("etf_id", "outcome")
+    loaded = warehouse.traced_holdings.read([load_date]).where("file_id IS NOT NULL")
+    for name, rows in {"n_holdings": loaded, "n_movers": warehouse.movers.read()}.items():
+        summary = summary.join(rows.groupBy("etf_id").agg(F.count("*").alias(name)), "etf_id", "left")
+    return summary
+
+
+def _load(
+    warehouse: Warehouse, downloads: DataFrame, ignored: DataFrame, load_date: date, settled: DataFrame | None = None
+) -> None:
+    if settled is not None:
+        downloads = downloads.join(broadcast_if_small(settled.select("etf_id")), "etf_id", "left_anti")
+    outcomes = _final_outcomes(downloads, ingest_files(warehouse, landed_files(downloads), ignored).outcomes)
+    _outcomes_table(warehouse).replace_partitions(outcomes if settled is None else outcomes.unionByName(settled))
+    warehouse.mark_finished(load_date)
 
 
 def _outcomes_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("fund_outcomes", FUND_OUTCOMES, by_date=True)
+    return warehouse.table("fund_outcomes", FUND_OUTCOMES, partition="dt")
 
 
 def _final_outcomes(downloads: DataFrame, file_outcomes: DataFrame) -> DataFrame:

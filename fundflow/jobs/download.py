@@ -10,22 +10,22 @@ from fundflow.sources.warehouse import Warehouse
 from fundflow.sources.web import Fetcher
 
 
-def download_files(warehouse: Warehouse, fetch: Fetcher, load_date: date) -> DataFrame:
+def download_files(warehouse: Warehouse, fetch: Fetcher, load_date: date, keep: DataFrame | None = None) -> DataFrame:
     """Fetch every catalog URL and return the date's rows of the downloads table, one per fund.
 
-    A body lands whatever its status. A rerun keeps the successful downloads and tries the others
-    again.
+    A body lands whatever its status. A rerun keeps the downloads of the funds in ``keep``, or else
+    the successful ones, and replaces the others.
     """
-    on_date = F.col("dt") == load_date
-    kept = warehouse.downloads.read().where(on_date & (F.col("status") == HTTPStatus.OK.value))
+    kept = warehouse.downloads.read([load_date])
+    kept = kept.where(F.col("status") == HTTPStatus.OK.value) if keep is None else kept.join(keep, "etf_id", "semi")
     pending = warehouse.urls.read().join(kept, "etf_id", "left_anti")
     fetched = (
         fetch(pending.selectExpr("etf_id AS request_id", "csv_url AS url"))
         .withColumnRenamed("request_id", "etf_id")
         .withColumns({"dt": F.lit(load_date), "fetched_at": F.current_timestamp()})
     )
-    warehouse.downloads.replace_dates(kept.unionByName(fetched))
-    return warehouse.downloads.read().where(on_date)
+    warehouse.downloads.replace_partitions(kept.unionByName(fetched), rebalance=False)
+    return warehouse.downloads.read([load_date])
 
 
 def landed_files(downloads: DataFrame) -> DataFrame:

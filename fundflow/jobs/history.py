@@ -4,25 +4,26 @@ Both read and write only the load dates concerned.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from fundflow.operators.merge import absent_rows, union_all
 from fundflow.operators.ordering import number_rows
 from fundflow.schemas import HOLDING_KEY
-from fundflow.sources.tables import Table, on_dates_of
+from fundflow.session import materialize
+from fundflow.sources.tables import Table, dates_of
 
 
 def append_holdings(
-    history: Table, offered: DataFrame, on_dates: Column, precedence: str, id_order: Sequence[str]
+    history: Table, offered: DataFrame, dates: Sequence[date], precedence: str, id_order: Sequence[str]
 ) -> DataFrame:
     """Append the offered keys that the history lacks, and return the added rows.
 
-    ``on_dates`` is a filter that covers the offered dates. Among offered rows of one key, the least
-    in ``precedence`` wins. Holding ids follow ``id_order``. An append that was cut short is completed
-    by running it again.
+    ``dates`` must cover the offered dates. Among offered rows of one key, the least in ``precedence``
+    wins. Holding ids follow ``id_order``. An append that was cut short is completed by running it again.
     """
-    absent = absent_rows(offered, history.read().where(on_dates), HOLDING_KEY, [precedence])
+    absent = materialize(absent_rows(offered, history.read(dates), HOLDING_KEY, [precedence]))
     added = number_rows(absent, id_order, "holding_id", history.next_id("holding_id"))
     history.append(added)
     return added
@@ -30,7 +31,7 @@ def append_holdings(
 
 def apply_changes(history: Table, changes: DataFrame) -> None:
     """Apply rows whose ``action`` is ``inserted``, ``updated`` or ``deleted``: all of them, or none."""
-    untouched = history.read().where(on_dates_of(changes)).join(changes, HOLDING_KEY, "left_anti")
+    untouched = history.read(dates_of(changes)).join(changes, HOLDING_KEY, "left_anti")
     new_keys = changes.where("action = 'inserted'")
     inserted = number_rows(new_keys, HOLDING_KEY, "holding_id", history.next_id("holding_id"))
-    history.replace_dates(union_all([untouched, changes.where("action = 'updated'"), inserted]))
+    history.replace_partitions(union_all([untouched, changes.where("action = 'updated'"), inserted]))

@@ -1,5 +1,6 @@
 """Loading landed holdings files into the history."""
 
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,15 +13,16 @@ from fundflow.operators.merge import upsert
 from fundflow.schemas import HOLDING_KEY, MEASURES, POSITION_KEY, SNAPSHOT_KEY
 from fundflow.session import materialize, on_all_cores
 from fundflow.sources.holdings_files import split_files, ticker_lines
-from fundflow.sources.tables import on_dates_of
+from fundflow.sources.tables import dates_of
 from fundflow.sources.warehouse import Warehouse
 
 
 class Ingested(NamedTuple):
-    """The holdings that a load added, each with its ``file_id``, and what became of every file."""
+    """The holdings that a load added, each with its ``file_id``, what became of every file, and the files' dates."""
 
     added: DataFrame
     outcomes: DataFrame
+    dates: list[date]
 
 
 def read_lines(warehouse: Warehouse, files: DataFrame) -> DataFrame:
@@ -38,20 +40,20 @@ def ingest_files(warehouse: Warehouse, files: DataFrame, ignored: DataFrame) ->
     """
     cleaned = _clean(warehouse, files, ignored)
     history = warehouse.traced_holdings
-    on_load_dates = on_dates_of(cleaned.outcomes)
-    added = append_holdings(history, cleaned.positions, on_load_dates, "file_id", id_order=["dt", *POSITION_KEY])
+    dates = dates_of(cleaned.outcomes)
+    added = append_holdings(history, cleaned.positions, dates, "file_id", id_order=["dt", *POSITION_KEY])
 
     # Counting in the history credits a file also with what an interrupted run added from it.
     origin = ["file_id", *SNAPSHOT_KEY]
-    counts = history.read().where(on_load_dates).groupBy(*origin).count()
+    counts = history.read(dates).groupBy(*origin).count()
     outcomes = (
         cleaned.outcomes.join(counts, origin, "left")
         .withColumn("n_added", F.expr("IF(outcome = 'accepted', zeroifnull(count), NULL)"))
         .drop("count", "reason")
     )
-    warehouse.record("load_log", outcomes, within=on_load_dates)
-    warehouse.record("unmatched_tickers", cleaned.unmatched, within=on_load_dates)
-    return Ingested(added.select(*HOLDING_KEY, *MEASURES, "file_id"), outcomes)
+    warehouse.record("load_log", outcomes, within=F.col("dt").isin(dates))
+    warehouse.record("unmatched_tickers", cleaned.unmatched, within=F.col("dt").isin(dates))
+    return Ingested(added.select(*HOLDING_KEY, *MEASURES, "file_id"), outcomes, dates)
 
 
 def restate_from_files(warehouse: Warehouse, files: DataFrame, ignored: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ def restate_from_files(warehouse: Warehouse, files: DataFrame, ignored: DataFram
     usable = cleaned.outcomes.where("n_kept > 0")
     newest = broadcast_if_small(usable.groupBy(*SNAPSHOT_KEY).agg(F.max("file_id").alias("file_id")))
     history = warehouse.traced_holdings
-    stored = history.read().where(on_dates_of(usable)).join(newest, SNAPSHOT_KEY, "left_semi")
+    stored = history.read(dates_of(usable)).join(newest, SNAPSHOT_KEY, "left_semi")
     restated = cleaned.positions.join(newest, "file_id", "left_semi")
     merged = upsert(stored, restated, HOLDING_KEY, update=list(MEASURES), if_not_offered="deleted")
     # A changed row is traced to the file that changed it.

@@ -19,8 +19,10 @@ from fundflow.schemas import BIGINT, INT, STOCKS, TEXT, columns
 from fundflow.session import materialize
 from fundflow.sources.warehouse import Warehouse
 
-# What every source is brought to before the merge.
-LISTING = columns(row_id=BIGINT, batch_id=BIGINT, symbol=TEXT, name=TEXT, exchange=TEXT, country=TEXT, ipo_year=INT)
+# What every source is brought to before the merge. A reader of raw files may have noted a defect.
+LISTING = columns(
+    row_id=BIGINT, batch_id=BIGINT, symbol=TEXT, name=TEXT, exchange=TEXT, country=TEXT, ipo_year=INT, defect=TEXT
+)
 
 # The columns that a source must fill, in the usual order of precedence. Funds name no exchange.
 REQUIRED_COLUMNS = {
@@ -32,6 +34,11 @@ REQUIRED_COLUMNS = {
 _PRECEDENCE = ["priority", "row_id"]
 
 _ASSET_LIST = "array<struct<symbol: string, name: string, exchange: string, status: string, _end: string>>"
+# All text up to the next number outside a JSON string, and that number if it is a whole value.
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,}\]])"
+)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -46,18 +53,22 @@ def decode_broker_feed(feed: DataFrame) -> DataFrame:
     """Add each payload's top-level symbol, name, exchange and status, and ``is_malformed``.
 
     The JSON parser stops after the first value and would accept anything behind it. So a payload is
-    parsed in a list with an end marker, which comes second only if the payload is one whole value.
+    parsed in a list with an end marker, which comes second only if the payload is one whole value. The
+    marker is the payload's own digest, which it cannot contain. Numbers are quoted first, to keep their text.
     """
-    listed = F.concat(F.lit("["), "payload", F.lit(',{"_end":""}]'))
+    marker = F.sha2("payload", 256)
+    quoted = F.regexp_replace("payload", _NEXT_NUMBER, '$1"$2"')
+    listed = F.concat(F.lit("["), quoted, F.lit(',{"_end":"'), marker, F.lit('"}]'))
     parsed = feed.withColumn("values", F.explode_outer(F.array(F.from_json(listed, _ASSET_LIST, _STRICT_JSON))))
-    asset = F.expr("IF(size(values) = 2 AND get(values, 1)._end IS NOT NULL, get(values, 0), NULL)")
+    asset = F.when(F.get("values", 1)["_end"] == marker, F.get("values", 0))
     decoded = parsed.withColumn("asset", asset).selectExpr(*feed.columns, "asset.*", "asset IS NULL AS is_malformed")
     return decoded.drop("_end")
 
 
 def active_assets(feed: DataFrame) -> DataFrame:
-    """The broker's active assets as listing rows. An empty string is a value here."""
-    return conform(decode_broker_feed(feed).where("status = 'active'"), LISTING)
+    """The active assets of a broker's feed, decoded or not, as listing rows. An empty string is a value here."""
+    decoded = feed if "is_malformed" in feed.columns else decode_broker_feed(feed)
+    return conform(decoded.where("status = 'active'"), LISTING)
 
 
 def listed_companies(listings: DataFrame) -> DataFrame:
@@ -175,10 +186,21 @@ def repair_symbols(listings: DataFrame, stocks: DataFrame) -> DataFrame:
     )
 
 
+def with_repaired_symbols(sources: Mapping[str, DataFrame], stocks: DataFrame) -> dict[str, DataFrame]:
+    """The same sources in the same order, with ``repair_symbols`` applied to the exchange listings."""
+
+    def repaired(listings: DataFrame) -> DataFrame:
+        return listings.drop("symbol").join(repair_symbols(listings, stocks).select("row_id", "symbol"), "row_id")
+
+    return {source: repaired(rows) if source == "exchange" else rows for source, rows in sources.items()}
+
+
 def _admit(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> DataFrame:
     """Quarantine what cannot be loaded and return the rest."""
     if "broker" in sources:
-        malformed = decode_broker_feed(sources["broker"]).where("is_malformed")
+        decoded = decode_broker_feed(sources["broker"]).withColumn("payload", F.expr("IF(is_malformed, payload, NULL)"))
+        sources = {**sources, "broker": materialize(decoded)}
+        malformed = sources["broker"].where("is_malformed")
         warehouse.quarantine(
             "broker_payloads", malformed.selectExpr("row_id", "batch_id", "payload", "'not a JSON object' AS reason")
         )

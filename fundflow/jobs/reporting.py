@@ -1,12 +1,17 @@
 """Storing the top movers once per load, and serving lookups from the stored table."""
 
+from collections.abc import Collection
+from datetime import date
+from itertools import pairwise
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.analytics.movers import TOP_PLACES, in_display_order, top_movers
+from fundflow.analytics.movers import TOP_PLACES, in_display_order, movers_history, top_movers
+from fundflow.analytics.snapshots import with_names
 from fundflow.operators.ordering import number_rows
+from fundflow.schemas import MOVERS
 from fundflow.session import materialize
 from fundflow.sources.tables import EXACT_CSV, Table
 from fundflow.sources.warehouse import Warehouse
@@ -25,9 +30,30 @@ REPORT_HEADINGS = {
 
 def refresh_movers(warehouse: Warehouse, places: int = TOP_PLACES) -> None:
     """Work out the top movers of the warehouse's history and store them. Only two dates are read."""
-    previous, latest = [None, None, *warehouse.holdings.dates()][-2:]
-    movers = top_movers(warehouse.holdings.read(), warehouse.stocks.read(), places, (previous, latest))
-    store_movers(warehouse, movers)
+    dates = tuple([None, None, *warehouse.holdings.dates()][-2:])
+    store_movers(warehouse, top_movers(warehouse.holdings.read(dates), warehouse.stocks.read(), places, dates))
+
+
+def refresh_daily_movers(warehouse: Warehouse, loaded: Collection[date] = (), places: int = TOP_PLACES) -> None:
+    """Bring the movers of each day up to date after the dates ``loaded`` changed, and serve the latest day's.
+
+    The table starts with the date that was the history's latest when it was first refreshed. A date's rows
+    bear on its own movers and on the next date's, so only those days and their days before are read.
+    """
+    dates, daily = warehouse.holdings.dates(), _daily_table(warehouse)
+    since = date.fromisoformat(warehouse.fix_setting("daily_movers_since", max(dates, default=date.min)))
+    fresh = set(daily.dates()).difference(loaded)
+    steps = [(before, day) for before, day in pairwise([None, *dates]) if day >= since]
+    if stale := {day: before for before, day in steps if before in loaded or day not in fresh}:
+        ranked = movers_history(warehouse.holdings.read({*stale, *stale.values()}), places)
+        named = with_names(ranked.where(F.col("dt").isin(list(stale))), warehouse.stocks.read(), "etf", "stock")
+        daily.replace_partitions(named, also=stale)
+    store_movers(warehouse, daily.read(dates[-1:]))
+
+
+def daily_movers(warehouse: Warehouse) -> DataFrame:
+    """The movers that ``refresh_daily_movers`` keeps. Those of the history's latest date are marked ``is_current``."""
+    return _daily_table(warehouse).read().withColumn("is_current", F.col("dt").isin(warehouse.holdings.dates()[-1:]))
 
 
 def store_movers(warehouse: Warehouse, movers: DataFrame) -> None:
@@ -79,3 +105,7 @@ def write_fund_report(warehouse: Warehouse, symbol: str, **headings: str) -> Tab
     )
     report.replace(rows)
     return report
+
+
+def _daily_table(warehouse: Warehouse) -> Table:
+    return warehouse.table("daily_movers", MOVERS, partition="dt")

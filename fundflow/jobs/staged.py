@@ -12,14 +12,14 @@ from fundflow.operators.constraints import flag_missing, flag_unknown, screen_ba
 from fundflow.operators.merge import last_per_key, upsert
 from fundflow.schemas import HOLDING_KEY, HOLDINGS, MEASURES, POSITION_KEY, STAGED_HOLDINGS
 from fundflow.session import materialize
-from fundflow.sources.tables import on_dates_of
+from fundflow.sources.tables import dates_of
 from fundflow.sources.warehouse import Warehouse
 
 
 def append_batches(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Insert the keys that the history lacks and return the added rows. The first row of a key wins."""
     admitted = _admit(warehouse, staged)
-    added = append_holdings(warehouse.holdings, admitted, on_dates_of(admitted), "row_id", id_order=["row_id"])
+    added = append_holdings(warehouse.holdings, admitted, dates_of(admitted), "row_id", id_order=["row_id"])
     return added.select(*HOLDINGS.names)
 
 
@@ -31,7 +31,7 @@ def upsert_batches(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     admitted = _admit(warehouse, staged)
     history = warehouse.traced_holdings
     winners = last_per_key(admitted, HOLDING_KEY, ["row_id"]).drop("row_id")
-    merged = materialize(upsert(history.read().where(on_dates_of(admitted)), winners, HOLDING_KEY, list(MEASURES)))
+    merged = materialize(upsert(history.read(dates_of(admitted)), winners, HOLDING_KEY, list(MEASURES)))
     apply_changes(history, merged.where("action != 'kept'"))
     return merged.select(*HOLDING_KEY, *MEASURES, "action")
 

@@ -1,7 +1,7 @@
 """Flagging snapshots that break with their fund's usual day-to-day behaviour.
 
-Each snapshot is described by a few signals of change since the one before. What is usual for a fund
-is the median and the median absolute deviation of each signal, which the odd days themselves barely
+Each snapshot is described by a few signals of its state and of its change since the one before. What is
+usual for a fund is the median and the median absolute deviation of each signal, which the odd days barely
 move. So a busy fund is not flagged for being busy, and a quiet one is flagged for much less.
 """
 
@@ -11,14 +11,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundflow.analytics.prices import is_plausible_move
-from fundflow.analytics.snapshots import fund_calendar, position_steps
+from fundflow.analytics.snapshots import fund_calendar, has_null_measure, position_steps
 from fundflow.functions.numbers import ratio
 from fundflow.operators.ordering import top_n
 from fundflow.schemas import MEASURES, SNAPSHOT_KEY
+from fundflow.session import materialize
 
 # Turns a median absolute deviation into a standard deviation, for normally distributed values.
 _MAD_TO_SIGMA = 1.4826
 
+# Rounding leaves the pooled quartiles few distinct values to count, however many funds there are.
+_POOLED_DIGITS = 2
+
 
 class Signal(NamedTuple):
     """An aggregate over a snapshot's position steps, the least spread assumed for it, and what a rise suggests."""
@@ -29,7 +33,7 @@ class Signal(NamedTuple):
 
 
 # Shares of positions count five more than there are, so that one trade in a tiny fund is no upheaval.
-SIGNALS = {
+CHANGE_SIGNALS = {
     "positions_lost": Signal(
         "greatest(count_if(NOT is_held) - count_if(NOT was_held), 0) / (count_if(was_held) + 5)", 0.03, "bad_file"
     ),
@@ -42,14 +46,22 @@ SIGNALS = {
         "zeroifnull(stddev_pop(log_share_ratio)) * count(*) / (count(*) + 5)", 0.04, "strategy_change"
     ),
 }
+STATE_SIGNALS = {
+    "measures_missing": Signal("count_if(is_held AND is_incomplete) / (count_if(is_held) + 5)", 0.025, "bad_file"),
+    "shares_negative": Signal("count_if(num_shares < 0) / (count_if(is_held) + 5)", 0.025, "bad_file"),
+    "shares_zero": Signal("count_if(num_shares = 0) / (count_if(is_held) + 5)", 0.025, "bad_file"),
+    "values_off": Signal("count_if(is_misvalued) / (count_if(is_held) + 5)", 0.025, "bad_file"),
+}
 
 
 def snapshot_signals(holdings: DataFrame) -> DataFrame:
-    """One row per signal and snapshot, except a fund's first, with the ``observed`` value."""
+    """One row per signal and snapshot, with the ``observed`` value. A fund's first snapshot has only a state."""
     price_jumped = ~is_plausible_move("average_price", "previous_average_price")
     steps = position_steps(holdings, fund_calendar(holdings), list(MEASURES)).withColumns(
         {
             "price_jumped": price_jumped,
+            "is_incomplete": has_null_measure(),
+            "is_misvalued": F.expr("abs(market_value - double(num_shares) * average_price) > abs(market_value) / 2 + 1"),
             "log_share_ratio": F.when(~price_jumped, F.log(ratio("num_shares", "previous_num_shares"))),
         }
     )
@@ -60,24 +72,30 @@ def snapshot_signals(holdings: DataFrame) -> DataFrame:
             F.lit(signal.min_spread).alias("min_spread"),
             F.round(F.expr(signal.value).cast("double"), 9).alias("observed"),
         )
-        for name, signal in SIGNALS.items()
+        for name, signal in (CHANGE_SIGNALS | STATE_SIGNALS).items()
     ]
-    described = steps.where("previous_dt IS NOT NULL").groupBy(*SNAPSHOT_KEY).agg(F.array(*readings).alias("readings"))
-    return described.select(*SNAPSHOT_KEY, F.inline_outer("readings"))
+    described = steps.groupBy(*SNAPSHOT_KEY, "previous_dt").agg(F.array(*readings).alias("readings"))
+    signals = described.select(*SNAPSHOT_KEY, "previous_dt", F.inline_outer("readings"))
+    return signals.where(F.col("previous_dt").isNotNull() | F.col("signal").isin(*STATE_SIGNALS)).drop("previous_dt")
 
 
 def unusual_snapshots(holdings: DataFrame, threshold: float = 6.0, min_history: int = 5) -> DataFrame:
     """Snapshots with a signal at least ``threshold`` spreads above the fund's usual, and the strongest one.
 
-    A fund is judged once it has ``min_history`` steps to learn from.
+    A fund with fewer than ``min_history`` readings of a signal is judged by what is usual for all funds.
     """
+    signals = materialize(snapshot_signals(holdings))
+    quartiles = F.percentile(F.round(F.least("observed", F.lit(10.0)), _POOLED_DIGITS), [0.25, 0.5, 0.75])
+    pooled = signals.groupBy("signal").agg(quartiles.alias("pooled"))
     history = Window.partitionBy("etf_id", "signal")
-    learned = snapshot_signals(holdings).withColumns(
-        {"usual": F.median("observed").over(history), "n_steps": F.count("*").over(history)}
-    )
-    spread = F.greatest(_MAD_TO_SIGMA * F.median(F.abs(F.col("observed") - F.col("usual"))).over(history), "min_spread")
+    is_young = F.count("*").over(history) < min_history
+    usual = F.when(is_young, F.expr("pooled[1]")).otherwise(F.median("observed").over(history))
+    learned = signals.join(F.broadcast(pooled), "signal").withColumn("usual", usual)
+    own_deviation = F.median(F.abs(F.col("observed") - F.col("usual"))).over(history)
+    deviation = F.when(is_young, F.expr("(pooled[2] - pooled[0]) / 2")).otherwise(own_deviation)
+    spread = F.greatest(_MAD_TO_SIGMA * deviation, "min_spread")
     scored = learned.withColumn("score", (F.col("observed") - F.col("usual")) / spread)
-    flagged = scored.where((F.col("score") >= threshold) & (F.col("n_steps") >= min_history))
+    flagged = scored.where(F.col("score") >= threshold)
     return top_n(flagged, SNAPSHOT_KEY, [F.desc("score"), "signal"], 1).select(
         *SNAPSHOT_KEY, "suggests", "signal", "observed", "usual", "score"
     )

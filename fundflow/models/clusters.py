@@ -11,6 +11,9 @@ from fundflow.models.training import repeatable_layout
 from fundflow.session import materialize
 from fundflow.sources.warehouse import Warehouse
 
+# Each country becomes a dimension. The world has a few hundred, so many more point to a misread column.
+MAX_COUNTRIES = 2_000
+
 _SEED = 20250210
 
 # Shares are rounded so that funds with the same mix have exactly the same profile.
@@ -36,8 +39,9 @@ def peer_groups(warehouse: Warehouse, holdings: DataFrame, n_clusters: int = 6)
     The mean profiles are published as ``cluster_profiles``.
     """
     shares = materialize(country_shares(holdings, warehouse.stocks.read()))
-    # The world has a few hundred countries, so they can be listed and each be given a dimension.
-    names = [row.country for row in shares.select("country").distinct().collect()]
+    names = [row.country for row in shares.select("country").distinct().take(MAX_COUNTRIES + 1)]
+    if len(names) > MAX_COUNTRIES:
+        raise ValueError(f"The held securities have more than {MAX_COUNTRIES} distinct countries")
     countries = F.sort_array(F.lit(names).cast("array<string>"))
     assigned = _assign(materialize(_profiles(shares, countries)), n_clusters)
 

@@ -1,9 +1,9 @@
 """Predicting which securities a fund will add, from what similar funds hold.
 
 Funds are never compared in pairs. MinHash puts each fund into several small groups of funds with
-overlapping portfolios, and every group votes for the securities that are common in it (Das et al.,
-"Google News Personalization: Scalable Online Collaborative Filtering", 2007). The work is linear in
-the number of positions, even if one group holds a third of the funds.
+overlapping portfolios, and every group votes for all that its members hold (Das et al., "Google News
+Personalization: Scalable Online Collaborative Filtering", 2007). Funds with equal portfolios are
+worked out once, and a large group is spread over many tasks.
 """
 
 from datetime import date
@@ -12,21 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.analytics.peers import held_sets
-from fundflow.operators.joins import join_summary
+from fundflow.operators.joins import hub_join, join_lookup, join_summary
 from fundflow.operators.merge import union_all
 from fundflow.operators.ordering import number_rows, top_n
-from fundflow.operators.similarity import minhash_buckets
+from fundflow.operators.similarity import collapse_copies, minhash_buckets
 from fundflow.schemas import POSITION_KEY
 from fundflow.session import materialize
 from fundflow.sources.warehouse import Warehouse
 
 GROUPS_PER_FUND = 12
 
-# A security is common in a group if at least one member in this many holds it.
-COMMON_ONE_IN = 5
-
 # Votes are whole numbers of this many parts, so their sum does not depend on the order of adding.
-_VOTE_PARTS = 1_000_000
+_VOTE_PARTS = 1_000_000_000
+_RANKS_PER_ROW = 10_000
 
 
 def recommend(warehouse: Warehouse, holdings: DataFrame, cutoff: date, places: int = 10) -> DataFrame:
@@ -42,9 +40,14 @@ def recommend(warehouse: Warehouse, holdings: DataFrame, cutoff: date, places: i
     popularity = number_rows(holders, [F.desc("n_funds"), "stock_id"], "popularity_rank").drop("n_funds")
     baseline = materialize(_most_popular(held, popularity, places))
 
-    voted = _not_held(_peer_votes(held, minhash_buckets(sets, GROUPS_PER_FUND, band_width=2)), held)
+    copies, distinct = collapse_copies(sets)
+    voted = join_lookup(_peer_votes(copies, distinct), popularity, ["stock_id"], salt_by="etf_id")
+    # One spare place allows for a fund that its peers hold, which cannot be recommended to itself.
+    voted = top_n(voted, ["etf_id"], [F.desc("votes"), "popularity_rank"], places + 1).drop("place")
+    funds = copies.selectExpr("id AS etf_id", "representative")
+    voted = join_summary(funds, voted.withColumnRenamed("etf_id", "representative"), ["representative"])
     candidates = (
-        union_all([voted.join(popularity, "stock_id"), baseline])
+        union_all([voted.where("etf_id != stock_id"), baseline])
         .groupBy(*POSITION_KEY, "popularity_rank")
         .agg((F.zeroifnull(F.max("votes")) / (GROUPS_PER_FUND * _VOTE_PARTS)).alias("score"))
     )
@@ -55,24 +58,31 @@ def recommend(warehouse: Warehouse, holdings: DataFrame, cutoff: date, places: i
     return best
 
 
-def _peer_votes(held: DataFrame, buckets: DataFrame) -> DataFrame:
-    members = materialize(buckets.selectExpr("id AS etf_id", "bucket"))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n_members")).where("n_members > 1")
+def _peer_votes(copies: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The ``votes`` of its groups for each security that a representative lacks. Every copy counts as a member."""
+    held = distinct.selectExpr("id AS etf_id", "token AS stock_id")
+    n_copies = copies.groupBy(F.col("representative").alias("etf_id")).agg(F.count("*").alias("n_copies"))
+    buckets = minhash_buckets(distinct, GROUPS_PER_FUND, band_width=2).selectExpr("id AS etf_id", "bucket")
+    members = materialize(buckets.join(n_copies, "etf_id"))
+    sizes = members.groupBy("bucket").agg(F.expr("IF(count(*) > 1, sum(n_copies), NULL) AS n_members")).dropna()
     members = materialize(join_summary(members, sizes, ["bucket"]))
-    common = (
+    votes = (
         held.join(members, "etf_id")
         .groupBy("bucket", "n_members", "stock_id")
-        .agg(F.count("*").alias("n_holders"))
-        .where(f"n_holders < n_members AND n_holders * {COMMON_ONE_IN} >= n_members")
+        .agg(F.sum("n_copies").alias("n_holders"))
+        .where("n_holders < n_members")
         .selectExpr("bucket", "stock_id", f"n_holders * {_VOTE_PARTS} div (n_members - 1) AS vote")
     )
-    return members.join(common, "bucket").groupBy(*POSITION_KEY).agg(F.sum("vote").alias("votes"))
+    received = hub_join(members.select("etf_id", "bucket"), votes, ["bucket"])
+    return materialize(received.groupBy(*POSITION_KEY).agg(F.sum("vote").alias("votes")).join(held, POSITION_KEY, "anti"))
 
 
 def _most_popular(held: DataFrame, popularity: DataFrame, places: int) -> DataFrame:
     """Each fund's most widely held candidates. With ``n`` holdings they lie in the top ``n + 1 + places``."""
-    ranks = F.explode(F.sequence(F.lit(1), F.col("count") + 1 + places)).alias("popularity_rank")
-    within_reach = held.groupBy("etf_id").count().select("etf_id", ranks).join(popularity, "popularity_rank")
+    reach = held.groupBy("etf_id").agg((F.count("*") + 1 + places).alias("last"))
+    stretches = reach.selectExpr("*", f"explode(sequence(1, last, {_RANKS_PER_ROW})) AS first")
+    ranks = f"explode(sequence(first, least(first + {_RANKS_PER_ROW - 1}, last))) AS popularity_rank"
+    within_reach = join_lookup(stretches.selectExpr("etf_id", ranks), popularity, ["popularity_rank"], salt_by="etf_id")
     return top_n(_not_held(within_reach, held), ["etf_id"], ["popularity_rank"], places).drop("place")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.functions.numbers import ratio
-from fundflow.operators.joins import join_summary
+from fundflow.operators.joins import hub_join, join_summary
 from fundflow.operators.merge import union_all
 from fundflow.session import materialize, shuffle_partitions
 
@@ -66,8 +66,7 @@ def shortest_chains(edges: DataFrame) -> DataFrame:
         stride = max(1, reached // 4)
         onward = known.where(F.col("depth") <= stride).toDF("via", "dst", "extra")
         newest = materialize(
-            frontier.selectExpr("src", "dst AS via")
-            .join(onward, "via")
+            hub_join(frontier.selectExpr("src", "dst AS via"), onward, ["via"])
             .groupBy("src", "dst")
             .agg((F.min("extra") + reached).alias("depth"))
             .join(known, ["src", "dst"], "left_anti")
@@ -87,9 +86,7 @@ def weighted_walks(edges: DataFrame, max_steps: int) -> DataFrame:
     levels = [edges.select("src").distinct().selectExpr("src", "src AS dst", "1D AS weight", "0 AS depth")]
     for depth in range(1, max_steps + 1):
         level = materialize(
-            levels[-1]
-            .withColumnRenamed("dst", "via")
-            .join(onward, "via")
+            hub_join(levels[-1].withColumnRenamed("dst", "via"), onward, ["via"])
             .groupBy("src", "dst")
             .agg(F.expr("sum(weight * step_weight) AS weight"), F.lit(depth).alias("depth"))
         )

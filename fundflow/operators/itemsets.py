@@ -7,7 +7,7 @@ exponentially many itemsets.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.operators.joins import join_summary, salted_join
+from fundflow.operators.joins import hub_join, join_summary, salted_join
 from fundflow.operators.merge import union_all
 from fundflow.operators.similarity import collapse_copies
 from fundflow.session import materialize
@@ -25,7 +25,7 @@ def frequent_itemsets(rows: DataFrame, min_count: int, max_size: int) -> DataFra
     levels = []
     for size in range(2, max_size + 1):
         *leading, last = items = _item_columns(size)
-        occurrences = candidates.join(occurrences, leading).join(
+        occurrences = hub_join(occurrences, candidates, leading).join(
             contents.selectExpr("basket", f"item AS {last}"), ["basket", last], "left_semi"
         )
         if size < max_size:
@@ -33,7 +33,8 @@ def frequent_itemsets(rows: DataFrame, min_count: int, max_size: int) -> DataFra
         counted = occurrences.groupBy(*items).agg(F.sum("copies").alias("n_baskets"))
         frequent = materialize(counted.where(F.col("n_baskets") >= min_count))
         levels.append(frequent.select(F.array(*items).alias("items"), "n_baskets"))
-        candidates = _grow(frequent.select(*items))
+        if size < max_size:
+            candidates = _grow(frequent.select(*items))
     return union_all(levels)
 
 
@@ -88,7 +89,7 @@ def _grow(frequent: DataFrame) -> DataFrame:
     """The itemsets with one more item, all of whose subsets are among the frequent ones."""
     items = _item_columns(len(frequent.columns) + 1)
     *stem, _, new = items
-    grown = frequent.join(frequent.toDF(*stem, new), stem).where(f"{items[-2]} < {new}")
+    grown = hub_join(frequent, frequent.toDF(*stem, new), stem).where(f"{items[-2]} < {new}")
     for left_out in stem:
         subset = [item for item in items if item != left_out]
         grown = grown.join(frequent.toDF(*subset), subset, "left_semi")

@@ -67,6 +67,18 @@ def salted_join(
     return dealt.join(_copy(right, n_blocks).drop(key_rows), [key, "_block"]).drop("_block")
 
 
+def hub_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``salted_join`` for sides that carry no counts. ``left`` is read once more, to count its keys."""
+    keys = list(keys)
+    hubs = materialize(left.groupBy(*keys).agg(F.count("*").alias("_n_rows")).where(F.col("_n_rows") > ROWS_PER_BLOCK))
+    if hubs.isEmpty():
+        return left.join(right, keys)
+    hubs = F.broadcast(hubs) if _fits_broadcast(hubs) else hubs
+    n_blocks = F.ceil(F.coalesce("_n_rows", F.lit(1)) / ROWS_PER_BLOCK)
+    dealt = spread(_deal(left.join(hubs, keys, "left"), n_blocks, left.columns).drop("_n_rows"), *keys, "_block")
+    return dealt.join(_copy(right.join(hubs, keys, "left"), n_blocks).drop("_n_rows"), [*keys, "_block"]).drop("_block")
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Materialize a table, and mark it for broadcast if it is within the limit."""
     lookup = materialize(lookup)

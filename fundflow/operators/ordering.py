@@ -100,7 +100,7 @@ def _totals_by_range(
 def exact_medians(
     rows: DataFrame, keys: Sequence[str], value: str, max_group_rows: int | None = MAX_GROUP_ROWS
 ) -> DataFrame:
-    """Per group, the ``median``, ``low``, ``high`` and ``n_values`` of a column without nulls.
+    """Per group, the ``median``, ``lower_middle``, ``low``, ``high`` and ``n_values`` of a column without nulls.
 
     Equal values are counted before the shuffle, and the median is read off their running counts.
     The built-in ``median`` would hold each group's values in memory and answer with a double.
@@ -111,6 +111,7 @@ def exact_medians(
     upper_middle = F.min(F.when(F.expr("2 * running_n > total_n"), F.col(value)))
     return counted.groupBy(*keys).agg(
         ((lower_middle + upper_middle) / 2).alias("median"),
+        lower_middle.alias("lower_middle"),
         F.min(value).alias("low"),
         F.max(value).alias("high"),
         F.sum("n").alias("n_values"),

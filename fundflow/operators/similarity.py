@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.operators.graph import connected_components
-from fundflow.operators.joins import join_summary, salted_join, spread
+from fundflow.operators.joins import hub_join, join_summary, salted_join, spread
 from fundflow.operators.merge import first_per_key
 from fundflow.operators.ordering import running_totals
 from fundflow.session import materialize
@@ -42,19 +42,42 @@ class Jaccard:
         part, whole = self.minimum.as_integer_ratio()
         return F.expr(f"{common} * {part + whole} >= ({size_a} + {size_b}) * {part}")
 
+    def in_prefix(self) -> Column:
+        """Whether a token leaves enough ``remaining`` to be the rarest that two similar sets share."""
+        return self.holds("remaining", "size", "remaining")
+
+    def shortlist(self, meetings: DataFrame) -> DataFrame:
+        """The meetings of prefixes that are worth measuring, which is all of them."""
+        return meetings
+
 
 @dataclass(frozen=True)
 class Overlap:
-    """Weighted sets are similar if they have at least ``minimum`` in common."""
+    """Weighted sets are similar if they have at least ``minimum`` in common.
+
+    Prefixes are made longer by a ``margin`` of that minimum. Similar sets must then have more than the
+    margin in common within their prefixes, which a chance meeting on a token or two does not reach.
+    """
 
     minimum: Decimal
+    margin: Decimal = Decimal("0.2")
 
-    most_in_common: ClassVar[str] = "least(remaining_a, remaining_b)"
+    most_in_common: ClassVar[str] = "least(size_a, size_b)"
 
     def holds(self, common: str, size_a: str, size_b: str) -> Column:
         """The test on three SQL expressions. The sizes play no part."""
         return F.expr(f"{common} >= {self.minimum}")
 
+    def in_prefix(self) -> Column:
+        """Whether a token leaves so much ``remaining`` that it belongs to the lengthened prefix."""
+        return F.expr(f"remaining >= {self.minimum * (1 - self.margin)}")
+
+    def shortlist(self, meetings: DataFrame) -> DataFrame:
+        """The pairs whose shared prefix weight, plus all that a set can have beyond its prefix, reaches the minimum."""
+        pairs = meetings.groupBy("id_a", "id_b", "n_tokens_a", "n_tokens_b")
+        shared = pairs.agg(F.sum(F.least("weight_a", "weight_b")).alias("shared"))
+        return shared.where(f"shared > {self.minimum * self.margin}")
+
 
 Criterion = Jaccard | Overlap
 
@@ -76,7 +99,7 @@ def collapse_copies(members: DataFrame) -> Collapsed:
     )
     firsts = summaries.groupBy("digest").agg(F.min("id").alias("representative"))
     copies = materialize(join_summary(summaries, firsts, ["digest"]).drop("digest"))
-    representatives = copies.where("id = representative").select("id", "size", "parity")
+    representatives = copies.where("id = representative").select("id", "n_tokens", "size", "parity")
     return Collapsed(copies.drop("parity"), materialize(members.join(representatives, "id")))
 
 
@@ -84,7 +107,7 @@ def similar_pairs(members: DataFrame, criterion: Criterion) -> DataFrame:
     """Every similar pair as ``(id_a, id_b, n_common, common, jaccard)``, with ``id_a < id_b``."""
     copies, distinct = collapse_copies(members)
     prefixes = _prefixes(distinct, distinct, criterion)
-    candidates = _meet(prefixes, prefixes, criterion).where("id_a < id_b")
+    candidates = criterion.shortlist(_meet(prefixes, prefixes, criterion).where("id_a < id_b"))
     return _with_copies(_verify(candidates, distinct, criterion), copies, criterion)
 
 
@@ -94,7 +117,7 @@ def probably_similar_pairs(members: DataFrame, criterion: Jaccard, bands: int, b
     This can miss a pair, though never a pair of equal sets. In return it needs no token to be rare.
     """
     copies, distinct = collapse_copies(members)
-    buckets = materialize(minhash_buckets(distinct, bands, band_width).withColumnRenamed("bucket", "token"))
+    buckets = materialize(minhash_buckets(distinct, bands, band_width).toDF("id", "n_tokens", "token"))
     shared = join_summary(buckets, _frequencies(buckets).where("frequency > 1"), ["token"])
     candidates = _join_on_token(shared, shared).where("id_a < id_b")
     return _with_copies(_verify(candidates, distinct, criterion), copies, criterion)
@@ -127,11 +150,9 @@ def similar_groups(members: DataFrame, criterion: Criterion) -> DataFrame:
     cores = connected_components(to_leaders.selectExpr("id_a AS src", "id_b AS dst"))
 
     labelled = materialize(_label(prefixes, "id", cores, "core"))
-    across_cores = (
-        _join_on_token(labelled, labelled.select("token", "frequency", "core").distinct())
-        .where("core_a < core_b")
-        .join(_as_side(labelled, "b"), ["token", "core_b"])
-        .where(criterion.holds(criterion.most_in_common, "size_a", "size_b"))
+    challenges = _join_on_token(labelled, labelled.select("token", "frequency", "core").distinct())
+    across_cores = hub_join(_as_side(labelled, "b"), challenges.where("core_a < core_b"), ["token", "core_b"]).where(
+        criterion.holds(criterion.most_in_common, "size_a", "size_b")
     )
     bridges = _verify(across_cores, distinct, criterion)
     groups = connected_components(_label(_label(bridges, "id_a", cores, "src"), "id_b", cores, "dst"))
@@ -166,8 +187,8 @@ def _prefixes(members: DataFrame, population: DataFrame, criterion: Criterion) -
     counted = materialize(join_summary(members, _frequencies(population), ["token"], "left"))
     commonest_first = [F.desc_nulls_last("frequency"), F.desc("token")]
     ranked = running_totals(counted, ["id"], commonest_first, {"weight": F.col("weight")})
-    tokens = ranked.selectExpr("token", "frequency", "id", "size", "parity", "running_weight AS remaining")
-    return materialize(tokens.where(criterion.holds("remaining", "size", "remaining")).where("frequency > 0"))
+    tokens = ranked.drop("total_weight").withColumnRenamed("running_weight", "remaining")
+    return materialize(tokens.where(criterion.in_prefix()).where("frequency > 0"))
 
 
 def _meet(left: DataFrame, right: DataFrame, criterion: Criterion) -> DataFrame:
@@ -184,8 +205,8 @@ def _as_side(rows: DataFrame, side: str) -> DataFrame:
 
 
 def _verify(candidates: DataFrame, members: DataFrame, criterion: Criterion) -> DataFrame:
-    """Measure candidate pairs within one table, each once and starting from its smaller set."""
-    in_order = "size_a < size_b OR (size_a = size_b AND id_a < id_b)"
+    """Measure candidate pairs within one table, each once and starting from the set with fewer tokens."""
+    in_order = "n_tokens_a < n_tokens_b OR (n_tokens_a = n_tokens_b AND id_a < id_b)"
     pairs = candidates.selectExpr(f"IF({in_order}, id_a, id_b) AS id_a", f"IF({in_order}, id_b, id_a) AS id_b")
     return _measure(pairs, members, members, criterion)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fundflow.jobs import catalog, master
+from fundflow.jobs.bootstrap import bootstrap
 from fundflow.sources.dataset import read_table, read_tables, table_path
 from fundflow.sources.listings import read_product_paths, read_sources
 from fundflow.sources.warehouse import Warehouse
@@ -58,6 +59,12 @@ def build_url_catalog(spark: SparkSession, data_dir: str, host: str = ISSUER_HOS
     return catalog.build_catalog(Warehouse.sandbox(spark, data_dir), *_site(spark, data_dir), host)
 
 
+def bootstrap_reference_data(spark: SparkSession, data_dir: str, host: str = ISSUER_HOST) -> DataFrame:
+    """The whole master with each fund's URLs, after one run that repairs lost symbols and extends both tables."""
+    warehouse, sources = Warehouse.sandbox(spark, data_dir), _sources(spark, data_dir, *_SOURCE_TABLES)
+    return bootstrap(warehouse, sources, *_site(spark, data_dir), host, repair_symbols=True)
+
+
 def product_path_outcomes(spark: SparkSession, data_dir: str, host: str = ISSUER_HOST) -> DataFrame:
     """For each product path, whether it reaches the catalog or where it drops out."""
     return catalog.explain_paths(*_site(spark, data_dir), *read_tables(spark, data_dir, "stocks", "etf_urls"), host)

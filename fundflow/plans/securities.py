@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundflow.analytics import ownership, peers, prices, sketches
+from fundflow.analytics import ownership, peers, prices, sketches, social
 from fundflow.jobs.master import decode_broker_feed
 from fundflow.sources.dataset import read_history, read_tables
 from fundflow.sources.warehouse import Warehouse
@@ -59,6 +59,16 @@ def inactive_securities_held(spark: SparkSession, data_dir: str) -> DataFrame:
     return ownership.inactive_holdings(holdings, stocks, decode_broker_feed(feed))
 
 
+def stock_social_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest public posts about each fund's top holdings and movers."""
+    return social.social_feed(*read_tables(spark, data_dir, "etf_holdings", "stocks", "posts"))
+
+
+def trending_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a security is suddenly much discussed, and how much of it the funds then hold."""
+    return social.trending(*read_tables(spark, data_dir, "posts", "stocks", "etf_holdings"))
+
+
 def frequent_stock_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs and triples of securities that many funds hold together."""
     return peers.held_together(read_history(spark, data_dir))

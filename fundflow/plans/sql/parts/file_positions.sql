@@ -1,7 +1,7 @@
 -- Kept lines rolled up per file and stock. Numbers are whole billionths, rounded half to even by hand.
 WITH numbers AS (
     SELECT file_id, etf_id, stock_id, dt, measure,
-           if(regexp_full_match(text, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *'),
+           if(regexp_full_match(text, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'),
               (TRY_CAST(trim(text) AS DECIMAL(28, 9)) * 1000000000)::HUGEINT, NULL) AS billionths
     FROM (
         UNPIVOT (

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundflow.jobs.reporting import daily_movers
 from fundflow.schemas import HOLDING_KEY
 from fundflow.sources.dataset import read_history, read_table, read_tables
 from fundflow.sources.warehouse import Warehouse
@@ -19,9 +20,18 @@ def stream_ingest_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.traced_holdings.read().where("file_id IS NOT NULL").drop("holding_id")
 
 
-def stream_refresh_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored top movers after being refreshed for each load of the history."""
+def stream_load_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top movers of each day, from the history's latest on, after the landed files are loaded as they arrive."""
     warehouse = Warehouse.sandbox(spark, data_dir)
+    files, ignored = read_tables(spark, data_dir, "holdings_files", "ignored_funds")
+    replay(files, "file_id", partial(holdings.start_load_and_refresh, warehouse, ignored=ignored))
+    return daily_movers(warehouse)
+
+
+def stream_refresh_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored top movers after being refreshed for each load of the history, which starts out empty."""
+    warehouse = Warehouse.sandbox(spark)
+    warehouse.stocks.append(read_table(spark, data_dir, "stocks"))
     loads = read_history(spark, data_dir).select(*holdings.RECENT_HOLDINGS.names)
     replay(loads, "holding_id", partial(holdings.start_movers, warehouse))
     return warehouse.movers.read()

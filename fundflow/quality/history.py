@@ -5,11 +5,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundflow.analytics.movers import TOP_PLACES, changes_between
+from fundflow.analytics.movers import TOP_PLACES
 from fundflow.analytics.snapshots import fund_calendar, has_null_measure, latest_dates, on_date, with_previous
 from fundflow.functions.dates import is_weekday, weekday_from_number, weekday_number
 from fundflow.functions.numbers import total
-from fundflow.schemas import MEASURES, SNAPSHOT_KEY
+from fundflow.schemas import MEASURES, POSITION_KEY, SNAPSHOT_KEY
 
 
 def load_summary(holdings: DataFrame) -> DataFrame:
@@ -49,26 +49,32 @@ def load_summary(holdings: DataFrame) -> DataFrame:
 def mover_coverage(holdings: DataFrame, places: int = TOP_PLACES) -> DataFrame:
     """For each fund loaded on either of the two latest dates, whether it has top movers, or why not.
 
-    ``crowded_out`` is the case to watch: the fund did trade, but new or unchanged positions took
-    all the places.
+    Two cases are the ones to watch, since the fund did trade. It is ``crowded_out`` if new or unchanged
+    positions took all the places, and ``only_opened_or_closed`` if its trades are of the kind never shown.
     """
     earlier, later = latest_dates(holdings)
-    changes = changes_between(holdings, (earlier, later))
-    counts = changes.groupBy("etf_id").agg(
-        F.expr("count_if(shares_change IS NULL) AS n_uncompared"),
-        F.expr("count_if(shares_change > 0) AS n_bought"),
-        F.expr("count_if(shares_change = 0) AS n_unchanged"),
-        F.expr("count_if(shares_change < 0) AS n_sold"),
+    before = on_date(holdings, earlier).selectExpr(*POSITION_KEY, "num_shares AS previous", "true AS was_held")
+    now = on_date(holdings, later).selectExpr(*POSITION_KEY, "num_shares", "true AS is_held")
+    tallies = {
+        "n_uncompared": "is_held AND num_shares - previous IS NULL",
+        "n_bought": "num_shares > previous",
+        "n_unchanged": "num_shares = previous",
+        "n_sold": "num_shares < previous",
+        "n_opened": "was_held IS NULL",
+        "n_closed": "is_held IS NULL",
+    }
+    counts = now.join(before, POSITION_KEY, "full").groupBy("etf_id").agg(
+        F.expr("any(was_held) AS was_loaded"),
+        *[F.expr(f"IF(any(is_held), count_if({condition}), NULL) AS {name}") for name, condition in tallies.items()],
     )
-    loaded_before = on_date(holdings, earlier).selectExpr("etf_id", "true AS was_loaded").distinct()
     status = f"""CASE
         WHEN n_bought IS NULL THEN 'missed_latest_load'
         WHEN was_loaded IS NULL THEN 'missed_previous_load'
-        WHEN n_bought + n_sold = 0 THEN 'no_trades'
+        WHEN n_bought + n_sold = 0 THEN IF(n_opened + n_closed = 0, 'no_trades', 'only_opened_or_closed')
         WHEN n_uncompared + IF(n_bought = 0, n_unchanged, 0) >= {places} THEN 'crowded_out'
         ELSE 'shown'
     END AS status"""
-    return counts.join(loaded_before, "etf_id", "full").selectExpr("etf_id", status, *counts.columns[1:])
+    return counts.selectExpr("etf_id", status, *tallies)
 
 
 def missed_loads(holdings: DataFrame, urls: DataFrame, ignored: DataFrame) -> DataFrame:

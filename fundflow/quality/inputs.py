@@ -12,7 +12,7 @@ from fundflow.operators.constraints import missing_columns
 from fundflow.operators.joins import join_summary
 from fundflow.operators.merge import union_all
 from fundflow.schemas import HOLDING_KEY, MEASURES, POSITION_KEY
-from fundflow.sources.tables import on_dates_of
+from fundflow.sources.tables import dates_of
 
 
 def missing_values(
@@ -53,7 +53,8 @@ def contested_keys(staged: DataFrame, holdings: DataFrame) -> DataFrame:
         F.min("row_id").alias("first_row_id"),
         F.max("row_id").alias("last_row_id"),
     )
-    stored = holdings.where(on_dates_of(keyed)).selectExpr(*HOLDING_KEY, "true AS is_stored").distinct()
+    on_dates = holdings.where(F.col("dt").isin(dates_of(keyed)))
+    stored = on_dates.selectExpr(*HOLDING_KEY, "true AS is_stored").distinct()
     return by_key.join(stored, HOLDING_KEY, "left").fillna({"is_stored": False}).where("n_rows > 1 OR is_stored")
 
 

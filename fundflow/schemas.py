@@ -84,6 +84,7 @@ STAGED_HOLDINGS = columns(
     dt=DATE,
     **dict.fromkeys(MEASURES, DOUBLE),
 )
+POSTS = columns(post_id=BIGINT, posted_at=TIMESTAMP, author_id=BIGINT, text=TEXT)
 
 # The tables that a data folder may hold, each as <name>.parquet.
 DATASET_TABLES = {
@@ -99,4 +100,5 @@ DATASET_TABLES = {
     "download_responses": DOWNLOAD_RESPONSES,
     "holdings_files": HOLDINGS_FILES,
     "staged_holdings": STAGED_HOLDINGS,
+    "posts": POSTS,
 }

@@ -13,6 +13,25 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]:
+    """The path, size and millisecond of last change of each file in ``folder``, even of those that Spark skips."""
+    file_system, path = _open(spark, folder)
+    files = [status for status in file_system.listStatus(path) if status.isFile()]
+    return [(status.getPath().toString(), status.getLen(), status.getModificationTime()) for status in files]
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a new location, a buffer at a time."""
+    hadoop_copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    hadoop_copy(*_open(spark, source), *_open(spark, target), False, False, spark._jsc.hadoopConfiguration())
+
+
+def make(spark: SparkSession, folder: str) -> None:
+    """Create a folder, unless it is there already."""
+    file_system, path = _open(spark, folder)
+    file_system.mkdirs(path)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
     file_system, path = _open(spark, location)

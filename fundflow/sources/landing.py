@@ -1,74 +1,110 @@
-"""Readers for landed holdings files, one row per file.
+"""Readers for landed holdings files, one row per delivery.
 
-A landing folder is laid out as ``dt=<load date>/<etf_id>.csv``. Spark does not list files of zero
-bytes, so those give no row. A location ending in ``.parquet`` is instead a table of files that were
-captured and numbered earlier, and there an empty file is a row like any other.
+A landing folder is laid out as ``dt=<load date>/<etf_id>.csv``. A delivery is a path with its time of
+last change, so a file that is written again is delivered again. Spark's own listing skips empty files
+and names that start with ``_`` or ``.``, and its file streams skip old and rewritten files too. So the
+folder is listed here, and Spark only reads the contents.
+
+A location ending in ``.parquet`` is instead a table of files that were captured and numbered earlier.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fundflow.operators.joins import broadcast_if_small
+from fundflow.operators.merge import union_all
 from fundflow.operators.ordering import number_rows
 from fundflow.schemas import BIGINT, HOLDINGS_FILES, TEXT, TIMESTAMP, columns
-from fundflow.session import materialize
+from fundflow.session import materialize, scratch_path
 from fundflow.sources import folders
 from fundflow.sources.listings import is_captured
 from fundflow.sources.warehouse import Warehouse
 
 DELIVERIES = columns(file_id=BIGINT, fetched_at=TIMESTAMP, path=TEXT)
 
+# Hadoop's name for a file that is still being uploaded.
+_UPLOAD_SUFFIX = "._COPYING_"
+
 _ARRIVAL = ["fetched_at", "path"]
+_LISTED = pa.struct({"path": pa.string(), "length": pa.int64(), "fetched_at": pa.timestamp("ms", "UTC")})
 _RAW_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
 def read_landing(warehouse: Warehouse, location: str, load_dates: Sequence[date] | None = None) -> DataFrame:
     """All landed files, or those of the given load dates. The folders of other dates are not even listed."""
-    spark = warehouse.spark
     if is_captured(location):
-        files = spark.read.schema(HOLDINGS_FILES).parquet(location)
+        files = warehouse.spark.read.schema(HOLDINGS_FILES).parquet(location)
         return files if load_dates is None else files.where(F.col("dt").isin(list(load_dates)))
-    if not folders.exists(spark, location):
-        raise FileNotFoundError(f"There is no landing folder at {location}")
-    patterns = ["dt=*"] if load_dates is None else {f"dt={day}" for day in load_dates}
-    dated = [folder for pattern in patterns for folder in folders.find(spark, location, pattern)]
-    return number_deliveries(warehouse, _describe(spark.read.load(dated, "binaryFile", _RAW_FILES)))
+    return _with_content(_register(warehouse, location, load_dates))
 
 
-def stream_landing(spark: SparkSession, location: str, **options: str) -> DataFrame:
-    """Files as they land. Raw files have a ``path`` until ``number_deliveries`` gives them an id."""
-    reader = spark.readStream.options(**options)
+def capture_landing(warehouse: Warehouse, location: str) -> str:
+    """Add a folder's new deliveries to the warehouse's table of captured files, and return where that is."""
     if is_captured(location):
-        return reader.schema(HOLDINGS_FILES).parquet(location)
-    return _describe(reader.load(f"{location}/dt=*", "binaryFile", _RAW_FILES))
+        return location
+    captured = warehouse.path("landed_files.parquet")
+    folders.make(warehouse.spark, captured)
+    new = materialize(_register(warehouse, location).join(read_landing(warehouse, captured), "file_id", "left_anti"))
+    if not new.isEmpty():
+        _with_content(new).write.mode("append").parquet(captured)
+    return captured
 
 
-def number_deliveries(warehouse: Warehouse, files: DataFrame, register_name: str = "deliveries") -> DataFrame:
-    """Give raw files a ``file_id`` in order of arrival. A register keeps it the same from run to run."""
-    if "file_id" in files.columns:
-        return files
-    register = warehouse.table(register_name, DELIVERIES)
-    arrivals = materialize(files.select(*_ARRIVAL))
-    unseen = arrivals.join(register.read(), _ARRIVAL, "left_anti")
-    register.append(number_rows(unseen, _ARRIVAL, "file_id", register.next_id("file_id")))
-    ids = broadcast_if_small(register.read().join(arrivals, _ARRIVAL))
-    return files.join(ids, _ARRIVAL).select(*HOLDINGS_FILES.names)
+def stream_landing(warehouse: Warehouse, location: str) -> DataFrame:
+    """The files landed so far as a stream. It goes on with those that ``capture_landing`` finds later."""
+    return stream_table(warehouse.spark, capture_landing(warehouse, location), HOLDINGS_FILES)
 
 
-def delivery_key(files: DataFrame) -> str:
-    """The column that tells one delivered file from another."""
-    return "file_id" if "file_id" in files.columns else "path"
+def stream_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """The rows of a Parquet folder that only grows, however old a file is when it gets there."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(location)
 
 
-def _describe(raw_files: DataFrame) -> DataFrame:
-    """The date is taken from the path, since partition discovery fails while a folder is still empty."""
-    return raw_files.selectExpr(
-        "path",
+def _register(warehouse: Warehouse, location: str, load_dates: Sequence[date] | None = None) -> DataFrame:
+    """List the deliveries, each with a ``file_id`` in order of arrival that stays the same from run to run."""
+    spark = warehouse.spark
+    if not folders.exists(spark, location):
+        raise FileNotFoundError(f"There is no landing folder at {location}")
+    patterns = ["dt=*"] if load_dates is None else {f"dt={day}" for day in load_dates}
+    dated = [folder for pattern in patterns for folder in folders.find(spark, location, pattern)]
+    listed = [pa.array(folders.list_files(spark, folder), _LISTED) for folder in dated]
+    arrivals = spark.createDataFrame(pa.Table.from_struct_array(pa.concat_arrays([pa.array([], _LISTED), *listed])))
+    arrivals = arrivals.where(~F.col("path").endswith(_UPLOAD_SUFFIX))
+    register = warehouse.table("deliveries", DELIVERIES)
+    if not (unseen := arrivals.join(register.read(), _ARRIVAL, "left_anti")).isEmpty():
+        register.append(number_rows(unseen, _ARRIVAL, "file_id", register.next_id("file_id")))
+    return materialize(arrivals.join(register.read(), _ARRIVAL))
+
+
+def _with_content(deliveries: DataFrame) -> DataFrame:
+    """Read the listed files. The few whose names Spark refuses are read from copies in the scratch folder."""
+    spark = deliveries.sparkSession
+    is_hidden = F.col("path").rlike("/[_.][^/]*\\z")
+    visible, hidden = (deliveries.where("length > 0").where(choice) for choice in (~is_hidden, is_hidden))
+
+    parents = visible.groupBy(F.regexp_replace("path", "/[^/]*\\z", "")).agg(F.min(F.unix_millis("fetched_at")))
+    earliest = dict(parents.collect())
+    is_recent = F.col("modificationTime") >= F.timestamp_millis(F.lit(min(earliest.values(), default=0)))
+    raw = spark.read.load(list(earliest), "binaryFile", _RAW_FILES).where(is_recent)
+    raw = raw.selectExpr("path", "modificationTime AS fetched_at", "content")
+    parts = [raw.join(broadcast_if_small(visible), _ARRIVAL), deliveries.where("length = 0")]
+
+    if to_copy := hidden.select("path", "file_id").collect():
+        copies = scratch_path(spark, "hidden-files")
+        for path, file_id in to_copy:
+            folders.copy(spark, path, f"{copies}/{file_id}")
+        raw = spark.read.load(copies, "binaryFile", _RAW_FILES)
+        raw = raw.selectExpr("bigint(substring_index(path, '/', -1)) AS file_id", "content")
+        parts.append(raw.join(hidden, "file_id"))
+    return union_all(parts).selectExpr(
+        "file_id",
         "substring_index(path, '/', -1) AS file_name",
         "to_date(regexp_extract(path, '.*/dt=([^/]+)/')) AS dt",
-        "modificationTime AS fetched_at",
-        "CAST(content AS string) AS content",
+        "fetched_at",
+        "coalesce(string(content), '') AS content",
     )

@@ -5,31 +5,42 @@ lines in the order of file names. A location ending in ``.parquet`` is instead a
 that were captured and numbered earlier.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundflow import schemas
+from fundflow.functions import csv_text
+from fundflow.functions.text import empty_to_null, reduced_name
 from fundflow.operators.ordering import number_rows
+from fundflow.session import materialize
+from fundflow.sources.tables import EXACT_CSV
 
-_HEADED_CSV = {"header": "true", "escape": '"', "encoding": "UTF-8"}
+# Headings are compared by their letters and digits alone. Some exchanges head the year as a date.
+_OTHER_HEADINGS = {"ipo_year": ["IPO Date"]}
+
+# How the fields that are not text are read. A spreadsheet may have turned the year 1999 into 1999.0.
+_PARSERS: dict[str, Callable[[Column], Column]] = {
+    "ipo_year": lambda text: F.regexp_replace(text, r"\.0*\z", "").try_cast("int"),
+    "inception_date": lambda text: text.try_cast("date"),
+}
 
 
 def read_broker_feed(spark: SparkSession, location: str) -> DataFrame:
     """A broker's export of one JSON object per line. Lines stay text so bad ones can be kept."""
-    return _read_lines(spark, location, schemas.BROKER_ASSETS, "text")
+    return _read_lines(spark, location, schemas.BROKER_ASSETS)
 
 
 def read_exchange_listings(spark: SparkSession, location: str) -> DataFrame:
-    """Headed CSV whose first columns are symbol, name, country, IPO year and exchange."""
-    return _read_lines(spark, location, schemas.EXCHANGE_LISTINGS, "csv", **_HEADED_CSV)
+    """Headed CSV with the columns Symbol, Name, Country, IPO Year and Exchange, among any others."""
+    return _read_headed(spark, location, schemas.EXCHANGE_LISTINGS)
 
 
 def read_fund_listings(spark: SparkSession, location: str) -> DataFrame:
-    """Headed CSV whose first columns are ticker, name and inception date."""
-    return _read_lines(spark, location, schemas.FUND_LISTINGS, "csv", **_HEADED_CSV)
+    """Headed CSV with the columns Ticker, Name and Inception Date, among any others."""
+    return _read_headed(spark, location, schemas.FUND_LISTINGS)
 
 
 def read_sources(spark: SparkSession, locations: Mapping[str, str]) -> dict[str, DataFrame]:
@@ -40,13 +51,13 @@ def read_sources(spark: SparkSession, locations: Mapping[str, str]) -> dict[str,
 
 def read_product_paths(spark: SparkSession, location: str) -> DataFrame:
     """Text with the path of one fund page per line."""
-    return _read_lines(spark, location, schemas.PRODUCT_PATHS, "text")
+    return _read_lines(spark, location, schemas.PRODUCT_PATHS)
 
 
 def read_ignore_list(spark: SparkSession, location: str) -> DataFrame:
     """Headed CSV with the id and symbol of each fund that is not to be loaded."""
     reader = spark.read.schema(schemas.IGNORED_FUNDS)
-    return reader.parquet(location) if is_captured(location) else reader.csv(location, header=True, quote="")
+    return reader.parquet(location) if is_captured(location) else reader.csv(location, header=True, **EXACT_CSV)
 
 
 def is_captured(location: str) -> bool:
@@ -66,10 +77,49 @@ def with_file_position(scan: DataFrame) -> DataFrame:
     )
 
 
-def _read_lines(spark: SparkSession, location: str, schema: StructType, file_format: str, **options) -> DataFrame:
+def _read_lines(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     if is_captured(location):
         return spark.read.schema(schema).parquet(location)
-    in_file = StructType([field for field in schema if field.name not in ("row_id", "batch_id")])
-    lines = with_file_position(spark.read.load(location, file_format, in_file, **options))
-    numbered = number_rows(lines, ["position"], "row_id")
-    return numbered.withColumn("batch_id", F.xxhash64("position.file_path")).select(*schema.names)
+    lines = with_file_position(spark.read.text(location)).withColumnRenamed("value", schema.names[-1])
+    return _numbered(lines).select(*schema.names)
+
+
+def _read_headed(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """Pick each file's columns by its own header. A row's ``defect`` says why it cannot be trusted.
+
+    Spark's CSV reader would apply one column order to all files, and turn a bad value into null.
+    """
+    if is_captured(location):
+        return spark.read.schema(schema).parquet(location)
+    names = [name for name in schema.names if name not in ("row_id", "batch_id")]
+
+    def fields(record: Column) -> Column:
+        return F.transform(csv_text.split_fields(record), csv_text.unquote)
+
+    def place(name: str) -> Column:
+        headings = [reduced_name(F.lit(heading)) for heading in (name, *_OTHER_HEADINGS.get(name, []))]
+        return F.coalesce(*[F.nullifzero(F.array_position("header", heading)) for heading in headings]).cast("int")
+
+    files = (
+        spark.read.text(location, wholetext=True)
+        .select("_metadata.file_path", F.explode(F.array(csv_text.split_records(F.col("value")))).alias("records"))
+        .withColumn("header", F.transform(fields(F.get("records", 0)), reduced_name))
+        .withColumn("places", F.struct(*[place(name).alias(name) for name in names]))
+    )
+    rows = files.select("file_path", "places", F.size("header").alias("width"), F.posexplode("records"))
+    rows = rows.where("pos > 0").withColumn("fields", F.explode(F.array(fields(F.col("col")))))
+    texts = {name: empty_to_null(F.try_element_at("fields", F.col("places")[name])) for name in names}
+    parsed = {name: _PARSERS[name](text) for name, text in texts.items() if name in _PARSERS}
+    defect = F.coalesce(
+        *[F.when(F.col("places")[name].isNull(), f"no column for {name}") for name in names],
+        F.when(csv_text.has_open_quote(F.col("col")), "a quote that is never closed"),
+        F.when(F.size("fields") > F.col("width"), "more fields than the header"),
+        *[F.when(texts[name].isNotNull() & value.isNull(), f"unreadable {name}") for name, value in parsed.items()],
+    )
+    values = [value.alias(name) for name, value in (texts | parsed | {"defect": defect}).items()]
+    rows = materialize(rows.select(F.struct("file_path", "pos").alias("position"), *values))
+    return _numbered(rows).select(*schema.names, "defect")
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    return number_rows(lines, ["position"], "row_id").withColumn("batch_id", F.xxhash64("position.file_path"))

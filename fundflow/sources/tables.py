@@ -5,16 +5,18 @@ table. Here a replacement goes to a new numbered folder and counts only once it
 
     etf_holdings/00001-whole/_PUBLISHED    replaces everything before it
     etf_holdings/00002-added/dt=.../       ordinary appends
-    etf_holdings/00003-dates/_PUBLISHED    replaces the load dates that it contains
+    etf_holdings/00003-parts/_PUBLISHED    replaces the partitions that it contains
 
-Nothing is deleted, so a reader is never disturbed. A table has one writer at a time.
+However many folders there are, the current partitions are read in one scan. Nothing is deleted, so
+a reader is never disturbed. A table has one writer at a time.
 """
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,12 +32,13 @@ EXACT_CSV = {
 }
 
 PUBLISHED = "_PUBLISHED"
-_ADDED, _DATES, _WHOLE = "added", "dates", "whole"
+NUMBERED = "[0-9][0-9][0-9][0-9][0-9]*-[a-z]*"
+_ADDED, _PARTS, _WHOLE = "added", "parts", "whole"
 
 
 @dataclass(frozen=True)
 class Table:
-    """The table at ``path``, partitioned by ``dt`` if ``by_date``.
+    """The table at ``path``, perhaps partitioned by a date or integer column.
 
     ``base`` names existing Parquet data that the table starts from. It is read where it lies and is
     never written.
@@ -44,43 +47,54 @@ class Table:
     spark: SparkSession
     path: str
     schema: StructType
-    by_date: bool = False
+    partition: str | None = None
     base: str | None = None
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not show in the returned DataFrame."""
-        parts, replaced = [], set()
-        for location in self.locations():
-            rows = self._scan(location)
-            parts.append(rows.where(~F.col("dt").isin(sorted(replaced))) if replaced else rows)
-            if location.endswith(_DATES):
-                replaced.update(self._dates_in(location))
-        if not parts:
-            return no_rows(self.spark, self.schema)
-        return union_all(parts).select(*self.schema.names)
+    def read(self, only: Collection | None = None) -> DataFrame:
+        """The rows as they are now. Later writes do not show in the returned DataFrame.
+
+        ``only`` names the partitions to read. The files of the others are not even listed.
+        """
+        layers, parts = self._layers(), []
+        if self.partition:
+            paths, replaced = self._partition_paths(layers)
+            names = paths if only is None else set(map(str, only))
+            wanted = [path for name in names for path in paths.get(name, [])]
+            # The partitions lie under several folders, which Spark would take for several tables.
+            layout = {"basePath": self.path, "ignoreInvalidPartitionPaths": "true"}
+        else:
+            wanted, replaced, layout = layers, [], {}
+        if wanted:
+            parts.append(self._scan(wanted, **layout))
+        if self._shows_base(layers):
+            rows = self._scan([self.base])
+            parts.append(rows.where(~F.col(self.partition).isin(replaced)) if replaced else rows)
+        rows = union_all(parts).select(*self.schema.names) if parts else no_rows(self.spark, self.schema)
+        return rows if only is None else rows.where(F.col(self.partition).isin(list(only)))
 
     def locations(self) -> list[str]:
-        """The folders that hold current rows, newest first."""
-        current = []
-        for folder in reversed(self._folders()):
-            if folder.endswith(_ADDED) or folders.exists(self.spark, f"{folder}/{PUBLISHED}"):
-                current.append(folder)
-                if folder.endswith(_WHOLE):
-                    return current
-        return [*current, self.base] if self.base else current
+        """The numbered folders that hold current rows, newest first."""
+        layers = self._layers()
+        if not self.partition:
+            return layers
+        in_use = {_parent(path) for paths in self._partition_paths(layers)[0].values() for path in paths}
+        return [layer for layer in layers if layer in in_use or layer.endswith(_WHOLE)]
 
     def superseded(self) -> list[str]:
         """The folders that no longer count. They can be deleted once no running job reads them."""
-        current = set(self.locations())
-        return [folder for folder in self._folders() if folder not in current]
+        numbered = self._folders()
+        current = {*self.locations(), *[folder for folder in numbered[-1:] if folder.endswith(_ADDED)]}
+        return [folder for folder in numbered if folder not in current]
 
     def dates(self) -> list[date]:
-        """The table's load dates in ascending order. Partitioned folders are listed, not read."""
-        found = set()
-        for location in self.locations():
-            found.update(self._dates_in(location) or _dates_of(self._scan(location)))
+        """The load dates of a table partitioned by them, in ascending order. Partitions are listed, not read."""
+        layers = self._layers()
+        found = set(map(date.fromisoformat, self._partition_paths(layers)[0]))
+        if self._shows_base(layers):
+            listed = [date.fromisoformat(_value(path)) for path in folders.find(self.spark, self.base, "dt=*")]
+            found.update(listed or dates_of(self._scan([self.base])))
         return sorted(found)
 
     def next_id(self, column: str) -> int:
@@ -89,7 +103,7 @@ class Table:
         Each answer is noted as a hint. Filtering on the hint lets Parquet's statistics skip the older
         files, so a daily load does not read the whole history's ids.
         """
-        hints = [int(path.rpartition("=")[2]) for path in folders.find(self.spark, self.path, f"_hints/{column}=*")]
+        hints = [int(_value(path)) for path in folders.find(self.spark, self.path, f"_hints/{column}=*")]
         rows = self.read()
         for candidates in [rows.where(F.col(column) >= max(hints)), rows] if hints else [rows]:
             greatest = candidates.agg(F.max(column)).first()[0]
@@ -99,60 +113,95 @@ class Table:
         return 1
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows to the table. Each task writes its rows as they are, one file per date."""
+        """Add rows to the table. Each task writes its rows as they are, one file per partition."""
         newest = self._folders()[-1:]
         self._write(rows, newest[0] if newest and newest[0].endswith(_ADDED) else self._new_folder(_ADDED))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows, or none if the write fails. ``rows`` may be read from this table."""
-        self._publish(rows, _WHOLE)
+        self._publish(self._balanced(rows), _WHOLE)
 
-    def replace_dates(self, rows: DataFrame) -> None:
-        """Replace every date that occurs in ``rows``, or none if the write fails."""
-        if not self.by_date:
-            raise ValueError(f"{self.path} is not partitioned by date")
-        self._publish(rows, _DATES)
+    def replace_partitions(self, rows: DataFrame, also: Collection = (), rebalance: bool = True) -> None:
+        """Replace every partition that occurs in ``rows`` or in ``also``, or none if the write fails.
+
+        Without ``rebalance``, each task writes its rows as they are, which spares large rows a shuffle.
+        """
+        if not self.partition:
+            raise ValueError(f"{self.path} is not partitioned")
+        self._publish(self._balanced(rows) if rebalance else rows, _PARTS, also)
 
     def compact(self) -> None:
         """Rewrite the table into one folder of well-sized files, which supersedes all others."""
-        rows = self.read()
-        self.replace(rows if self.by_date else rows.hint("rebalance"))
+        if not any(newest.endswith(_WHOLE) for newest in self._layers()[:1]):
+            self.replace(self.read() if self.partition else self.read().hint("rebalance"))
+
+    def _scan(self, paths: list[str], **layout: str) -> DataFrame:
+        return self.spark.read.load(paths, self.file_format, self.schema, **self.options, **layout)
 
-    def _scan(self, location: str) -> DataFrame:
-        return self.spark.read.load(location, self.file_format, self.schema, **self.options)
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small partition one file and splits a large one across tasks."""
+        return rows.hint("rebalance", self.partition) if self.partition else rows
 
-    def _publish(self, rows: DataFrame, kind: str) -> None:
+    def _publish(self, rows: DataFrame, kind: str, partitions: Collection = ()) -> None:
         folder = self._new_folder(kind)
-        # Rebalancing gives a small date one file and splits a large date across tasks.
-        self._write(rows.hint("rebalance", "dt") if self.by_date else rows, folder)
+        self._write(rows, folder)
+        for value in partitions:
+            folders.touch(self.spark, f"{folder}/{self.partition}={value}/_REPLACED")
         folders.touch(self.spark, f"{folder}/{PUBLISHED}")
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        partitions = "dt" if self.by_date else None
-        conform(rows, self.schema).write.save(folder, self.file_format, "append", partitions, **self.options)
+        conform(rows, self.schema).write.save(folder, self.file_format, "append", self.partition, **self.options)
+
+    def _layers(self) -> list[str]:
+        """The appends and published replacements, newest first, back to the last that replaced everything."""
+        published = set(map(_parent, folders.find(self.spark, self.path, f"{NUMBERED}/{PUBLISHED}")))
+        layers = []
+        for folder in reversed(self._folders()):
+            if folder.endswith(_ADDED) or folder in published:
+                layers.append(folder)
+                if folder.endswith(_WHOLE):
+                    break
+        return layers
+
+    def _partition_paths(self, layers: list[str]) -> tuple[dict[str, list[str]], list[str]]:
+        """The paths that hold each partition's current rows, and the partitions that were ever replaced."""
+        by_layer, current, replaced = defaultdict(list), defaultdict(list), set()
+        for path in folders.find(self.spark, self.path, f"{NUMBERED}/{self.partition}=*"):
+            by_layer[_parent(path)].append(path)
+        for layer in layers:
+            for path in by_layer[layer]:
+                if _value(path) not in replaced:
+                    current[_value(path)].append(path)
+            if not layer.endswith(_ADDED):
+                replaced.update(map(_value, by_layer[layer]))
+        return current, sorted(replaced)
+
+    def _shows_base(self, layers: list[str]) -> bool:
+        return self.base is not None and not any(layer.endswith(_WHOLE) for layer in layers)
 
     def _folders(self) -> list[str]:
-        return sorted(folders.find(self.spark, self.path, "[0-9]*-*"), key=_folder_number)
+        return sorted(folders.find(self.spark, self.path, NUMBERED), key=_folder_number)
 
     def _new_folder(self, kind: str) -> str:
         return f"{self.path}/{max(map(_folder_number, self._folders()), default=0) + 1:05d}-{kind}"
 
-    def _dates_in(self, folder: str) -> list[date]:
-        return [date.fromisoformat(path.rpartition("=")[2]) for path in folders.find(self.spark, folder, "dt=*")]
-
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
     return conform(spark.range(0).select().limit(0), schema)
 
 
-def on_dates_of(rows: DataFrame) -> Column:
-    """A filter for the load dates that occur in ``rows``. They are literals, so partitions are pruned."""
-    return F.col("dt").isin(_dates_of(rows))
+def dates_of(rows: DataFrame) -> list[date]:
+    """The load dates that occur in ``rows``. There is at most one for each day of the calendar."""
+    return [row.dt for row in rows.select("dt").distinct().collect()]
 
 
-def _dates_of(rows: DataFrame) -> list[date]:
-    return [row.dt for row in rows.select("dt").distinct().collect()]
+def _parent(path: str) -> str:
+    return path.rpartition("/")[0]
+
+
+def _value(path: str) -> str:
+    return path.rpartition("=")[2]
 
 
 def _folder_number(folder: str) -> int:

@@ -11,7 +11,7 @@ from fundflow import schemas
 from fundflow.session import scratch_path
 from fundflow.sources import folders
 from fundflow.sources.dataset import table_path
-from fundflow.sources.tables import PUBLISHED, Table
+from fundflow.sources.tables import NUMBERED, PUBLISHED, Table
 
 # A row group is read by one task, and raw files compress so well that the usual size is far too much work.
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(8 * 2**20)}
@@ -42,7 +42,7 @@ class Warehouse:
     @property
     def holdings(self) -> Table:
         """The history: one row per fund, held security and load date."""
-        return self._stored("etf_holdings", by_date=True)
+        return self._stored("etf_holdings", partition="dt")
 
     @property
     def traced_holdings(self) -> Table:
@@ -57,7 +57,7 @@ class Warehouse:
     @property
     def downloads(self) -> Table:
         """The raw bytes fetched for each fund and load date, or why there are none."""
-        return self.table("downloads", schemas.DOWNLOADS, by_date=True, options=_SMALL_ROW_GROUPS)
+        return self.table("downloads", schemas.DOWNLOADS, partition="dt", options=_SMALL_ROW_GROUPS)
 
     @property
     def movers(self) -> Table:
@@ -72,6 +72,16 @@ class Warehouse:
         """Any table under the root. ``layout`` sets the optional fields of ``Table``."""
         return Table(self.spark, self.path(name), schema, **layout)
 
+    def tables(self) -> list[Table]:
+        """The master, the history, the catalog and every other Parquet table that a job or stream has written."""
+        found = {table.path: table for table in (self.stocks, self.traced_holdings, self.urls, self.downloads)}
+        for pattern in ("*", "quarantine/*"):
+            numbered = folders.find(self.spark, self.root, f"{pattern}/{NUMBERED}")
+            for name in sorted({pattern.replace("*", folder.split("/")[-2]) for folder in numbered}):
+                if self.path(name) not in found and (table := self._as_written(name)):
+                    found[table.path] = table
+        return list(found.values())
+
     def read(self, name: str) -> DataFrame:
         """The rows that ``publish``, ``record`` or ``quarantine`` left under ``name``."""
         locations = self.table(name, StructType()).locations()
@@ -113,6 +123,12 @@ class Warehouse:
             raise FileNotFoundError(f"No model has been saved to {self.path(f'models/{name}')}")
         return PipelineModel.load(markers[-1].removesuffix(f"/{PUBLISHED}"))
 
+    def fix_setting(self, name: str, value: object) -> str:
+        """The text of the value that was first given for ``name``, for settings that stored state depends on."""
+        if not (markers := folders.find(self.spark, self.root, f"settings/{name}=*")):
+            folders.touch(self.spark, self.path(f"settings/{name}={value}"))
+        return markers[0].rpartition("=")[2] if markers else str(value)
+
     def mark_finished(self, load_date: date) -> None:
         """Note that the history holds all that the load of this date will add."""
         folders.touch(self.spark, self._finish_marker(load_date))
@@ -124,6 +140,15 @@ class Warehouse:
     def _finish_marker(self, load_date: date) -> str:
         return self.path(f"finished_loads/{load_date.isoformat()}")
 
-    def _stored(self, name: str, by_date: bool = False) -> Table:
+    def _as_written(self, name: str) -> Table | None:
+        """A table with the columns and partitioning of its newest Parquet file, if it has one."""
+        for pattern in ("*=*/*.parquet", "*.parquet"):
+            if files := folders.find(self.spark, self.path(name), f"{NUMBERED}/{pattern}"):
+                folder, *partitions, _ = files[-1].rsplit("/", pattern.count("/") + 1)
+                schema = self.spark.read.option("basePath", folder).parquet(files[-1]).schema
+                return self.table(name, schema, partition=partitions[0].partition("=")[0] if partitions else None)
+        return None
+
+    def _stored(self, name: str, partition: str | None = None) -> Table:
         base = table_path(self.base, name) if self.base else None
-        return self.table(name, schemas.DATASET_TABLES[name], by_date=by_date, base=base)
+        return self.table(name, schemas.DATASET_TABLES[name], partition=partition, base=base)

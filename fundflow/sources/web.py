@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.session import materialize
+from fundflow.session import expose_package, materialize
 
 Fetcher = Callable[[DataFrame], DataFrame]
 
@@ -56,18 +56,19 @@ class RecordedWeb:
     def _redirect_targets(self) -> DataFrame:
         """Where each redirecting URL leads, and in how many hops.
 
-        Each pass doubles the distance covered, so 30 redirects take five joins, and none of them
-        carries a body. A loop simply runs past the limit.
+        Each pass doubles the distance covered, so 30 redirects take at most five joins, and none of
+        them carries a body. A loop simply runs past the limit.
         """
         is_redirect = F.col("status").isin(*REDIRECT_STATUSES) & F.col("redirect_url").isNotNull()
         jumps = self.responses.where(is_redirect).selectExpr("url", "redirect_url AS target", "1 AS hops")
         for _ in range(self.max_redirects.bit_length()):
             onward = jumps.toDF("target", "next_target", "next_hops").hint("shuffle_hash")
-            jumps = materialize(
-                jumps.join(onward, "target", "left").selectExpr(
-                    "url", "coalesce(next_target, target) AS target", "hops + coalesce(next_hops, 0) AS hops"
-                )
+            advanced = materialize(jumps.join(onward, "target", "left"))
+            jumps = advanced.selectExpr(
+                "url", "coalesce(next_target, target) AS target", "hops + coalesce(next_hops, 0) AS hops"
             )
+            if advanced.where("next_hops IS NOT NULL").isEmpty():
+                break
         return jumps
 
 
@@ -102,6 +103,7 @@ class LiveWeb:
     get: Callable[[str, float], tuple[int, str | None, bytes]] = http_get
 
     def __call__(self, requests: DataFrame) -> DataFrame:
+        expose_package(requests.sparkSession)
         spread = requests.select("request_id", "url").repartition(self.connections, "request_id")
         return spread.mapInArrow(self._fetch_all, _FETCHED)
 

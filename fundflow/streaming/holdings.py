@@ -1,7 +1,8 @@
 """Streams that keep the history, the movers, the alerts and the current portfolios up to date.
 
 Their state is per position and as large as a day's load, so it lives in ordinary tables, where it
-is joined inside the JVM and can be inspected.
+is joined inside the JVM and can be inspected. Those tables are partitioned by date or by buckets of
+funds, and a batch reads and writes only the partitions that it touches.
 """
 
 from decimal import Decimal
@@ -9,21 +10,24 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from fundflow import schemas
 from fundflow.analytics.movers import TOP_PLACES, top_movers
-from fundflow.analytics.snapshots import current_portfolios, latest_dates
+from fundflow.analytics.snapshots import current_portfolios
 from fundflow.functions.numbers import nan_to_null
 from fundflow.jobs.ingest import ingest_files
-from fundflow.jobs.reporting import store_movers
-from fundflow.operators.merge import first_per_key, last_per_key
+from fundflow.jobs.reporting import refresh_daily_movers, store_movers
+from fundflow.operators.merge import absent_rows, last_per_key, union_all
 from fundflow.schemas import AMOUNT, AMOUNT_CHANGE, BIGINT, DATE, DOUBLE, HOLDING_KEY, MEASURES, POSITION_KEY
 from fundflow.session import materialize
-from fundflow.sources.landing import number_deliveries
-from fundflow.sources.tables import Table, on_dates_of
+from fundflow.sources.tables import Table, dates_of
 from fundflow.sources.warehouse import Warehouse
 from fundflow.streaming.runner import start_stream
 
+# The first start of a stream fixes its number of buckets.
+STATE_BUCKETS = 16
+
 _KEY_TYPES = {"etf_id": BIGINT, "stock_id": BIGINT, "dt": DATE}
 
 RECENT_HOLDINGS = schemas.columns(holding_id=BIGINT, **_KEY_TYPES, num_shares=AMOUNT, market_value=AMOUNT)
@@ -36,12 +40,12 @@ PORTFOLIOS = schemas.columns(**_KEY_TYPES, row_id=BIGINT, **dict.fromkeys(MEASUR
 
 def alerts_table(warehouse: Warehouse) -> Table:
     """The alerts that ``start_alerts`` has raised."""
-    return warehouse.table("position_alerts", ALERTS)
+    return warehouse.table("position_alerts", ALERTS, partition="dt")
 
 
 def portfolios_table(warehouse: Warehouse) -> Table:
     """The newest portfolio of each fund, as ``start_portfolios`` maintains it."""
-    return warehouse.table("current_portfolios", PORTFOLIOS)
+    return warehouse.table("current_portfolios", PORTFOLIOS, partition="bucket")
 
 
 def start_ingest(
@@ -51,11 +55,23 @@ def start_ingest(
 
     The history's key is the only state, so there is no watermark: a late file goes to its own date.
     """
+    return start_stream(warehouse, "ingest", files, lambda batch: ingest_files(warehouse, batch, ignored), interval)
+
+
+def start_load_and_refresh(
+    warehouse: Warehouse, files: DataFrame, ignored: DataFrame, places: int = TOP_PLACES, interval: str | None = None
+) -> StreamingQuery:
+    """``start_ingest`` that also refreshes the movers of each day, and the current ones, after every append.
+
+    The days to refresh follow from a batch's files and not from the rows that it added. So after a stop
+    between the two steps, the repeated batch adds nothing and still refreshes them.
+    """
 
     def load(batch: DataFrame) -> None:
-        ingest_files(warehouse, number_deliveries(warehouse, batch), ignored)
+        refresh_daily_movers(warehouse, ingest_files(warehouse, batch, ignored).dates, places)
 
-    return start_stream(warehouse, "ingest", files, load, interval)
+    refresh_daily_movers(warehouse, places=places)
+    return start_stream(warehouse, "load_and_refresh", files, load, interval)
 
 
 def start_movers(
@@ -63,21 +79,28 @@ def start_movers(
 ) -> StreamingQuery:
     """Refresh the stored movers after each load of holdings, in whatever order loads arrive.
 
-    Only the two latest dates are kept, since an older one can never count again.
+    The stored history counts too, and wins over a streamed row of the same key. Streamed rows are kept only
+    if they are on one of the two latest dates, since an older one can never count again.
     """
-    recent = warehouse.table("recent_holdings", RECENT_HOLDINGS)
+    recent = warehouse.table("recent_holdings", RECENT_HOLDINGS, partition="dt")
 
     def refresh(batch: DataFrame) -> None:
-        rows = recent.read().unionByName(batch.select(*RECENT_HOLDINGS.names))
-        dates = latest_dates(rows)
-        recent.replace(first_per_key(rows.where(F.col("dt").isin(*dates)), HOLDING_KEY, ["holding_id"]))
-        store_movers(warehouse, top_movers(recent.read(), warehouse.stocks.read(), places, dates))
+        dates = tuple([None, None, *sorted({*warehouse.holdings.dates(), *recent.dates(), *dates_of(batch)})][-2:])
+        offered = batch.select(*RECENT_HOLDINGS.names).where(F.col("dt").isin(*dates))
+        recent.append(absent_rows(offered, recent.read(dates), HOLDING_KEY, ["holding_id"]))
+        stored = warehouse.holdings.read(dates)
+        rows = union_all([stored, recent.read(dates).join(stored, HOLDING_KEY, "left_anti")])
+        store_movers(warehouse, top_movers(rows, warehouse.stocks.read(), places, dates))
 
     return start_stream(warehouse, "movers", loads, refresh, interval)
 
 
 def start_alerts(
-    warehouse: Warehouse, holdings: DataFrame, threshold: Decimal = Decimal("0.2"), interval: str | None = None
+    warehouse: Warehouse,
+    holdings: DataFrame,
+    threshold: Decimal = Decimal("0.2"),
+    interval: str | None = None,
+    n_buckets: int = STATE_BUCKETS,
 ) -> StreamingQuery:
     """Raise an alert when a share count moves by ``threshold`` or more of its last known value.
 
@@ -85,12 +108,12 @@ def start_alerts(
     between the two loses none, and an alert that is already stored is not raised again.
     """
     alerts = alerts_table(warehouse)
-    last_known = warehouse.table("last_share_counts", SHARE_COUNTS)
+    last_known = _FundState(warehouse, "last_share_counts", SHARE_COUNTS, n_buckets)
     by_date = Window.partitionBy(*POSITION_KEY).orderBy("dt")
     is_alert = f"shares_change != 0 AND abs(shares_change) >= abs(previous_shares) * {threshold}"
 
     def compare(batch: DataFrame) -> None:
-        counts = last_known.read().union(batch.where("num_shares IS NOT NULL").select(*SHARE_COUNTS.names))
+        counts = last_known.touched_by(batch).union(batch.where("num_shares IS NOT NULL").select(*SHARE_COUNTS.names))
         steps = counts.withColumns(
             {
                 "previous_dt": F.lag("dt").over(by_date),
@@ -100,22 +123,40 @@ def start_alerts(
         ).withColumn("shares_change", F.expr("num_shares - previous_shares"))
         notable = materialize(steps.where(f"is_last OR ({is_alert})"))
         raised = notable.where(is_alert)
-        alerts.append(raised.join(alerts.read().where(on_dates_of(raised)), HOLDING_KEY, "left_anti"))
-        last_known.replace(notable.where("is_last"))
+        alerts.append(raised.join(alerts.read(dates_of(raised)), HOLDING_KEY, "left_anti").hint("rebalance", "dt"))
+        last_known.replace_buckets(notable.where("is_last"))
 
     return start_stream(warehouse, "alerts", holdings, compare, interval)
 
 
-def start_portfolios(warehouse: Warehouse, staged: DataFrame, interval: str | None = None) -> StreamingQuery:
+def start_portfolios(
+    warehouse: Warehouse, staged: DataFrame, interval: str | None = None, n_buckets: int = STATE_BUCKETS
+) -> StreamingQuery:
     """Keep each fund's newest portfolio from staged rows that may come late, twice or out of order.
 
     The greatest date wins, then the greatest ``row_id``. Neither depends on the order of arrival.
     """
-    portfolios = portfolios_table(warehouse)
+    portfolios = _FundState(warehouse, "current_portfolios", PORTFOLIOS, n_buckets)
 
     def merge(batch: DataFrame) -> None:
         measures = [nan_to_null(F.col(name)).alias(name) for name in MEASURES]
-        rows = portfolios.read().unionByName(batch.dropna(subset=HOLDING_KEY).select(*HOLDING_KEY, "row_id", *measures))
-        portfolios.replace(last_per_key(current_portfolios(rows), POSITION_KEY, ["row_id"]))
+        keyed = batch.dropna(subset=HOLDING_KEY).select(*HOLDING_KEY, "row_id", *measures)
+        rows = portfolios.touched_by(keyed).unionByName(keyed)
+        portfolios.replace_buckets(last_per_key(current_portfolios(rows), POSITION_KEY, ["row_id"]))
 
     return start_stream(warehouse, "portfolios", staged, merge, interval)
+
+
+class _FundState:
+    """A table that is partitioned into buckets by a hash of ``etf_id``."""
+
+    def __init__(self, warehouse: Warehouse, name: str, schema: StructType, n_buckets: int):
+        n_buckets = int(warehouse.fix_setting(f"{name}_buckets", n_buckets))
+        self._bucket = F.pmod(F.hash("etf_id"), F.lit(n_buckets))
+        self._table = warehouse.table(name, StructType([*schema]).add("bucket", "integer"), partition="bucket")
+
+    def touched_by(self, batch: DataFrame) -> DataFrame:
+        return self._table.read([bucket for (bucket,) in batch.select(self._bucket).distinct().collect()]).drop("bucket")
+
+    def replace_buckets(self, rows: DataFrame) -> None:
+        self._table.replace_partitions(rows.withColumn("bucket", self._bucket))

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from fundflow.operators.joins import broadcast_if_small
 from fundflow.operators.merge import absent_rows
 from fundflow.schemas import BIGINT, DATE, HOLDINGS_FILES, TEXT, TIMESTAMP, columns
-from fundflow.sources.landing import delivery_key, number_deliveries
+from fundflow.sources.landing import capture_landing
 from fundflow.sources.tables import Table
 from fundflow.sources.warehouse import Warehouse
-from fundflow.streaming.runner import start_aggregation, start_stream
+from fundflow.streaming.runner import STATE_PARTITIONS, start_aggregation, start_stream
 
 HOURLY_COUNTS = columns(hour_start=TIMESTAMP, n_files=BIGINT, n_bytes=BIGINT, n_empty=BIGINT, n_late=BIGINT)
 RUNS = columns(dt=DATE, started_at=TIMESTAMP, ended_at=TIMESTAMP, n_files=BIGINT, n_empty=BIGINT)
@@ -40,7 +41,15 @@ def payloads_table(warehouse: Warehouse) -> Table:
     return warehouse.table("new_payloads", PAYLOADS)
 
 
-def start_monitor(warehouse: Warehouse, files: DataFrame, interval: str | None = None) -> StreamingQuery:
+def start_capture(warehouse: Warehouse, location: str, interval: str) -> StreamingQuery:
+    """Look for new deliveries in a landing folder at every ``interval``, for the streams that read it."""
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start_stream(warehouse, "capture", ticks, lambda _: capture_landing(warehouse, location), interval)
+
+
+def start_monitor(
+    warehouse: Warehouse, files: DataFrame, interval: str | None = None, state_partitions: int = STATE_PARTITIONS
+) -> StreamingQuery:
     """Count files, bytes, empty files and late files per UTC hour. A late file came after its load date."""
     fetch_day = F.floor(F.unix_seconds("fetched_at") / timedelta(days=1).total_seconds())
     counts = (
@@ -53,11 +62,16 @@ def start_monitor(warehouse: Warehouse, files: DataFrame, interval: str | None =
             F.count_if(fetch_day > F.unix_date("dt")).alias("n_late"),
         )
     )
-    return start_aggregation(warehouse, "monitor", counts, hourly_counts_table(warehouse).replace, interval)
+    store = hourly_counts_table(warehouse).replace
+    return start_aggregation(warehouse, "monitor", counts, store, interval, state_partitions)
 
 
 def start_runs(
-    warehouse: Warehouse, files: DataFrame, quiet: timedelta = timedelta(minutes=10), interval: str | None = None
+    warehouse: Warehouse,
+    files: DataFrame,
+    quiet: timedelta = timedelta(minutes=10),
+    interval: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Group each load date's files into runs, which end when nothing lands for more than ``quiet``.
 
@@ -89,31 +103,31 @@ def start_runs(
             )
         )
 
-    return start_aggregation(warehouse, "runs", slots, stitch, interval)
+    return start_aggregation(warehouse, "runs", slots, stitch, interval, state_partitions)
 
 
 def start_distinct_payloads(warehouse: Warehouse, files: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Pass on only the first delivery of each content under a file name. Empty files are dropped.
 
     The table of payloads is itself the memory of what was seen, and only its digests are read back.
+    Winners are picked by digest, so no content but theirs is shuffled.
     """
     payloads = payloads_table(warehouse)
 
     def pass_on(batch: DataFrame) -> None:
-        digested = (
-            number_deliveries(warehouse, batch, register_name="payload_deliveries")
-            .where("content != ''")
-            .withColumns({"n_bytes": F.octet_length("content"), "sha256": F.sha2("content", 256)})
+        digested = batch.where("content != ''").withColumns(
+            {"n_bytes": F.octet_length("content"), "sha256": F.sha2("content", 256)}
         )
-        payloads.append(absent_rows(digested, payloads.read(), ["file_name", "sha256"], ["file_id"]))
+        keys = ["file_name", "sha256"]
+        winners = absent_rows(digested.select(*keys, "file_id"), payloads.read(), keys, ["file_id"]).select("file_id")
+        payloads.append(digested.join(broadcast_if_small(winners), "file_id").dropDuplicates(["file_id"]))
 
     return start_stream(warehouse, "payloads", files, pass_on, interval)
 
 
 def _arrivals(files: DataFrame) -> DataFrame:
-    key = delivery_key(files)
-    sized = files.selectExpr(key, "dt", "fetched_at", "zeroifnull(octet_length(content)) AS n_bytes")
-    return sized.dropDuplicates([key])
+    sized = files.selectExpr("file_id", "dt", "fetched_at", "zeroifnull(octet_length(content)) AS n_bytes")
+    return sized.dropDuplicates(["file_id"])
 
 
 def _slot_start(length: timedelta) -> Column:

@@ -1,20 +1,28 @@
 """Starting a stream, and feeding one from a table."""
 
-import threading
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fundflow.session import SHUFFLE_SETTING, scratch_path, shuffle_partitions
+from fundflow.session import SHUFFLE_SETTING, scratch_path
+from fundflow.sources.landing import stream_table
 from fundflow.sources.warehouse import Warehouse
 
 REPLAY_BATCHES = 3
+STATE_PARTITIONS = 8
 
 StreamStarter = Callable[[DataFrame], StreamingQuery]
 
-_CHANGING_SETTINGS = threading.Lock()
+# State is kept on disk, so it can outgrow the heap, and a batch uploads only what it changed.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start_stream(
@@ -46,20 +54,23 @@ def start_aggregation(
     totals: DataFrame,
     handle_totals: Callable[[DataFrame], object],
     interval: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """``start_stream`` for a streaming aggregation, whose handler gets all totals after every batch.
 
-    Each state partition writes files in every batch, and adaptive execution cannot merge them, so
-    the stream gets no more partitions than there are cores. It copies the setting as it starts.
+    The first start fixes ``state_partitions`` for good, so allow one for every hundred million keys to
+    come. The stream runs in a session of its own, and the caller's settings stay as they are.
     """
-    spark = totals.sparkSession
-    with _CHANGING_SETTINGS:
-        usual = shuffle_partitions(spark)
-        spark.conf.set(SHUFFLE_SETTING, min(usual, spark.sparkContext.defaultParallelism))
-        try:
-            return start_stream(warehouse, name, totals, handle_totals, interval, "complete")
-        finally:
-            spark.conf.set(SHUFFLE_SETTING, usual)
+    spark, view = totals.sparkSession, f"{name}_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    inherited = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
+    for key, value in (inherited | _STATE_STORE | {SHUFFLE_SETTING: state_partitions}).items():
+        own.conf.set(key, value)
+    totals.createGlobalTempView(view)
+    try:
+        return start_stream(warehouse, name, own.table(f"global_temp.{view}"), handle_totals, interval, "complete")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def replay(rows: DataFrame, order: str, start: StreamStarter, n_batches: int = REPLAY_BATCHES) -> None:
@@ -79,4 +90,4 @@ def deliver(batches: Iterable[DataFrame], start: StreamStarter) -> None:
     for batch in batches:
         feed = feed or scratch_path(batch.sparkSession, "feed")
         batch.write.mode("append").parquet(feed)
-        start(batch.sparkSession.readStream.schema(batch.schema).parquet(feed)).awaitTermination()
+        start(stream_table(batch.sparkSession, feed, batch.schema)).awaitTermination()

@@ -46,6 +46,7 @@ def write_awkward_tables(folder: Path, seed: int) -> Path:
         "holdings_files": _files(random),
         "staged_holdings": _staged(random, history),
     }
+    tables["posts"] = _posts(Random(seed))
     for name, rows in tables.items():
         random.shuffle(rows)
         pq.write_table(arrow_table(DATASET_TABLES[name], rows), folder / f"{name}.parquet")
@@ -234,3 +235,13 @@ def _site(random: Random) -> tuple[list[tuple], list[tuple]]:
     urls = [ISSUER_HOST + path + PAGE_QUERY for path in known]
     pages = [(n, random.choice(urls), MIDNIGHT + timedelta(days=random.randint(0, 1)), page()) for n in range(70)]
     return paths, pages
+
+
+def _posts(random: Random) -> list[tuple]:
+    tags = ["$NA", "$NA.", "($A.B)", "$a.b's", "$A.C", "$S1/$S27", "$$USD", "9$USD", "$S10x", "#S1", "$12.50", "好$F2.U的"]
+    rows = []
+    for post_id in range(900):
+        moment = MIDNIGHT - timedelta(days=random.choice([0, 1, 9, 9, 9, 17, 58, 60, 60, 60, 61]), hours=post_id % 2)
+        text = _mostly(random, " ".join(random.choices(tags, k=3)), None, "")
+        rows += [(post_id, moment, _mostly(random, random.randrange(9), None), text)] * random.choice([1, 1, 2])
+    return rows

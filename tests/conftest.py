@@ -9,6 +9,7 @@ import fundflow
 from fundflow.session import build_session
 from fundflow.sources.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables
+from tests.worked import DataFolder
 
 TEST_SETTINGS = {
     "spark.driver.memory": "6g",
@@ -31,6 +32,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -47,3 +50,8 @@ def awkward_dir(tmp_path_factory) -> Path:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def data(spark, tmp_path) -> DataFolder:
+    return DataFolder(spark, tmp_path)

@@ -21,22 +21,22 @@ def test_from_raw_files_to_a_report(spark, warehouse, tmp_path, capsys):
     )
     run("load-master", f"fund={tmp_path / 'funds.csv'}", f"exchange={tmp_path / 'listings.csv'}")
     run("ingest", "--landing", tmp_path / "landing")
-    # Spark does not list the file of zero bytes, so it is neither counted nor logged.
     second_day = {"1.csv": HEADER + "AC.A,ACME,175,50,1750,10\n", "2.csv": "\n", "3.csv": ""}
     write_files(tmp_path / "landing" / f"dt={day(2)}", second_day)
     run("watch", "--landing", tmp_path / "landing")
-    run("refresh-movers", "--output", tmp_path / "movers")
     capsys.readouterr()
     run("report", "FND")
+    run("refresh-movers", "--output", tmp_path / "movers")
 
     assert rows_of(spark.read.parquet(str(tmp_path / "movers")), "stock", "shares_change") == [("AC.A", 75)]
     printed = capsys.readouterr().out
     assert "Change in Market Value (USD)" in printed and "750.00" in printed
-    assert rows_of(hourly_counts_table(warehouse).read().groupBy().sum("n_files", "n_empty")) == [(3, 0)]
+    assert rows_of(hourly_counts_table(warehouse).read().groupBy().sum("n_files", "n_empty")) == [(4, 1)]
     assert rows_of(warehouse.read("load_log"), "file_id", "dt", "outcome") == [
         (1, day(1), "accepted"),
         (2, day(2), "accepted"),
         (3, day(2), "unreadable"),
+        (4, day(2), "unreadable"),
     ]
 
 

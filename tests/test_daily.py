@@ -72,3 +72,22 @@ def test_a_load_that_stops_at_each_stage_in_turn_ends_in_the_same_state(spark, c
     assert catalogued.holdings.read().count() == 3
     outcomes = [(1, "accepted"), (2, "unreadable"), (3, "no_response")]
     assert rows_of(daily.fund_outcomes(catalogued, day(3)), "etf_id", "outcome") == outcomes
+
+
+def test_a_retry_loads_the_failed_funds_of_a_finished_date_even_after_a_stop(spark, catalogued, monkeypatch):
+    catalogued.stocks.append(stocks(spark, {1: "F1", 2: "F2", 3: "F3", 10: "A", 11: "B"}))
+    catalogued.holdings.append(holdings(spark, [(fund, 10, 1, 100) for fund in (1, 2, 3)]))
+    ignored, one_line = frame(spark, schemas.IGNORED_FUNDS), HEADER + "A,a,150,1,1,1\n"
+    outage = web(spark, ("url1", 200, None, one_line), ("url2", 503), ("url3", 200, None, "<html>Sorry</html>"))
+    daily.load_day(catalogued, outage, ignored, day(2))
+    recovered = web(spark, *[(f"url{fund}", 200, None, one_line + "B,b,1,1,1,1") for fund in (1, 2, 3)])
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(daily, "ingest_files", None)
+        daily.retry_day(catalogued, recovered, ignored, day(2))
+
+    assert rows_of(daily.retry_day(catalogued, recovered, ignored, day(2))) == [
+        (1, day(2), "accepted", "accepted", 1, 0, 1, 1),
+        (2, day(2), "unreadable", "accepted", 0, 2, 0, 1),
+        (3, day(2), "unreadable", "accepted", 0, 2, 0, 1),
+    ]
+    assert rows_of(catalogued.downloads.read(), "etf_id", "status") == [(1, 200), (2, 200), (3, 200)]

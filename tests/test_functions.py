@@ -25,11 +25,17 @@ def check(spark, function, cases, data_type="string"):
 
 def test_grouped_numbers(spark):
     valid = {"1,250.50": Decimal("1250.5"), " -.5 ": Decimal("-0.5"), "+7.": 7, ",1,2": 12}
-    malformed = ["-", ".", "", "1e3", "1.2.3", "(4.0)", "1 000", "5\n", "\t5", "٥", "Infinity", None]
+    malformed = ["-", ".", "", "e3", "1e", "1e1.5", "1.2.3", "(4.0)", "1 000", "5\n", "\t5", "٥", "Infinity", None]
     check(spark, numbers.parse_grouped_number, valid | dict.fromkeys(malformed))
     check(spark, numbers.parse_number, {"1,25": None, "1.25": Decimal("1.25")})
 
 
+def test_exponents(spark):
+    valid = {"1e3": 1000, " -2.5E-4 ": Decimal("-0.00025"), "+.5e+1": 5, "1,0.e0": 10, "0e" + "9" * 30: 0}
+    check(spark, numbers.parse_grouped_number, valid | {"1e21": None, "1e" + "9" * 30: None})
+    check(spark, lambda value: numbers.round_to(numbers.parse_number(value), AMOUNT), {"7e-" + "9" * 30: 0})
+
+
 def test_a_far_digit_decides_what_would_be_a_tie(spark):
     zeros, nines = "0" * 30, "9" * 30
     cases = {f"0.005{zeros}": 0, f"0.005{zeros}1": Decimal("0.01"), f"-0.014{nines}": Decimal("-0.01")}

@@ -1,5 +1,6 @@
 """Loading holdings files into the history. The corrupted files here are made up for the tests."""
 
+import os
 from decimal import Decimal
 
 import pytest
@@ -79,6 +80,35 @@ def test_a_landing_folder_loads_all_or_nothing_per_file(spark, warehouse, tmp_pa
     assert reasons == {103: "a measure is not a decimal number", 105: "a measure is too large"}
 
 
+def test_empty_hidden_old_and_rewritten_files_all_get_an_outcome(warehouse, tmp_path, none_ignored):
+    folder = tmp_path / "landing" / f"dt={day(1)}"
+    write_files(folder, {"101.csv": "", "_102.csv": "x", ".103 [1].csv": "y", "104.csv._COPYING_": "", "1 %.csv": "z"})
+    os.utime(folder / "101.csv", (0, 86_400))
+    files = read_landing(warehouse, str(folder.parent))
+    assert rows_of(files, "content") == [("",), ("x",), ("y",), ("z",)]
+    ingest_files(warehouse, files, none_ignored)
+    write_files(folder, {"101.csv": content(AAA="1e3")})
+    ingest_files(warehouse, read_landing(warehouse, str(folder.parent)), none_ignored)
+    assert rows_of(warehouse.read("load_log"), "file_name", "outcome") == [
+        (".103 [1].csv", "bad_name"),
+        ("1 %.csv", "bad_name"),
+        ("101.csv", "accepted"),
+        ("101.csv", "unreadable"),
+        ("_102.csv", "bad_name"),
+    ]
+    assert rows_of(warehouse.holdings.read(), "num_shares") == [(1000,)]
+
+
+def test_lots_are_added_exactly_however_many_places_they_have(spark, warehouse, none_ignored):
+    above, below = "0.0025" + "0" * 40 + "1", "0.0024" + "9" * 41
+    lots = [f"AAA,a,{above},1,{above},0.01\n", f"AAA,a,{below},1,{above},1e-60\n", "BBB,b,1,1,1,1"]
+    added = ingest_files(warehouse, landed(spark, [(1, "101.csv", 1, HEADER + "".join(lots))]), none_ignored).added
+    assert rows_of(added, "stock_id", *schemas.MEASURES) == [
+        (1, 0, Decimal("0.02"), Decimal("0.01"), Decimal("0.01")),
+        (2, 1, Decimal("0.01"), 1, 1),
+    ]
+
+
 def test_an_empty_landing_folder_has_no_files_but_an_absent_one_is_an_error(warehouse, tmp_path):
     (tmp_path / "landing").mkdir()
     assert read_landing(warehouse, str(tmp_path / "landing")).count() == 0

@@ -4,7 +4,7 @@ import pytest
 
 from fundflow import schemas
 from fundflow.jobs import master
-from fundflow.sources.listings import read_sources
+from fundflow.sources.listings import read_ignore_list, read_sources
 from tests.support import frame, rows_of, write_files
 
 
@@ -73,3 +73,41 @@ def test_the_order_of_sources_decides_who_owns_a_symbol(spark, warehouse, locati
     sources = read_sources(spark, {source: locations[source] for source in ("exchange", "broker")})
     added = master.extend_master(warehouse, sources).added
     assert rows_of(added, "id", "symbol", "source") == [(1, "NA", "exchange"), (2, "BOTH", "exchange")]
+
+
+def test_listing_columns_are_picked_by_name_and_doubtful_files_are_quarantined(spark, warehouse, tmp_path):
+    header = "Symbol,Name,Country,IPO Year,Exchange\n"
+    files = {
+        "a.csv": '﻿Exchange,Note,ipo date,Name,Symbol,Country\r\nX,n,1999.0,"Able\nCorp",AB,North\r\n',
+        "b.csv": "Symbol,Name,Exchange\nB,b,X",
+        "c.csv": header + "C,c,,soon,X",
+        "d.csv": header + "D,d, Inc,,1999,X",
+        "e.csv": header + 'E,"e,,1999,X',
+        "f.csv": header,
+    }
+    write_files(tmp_path / "listings", files)
+    master.extend_master(warehouse, read_sources(spark, {"exchange": str(tmp_path / "listings")}))
+    assert rows_of(warehouse.stocks.read()) == [(1, "AB", "Able\nCorp", "X", "North", 1999)]
+    defects = ["no column for country", "unreadable ipo_year", "more fields than the header", "a quote that is never closed"]
+    reasons = [(row_id, f"batch has a row with {defect}") for row_id, defect in enumerate(defects, 2)]
+    assert rows_of(warehouse.read("quarantine/listings"), "row_id", "reason") == reasons
+
+
+def test_an_ignore_list_may_quote_its_symbols(spark, tmp_path):
+    write_files(tmp_path, {"ignored.csv": 'etf_id,symbol\n1,"A,B"\n'})
+    assert rows_of(read_ignore_list(spark, str(tmp_path / "ignored.csv"))) == [(1, "A,B")]
+
+
+def test_a_number_keeps_its_text_and_nothing_may_follow_a_payload(spark):
+    good = r'{"name": "7 \" 8, ", "symbol": 1.50, "size": [-0], "exchange":1e3}'
+    bad = ['{"symbol":"A"},{"_end":""}] junk', '{"symbol":01}', '{1:"A"}', "7"]
+    decoded = master.decode_broker_feed(frame(spark, "payload string", [(text,) for text in (good, *bad)]))
+    expected = [(False, "1.50", '7 " 8, ', "1e3"), *[(True, None, None, None)] * len(bad)]
+    assert rows_of(decoded, "is_malformed", "symbol", "name", "exchange") == expected
+
+
+def test_a_repaired_symbol_saves_its_batch_only_on_request(spark, stocked):
+    sources = {"exchange": listings(spark, (1, "", "Old"), (1, "B", "b"), (2, None, "Unknown"), (2, "C", "c"))}
+    assert master.extend_master(stocked, sources).added.count() == 0
+    repaired = master.with_repaired_symbols(sources, stocked.stocks.read())
+    assert rows_of(master.extend_master(stocked, repaired).added, "id", "symbol") == [(2, "B")]

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundflow import schemas
+from fundflow.analytics.peers import held_sets
 from fundflow.analytics.snapshots import latest_dates
 from fundflow.models import anomalies, clusters, exits, non_equity, recommendations, training
+from fundflow.operators.similarity import minhash_buckets
 from fundflow.plans.predictions import TRAINING_CUTOFF
 from fundflow.session import materialize
 from fundflow.sources.dataset import read_tables
@@ -125,6 +127,35 @@ def test_a_fund_with_few_candidates_gets_them_all(spark, warehouse):
     assert by_fund == {1: [11], 2: [10], 3: [2, 10]}
 
 
+def test_a_score_is_the_mean_share_of_peers_however_large_the_group(spark, warehouse):
+    portfolios = {fund: {*range(100, 130), 200 + min(fund, 8)} for fund in range(20)}
+    history = holdings(spark, [(fund, stock, 1) for fund, held in portfolios.items() for stock in held])
+    groups = defaultdict(set)
+    for fund, _, bucket in rows_of(minhash_buckets(held_sets(history), recommendations.GROUPS_PER_FUND, 2)):
+        groups[bucket].add(fund)
+    picks = rows_of(recommendations.recommend(warehouse, history, day(1)))
+    assert len(picks) == 20 * 8
+    for fund, _, stock, score in picks:
+        peer_sets = [members - {fund} for members in groups.values() if fund in members and len(members) > 1]
+        shares = [np.mean([stock in portfolios[peer] for peer in peers]) for peers in peer_sets]
+        assert 0 < score == pytest.approx(sum(shares) / recommendations.GROUPS_PER_FUND)
+
+
+@pytest.mark.parametrize("n_days", [1, 2, 12])
+def test_plainly_bad_files_are_flagged_however_young_the_fund(spark, n_days):
+    good, spoilt = (100, 0.1, 1000, 10), {1: (100, 0.1, 10**6, 10), 2: (None, 0.1), 3: (0, 0.1, 0, 10), 4: (-100, 0.1, 1000, 10)}
+    rows = [
+        (fund, stock, dt, *(spoilt.get(fund, good) if dt == n_days else good))
+        for fund in range(1, 8)
+        for dt in range(1, (n_days if fund in spoilt else 12) + 1)
+        for stock in range(10)
+    ]
+    assert rows_of(anomalies.unusual_snapshots(holdings(spark, rows)), "etf_id", "dt", "signal") == [
+        (fund, day(n_days), signal)
+        for fund, signal in enumerate(["values_off", "measures_missing", "shares_zero", "shares_negative"], 1)
+    ]
+
+
 def test_planted_oddities_are_flagged_but_habits_and_inflows_are_not(spark):
     def snapshot(fund, dt):
         random = Random(dt - 1 if (fund, dt) == (3, 12) else dt)

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundflow.analytics import movers, snapshots
+from fundflow.jobs import cleaning
 from fundflow.operators import joins
 from fundflow.operators.ordering import top_n
 from fundflow.session import materialize, shared_folder
-from fundflow.sources.dataset import read_history, read_table
+from fundflow.sources.dataset import read_history, read_table, read_tables
 from fundflow.sources.holdings_files import parse_lines
 from tests.support import day, executed_plan, holdings, rows_of, settings
 
@@ -58,6 +59,30 @@ def test_a_large_lookup_is_salted_without_help_from_adaptive_execution(spark, sk
         assert joined.where("etf_id = 0").select(F.spark_partition_id()).distinct().count() >= 4
 
 
+def test_a_hub_of_a_many_to_many_join_is_spread_over_tasks(spark, skewed):
+    onward = spark.range(6).selectExpr("id % 2 AS etf_id", "id AS held")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        joined = joins.hub_join(skewed, onward, ["etf_id"])
+        assert rows_of(joined) == rows_of(skewed.join(onward, "etf_id"))
+        assert joined.where("etf_id = 0").select(F.spark_partition_id()).distinct().count() >= 4
+
+
+def test_no_join_of_a_load_carries_the_files_content(spark, sample_dir, monkeypatch):
+    def carried(node, by_join):
+        children = [node.children().apply(n) for n in range(node.children().size())]
+        names = set(node.schema().fieldNames()) if by_join else set()
+        return names.union(*[carried(child, node.nodeName() == "Join") for child in children])
+
+    def inspect(rows):
+        joined.update(carried(rows._jdf.queryExecution().optimizedPlan(), by_join=False))
+        return materialize(rows)
+
+    joined = set()
+    monkeypatch.setattr(cleaning, "materialize", inspect)
+    cleaning.clean_files(*read_tables(spark, str(sample_dir), "holdings_files", "stocks", "ignored_funds"))
+    assert {"ticker", "is_ignored"} <= joined and joined.isdisjoint({"content", "records", "body", "chunk"})
+
+
 def test_rankings_are_cut_before_the_shuffle(skewed):
     changes = skewed.withColumns({"shares_change": F.col("stock_id"), "market_val_change": F.lit(0)})
     for ranked in (top_n(skewed, ["etf_id"], ["stock_id"], 5), movers.rank_changes(changes)):

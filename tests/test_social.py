@@ -2,8 +2,9 @@
 
 from datetime import timedelta
 
-from fundflow.analytics.social import mentions, social_feed
-from tests.support import NOON, frame, holdings, rows_of, stocks
+from fundflow import schemas
+from fundflow.analytics.social import mentions, social_feed, trending
+from tests.support import NOON, day, frame, holdings, rows_of, stocks
 
 
 def posts(spark, *texts):
@@ -12,8 +13,20 @@ def posts(spark, *texts):
 
 
 def test_cashtags(spark):
-    found = mentions(posts(spark, "$AB.U, then $AB.U again and ($C/W).", "US$AB or $5 or $ab or $Abc", None))
-    assert rows_of(found, "post_id", "stock") == [(0, "AB.U"), (0, "C/W")]
+    master = stocks(spark, dict(enumerate(["AB", "AB.U", "C/W", "D.", "D"])))
+    texts = ["$AB.U, then $AB.U. And ($C/W).", "US$AB or $5 or $ab or $ABc or $AB.Z or $$AB", None, "$AB/$D.", "$D"]
+    assert rows_of(mentions(posts(spark, *texts), master), "post_id", "stock_id") == [(0, 1), (0, 2), (3, 0), (3, 3), (4, 4)]
+
+
+def test_a_burst_needs_enough_authors_and_three_times_the_usual_posts(spark):
+    authors = {1: [1, 2], 3: [1, 2, None], 4: [1, 2, 3, 4], 12: [1, 2], 30: [1, 1, None]}
+    written = [(NOON + timedelta(days=n - 1), author, "$A $A") for n, names in authors.items() for author in names]
+    repeated = frame(spark, schemas.POSTS, [(number, *post) for number, post in enumerate(written)] * 2)
+    history = holdings(spark, [(7, 1, 4, 1, 1, 9), (7, 1, 11, 1, 1, -5), (8, 1, 11), (9, 1, 13, 1, 1, 9)])
+    assert rows_of(trending(repeated, stocks(spark, {1: "A"}), history, min_authors=2)) == [
+        (1, day(3), "A", 3, 2, 1.0, None, 0, 0),
+        (1, day(12), "A", 2, 2, 0.0, day(11), 2, -5),
+    ]
 
 
 def test_the_feed_has_the_newest_posts_of_each_highlighted_security(spark):

@@ -1,5 +1,7 @@
 """Streams give the same result when rows come late, twice or out of order, and after a crash."""
 
+import os
+import time
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -7,6 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fundflow import schemas
+from fundflow.analytics.movers import top_movers
+from fundflow.jobs.reporting import daily_movers
 from fundflow.sources.landing import stream_landing
 from fundflow.sources.tables import Table
 from fundflow.streaming import holdings as holdings_streams
@@ -58,7 +62,46 @@ def test_late_rows_correct_the_movers(spark, warehouse):
     assert rows_of(warehouse.movers.read(), "etf_id", "shares_change") == [(1, 5)]
 
 
-@pytest.mark.parametrize("write", [("append", "position_alerts"), ("replace", "last_share_counts")])
+def test_streamed_loads_are_compared_with_the_stored_history(spark, warehouse):
+    warehouse.holdings.append(holdings(spark, [(1, 7, 1, 10), (1, 7, 2, 30)]))
+    deliver([holdings(spark, [(1, 7, 2, 0), (1, 7, 3, 34)])], partial(holdings_streams.start_movers, warehouse))
+    assert rows_of(warehouse.movers.read(), "dt", "shares_change") == [(day(3), 4)]
+
+
+def test_old_and_rewritten_files_reach_the_movers_after_a_stop_before_the_refresh(spark, warehouse, crashing, tmp_path):
+    warehouse.stocks.append(stocks(spark, {1: "FUND", 2: "A"}))
+    warehouse.holdings.append(holdings(spark, [(1, 2, 1, 10), (1, 2, 2, 20), (1, 2, 3, 40)]))
+    start = partial(holdings_streams.start_load_and_refresh, warehouse, ignored=frame(spark, schemas.IGNORED_FUNDS))
+    folder, late = tmp_path / "landing", f"dt={day(4)}/1.csv"
+    write_files(folder, {late: "", f"dt={day(5)}/1.csv": HEADER + "A,a,70,1,1,1", f"dt={day(5)}/_notes": "x"})
+    start(stream_landing(warehouse, str(folder))).awaitTermination()
+    assert rows_of(daily_movers(warehouse), "dt", "shares_change", "is_current") == [(day(3), 20, False), (day(5), 30, True)]
+    assert rows_of(warehouse.movers.read()) == rows_of(top_movers(warehouse.holdings.read(), warehouse.stocks.read()))
+
+    write_files(folder, {late: HEADER + "A,a,70,1,1,1"})
+    os.utime(folder / late, (0, time.time() - timedelta(days=30).total_seconds()))
+    files = stream_landing(warehouse, str(folder))
+    crashing(start, "append", "etf_holdings")(files).awaitTermination()
+    assert rows_of(daily_movers(warehouse), "dt", "shares_change") == [(day(3), 20), (day(4), 30)]
+    assert rows_of(warehouse.movers.read()) == []
+    assert rows_of(warehouse.read("load_log"), "outcome") == [("accepted",), ("accepted",), ("bad_name",), ("unreadable",)]
+    landing_streams.start_runs(warehouse, files, state_partitions=2).awaitTermination()
+    assert rows_of(landing_streams.runs_table(warehouse).read().groupBy().sum("n_files", "n_empty")) == [(4, 1)]
+    assert {path.name for path in (tmp_path / "warehouse/streams/runs/state/0").glob("[0-9]*")} == {"0", "1"}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_a_batch_of_one_fund_rewrites_one_bucket(spark, warehouse, tmp_path):
+    batches = [[(fund, 0, NOON, fund, 7, day(1)) for fund in range(40)], [(99, 1, NOON, 3, 8, day(2))]]
+    start = partial(holdings_streams.start_portfolios, warehouse, n_buckets=4)
+    deliver([frame(spark, schemas.STAGED_HOLDINGS, batch) for batch in batches], start)
+    written = sorted((tmp_path / "warehouse/current_portfolios").glob("0*"))
+    assert [len(list(folder.glob("bucket=*"))) for folder in written] == [4, 1]
+    expected = [(fund, 8 if fund == 3 else 7) for fund in range(40)]
+    assert rows_of(holdings_streams.portfolios_table(warehouse).read(), "etf_id", "stock_id") == expected
+
+
+@pytest.mark.parametrize("write", [("append", "position_alerts"), ("replace_partitions", "last_share_counts")])
 def test_each_alert_is_raised_once_wherever_the_job_stops(spark, warehouse, crashing, write):
     loads = [
         [(1, 7, 1, 100), (1, 7, 2, 119), (1, 7, 3, 0)],
@@ -90,9 +133,13 @@ def test_hours_are_utc_and_a_late_copy_counts_once(spark, warehouse):
 
 def test_a_stream_can_start_before_the_first_file_lands(spark, warehouse, tmp_path):
     (tmp_path / "landing").mkdir()
-    files = stream_landing(spark, str(tmp_path / "landing"))
+    files = stream_landing(warehouse, str(tmp_path / "landing"))
     landing_streams.start_distinct_payloads(warehouse, files).awaitTermination()
     write_files(tmp_path / "landing", {f"dt={day(1)}/1.csv": "a", f"dt={day(2)}/1.csv": "b"})
+    capture = landing_streams.start_capture(warehouse, str(tmp_path / "landing"), "1 hour")
+    while not capture.lastProgress:
+        capture.awaitTermination(1)
+    capture.stop()
     landing_streams.start_distinct_payloads(warehouse, files).awaitTermination()
     assert rows_of(landing_streams.payloads_table(warehouse).read(), "dt", "content") == [(day(1), "a"), (day(2), "b")]
 

@@ -1,11 +1,13 @@
 """Appending to and replacing tables, and what a failure leaves behind."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from fundflow.schemas import BIGINT, DATE, TEXT, columns
-from fundflow.sources.tables import EXACT_CSV, Table
-from tests.support import day, frame, rows_of
+from fundflow.sources.tables import EXACT_CSV, PUBLISHED, Table
+from tests.support import day, executed_plan, frame, rows_of
 
 SCHEMA = columns(dt=DATE, value=BIGINT)
 
@@ -19,7 +21,7 @@ def rows(spark):
 def table(spark, tmp_path, rows):
     base = str(tmp_path / "base.parquet")
     rows((1, 10), (2, 20)).write.parquet(base)
-    return Table(spark, str(tmp_path / "a table"), SCHEMA, by_date=True, base=base)
+    return Table(spark, str(tmp_path / "a table"), SCHEMA, partition="dt", base=base)
 
 
 def values(result):
@@ -33,10 +35,10 @@ def test_a_table_that_was_never_written_is_empty(warehouse):
 
 def test_appends_and_replaced_dates_build_on_the_untouched_base(spark, table, rows):
     table.append(rows((2, 21), (3, 30)))
-    table.replace_dates(rows((2, 22)))
+    table.replace_partitions(rows((2, 22)))
     table.append(rows((2, 23)))
-    table.replace_dates(rows((3, 31)))
-    table.replace_dates(rows())
+    table.replace_partitions(rows((3, 31)))
+    table.replace_partitions(rows())
     assert values(table.read()) == [10, 22, 23, 31]
     assert values(spark.read.parquet(table.base)) == [10, 20]
 
@@ -50,7 +52,7 @@ def test_a_table_can_be_replaced_from_itself_while_it_is_read(table, rows):
     assert values(before) == [10, 20]
 
 
-@pytest.mark.parametrize("write", [Table.replace, Table.replace_dates, Table.append])
+@pytest.mark.parametrize("write", [Table.replace, Table.replace_partitions, Table.append])
 def test_a_failed_write_changes_nothing_and_blocks_nothing(table, rows, write):
     failing = table.read().withColumn("value", F.expr("IF(value = 20, raise_error('disk full'), 0)"))
     with pytest.raises(Exception, match="disk full"):
@@ -67,7 +69,7 @@ def test_a_replacement_does_not_count_until_it_is_published(table, rows):
 
 def test_dates_come_from_the_base_and_from_later_writes(table, rows):
     table.append(rows((5, 1)))
-    table.replace_dates(rows((2, 1), (3, 1)))
+    table.replace_partitions(rows((2, 1), (3, 1)))
     assert table.dates() == [day(1), day(2), day(3), day(5)]
 
 
@@ -83,12 +85,41 @@ def test_the_next_id_follows_the_rows_whatever_the_hints_say(table, rows):
 
 def test_compacting_keeps_the_rows_in_one_folder(table, rows):
     table.append(rows((3, 30)))
-    table.replace_dates(rows((1, 11)))
+    table.replace_partitions(rows((1, 11)))
     table.compact()
     assert values(table.read()) == [11, 20, 30]
     assert (len(table.locations()), len(table.superseded())) == (1, 2)
 
 
+def test_a_year_of_replaced_dates_is_read_in_one_scan(spark, tmp_path):
+    for number in range(1, 251):
+        (folder := tmp_path / f"{number:05}-parts" / f"dt={day(number % 240)}").mkdir(parents=True)
+        pq.write_table(pa.table({"value": [number]}), folder / "rows.parquet")
+        (folder.parent / PUBLISHED).touch()
+    table = Table(spark, str(tmp_path), SCHEMA, partition="dt")
+    for one_date in (table.read([day(7)]), table.read().where(F.col("dt") == day(7))):
+        assert values(one_date) == [247] and executed_plan(one_date).count("FileScan") == 1
+    assert len(table.read([day(7)]).inputFiles()) == 1 and len(table.superseded()) == 10
+
+
+def test_a_partition_can_be_replaced_by_nothing(table, rows):
+    table.replace_partitions(rows(), also=[day(2)])
+    assert values(table.read()) == [10] and values(table.read([day(2)])) == []
+
+
+def test_every_table_of_a_warehouse_can_be_compacted(warehouse, rows):
+    dated, bucketed = (warehouse.table(name, SCHEMA, partition=name) for name in ("dt", "value"))
+    for number in (1, 2):
+        warehouse.quarantine("rows", rows((number, number)))
+        dated.replace_partitions(rows((number, number)))
+        bucketed.replace_partitions(rows((number, number)))
+    for table in warehouse.tables():
+        table.compact()
+    for table in (dated, bucketed, warehouse.table("quarantine/rows", SCHEMA)):
+        assert rows_of(table.read()) == [(day(1), 1), (day(2), 2)]
+        assert [folder.rpartition("-")[2] for folder in table.locations()] == ["whole"]
+
+
 def test_csv_keeps_awkward_text(spark, warehouse):
     schema = columns(a=TEXT, b=TEXT)
     texts = [(" padded ", 'a "quote", a comma'), ("#two\nlines", "back\\slash é")]
