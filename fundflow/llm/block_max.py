@@ -1,4 +1,4 @@
-"""Exact top-k search of sparse vectors: Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011).
+"""Exact top-k search of sparse vectors, with the block-max index of Ding and Suel (2011).
 
 Examples are cut into blocks, and each term's postings record their greatest weight in each block. That
 bounds what any example of a block can score, so most blocks are never opened.

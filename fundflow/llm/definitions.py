@@ -1,6 +1,6 @@
 """DuckDB statements that define those results of the corpus queries which plain SQL can state."""
 
-_WORDS = r"SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words"
+_WORDS = r"SELECT doc_id, concat(text) AS text, regexp_extract_all(concat(text), '[^\x20\x09-\x0D]+') AS words"
 
 BASE_MEASUREMENTS_SQL = rf"""
 WITH docs AS ({_WORDS} FROM documents),

@@ -28,7 +28,7 @@ MAX_TEMPLATE_CHARS = 200_000
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_percent: int = 80) -> DataFrame:
-    """One row for each input row: ``doc_id``, its best ``license``, ``category`` and ``containment``, and all ``licenses``.
+    """For each input row: ``doc_id``, its best ``license``, ``category`` and ``containment``, and all ``licenses``.
 
     A template matches if the document has ``min_percent`` of its shingles, whatever the case and the
     punctuation. The best has the greatest containment, then the most shingles, then comes first in the list.
@@ -63,7 +63,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
 
 def _library(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     """The templates in order. One that is shorter than a window is compared with windows of its own ``width``."""
-    listed = _constant([each._asdict() for each in templates], "struct<license: string, category: string, text: string>")
+    records = [template._asdict() for template in templates]
+    listed = _constant(records, "struct<license: string, category: string, text: string>")
     numbered = spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("number", "template"))
     tokens = _tokens("template.text")
     checked = F.when(F.size(tokens) >= SHINGLE_WORDS, tokens).otherwise(F.raise_error("A template has too few words"))

@@ -57,7 +57,7 @@ class Mix:
     max_copies: int
 
     def plan(self) -> DataFrame:
-        """Per document: its ``size``, its source's size and ``target``, its ``rate``, ``copies`` and words ``taken``."""
+        """Per document: ``size``, its source's size and ``target``, its ``rate``, ``copies`` and words ``taken``."""
         return self._with_copies(self.sized).selectExpr(
             "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "rate", "copies"
         )
@@ -140,7 +140,8 @@ def _set_targets(sources: DataFrame, total: float, max_copies: int) -> DataFrame
     capacity, level = max_copies * F.col("source_size"), 0.0
     while True:
         is_full = capacity <= level * F.col("weight")
-        supplied, weight = sources.agg(F.sum(F.when(is_full, capacity)), F.sum(F.when(~is_full, F.col("weight")))).first()
+        sums = [F.sum(F.when(is_full, capacity)), F.sum(F.when(~is_full, F.col("weight")))]
+        supplied, weight = sources.agg(*sums).first()
         raised = (total - (supplied or 0)) / weight if weight else level
         if raised <= level:
             break

@@ -20,6 +20,8 @@ from fundflow.operators.graph import connected_components
 from fundflow.operators.joins import join_lookup, join_summary, salted_join
 from fundflow.session import materialize
 
+_HOSTS_PER_TASK = 100
+
 
 @dataclass(frozen=True)
 class Nearness:
@@ -127,7 +129,8 @@ def _pairs_by_prefix(texts: DataFrame, nearness: Nearness) -> DataFrame:
     """Pairs across components that could be linked.
 
     With shingles ordered from rare to common, the first one that two texts share leaves at most
-    ``n_left`` to share. So a link needs a common shingle among the rarest few of both.
+    ``n_left`` to share. So a link needs a common shingle in the prefix, the rarest few, of both, and
+    in about the first half of the smaller text's prefix. Pages of one template thus never meet.
     """
 
     def with_shingles(chunk: pa.RecordBatch) -> dict:
@@ -141,22 +144,30 @@ def _pairs_by_prefix(texts: DataFrame, nearness: Nearness) -> DataFrame:
     shared = held.groupBy("shingle").agg(F.count("*").alias("n_holders")).where("n_holders > 1")
     n_left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n_holders"), "shingle"))
     ranked = join_summary(held, shared, ["shingle"]).withColumn("n_left", n_left.cast("long")).drop("n_holders")
-    prefixes = materialize(ranked.where(f"100 * n_left >= {percent} * n_shingles"))
+    is_early = F.expr(f"{100 + percent} * n_left >= {2 * percent} * n_shingles")
+    prefixes = materialize(ranked.where(f"100 * n_left >= {percent} * n_shingles").withColumn("is_early", is_early))
 
-    # The nodes of a shingle's largest component need not meet each other.
+    # The nodes of a shingle's largest component need not meet each other, and nor need those that have it late.
     rivals = (
         prefixes.groupBy("shingle", "component")
-        .count()
+        .agg(F.count("*").alias("n"), F.count_if("is_early").alias("n_early"))
         .groupBy("shingle")
-        .agg(F.expr("max(struct(count, component)) AS largest"), F.sum("count").alias("n_holders"))
-        .where("largest.count < n_holders")
+        .agg(*map(F.expr, ["max(struct(n, component)) AS largest", "sum(n) AS n", "sum(n_early) AS n_early"]))
+        .where("largest.n < n AND n_early > 0")
     )
     prefixes = join_summary(prefixes, rivals, ["shingle"])
+    among_all, among_early = "xxhash64(shingle, 0)", "xxhash64(shingle, 1)"
+    venues = f"IF(is_early, array({among_all}, {among_early}), array({among_all}))"
+    hosts = prefixes.selectExpr("*", f"explode({venues}) AS venue").withColumn(
+        "n_hosts", F.expr(f"IF(venue = {among_all}, n, n_early)")
+    )
     challengers = prefixes.where("component != largest.component").selectExpr(
-        "shingle", "n_holders", "struct(node, component, n_shingles, n_left) AS rival"
+        f"IF(is_early, {among_all}, {among_early}) AS venue",
+        "IF(is_early, n, n_early) AS n_hosts",
+        "struct(node, component, n_shingles, n_left) AS rival",
     )
     return (
-        salted_join(prefixes, challengers, "shingle", "n_holders")
+        salted_join(hosts, challengers, "venue", "n_hosts", _HOSTS_PER_TASK)
         .where("component = largest.component OR component < rival.component")
         .where(f"{100 + percent} * least(n_left, rival.n_left) >= {percent} * (n_shingles + rival.n_shingles)")
         .selectExpr("node", "rival.node AS other")

@@ -151,6 +151,7 @@ def _n_repeat_words(tokens: Column) -> Column:
 
         return bind(F.transform(placed, lambda window: F.substring_index(window, " ", 3)), among)
 
-    repeated = bind(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(tokens) - 3), with_place)), with_equal_neighbour)
+    in_order = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(tokens) - 3), with_place))
+    repeated = bind(in_order, with_equal_neighbour)
     places = F.transform(repeated, lambda window: F.substring_index(window, " ", -1).cast("int"))
     return F.size(F.array_distinct(F.flatten(F.transform(places, lambda place: F.array(place, place + 1, place + 2)))))

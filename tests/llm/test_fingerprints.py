@@ -28,7 +28,8 @@ def test_anchors_are_exactly_the_runs_whose_least_inner_run_is_at_an_edge(spark)
         return inner.min() in (inner[0], inner[-1])
 
     texts = [prose(1), "é😀" + prose(2), "ab" * 40, prose(3)[: SYNCMERS.k]]
-    for text, fingerprint in listed(fingerprint_documents(corpus(spark, enumerate(texts)).coalesce(1)), "text", "fingerprint"):
+    result = fingerprint_documents(corpus(spark, enumerate(texts)).coalesce(1))
+    for text, fingerprint in listed(result, "text", "fingerprint"):
         places = [at for at in range(len(text) - SYNCMERS.k + 1) if is_closed(text[at : at + SYNCMERS.k])]
         assert anchor_places(fingerprint) == (places or [0])
         assert np.diff(places, prepend=0).max(initial=0) <= SYNCMERS.k - SYNCMERS.s
@@ -59,6 +60,7 @@ def test_odd_rows_keep_their_columns_and_equal_texts_get_equal_fingerprints(spar
     docs = with_clashing_columns(corpus(spark, odd_rows()))
     result = fingerprint_documents(docs.withColumn("fingerprint", docs.lang))
     assert rows_of(result.drop("fingerprint")) == rows_of(docs)
-    pairs = {(text or "", mark) for parts in (result, result.coalesce(1)) for text, mark in listed(parts, "text", "fingerprint")}
+    both_layouts = result.unionByName(fingerprint_documents(docs.coalesce(1)))
+    pairs = {(text or "", mark) for text, mark in listed(both_layouts, "text", "fingerprint")}
     assert len(pairs) == len(dict(pairs)) == len({mark for _, mark in pairs}) and ("", "") in pairs
     assert listed(fingerprint_documents(corpus(spark))) == []

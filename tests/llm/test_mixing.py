@@ -74,7 +74,7 @@ def test_odd_rows_are_copied_as_the_plan_says_with_their_columns(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_a_corpus_without_words(spark, rows):
     mix = queries.standard_mix(corpus(spark, rows))
-    assert rows_of(mix.plan(), "doc_id", "size", "source_size", "target", "taken") == [(row[0], 0, 0, 0, 0) for row in rows]
+    assert [row[:5] for row in rows_of(mix.plan())] == [(row[0], 0, 0, 0, 0) for row in rows]
     assert listed(mix.apply(corpus(spark, rows))) == []
 
 

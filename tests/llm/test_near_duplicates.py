@@ -64,17 +64,21 @@ def test_a_crowd_around_the_threshold_matches_brute_force(spark):
     assert rows_of(group_near_duplicates(corpus(spark, texts.items()), Nearness(3, 85))) == expected
 
 
-def test_a_large_family_is_not_compared_in_all_pairs(spark, monkeypatch):
-    confirm, n_compared = near_duplicates._confirm, []
+def test_neither_a_large_family_nor_the_pages_of_a_template_meet_in_all_pairs(spark, monkeypatch):
+    def counted(function, sizes, measure):
+        def call(*arguments):
+            result = function(*arguments)
+            sizes.append(measure(arguments[0], result).count())
+            return result
 
-    def count_then_confirm(pairs, *others):
-        n_compared.append(pairs.count())
-        return confirm(pairs, *others)
+        monkeypatch.setattr(near_duplicates, function.__name__, call)
 
-    monkeypatch.setattr(near_duplicates, "_confirm", count_then_confirm)
+    counted(near_duplicates._confirm, n_compared := [], lambda pairs, links: pairs)
+    counted(near_duplicates.salted_join, n_met := [], lambda hosts, meetings: meetings)
     family = [(key, f"{edited(prose(1, 200), key % 200)} {key}") for key in range(1000)]
-    assert listed(drop_near_duplicates(corpus(spark, family)), "doc_id") == [(0,)]
-    assert sum(n_compared) < 10 * len(family)
+    pages = [(key, f"{prose(2, 170)} {prose(key, 30)}") for key in range(1000, 1500)]
+    assert rows_of(drop_near_duplicates(corpus(spark, family + pages)), "doc_id", "text") == family[:1] + pages
+    assert sum(n_compared) < 10 * len(family + pages) and n_met == [0]
 
 
 def test_odd_rows(spark):

@@ -54,7 +54,8 @@ def test_policies_are_applied_to_stored_bits_alone(spark):
 
 
 def test_an_ablation_regains_only_what_no_other_rule_rejects(spark):
-    ledger = ledger_of(spark, ["shouting"], ["shouting", "few_words"], ["short_lines"], ["short_lines", "repeated_lines"])
+    failed = [["shouting"], ["shouting", "few_words"], ["short_lines"], ["short_lines", "repeated_lines"]]
+    ledger = ledger_of(spark, *failed)
     assert rows_of(quality.ablations(ledger)) == [
         ("few_words", 1, 0, 0, ["shouting"]),
         ("repeated_lines", 1, 1, 1_000, ["short_lines"]),

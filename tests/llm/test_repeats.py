@@ -48,7 +48,8 @@ def assert_cut_as_expected(docs, rows, window, by_words, **options):
 @given(st.lists(st.text("\0ab\xff", max_size=40).map(lambda text: text.encode("latin-1")), max_size=5))
 def test_suffix_arrays_equal_sorting_the_suffixes(texts):
     bounds = arrays.offsets([len(text) for text in texts])
-    expected = [low + at for text, low in zip(texts, bounds) for at in sorted(range(len(text)), key=lambda at: text[at:])]
+    suffixes = [(low, text[at:], low + at) for text, low in zip(texts, bounds) for at in range(len(text))]
+    expected = [start for _, _, start in sorted(suffixes)]
     assert suffix_arrays(np.frombuffer(b"".join(texts), np.uint8), bounds).tolist() == expected
 
 

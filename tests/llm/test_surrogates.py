@@ -36,7 +36,7 @@ def replaced(spark, texts, key=KEY):
 
 
 def shape(text):
-    return [(unicodedata.category(sign), unicodedata.name(sign).split()[0]) if sign.isalnum() else sign for sign in text]
+    return [(unicodedata.category(c), unicodedata.name(c).split()[0]) if c.isalnum() else c for c in text]
 
 
 @pytest.mark.parametrize("text", SAMPLES)
@@ -51,14 +51,15 @@ def test_a_surrogate_is_another_valid_value_in_the_same_format(text):
 
 
 @pytest.mark.parametrize(
-    "text", ["order 4111111111111112", "version 1.2.3.4.5 or 2.0.", "at 300.1.1.1", "on 2025-01-29", "Maria sings", "a@b"]
+    "text",
+    ["order 4111111111111112", "version 1.2.3.4.5 or 2.0.", "at 300.1.1.1", "on 2025-01-29", "Maria sings", "a@b"],
 )
 def test_lookalikes_of_personal_data_are_left_alone(text):
     assert find_mentions(text) == []
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*SAMPLES, "Mr. ", "Anna ", " ", "\n", "@x.org", "token=1234567"]) | st.text(max_size=4)))
+@given(st.lists(st.sampled_from([*SAMPLES, "Mr. ", "Anna ", " ", "\n", "@x.org", "token=1234567"]) | st.text()))
 def test_any_mention_can_be_replaced_at_any_attempt(parts):
     text = "".join(parts)
     for start, end, kind, value in find_mentions(text):
@@ -72,7 +73,8 @@ def test_listed_names_are_swapped_one_to_one_within_gender_and_script():
 
 
 def test_names_keep_gender_script_and_coreference(spark):
-    texts = ["Maria Lopez met Mr. Okafor. Then Lopez's son called Maria.", "Ms. Lopez", "Анна Смирнова", "Mrs. Zorvia Kel"]
+    texts = ["Maria Lopez met Mr. Okafor. Then Lopez's son called Maria.", "Ms. Lopez"]
+    texts += ["Анна Смирнова", "Mrs. Zorvia Kel"]
     story, short, russian, unlisted = results = replaced(spark, texts)
     given_name, surname, other = re.fullmatch(r"(\w+) (\w+) met Mr\. (\w+)\. Then \2's son called \1\.", story).groups()
     assert given_name in GIVEN_NAMES["female"][0] and short == f"Ms. {surname}" and other != surname
@@ -113,6 +115,6 @@ def test_no_address_or_token_of_the_sample_corpus_survives(spark, sample_dir):
     private = re.compile(r"[\w.]+@[\w.]+\w|\d+\.\d+\.\d+\.\d+|\(\d{3}\) 555-\d{4}|(?<=token = \")\w+")
     before = dict(listed(read_documents(spark, str(sample_dir)), "doc_id", "text"))
     after = dict(listed(queries.pseudonymized_documents(spark, str(sample_dir)), "doc_id", "text"))
-    originals, left = ({found for text in texts.values() for found in private.findall(text)} for texts in (before, after))
+    originals, left = (set(private.findall("\n".join(texts.values()))) for texts in (before, after))
     assert len(originals) > 20 and originals.isdisjoint(left)
     assert all(after[key] == text for key, text in before.items() if not re.search("[0-9@]", text))

@@ -90,6 +90,7 @@ def test_held_out_documents_are_predicted_well_with_calibrated_scores(spark, dat
 def test_held_out_labels_and_other_columns_change_no_score(spark, sample_dir, tmp_path):
     flipped = F.expr("IF(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic)")
     read_labels(spark, str(sample_dir)).withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    read_documents(spark, str(sample_dir)).select("doc_id", "text").repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
+    bare = read_documents(spark, str(sample_dir)).select("doc_id", "text")
+    bare.repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
     before, after = (queries.toxicity_scores(spark, str(folder)).drop("evidence") for folder in (sample_dir, tmp_path))
     assert rows_of(before) == rows_of(after)
