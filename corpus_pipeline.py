@@ -3,6 +3,8 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundflow.llm.documents import read_documents
@@ -11,7 +13,7 @@ from fundflow.llm.quality import keep_good_documents
 from fundflow.llm.queries import standard_mix, surrogate_key
 from fundflow.llm.surrogates import replace_personal_data
 from fundflow.llm.unigram import Vocabulary, encode_documents
-from fundflow.session import scratch_path
+from fundflow.session import build_session, scratch_path
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a mixed, tokenized training corpus.")
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder to write the tokens to, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
