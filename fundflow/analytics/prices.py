@@ -153,7 +153,8 @@ def split_adjusted_prices(holdings: DataFrame) -> DataFrame:
         AND abs(ln(fall / report.factor)) < {_SPLIT_SLACK}D)"""
     factor = f"array_min(transform({fitting}.factor, factor -> array(abs(ln(fall / factor)), factor)))[1]"
     later_dates = Window.partitionBy("stock_id").orderBy(F.desc("dt")).rowsBetween(Window.unboundedPreceding, -1)
-    return prices.withColumn("split_factor", F.coalesce(F.product(F.expr(factor)).over(later_dates), F.lit(1.0))).select(
+    split_factor = F.coalesce(F.product(F.expr(factor)).over(later_dates), F.lit(1.0))
+    return prices.withColumn("split_factor", split_factor).select(
         *_PRICE_KEY,
         F.col("median").cast(MEDIAN_PRICE).alias("price"),
         "split_factor",

@@ -37,8 +37,9 @@ def without_exponent(text: Column) -> Column:
 
 
 def may_lose_digits(text: Column) -> Column:
-    """A cheap test that holds for every number with more places than ``parse_number`` keeps."""
-    return (F.octet_length(text) > PARSED_NUMBER.scale) | text.contains("e-") | text.contains("E-")
+    """A test that holds for every number with more places than ``parse_number`` keeps, and for few others."""
+    is_unusual = (F.octet_length(text) > PARSED_NUMBER.scale) | text.contains("e-") | text.contains("E-")
+    return is_unusual & text.rlike(r"\.[0-9,]{18}|[0-9,]{9}[eE]-|[eE]-[0-9,]{2}")
 
 
 def parse_number(text: Column) -> Column:

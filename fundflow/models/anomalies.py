@@ -61,7 +61,7 @@ def snapshot_signals(holdings: DataFrame) -> DataFrame:
         {
             "price_jumped": price_jumped,
             "is_incomplete": has_null_measure(),
-            "is_misvalued": F.expr("abs(market_value - double(num_shares) * average_price) > abs(market_value) / 2 + 1"),
+            "is_misvalued": F.expr("2 * abs(market_value - 1D * num_shares * average_price) > abs(market_value) + 2"),
             "log_share_ratio": F.when(~price_jumped, F.log(ratio("num_shares", "previous_num_shares"))),
         }
     )

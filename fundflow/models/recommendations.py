@@ -74,7 +74,8 @@ def _peer_votes(copies: DataFrame, distinct: DataFrame) -> DataFrame:
         .selectExpr("bucket", "stock_id", f"n_holders * {_VOTE_PARTS} div (n_members - 1) AS vote")
     )
     received = hub_join(members.select("etf_id", "bucket"), votes, ["bucket"])
-    return materialize(received.groupBy(*POSITION_KEY).agg(F.sum("vote").alias("votes")).join(held, POSITION_KEY, "anti"))
+    totals = received.groupBy(*POSITION_KEY).agg(F.sum("vote").alias("votes"))
+    return materialize(totals.join(held, POSITION_KEY, "left_anti"))
 
 
 def _most_popular(held: DataFrame, popularity: DataFrame, places: int) -> DataFrame:

@@ -83,11 +83,10 @@ class Warehouse:
         return list(found.values())
 
     def read(self, name: str) -> DataFrame:
-        """The rows that ``publish``, ``record`` or ``quarantine`` left under ``name``."""
-        locations = self.table(name, StructType()).locations()
-        if not locations:
+        """The current rows of the Parquet table that a job has written under ``name``."""
+        if not (table := self._as_written(name)):
             raise FileNotFoundError(f"Nothing has been written to {self.path(name)}")
-        return self.spark.read.parquet(*locations)
+        return table.read()
 
     def publish(self, name: str, rows: DataFrame) -> Table:
         """Replace the result stored under ``name``."""

@@ -156,7 +156,8 @@ class _FundState:
         self._table = warehouse.table(name, StructType([*schema]).add("bucket", "integer"), partition="bucket")
 
     def touched_by(self, batch: DataFrame) -> DataFrame:
-        return self._table.read([bucket for (bucket,) in batch.select(self._bucket).distinct().collect()]).drop("bucket")
+        buckets = [bucket for (bucket,) in batch.select(self._bucket).distinct().collect()]
+        return self._table.read(buckets).drop("bucket")
 
     def replace_buckets(self, rows: DataFrame) -> None:
         self._table.replace_partitions(rows.withColumn("bucket", self._bucket))

@@ -238,7 +238,7 @@ def _site(random: Random) -> tuple[list[tuple], list[tuple]]:
 
 
 def _posts(random: Random) -> list[tuple]:
-    tags = ["$NA", "$NA.", "($A.B)", "$a.b's", "$A.C", "$S1/$S27", "$$USD", "9$USD", "$S10x", "#S1", "$12.50", "好$F2.U的"]
+    tags = "$NA $NA. ($A.B) $a.b's $A.C $S1/$S27 $$USD 9$USD $S10x #S1 $12.50 好$F2.U的".split()
     rows = []
     for post_id in range(900):
         moment = MIDNIGHT - timedelta(days=random.choice([0, 1, 9, 9, 9, 17, 58, 60, 60, 60, 61]), hours=post_id % 2)

@@ -14,7 +14,7 @@ def test_an_empty_string_is_missing_in_listings_but_not_in_the_feed(data):
         staged_holdings=[(1, 5, NOON, None, 1), (1, 5, NOON, None, 1), (2, 5, NOON, 1, 1, 1)],
         exchange_listings=[(1, 6, "NA", " ", None, None, "")],
         fund_listings=[(1, 7, "F", "Fund")],
-        broker_assets=[(1, 8, '{"symbol":"","name":"n","status":"active"}'), (2, 8, '{"status":"inactive"}'), (3, 8, "{")],
+        broker_assets=[(1, 8, '{"symbol":"","name":"n","status":"active"}'), (2, 8, '{"status":"off"}'), (3, 8, "{")],
     )
     assert_table(
         data.query("check_required_columns"),
@@ -42,7 +42,8 @@ def test_versions_of_a_key_ignore_the_sign_of_zero_and_take_nan_for_null(data):
 
 def test_unknown_ids_are_counted_per_column_and_null_is_no_violation(data):
     staged = [(1, 1, NOON, None, 8)] * 2
-    data.holds(stocks=MASTER, etf_holdings=[(8, 9, 1)], staged_holdings=staged, etf_urls=[(1,)], ignored_funds=[(None,), (7,)])
+    data.holds(stocks=MASTER, etf_holdings=[(8, 9, 1)], staged_holdings=staged)
+    data.holds(etf_urls=[(1,)], ignored_funds=[(None,), (7,)])
     assert_table(
         data.query("check_foreign_keys"),
         "table_name string, column_name string, missing_id bigint, n_rows bigint",

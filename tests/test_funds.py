@@ -10,7 +10,8 @@ def valued(fund, *values):
 
 
 def test_top_holdings_break_ties_by_value_then_id_on_the_funds_own_last_date(data):
-    rows = [(1, 5, 2, 0, 0.3), (1, 7, 2, 0, 0.3, 1), (1, 6, 2, 0, 0.3, 1), (1, 8, 2, 0, -0.1), (1, 9, 2), (1, 9, 1, 0, 1)]
+    tied = [(1, 5, 2, 0, 0.3), (1, 7, 2, 0, 0.3, 1), (1, 6, 2, 0, 0.3, 1)]
+    rows = [*tied, (1, 8, 2, 0, -0.1), (1, 9, 2), (1, 9, 1, 0, 1)]
     data.holds(etf_holdings=[*rows, (2, 9, 3)], stocks=[(1, "F", "f"), (6, "S", "s")])
     assert_table(
         data.query("top_holdings"),
@@ -52,12 +53,13 @@ def test_active_share_counts_what_a_fund_does_not_hold(data):
 
 
 def test_turnover_prices_a_closing_at_the_old_price_and_belongs_to_the_later_month(data):
-    march = [(1, 1, 29, 10, 0, None, 1), (1, 2, 29, 4, 0, None, 5), (1, 3, 29, None, 0, None, 1), (1, 4, 29, 1, 0, 0, 1)]
+    march = [(1, 1, 29, 10, 0, None, 1), (1, 2, 29, 4, 0, None, 5), (1, 3, 29, None, 0, 0, 1), (1, 4, 29, 1, 0, 0, 1)]
     april = [(1, 1, 30, 25, 0, 200, 2), (1, 3, 30, 9, 0, None, 1), (1, 4, 30, 9, 0, 0, 0)]
     data.holds(etf_holdings=march + april)
     assert_table(
         data.query("fund_turnover"),
-        "etf_id bigint, month_start date, bought decimal(38,4), sold decimal(38,4), average_value double, turnover double",
+        """etf_id bigint, month_start date, bought decimal(38,4), sold decimal(38,4), average_value double,
+        turnover double""",
         (1, -1, 0, 0, 0.0),
         (1, 30, 30, 20, 200.0, 0.1),
     )
@@ -73,7 +75,8 @@ def test_what_prices_trades_openings_and_closings_do_not_explain_is_the_residual
 
 
 def test_the_flow_is_the_median_ratio_of_three_or_more_continuing_positions(data):
-    later = [(fund, stock, 2, n) for fund, ns in {1: (10, 15, 25, 40, 0), 2: (10, 10, -1)}.items() for stock, n in enumerate(ns)]
+    counts = {1: (10, 15, 25, 40, 0), 2: (10, 10, -1)}
+    later = [(fund, stock, 2, count) for fund in counts for stock, count in enumerate(counts[fund])]
     data.holds(etf_holdings=later + [(fund, stock, 1, 10) for fund, stock, *_ in later])
     assert_table(
         data.query("flow_adjusted_trades"),

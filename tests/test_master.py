@@ -88,7 +88,8 @@ def test_listing_columns_are_picked_by_name_and_doubtful_files_are_quarantined(s
     write_files(tmp_path / "listings", files)
     master.extend_master(warehouse, read_sources(spark, {"exchange": str(tmp_path / "listings")}))
     assert rows_of(warehouse.stocks.read()) == [(1, "AB", "Able\nCorp", "X", "North", 1999)]
-    defects = ["no column for country", "unreadable ipo_year", "more fields than the header", "a quote that is never closed"]
+    defects = ["no column for country", "unreadable ipo_year"]
+    defects += ["more fields than the header", "a quote that is never closed"]
     reasons = [(row_id, f"batch has a row with {defect}") for row_id, defect in enumerate(defects, 2)]
     assert rows_of(warehouse.read("quarantine/listings"), "row_id", "reason") == reasons
 

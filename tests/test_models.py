@@ -143,7 +143,8 @@ def test_a_score_is_the_mean_share_of_peers_however_large_the_group(spark, wareh
 
 @pytest.mark.parametrize("n_days", [1, 2, 12])
 def test_plainly_bad_files_are_flagged_however_young_the_fund(spark, n_days):
-    good, spoilt = (100, 0.1, 1000, 10), {1: (100, 0.1, 10**6, 10), 2: (None, 0.1), 3: (0, 0.1, 0, 10), 4: (-100, 0.1, 1000, 10)}
+    good = (100, 0.1, 1000, 10)
+    spoilt = {1: (100, 0.1, 10**6, 10), 2: (None, 0.1), 3: (0, 0.1, 0, 10), 4: (-100, 0.1, 1000, 10)}
     rows = [
         (fund, stock, dt, *(spoilt.get(fund, good) if dt == n_days else good))
         for fund in range(1, 8)

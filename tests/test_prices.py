@@ -49,7 +49,8 @@ def test_the_only_moving_security_has_twice_the_markets_swing_and_a_jump_is_no_r
 
 
 def test_a_split_needs_more_than_half_of_the_holders_within_a_tenth(data):
-    after = {(1, 1): (220, 45), (2, 1): (180, 55), (3, 1): (221, 50), (4, 1): (0, 50), (1, 2): (10, 1000), (2, 2): (100, 100)}
+    after = {(1, 1): (220, 45), (2, 1): (180, 55), (3, 1): (221, 50), (4, 1): (0, 50)}
+    after |= {(1, 2): (10, 1000), (2, 2): (100, 100)}
     data.holds(etf_holdings=[row for key, later in after.items() for row in reports(*key, {1: (100, 100), 2: later})])
     columns = f"{KEY}, new_shares int, old_shares int, n_holders bigint, n_supporting bigint"
     assert_table(data.query("detect_stock_splits"), columns, (1, 2, 2, 1, 3, 2))
@@ -88,17 +89,20 @@ def test_ownership_counts_short_and_null_rows_but_only_long_ones_lead(data):
 
 
 def test_a_closed_position_is_a_sale_but_a_missing_file_is_not(data):
-    data.holds(etf_holdings=[(1, 1, 1, 5), (1, 1, 2, 8), (2, 1, 1, 4), (2, 2, 2, 0), (3, 1, 1, 9), (4, 1, 1), (4, 1, 2, 9)])
+    trading = [(1, 1, 1, 5), (1, 1, 2, 8), (2, 1, 1, 4), (2, 2, 2, 0)]
+    data.holds(etf_holdings=[*trading, (3, 1, 1, 9), (4, 1, 1), (4, 1, 2, 9)])
     sums = ", ".join(f"{name} decimal(30,2)" for name in ("shares_bought", "shares_sold", "net_shares"))
-    assert_table(data.query("stock_net_buying"), f"{KEY}, n_buyers bigint, n_sellers bigint, {sums}", (1, 2, 1, 1, 3, 4, -1))
+    columns = f"{KEY}, n_buyers bigint, n_sellers bigint, {sums}"
+    assert_table(data.query("stock_net_buying"), columns, (1, 2, 1, 1, 3, 4, -1))
 
 
 def test_only_a_symbols_last_stated_status_counts(data):
     states = [("A", '"inactive"'), ("A", "null"), ("B", '"inactive"'), ("B", '"active"'), ("C", '"INACTIVE"')]
     data.holds(
-        broker_assets=[(n, 0, f'{{"symbol":"{symbol}","status":{status}}}') for n, (symbol, status) in enumerate(states)],
+        broker_assets=[(n, 0, '{"symbol":"%s","status":%s}' % state) for n, state in enumerate(states)],
         stocks=[(1, "A", "a"), (2, "B", "b"), (3, "C", "c")],
         etf_holdings=[(8, 1, 1), *[(9, stock, 2, 1, 0.5) for stock in (1, 2, 3, 4)]],
     )
-    columns = f"etf_id bigint, {KEY}, symbol string, feed_row_id bigint, weight decimal(12,6), market_value decimal(20,2)"
+    measures = "weight decimal(12,6), market_value decimal(20,2)"
+    columns = f"etf_id bigint, {KEY}, symbol string, feed_row_id bigint, {measures}"
     assert_table(data.query("inactive_securities_held"), columns, (9, 1, 2, "A", 0, 0.5))

@@ -15,7 +15,8 @@ def posts(spark, *texts):
 def test_cashtags(spark):
     master = stocks(spark, dict(enumerate(["AB", "AB.U", "C/W", "D.", "D"])))
     texts = ["$AB.U, then $AB.U. And ($C/W).", "US$AB or $5 or $ab or $ABc or $AB.Z or $$AB", None, "$AB/$D.", "$D"]
-    assert rows_of(mentions(posts(spark, *texts), master), "post_id", "stock_id") == [(0, 1), (0, 2), (3, 0), (3, 3), (4, 4)]
+    found = mentions(posts(spark, *texts), master)
+    assert rows_of(found, "post_id", "stock_id") == [(0, 1), (0, 2), (3, 0), (3, 3), (4, 4)]
 
 
 def test_a_burst_needs_enough_authors_and_three_times_the_usual_posts(spark):

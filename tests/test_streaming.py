@@ -75,7 +75,8 @@ def test_old_and_rewritten_files_reach_the_movers_after_a_stop_before_the_refres
     folder, late = tmp_path / "landing", f"dt={day(4)}/1.csv"
     write_files(folder, {late: "", f"dt={day(5)}/1.csv": HEADER + "A,a,70,1,1,1", f"dt={day(5)}/_notes": "x"})
     start(stream_landing(warehouse, str(folder))).awaitTermination()
-    assert rows_of(daily_movers(warehouse), "dt", "shares_change", "is_current") == [(day(3), 20, False), (day(5), 30, True)]
+    by_day = rows_of(daily_movers(warehouse), "dt", "shares_change", "is_current")
+    assert by_day == [(day(3), 20, False), (day(5), 30, True)]
     assert rows_of(warehouse.movers.read()) == rows_of(top_movers(warehouse.holdings.read(), warehouse.stocks.read()))
 
     write_files(folder, {late: HEADER + "A,a,70,1,1,1"})
@@ -84,7 +85,8 @@ def test_old_and_rewritten_files_reach_the_movers_after_a_stop_before_the_refres
     crashing(start, "append", "etf_holdings")(files).awaitTermination()
     assert rows_of(daily_movers(warehouse), "dt", "shares_change") == [(day(3), 20), (day(4), 30)]
     assert rows_of(warehouse.movers.read()) == []
-    assert rows_of(warehouse.read("load_log"), "outcome") == [("accepted",), ("accepted",), ("bad_name",), ("unreadable",)]
+    outcomes = [outcome for (outcome,) in rows_of(warehouse.read("load_log"), "outcome")]
+    assert outcomes == ["accepted", "accepted", "bad_name", "unreadable"]
     landing_streams.start_runs(warehouse, files, state_partitions=2).awaitTermination()
     assert rows_of(landing_streams.runs_table(warehouse).read().groupBy().sum("n_files", "n_empty")) == [(4, 1)]
     assert {path.name for path in (tmp_path / "warehouse/streams/runs/state/0").glob("[0-9]*")} == {"0", "1"}
