@@ -40,7 +40,7 @@ def retry_day(
     Accepted funds are not requested again and gain nothing. After a stop, the same call ends in the same
     state. Returns each fund's outcome and its numbers of holdings and movers, before and after.
     """
-    before = _summary(warehouse, load_date).toDF("etf_id", "first_outcome", "first_added", "first_movers")
+    before = materialize(_summary(warehouse, load_date)).toDF("etf_id", "first_outcome", "first_added", "first_movers")
     accepted = fund_outcomes(warehouse, load_date).where("outcome = 'accepted'")
     _load(warehouse, download_files(warehouse, fetch, load_date, keep=accepted), ignored, load_date, accepted)
     refresh_movers(warehouse, places)

@@ -55,7 +55,8 @@ class Table:
     def read(self, only: Collection | None = None) -> DataFrame:
         """The rows as they are now. Later writes do not show in the returned DataFrame.
 
-        ``only`` names the partitions to read. The files of the others are not even listed.
+        ``only`` names the partitions to read. The files of the others are not even listed. Spark takes
+        two reads of one folder for the same, so materialize the first to compare it with one after an append.
         """
         layers, parts = self._layers(), []
         if self.partition:
