@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundflow.operators.joins import MAX_GROUP_ROWS, join_summary
+from fundflow.operators.joins import MAX_GROUP_ROWS, broadcast_if_small
 from fundflow.session import materialize
 
 Order = Sequence[Column | str]
@@ -51,16 +51,19 @@ def running_totals(
     """Add ``running_<name>`` (up to and including the row) and ``total_<name>`` for each amount.
 
     Keys and amounts must not be null. Groups above ``max_group_rows`` are spread over many tasks.
-    Finding them reads ``rows`` once more, which ``None`` skips for groups known to be small.
+    Finding them reads ``rows`` once more, which ``None`` skips for groups known to be small, and 0 by
+    spreading them all.
     """
     if max_group_rows is None:
         return _totals_in_window(rows, keys, order, amounts)
+    if max_group_rows == 0:
+        return _totals_by_range(rows, keys, order, amounts)
     hot_keys = rows.groupBy(*keys).count().where(F.col("count") > max_group_rows).select(*keys)
     if hot_keys.isEmpty():
         return _totals_in_window(rows, keys, order, amounts)
-    hot_keys = materialize(hot_keys)
-    small = _totals_in_window(join_summary(rows, hot_keys, keys, "left_anti"), keys, order, amounts)
-    hot = _totals_by_range(join_summary(rows, hot_keys, keys, "left_semi"), keys, order, amounts)
+    hot_keys = broadcast_if_small(hot_keys)
+    small = _totals_in_window(rows.join(hot_keys, list(keys), "left_anti"), keys, order, amounts)
+    hot = _totals_by_range(rows.join(hot_keys, list(keys), "left_semi"), keys, order, amounts)
     return small.unionByName(hot)
 
 
