@@ -39,7 +39,7 @@ def test_rows_are_numbered_without_gaps_across_tasks(spark):
     assert rows_of(numbered, "n", "value") == list(enumerate(sorted(values, reverse=True), 2**40))
 
 
-@pytest.mark.parametrize("max_group_rows", [None, 1_000, 20])
+@pytest.mark.parametrize("max_group_rows", [None, 1_000, 20, 0])
 def test_running_totals(rows, groups, max_group_rows):
     amounts = {"n": F.lit(1), "value": F.col("value")}
     totals = running_totals(rows, ["key"], [F.desc("value"), "serial"], amounts, max_group_rows)
@@ -53,5 +53,6 @@ def test_running_totals(rows, groups, max_group_rows):
 
 @pytest.mark.parametrize("max_group_rows", [None, 20])
 def test_exact_medians(rows, groups, max_group_rows):
-    expected = [(key, statistics.median(v), min(v), max(v), len(v)) for key, v in sorted(groups.items())]
+    measures = (statistics.median, statistics.median_low, min, max, len)
+    expected = [(key, *[measure(values) for measure in measures]) for key, values in sorted(groups.items())]
     assert rows_of(exact_medians(rows, ["key"], "value", max_group_rows)) == expected
