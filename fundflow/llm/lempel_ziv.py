@@ -1,6 +1,6 @@
 """Removing repeated runs of words by relative Lempel-Ziv parsing.
 
-The reference is all earlier text, cut into one indexed block per anchor (see ``passages``). Each passage
+All earlier text is cut into indexed reference blocks, one per anchor (see ``passages``). Each passage
 of a document is factored greedily against the one block that can hold its windows. That finds the same
 long matches as factoring the document against every block, without meeting them all.
 """
@@ -92,6 +92,8 @@ def _parse_shards(shards: Shards, window: int) -> np.ndarray:
         reference = ReferenceBlock()
         for text in shards.texts[first:last]:
             words = text.split()
-            held += reference.held_windows(words, window)
-            reference.add(words)
+            verdicts = reference.held_windows(words, window)
+            held += verdicts
+            if not all(verdicts):
+                reference.add(words)
     return np.array(held, bool)
