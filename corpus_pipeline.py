@@ -1,6 +1,7 @@
 """From raw documents to a mixed, tokenized training corpus, with the operators of ``fundflow.llm``.
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder.
+Each stage takes a session, the documents that the stage before it kept, and the data folder. Every stage
+reads texts whole, passes further columns through whatever their names, and turns no rows into no rows.
 """
 
 import argparse
@@ -17,27 +18,39 @@ from fundflow.session import build_session, scratch_path
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the current quality policy rejects, null and empty texts among them."""
+    """Drop the documents that the current quality policy rejects, null and empty texts among them.
+
+    Only the text counts, so repeated rows and rows with other nulls stay if it is good.
+    """
     return keep_good_documents(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the least id, of each group that is linked by 80% of its five-word shingles."""
+    """Keep one row, with the least id, of each group that is linked by 80% of its five-word shingles.
+
+    Repeated rows become one, and a null id comes last. Null and empty texts are in no group, and stay.
+    """
     return drop_near_duplicates(docs, Nearness(shingle_words=5, min_percent=80))
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data. Every row stays."""
+    """Put surrogates in place of personal data. Every row stays, and a null or empty text is unchanged."""
     return replace_personal_data(docs, surrogate_key(spark), count_as=None)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document zero to two times, so that the sources reach their weights. Copies keep their id."""
+    """Take each document zero to two times, so that the sources reach their weights. Copies keep their id.
+
+    Null is a source of its own. Null and empty texts are not taken, and repeated rows are taken equally often.
+    """
     return standard_mix(docs).apply(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put ``token_ids`` and ``n_tokens`` in place of each row's text, which they decode to."""
+    """Put ``token_ids`` and ``n_tokens`` in place of each row's text, which they decode to.
+
+    Every row stays, copies included. A null or empty text has no tokens.
+    """
     return encode_documents(docs, Vocabulary.load()).drop("text")
 
 
