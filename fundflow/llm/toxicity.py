@@ -1,8 +1,9 @@
 """Scoring toxicity by the labels of a document's nearest examples, under exact TF-IDF cosine.
 
-A few abusive words vanish in the vector of a long text, so the vectors keep only the terms that the
-labels tie to toxicity. The nearest examples vote with weights that fall with distance, and a logistic
-curve, fitted to the votes that the examples give each other, turns votes into a probability.
+A few abusive words vanish in the vector of a long text. So only the terms that the labels tie to toxicity
+get a dimension each, and all others share one, against which a stray word weighs less than a tirade. The
+nearest examples vote with weights that fall with distance, and a logistic curve, fitted to the votes that
+the examples give each other, turns votes into a probability.
 """
 
 import re
@@ -22,6 +23,9 @@ from fundflow.session import materialize
 # A term is a word, or its first letters, which stand for all its inflections.
 STEM_LETTERS = 5
 
+# Each text counts as having this many more other terms, so that a bare insult is still near longer examples.
+PADDING_TERMS = 100
+
 # A term counts if it multiplies the odds of toxicity by this much, with a G statistic that chance exceeds only
 # once in a thousand times.
 _MIN_ODDS_RATIO = 20
@@ -39,11 +43,11 @@ class ToxicityModel:
     def __init__(self, terms: Sequence[str], idf: np.ndarray, examples: pa.Table, k: int):
         self.numbers, self._idf, self._k = _numbered(terms), idf, k
         vectors = [self.vector(np.array(held, np.int64)) for held in examples["counts"].to_pylist()]
-        leading = [vector.terms[vector.weights.argmax()] if len(vector.terms) else len(terms) for vector in vectors]
+        leading = [vector.terms.min(initial=len(terms)) for vector in vectors]
         order = np.argsort(leading, kind="stable")
         self.vectors = [vectors[place] for place in order]
         self.doc_ids, self.labels = examples["doc_id"].to_numpy()[order], examples["toxic"].to_numpy()[order]
-        self._index = BlockMaxIndex(self.vectors, len(terms))
+        self._index = BlockMaxIndex(self.vectors, len(idf))
         votes = [self._votes_of_others(number) for number in range(len(order))]
         self._curve = _fit_logistic(np.reshape(votes, (-1, 2)), self.labels)
 
@@ -119,9 +123,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def term_counts(text: str, numbers: Mapping[str, int]) -> np.ndarray:
-    """Rows of a number and a count for each numbered term that a text has."""
-    counts = Counter(filter(numbers.__contains__, _terms(text)))
-    return np.array(sorted((numbers[term], count) for term, count in counts.items()), np.int64).reshape(-1, 2)
+    """Rows of a number and a count for each numbered term that a text has and, if any, for all its other terms."""
+    terms = _terms(text)
+    rows = sorted((numbers[term], count) for term, count in Counter(filter(numbers.__contains__, terms)).items())
+    if rows:
+        rows.append((len(numbers), PADDING_TERMS + len(terms) - sum(count for _, count in rows)))
+    return np.array(rows, np.int64).reshape(-1, 2)
 
 
 def _terms(text: str) -> list[str]:
@@ -182,10 +189,11 @@ def _inverse_frequencies(docs: DataFrame, numbers: Mapping[str, int]) -> np.ndar
         return dict(zip(("term", "n_holders"), np.unique(np.concatenate(held), return_counts=True)))
 
     counted = arrays.map_chunks(id_and_text(docs), count_holders, "term long, n_holders long")
-    n_holders = np.zeros(len(numbers))
+    n_holders = np.zeros(len(numbers) + 1)
     for term, count in counted.groupBy("term").sum("n_holders").collect():
         n_holders[term] = count
-    return 1 + np.log((1 + docs.count()) / (1 + n_holders))
+    # Every document has some other term, so their shared dimension gets the least weight.
+    return np.append(1 + np.log((1 + docs.count()) / (1 + n_holders[:-1])), 1.0)
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:

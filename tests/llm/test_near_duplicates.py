@@ -38,6 +38,18 @@ def test_sketches_estimate_similarity_no_worse_than_independent_hashes(size):
     assert estimates.std() <= 1.1 * np.sqrt(0.25 / n_bins)
 
 
+@pytest.mark.parametrize("scale", [1, 10])
+def test_pairs_just_at_the_threshold_always_share_a_band(scale):
+    nearness, n_pairs = Nearness(min_percent=85), 5000
+    starts = (np.arange(n_pairs)[:, None] * 1000 + [0, 3 * scale]).ravel()
+    sizes = np.full(len(starts), 37 * scale)
+    elements = arrays.scramble(arrays.ranges(starts, sizes).view(np.uint64))
+    bins = sketches.sketch(elements, arrays.offsets(sizes), nearness.n_bands * nearness.rows_per_band)
+    keys = sketches.band_keys(bins, nearness.rows_per_band)
+    agreeing = (keys[::2] == keys[1::2]).sum(axis=1)
+    assert agreeing.min() > 0 and agreeing.mean() == pytest.approx(nearness.n_bands * 0.85**6, rel=0.03)
+
+
 def test_the_threshold_is_exact_and_links_form_chains(spark):
     words = prose(1, 40).split()
     lengths = {9: 22, 5: 19, 7: 25, 3: 16}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fundflow.llm import queries
 from fundflow.llm.block_max import BlockMaxIndex, Vector
 from fundflow.llm.documents import read_documents, read_labels
-from fundflow.llm.toxicity import fit_toxicity, score_toxicity
+from fundflow.llm.toxicity import PADDING_TERMS, fit_toxicity, score_toxicity
 from tests.llm.support import corpus, odd_rows, prose, with_clashing_columns
 from tests.support import frame, listed, rows_of
 
@@ -51,7 +51,10 @@ def test_evidence_has_the_cosine_under_frequencies_of_all_documents(spark):
     scored = {key: rest for key, *rest in listed(score_toxicity(docs, fit_toxicity(docs, labels_of(spark))))}
     oaf, dolt = (1 + math.log(133 / (1 + n_holders)) for n_holders in (21, 41))
     twice = (1 + math.log(2)) * dolt
-    cosine = (oaf * oaf + twice * dolt) / math.hypot(oaf, twice) / math.hypot(oaf, dolt)
+    n_others = min(sum(1 + (len(word) > 5) for word in prose(key).split()) for key in RUDE if key % 2)
+    query = np.array([oaf, twice, 1 + math.log(PADDING_TERMS)])
+    nearest = np.array([oaf, dolt, 1 + math.log(PADDING_TERMS + n_others)])
+    cosine = query @ nearest / np.linalg.norm(query) / np.linalg.norm(nearest)
     assert [(each["doc_id"] % 2, each["toxic"]) for each in scored[1][1]] == [(1, 1)] * 3
     assert scored[1][1][0]["similarity"] == pytest.approx(cosine)
     assert scored[1][0] > 0.9 and scored[2][0] < 0.1 and scored[2][1] == []
