@@ -36,7 +36,7 @@ def test_from_raw_files_to_a_report(spark, warehouse, tmp_path, capsys):
         (1, day(1), "accepted"),
         (2, day(2), "accepted"),
         (3, day(2), "unreadable"),
-        (4, day(2), "unreadable"),
+        (4, day(2), "unknown_fund"),
     ]
 
 
