@@ -27,9 +27,9 @@ STEM_LETTERS = 5
 PADDING_TERMS = 100
 
 # A term counts if it multiplies the odds of toxicity by this much, with a G statistic that chance exceeds only
-# once in a thousand times.
+# once in ten thousand times.
 _MIN_ODDS_RATIO = 20
-_MIN_ASSOCIATION = 10.83
+_MIN_ASSOCIATION = 15.14
 
 # Longer runs of letters are read as several words, which bounds the size of a term.
 _WORD = re.compile(r"\w{1,64}")
