@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from ipaddress import AddressValueError, IPv6Address
 from typing import NamedTuple
 
 # Common given names in Latin, Cyrillic and Greek script, by gender.
@@ -29,6 +30,9 @@ TITLES = {
     "person": "Dr Prof".split(),
 }
 
+# Small words that may stand before a surname.
+PARTICLES = "al bin da das de del della den der di dos du el la le ten ter van von zu".split()
+
 # Each identifier is the group named for its kind. Where two start at the same place, the first here wins.
 _IDENTIFIER = re.compile(
     r"""(?<![^\W_])(?:
@@ -37,6 +41,7 @@ _IDENTIFIER = re.compile(
     | (?:AKIA|ghp_|sk_live_|xox[bp]-)(?P<key>[A-Za-z0-9-]{16,})
     | (?P<email>\w[\w.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,63})
     | (?P<iban>[A-Z]{2}[0-9]{2}(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[0-9]{1,3})?)
+    | (?P<ipv6>(?ai:(?:[23][0-9a-f]{3}|f[cd][0-9a-f]{2}|fe80)(?:::?[0-9a-f]{1,4}){2,7}))(?!\.[0-9])
     | (?<![0-9]\.)(?:
         (?P<card>[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})
       | (?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})
@@ -49,14 +54,16 @@ _IDENTIFIER = re.compile(
 )
 _SAME_KIND = {"key": "secret", "dialled": "phone"}
 _DIGIT_OR_AT = re.compile("[0-9@]")
-_CAPITALIZED = re.compile(r"[A-ZÀ-ÖØ-ÞČŁŠŽΆ-ΩЁА-Я](?<!\w.)(?:['’-]?[^\W\d_](?<!['’]s))+")
+_CAPITAL = f"[{''.join(filter(str.isupper, map(chr, range(0x2000))))}]"
+_CAPITALIZED = re.compile(rf"{_CAPITAL}(?<!\w.)(?:['’-]?[^\W\d_](?<!['’][sS]\b))+")
+_NAME_GAP = re.compile(rf"[ \xa0](?:{_CAPITAL}\. ?|(?:{'|'.join(PARTICLES)})[ -]){{0,3}}")
 _NAME_GENDERS = {name: gender for gender, scripts in GIVEN_NAMES.items() for names in scripts for name in names}
 _TITLE_GENDERS = {title: gender for gender, titles in TITLES.items() for title in titles}
-_NAME_CUES = frozenset(_NAME_GENDERS) | frozenset(_TITLE_GENDERS)
+_NAME_CUES = frozenset([*_NAME_GENDERS, *map(str.upper, _NAME_GENDERS), *_TITLE_GENDERS])
 
 
 class Mention(NamedTuple):
-    """An entity at ``[start, end)``. Its ``value`` is the same however the mention is spaced or punctuated."""
+    """An entity at ``[start, end)``. Its ``value`` is the same whatever its spacing, punctuation or capitals."""
 
     start: int
     end: int
@@ -103,6 +110,11 @@ def _checked_value(kind: str, written: str) -> str | None:
             return compact if iban_remainder(compact) == 1 else None
         case "ip":
             return written if all(int(octet) < 256 for octet in written.split(".")) else None
+        case "ipv6":
+            try:
+                return IPv6Address(written).compressed
+            except AddressValueError:
+                return None
         case "phone" | "ssn":
             return compact
         case "email":
@@ -115,23 +127,26 @@ def _names(text: str) -> Iterator[Mention]:
     if _NAME_CUES.isdisjoint(_CAPITALIZED.findall(text)):
         return
     words, kinds = list(_CAPITALIZED.finditer(text)), {}
-    for index, cue in enumerate(words):
+    values = [word[0].title() for word in words]
+    for index, (cue, value) in enumerate(zip(words, values)):
         if cue[0] not in _NAME_CUES:
             continue
-        parts = _following_words(text, words[index : index + 3])
-        if parts and cue[0] in _NAME_GENDERS:
-            parts.insert(0, cue[0])
-        gender = _NAME_GENDERS.get(cue[0]) or _TITLE_GENDERS[cue[0]]
+        # In a line of capitals nothing shows where a name ends, so it is taken to have two words.
+        parts = _following_words(text, words[index : index + (2 if cue[0].isupper() else 3)])
+        if parts and value in _NAME_GENDERS:
+            parts.insert(0, value)
+        gender = _NAME_GENDERS.get(value) or _TITLE_GENDERS[value]
         for part in parts:
             kinds.setdefault(part, _NAME_GENDERS.get(part, "surname" if part == parts[-1] else gender))
-    yield from (Mention(*word.span(), kinds[word[0]], word[0]) for word in words if word[0] in kinds)
+    yield from (Mention(*word.span(), kinds[value], value) for word, value in zip(words, values) if value in kinds)
 
 
 def _following_words(text: str, words: list[re.Match]) -> list[str]:
+    """The words that go on with a name, past any initials and particles."""
     following = []
     for before, word in zip(words, words[1:]):
-        gaps = (" ", ". ") if before[0] in _TITLE_GENDERS else (" ",)
-        if text[before.end() : word.start()] not in gaps or word[0] in _TITLE_GENDERS:
+        gap = text[before.end() : word.start()].removeprefix("." if before[0] in _TITLE_GENDERS else "")
+        if not _NAME_GAP.fullmatch(gap) or word[0] in _TITLE_GENDERS:
             break
-        following.append(word[0])
+        following.append(word[0].title())
     return following

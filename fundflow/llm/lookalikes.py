@@ -4,6 +4,7 @@ import hmac
 import string
 import unicodedata
 from functools import cache
+from ipaddress import IPv6Address
 from random import Random
 
 from fundflow.llm.entities import GIVEN_NAMES, iban_remainder, luhn_remainder
@@ -44,6 +45,8 @@ def lookalike(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
             return f"{value[:2]}{98 - iban_remainder(value[:2] + '00' + account):02}{account}"
         case "ip":
             return _address(value, growth, draws)
+        case "ipv6":
+            return _long_address(value, growth, draws)
         case "secret" if set(value) <= set(string.hexdigits):
             digits = "0123456789ABCDEF" if value.isupper() else "0123456789abcdef"
             return "".join(draws.choices(digits, k=len(value) + growth))
@@ -57,9 +60,13 @@ def in_format_of(written: str, kind: str, surrogate: str) -> str:
     if kind in ("card", "iban", "phone", "ssn"):
         symbols = iter(surrogate)
         return "".join(next(symbols) if symbol.isalnum() else symbol for symbol in written) + "".join(symbols)
-    if kind == "email":
-        return "".join(new.upper() if written[at : at + 1].isupper() else new for at, new in enumerate(surrogate))
-    return surrogate
+    if kind in ("ip", "secret"):
+        return surrogate
+    if kind == "ipv6" and written.lower() == IPv6Address(written).exploded:
+        surrogate = IPv6Address(surrogate).exploded
+    if written.isupper():
+        return surrogate.upper()
+    return "".join(new.upper() if written[at : at + 1].isupper() else new for at, new in enumerate(surrogate))
 
 
 def _draws(key: bytes, *context: object) -> Random:
@@ -84,6 +91,16 @@ def _address(value: str, growth: int, draws: Random) -> str:
     return ".".join(str(draws.choice(octets[len(octet)])) for octet in value.split("."))
 
 
+def _long_address(value: str, growth: int, draws: Random) -> str:
+    """An IPv6 address with the same first group and the same gaps. A crowded format gets all eight groups."""
+
+    def redrawn(group: str) -> str:
+        return group if group in ("", "0") else f"{draws.randrange(16 ** (len(group) - 1), 16 ** len(group)):x}"
+
+    first, *groups = value.split(":")
+    return ":".join([first, *map(redrawn, [first] * 7 if growth else groups)])
+
+
 def _respell(value: str, draws: Random) -> str:
     return "".join(draws.choice(_alphabet(symbol)) for symbol in value)
 

@@ -24,8 +24,9 @@ from fundflow.session import materialize
 def replace_personal_data(docs: DataFrame, key: bytes, count_as: str | None = "n_replaced") -> DataFrame:
     """Every row with surrogates in its ``text``, and the number of mentions replaced in the column ``count_as``.
 
-    Covers e-mail and IPv4 addresses, phone, card, bank account and social security numbers, secrets, and
-    names that start with a title or a listed given name. ``n_chars``, if present, follows a changed text.
+    Covers e-mail and IP addresses, phone, card, bank account and social security numbers, secrets, and
+    names that start with a title or a listed given name, whose initials and particles stay as they are.
+    ``n_chars``, if present, follows a changed text.
 
     A text without such data stays as it is, a null or empty one included. Equal texts get equal results,
     whatever their ids. Other columns pass through, but for one that ``count_as`` names, and an empty

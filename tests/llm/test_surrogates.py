@@ -2,6 +2,7 @@
 
 import re
 import unicodedata
+from ipaddress import IPv6Address
 
 import pytest
 from hypothesis import given, settings
@@ -83,6 +84,45 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert not re.search(r"Maria\b|Lopez|Okafor|Анна|Смирнова|Zorvia|Kel", " ".join(results))
 
 
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        ("Jane Q. Public", [("female", "Jane"), ("surname", "Public")]),
+        ("Mr. J.R. Smith", [("surname", "Smith")]),
+        ("Maria de la Cruz", [("female", "Maria"), ("surname", "Cruz")]),
+        ("Herr von der Heide", [("surname", "Heide")]),
+        ("Omar al-Farsi", [("male", "Omar"), ("surname", "Farsi")]),
+        ("Dr.\xa0Émile Đorđević", [("person", "Émile"), ("surname", "Đorđević")]),
+        ("JANE O'SHEA'S WILL", [("female", "Jane"), ("surname", "O'Shea")]),
+        ("MS WORD and an MR SCAN", []),
+        ("Ask Maria. Then leave", []),
+        ("at 2025:10:30 take rows[2000::2] or 2001::db8::1", []),
+    ],
+)
+def test_where_a_mention_starts_and_ends(text, expected):
+    assert [(mention.kind, mention.value) for mention in find_mentions(text)] == expected
+
+
+def test_a_name_in_capitals_gets_its_surrogate_in_capitals(spark):
+    plain, shouted, signed = replaced(spark, ["Jane McBride", "JANE MCBRIDE", "Ms. J. McBride, signed MCBRIDE"])
+    surname = re.fullmatch("[A-Z][a-zí]+ ([A-Z][a-z][A-Z][a-z]{4})", plain)[1]
+    assert (shouted, signed) == (plain.upper(), f"Ms. J. {surname}, signed {surname.upper()}")
+    assert surname != "McBride"
+
+
+def test_one_long_address_in_any_spelling_gets_one_surrogate(spark):
+    real = IPv6Address("2001:db8::8a2e:370")
+    short, full, framed = replaced(spark, [str(real), real.exploded.upper(), f"[{real}]:443"])
+    assert re.fullmatch(r"2001:\w{3}::\w{4}:\w{3}", short) and short != str(real)
+    assert (full, framed) == (IPv6Address(short).exploded.upper(), f"[{short}]:443")
+
+
+def test_long_addresses_that_fill_their_format_stay_distinct(spark):
+    addresses = [f"fd00::{high:x}:{low:x}" for high in range(1, 16) for low in range(1, 16)]
+    surrogates = set(map(IPv6Address, replaced(spark, addresses)))
+    assert len(surrogates - set(map(IPv6Address, addresses))) == len(addresses)
+
+
 def test_one_number_in_two_formats_gets_one_surrogate(spark):
     one, other = replaced(spark, ["+1 (799) 555-3729", "799-555-3729"])
     assert one == "+1 ({}) {}-{}".format(*other.split("-")) != "+1 (799) 555-3729"
