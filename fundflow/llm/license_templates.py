@@ -1,5 +1,7 @@
 """The wording by which common licenses are recognized."""
 
+from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 
@@ -15,6 +17,8 @@ class Template(NamedTuple):
 _WORDINGS = {
     ("MIT", "permissive"): [
         "under the MIT License",
+        "MIT License Copyright",
+        "The MIT License (MIT)",
         "SPDX-License-Identifier: MIT",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         associated documentation files (the "Software"), to deal in the Software without restriction""",
@@ -32,27 +36,64 @@ _WORDINGS = {
         that the following conditions are met""",
     ],
     ("ISC", "permissive"): [
+        "under the ISC License",
+        "SPDX-License-Identifier: ISC",
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted""",
     ],
-    ("CC-BY-4.0", "permissive"): ["CC BY 4.0", "Creative Commons Attribution 4.0"],
+    ("BSL-1.0", "permissive"): ["Boost Software License", "SPDX-License-Identifier: BSL-1.0"],
     ("CC0-1.0", "public_domain"): ["CC0 1.0"],
-    ("Unlicense", "public_domain"): ["This is free and unencumbered software released into the public domain"],
-    ("GPL-2.0", "copyleft"): ["GNU General Public License, version 2", "SPDX-License-Identifier: GPL-2.0"],
-    ("GPL-3.0", "copyleft"): ["GNU General Public License, version 3", "SPDX-License-Identifier: GPL-3.0"],
+    ("Unlicense", "public_domain"): [
+        "This is free and unencumbered software released into the public domain",
+        "SPDX-License-Identifier: Unlicense",
+    ],
     ("GPL", "copyleft"): [
         """you can redistribute it and/or modify it under the terms of the GNU General Public License as published
         by the Free Software Foundation""",
     ],
-    ("LGPL", "copyleft"): ["GNU Lesser General Public License"],
-    ("AGPL-3.0", "copyleft"): ["GNU Affero General Public License"],
-    ("MPL-2.0", "copyleft"): ["Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"],
-    ("CC-BY-SA-4.0", "copyleft"): ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"],
-    ("CC-BY-NC-4.0", "restricted"): ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"],
-    ("CC-BY-NC-SA-4.0", "restricted"): ["CC BY-NC-SA 4.0"],
-    ("CC-BY-NC-ND-4.0", "restricted"): ["CC BY-NC-ND 4.0"],
-    ("CC-BY-ND-4.0", "restricted"): ["CC BY-ND 4.0"],
+    ("LGPL", "copyleft"): ["GNU Lesser General Public License", "SPDX-License-Identifier: LGPL"],
+    ("AGPL-3.0", "copyleft"): ["GNU Affero General Public License", "SPDX-License-Identifier: AGPL-3.0"],
+    ("MPL-2.0", "copyleft"): [
+        "Mozilla Public License, v. 2.0",
+        "Mozilla Public License Version 2.0",
+        "Mozilla Public License 2.0",
+        "SPDX-License-Identifier: MPL-2.0",
+    ],
+    ("EPL", "copyleft"): ["Eclipse Public License", "SPDX-License-Identifier: EPL"],
+    ("BUSL-1.1", "restricted"): ["Business Source License 1.1", "SPDX-License-Identifier: BUSL-1.1"],
     ("Proprietary", "restricted"): ["All rights reserved"],
 }
 
-TEMPLATES = tuple(Template(*license, text) for license, texts in _WORDINGS.items() for text in texts)
+# The ways in which notices cite one version of the GPL.
+_GPL_WORDINGS = (
+    "GNU General Public License, version {}",
+    "GNU General Public License v{}",
+    "GNU GPL v{}",
+    "under the GPLv{}",
+    "SPDX-License-Identifier: GPL-{}.0",
+)
+
+# The six Creative Commons licenses by their codes, with their names and categories, and their versions.
+_COMMONS = {
+    "BY": ("Attribution", "permissive"),
+    "BY-SA": ("Attribution-ShareAlike", "copyleft"),
+    "BY-ND": ("Attribution-NoDerivatives", "restricted"),
+    "BY-NC": ("Attribution-NonCommercial", "restricted"),
+    "BY-NC-SA": ("Attribution-NonCommercial-ShareAlike", "restricted"),
+    "BY-NC-ND": ("Attribution-NonCommercial-NoDerivatives", "restricted"),
+}
+_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
+
+def _templates() -> Iterator[Template]:
+    for license, texts in _WORDINGS.items():
+        yield from (Template(*license, text) for text in texts)
+    for version, wording in product((2, 3), _GPL_WORDINGS):
+        yield Template(f"GPL-{version}.0", "copyleft", wording.format(version))
+    for (code, (name, category)), version in product(_COMMONS.items(), _COMMONS_VERSIONS):
+        spelt = name if version == "4.0" else name.replace("NoDerivatives", "NoDerivs")
+        for cited in (f"CC {code}", f"Creative Commons {spelt}", f"licenses/{code}/"):
+            yield Template(f"CC-{code}-{version}", category, f"{cited} {version}")
+
+
+TEMPLATES = tuple(_templates())
