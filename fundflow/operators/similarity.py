@@ -20,11 +20,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.operators.graph import connected_components
-from fundflow.operators.joins import hub_join, join_summary, salted_join, spread
-from fundflow.operators.merge import first_per_key
+from fundflow.operators.joins import broadcast_if_small, hub_join, join_summary, salted_join, spread
+from fundflow.operators.merge import first_per_key, last_per_key
 from fundflow.operators.ordering import running_totals
 from fundflow.session import materialize
 
+# A search for best matches tells sets apart by this many 64-bit words of parity.
+_PARITY_WORDS = 4
+
+# Hardly any of its meetings gives a row, so its blocks can be large, and few probes are copied.
+_SHELF_ROWS_PER_BLOCK = 5_000
+
 
 @dataclass(frozen=True)
 class Jaccard:
@@ -90,7 +96,11 @@ class Collapsed(NamedTuple):
 
 
 def collapse_copies(members: DataFrame) -> Collapsed:
-    """Let the least id stand for all equal sets. A 128-bit digest that ignores order finds them."""
+    """Let the least id stand for all equal sets. A 128-bit digest that ignores order finds them.
+
+    Both joins are told to shuffle. Spark takes exploded tokens to be as small as the compressed column
+    that they came from, and would broadcast them all.
+    """
     summaries = members.groupBy("id").agg(
         F.count("*").alias("n_tokens"),
         F.sum("weight").alias("size"),
@@ -98,9 +108,9 @@ def collapse_copies(members: DataFrame) -> Collapsed:
         F.expr("array(bit_xor(xxhash64(1, token, weight)), bit_xor(xxhash64(2, token, weight))) AS digest"),
     )
     firsts = summaries.groupBy("digest").agg(F.min("id").alias("representative"))
-    copies = materialize(join_summary(summaries, firsts, ["digest"]).drop("digest"))
+    copies = materialize(join_summary(summaries.hint("merge"), firsts, ["digest"]).drop("digest"))
     representatives = copies.where("id = representative").select("id", "n_tokens", "size", "parity")
-    return Collapsed(copies.drop("parity"), materialize(members.join(representatives, "id")))
+    return Collapsed(copies.drop("parity"), materialize(members.join(representatives.hint("merge"), "id")))
 
 
 def similar_pairs(members: DataFrame, criterion: Criterion) -> DataFrame:
@@ -126,12 +136,24 @@ def probably_similar_pairs(members: DataFrame, criterion: Jaccard, bands: int, b
 def best_matches(probes: DataFrame, members: DataFrame, criterion: Jaccard) -> DataFrame:
     """``(probe, id, jaccard)`` with the most similar set for each probe that has a similar one.
 
-    A tie goes to the lower id.
+    A tie goes to the lower id. Each probe first measures one ``lead``, the most promising set under its
+    rarest token. That sets the ``bar`` for the full search, which measures only the sets that could beat
+    it. So the similar pairs are never all listed, and no best match is missed.
     """
     known = collapse_copies(members).members
     copies, wanted = collapse_copies(probes)
-    candidates = _meet(_prefixes(known, known, criterion), _prefixes(wanted, known, criterion), criterion)
-    matches = _measure(candidates, known, wanted, criterion).withColumn("distance", 1 - F.col("jaccard"))
+    index, shelves = _shelve(_with_wide_parity(_prefixes(known, known, criterion), known))
+    sought = _as_side(_with_wide_parity(_prefixes(wanted, known, criterion), wanted), "b")
+    lowest_bar = F.lit(float(criterion.minimum))
+
+    rarest = last_per_key(sought, ["id_b"], ["remaining_b"]).withColumn("bar", lowest_bar)
+    promising = _within_reach(index, shelves, rarest).selectExpr("id_a", "id_b", "1 - ceiling AS distance")
+    leads = materialize(_measure(first_per_key(promising, ["id_b"], ["distance", "id_a"]), known, wanted, criterion))
+
+    led = sought.join(leads.selectExpr("id_b", "id_a AS lead", "jaccard AS bar"), "id_b", "left")
+    reached = _within_reach(index, shelves, led.withColumn("bar", F.coalesce("bar", lowest_bar)))
+    rivals = _measure(reached.where("lead IS NULL OR id_a < lead OR ceiling > bar"), known, wanted, criterion)
+    matches = leads.unionByName(rivals).withColumn("distance", 1 - F.col("jaccard"))
     best = first_per_key(matches, ["id_b"], ["distance", "id_a"]).withColumnRenamed("id_b", "representative")
     return join_summary(copies, best, ["representative"]).selectExpr("id AS probe", "id_a AS id", "jaccard")
 
@@ -191,6 +213,41 @@ def _prefixes(members: DataFrame, population: DataFrame, criterion: Criterion) -
     return materialize(tokens.where(criterion.in_prefix()).where("frequency > 0"))
 
 
+def _with_wide_parity(prefixes: DataFrame, members: DataFrame) -> DataFrame:
+    """Prefixes with their set's parity in several words, where few differing tokens cancel each other out."""
+    word_of_token, bit = f"pmod(shiftright(hash(token), 6), {_PARITY_WORDS})", "shiftleft(1L, hash(token) & 63)"
+    words = [F.expr(f"bit_xor(IF({word_of_token} = {n}, {bit}, 0L)) AS parity{n}") for n in range(_PARITY_WORDS)]
+    parities = members.groupBy("id").agg(*words)
+    return materialize(join_summary(prefixes.select("id", "token", "size", "remaining"), parities, ["id"]))
+
+
+def _shelve(prefixes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Prefixes as side ``a``, each on the ``shelf`` of its token and set size, and the list of those shelves."""
+    shelved = _as_side(prefixes, "a").withColumn("shelf", F.xxhash64("token", "size_a"))
+    keys = ["shelf", "token", "size_a"]
+    shelves = broadcast_if_small(shelved.groupBy(*keys).agg(F.count("*").alias("n_shelved")))
+    return shelved.join(shelves, keys).drop("token"), shelves
+
+
+def _within_reach(index: DataFrame, shelves: DataFrame, probes: DataFrame) -> DataFrame:
+    """The meetings whose ``ceiling``, the greatest Jaccard similarity that they can have, reaches the probe's ``bar``.
+
+    A probe visits only the shelves whose set size allows that, so a higher bar means fewer meetings.
+    """
+    # The allowance keeps a rounding error from asking for one common token too many.
+    needed = F.expr("ceil((size_a + size_b) * bar / (1 + bar) - 1e-6)")
+    visits = (
+        probes.join(shelves, "token")
+        .withColumns({"needed": needed, "slack": F.expr("size_a + size_b") - 2 * needed})
+        .where("needed <= least(size_a, remaining_b)")
+    )
+    meetings = salted_join(index, visits.drop("token", "size_a"), "shelf", "n_shelved", _SHELF_ROWS_PER_BLOCK)
+    unshared = " + ".join(f"bit_count(parity{n}_a ^ parity{n}_b)" for n in range(_PARITY_WORDS))
+    common = f"least(remaining_a, remaining_b, (size_a + size_b - ({unshared})) div 2)"
+    ceiling = F.expr(f"CAST({common} AS double) / (size_a + size_b - {common})")
+    return meetings.where(f"{unshared} <= slack AND remaining_a >= needed").withColumn("ceiling", ceiling)
+
+
 def _meet(left: DataFrame, right: DataFrame, criterion: Criterion) -> DataFrame:
     """Pairs from two tables of prefixes that could be similar, once per token that they share."""
     return _join_on_token(left, right).where(criterion.holds(criterion.most_in_common, "size_a", "size_b"))

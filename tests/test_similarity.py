@@ -12,6 +12,7 @@ from fundflow.operators import similarity
 from fundflow.operators.itemsets import frequent_itemsets
 from fundflow.operators.joins import salted_join
 from fundflow.operators.similarity import Jaccard, Overlap
+from fundflow.session import materialize
 from tests.support import assert_same_rows, components, frame, rows_of
 
 SEVENTY_PERCENT = Jaccard(Decimal("0.7"))
@@ -92,6 +93,45 @@ def test_best_matches(spark, sets):
     assert_same_rows(rows_of(found), expected)
 
 
+def test_exploded_tokens_are_not_taken_for_a_small_table(spark, tmp_path, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr(similarity, "materialize", explained)
+    spark.range(20).write.parquet(str(tmp_path / "ids"))
+    ids = spark.read.parquet(str(tmp_path / "ids"))
+    collapsed = similarity.collapse_copies(ids.selectExpr("id", "explode(sequence(id, 99)) AS token", "1 AS weight"))
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+    assert collapsed.members.count() == sum(range(81, 101))
+
+
+def test_a_best_match_in_a_crowd_is_found_without_measuring_the_crowd(spark, monkeypatch):
+    measure, measured = similarity._measure, set()
+
+    def recorded(pairs, *others):
+        measured.update(rows_of(pairs, "id_a", "id_b"))
+        return measure(pairs, *others)
+
+    monkeypatch.setattr(similarity, "_measure", recorded)
+    known = {key: {*range(20), 100 + key} for key in range(60)}
+    probes = {key: held | {900} for key, held in known.items()} | {60: set(range(20))}
+    found = similarity.best_matches(members(spark, probes), members(spark, known), SEVENTY_PERCENT)
+    assert_same_rows(rows_of(found), [*[(key, key, 21 / 22) for key in known], (60, 0, 20 / 21)])
+    assert len(measured) < 5 * len(probes)
+
+
+def test_best_matches_among_dense_sets_with_ties_and_scores_at_the_minimum(spark):
+    random = Random(7)
+    known, probes = ({key: set(random.sample(range(15), random.randint(5, 11))) for key in range(n)} for n in (90, 200))
+    best = {probe: max((jaccard(held, known[key]), -key) for key in known) for probe, held in probes.items()}
+    expected = [(probe, -key, float(score)) for probe, (score, key) in best.items() if score >= Decimal("0.7")]
+    assert 0.7 in {score for _, _, score in expected}
+    found = similarity.best_matches(members(spark, probes), members(spark, known), SEVENTY_PERCENT)
+    assert_same_rows(rows_of(found), expected)
+
+
 @pytest.mark.parametrize(("min_count", "max_size"), [(5, 3), (12, 4)])
 def test_frequent_itemsets(spark, sets, min_count, max_size):
     holders = Counter(token for held in sets.values() for token in held)
