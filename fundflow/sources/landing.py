@@ -3,7 +3,8 @@
 A landing folder is laid out as ``dt=<load date>/<etf_id>.csv``. A delivery is a path with its time of
 last change, so a file that is written again is delivered again. Spark's own listing skips empty files
 and names that start with ``_`` or ``.``, and its file streams skip old and rewritten files too. So the
-folder is listed here, and Spark only reads the contents.
+folder is listed here. Tasks list and read a mounted folder. On any other file system the driver lists
+it through Hadoop, and Spark only reads the contents.
 
 A location ending in ``.parquet`` is instead a table of files that were captured and numbered earlier.
 """
@@ -21,7 +22,7 @@ from fundflow.operators.merge import union_all
 from fundflow.operators.ordering import number_rows
 from fundflow.schemas import BIGINT, HOLDINGS_FILES, TEXT, TIMESTAMP, columns
 from fundflow.session import materialize, scratch_path
-from fundflow.sources import folders
+from fundflow.sources import folders, mounted
 from fundflow.sources.listings import is_captured
 from fundflow.sources.warehouse import Warehouse
 
@@ -40,7 +41,7 @@ def read_landing(warehouse: Warehouse, location: str, load_dates: Sequence[date]
     if is_captured(location):
         files = warehouse.spark.read.schema(HOLDINGS_FILES).parquet(location)
         return files if load_dates is None else files.where(F.col("dt").isin(list(load_dates)))
-    return _with_content(_register(warehouse, location, load_dates))
+    return _with_content(_register(warehouse, location, load_dates), location)
 
 
 def capture_landing(warehouse: Warehouse, location: str) -> str:
@@ -51,7 +52,7 @@ def capture_landing(warehouse: Warehouse, location: str) -> str:
     folders.make(warehouse.spark, captured)
     new = materialize(_register(warehouse, location).join(read_landing(warehouse, captured), "file_id", "left_anti"))
     if not new.isEmpty():
-        _with_content(new).write.mode("append").parquet(captured)
+        _with_content(new, location).write.mode("append").parquet(captured)
     return captured
 
 
@@ -72,16 +73,33 @@ def _register(warehouse: Warehouse, location: str, load_dates: Sequence[date] |
         raise FileNotFoundError(f"There is no landing folder at {location}")
     patterns = ["dt=*"] if load_dates is None else {f"dt={day}" for day in load_dates}
     dated = [folder for pattern in patterns for folder in folders.find(spark, location, pattern)]
-    listed = [pa.array(folders.list_files(spark, folder), _LISTED) for folder in dated]
-    arrivals = spark.createDataFrame(pa.Table.from_struct_array(pa.concat_arrays([pa.array([], _LISTED), *listed])))
-    arrivals = arrivals.where(~F.col("path").endswith(_UPLOAD_SUFFIX))
+    list_files = mounted.list_files if folders.is_mounted(spark, location) else _list_through_hadoop
+    arrivals = list_files(spark, dated).where(~F.col("path").endswith(_UPLOAD_SUFFIX))
     register = warehouse.table("deliveries", DELIVERIES)
-    if not (unseen := arrivals.join(register.read(), _ARRIVAL, "left_anti")).isEmpty():
+    # Paths compress so well that Spark would broadcast a register of millions of files.
+    if not (unseen := arrivals.join(register.read().hint("merge"), _ARRIVAL, "left_anti")).isEmpty():
         register.append(number_rows(unseen, _ARRIVAL, "file_id", register.next_id("file_id")))
-    return materialize(arrivals.join(register.read(), _ARRIVAL))
+    return materialize(arrivals.join(register.read().hint("merge"), _ARRIVAL))
+
+
+def _with_content(deliveries: DataFrame, location: str) -> DataFrame:
+    """The deliveries of the folder at ``location`` as holdings files."""
+    read_files = mounted.read_files if folders.is_mounted(deliveries.sparkSession, location) else _read_through_hadoop
+    return read_files(deliveries).selectExpr(
+        "file_id",
+        "substring_index(path, '/', -1) AS file_name",
+        "to_date(regexp_extract(path, '.*/dt=([^/]+)/')) AS dt",
+        "fetched_at",
+        "coalesce(string(content), '') AS content",
+    )
 
 
-def _with_content(deliveries: DataFrame) -> DataFrame:
+def _list_through_hadoop(spark: SparkSession, dated: Sequence[str]) -> DataFrame:
+    listed = [pa.array(folders.list_files(spark, folder), _LISTED) for folder in dated]
+    return spark.createDataFrame(pa.Table.from_struct_array(pa.concat_arrays([pa.array([], _LISTED), *listed])))
+
+
+def _read_through_hadoop(deliveries: DataFrame) -> DataFrame:
     """Read the listed files. The few whose names Spark refuses are read from copies in the scratch folder."""
     spark = deliveries.sparkSession
     is_hidden = F.col("path").rlike("/[_.][^/]*\\z")
@@ -101,10 +119,4 @@ def _with_content(deliveries: DataFrame) -> DataFrame:
         raw = spark.read.load(copies, "binaryFile", _RAW_FILES)
         raw = raw.selectExpr("bigint(substring_index(path, '/', -1)) AS file_id", "content")
         parts.append(raw.join(hidden, "file_id"))
-    return union_all(parts).selectExpr(
-        "file_id",
-        "substring_index(path, '/', -1) AS file_name",
-        "to_date(regexp_extract(path, '.*/dt=([^/]+)/')) AS dt",
-        "fetched_at",
-        "coalesce(string(content), '') AS content",
-    )
+    return union_all(parts)

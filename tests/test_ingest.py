@@ -7,6 +7,7 @@ import pytest
 
 from fundflow import schemas
 from fundflow.jobs.ingest import ingest_files, restate_from_files
+from fundflow.sources import folders, mounted
 from fundflow.sources.landing import read_landing
 from fundflow.sources.listings import read_ignore_list
 from tests.support import HEADER, day, frame, holdings, landed, rows_of, stocks, write_files
@@ -99,6 +100,41 @@ def test_empty_hidden_old_and_rewritten_files_all_get_an_outcome(warehouse, tmp_
     assert rows_of(warehouse.holdings.read(), "num_shares") == [(1000,)]
 
 
+def test_many_small_files_are_listed_by_tasks_and_read_in_few(spark, warehouse, tmp_path, monkeypatch):
+    n_cores = spark.sparkContext.defaultParallelism
+    contents = {f"{n}.csv": str(n) for n in range(70 * n_cores)}
+    write_files(tmp_path / "landing" / f"dt={day(1)}", contents)
+    monkeypatch.setattr(folders, "list_files", lambda *_: pytest.fail("The folder was listed outside the tasks"))
+    files = read_landing(warehouse, str(tmp_path / "landing"))
+    assert rows_of(files, "file_name", "content") == sorted(contents.items())
+    assert files.rdd.getNumPartitions() == n_cores
+
+
+def test_a_mounted_folder_gives_the_same_deliveries_and_ids_as_hadoop(warehouse, tmp_path, monkeypatch):
+    landing = tmp_path / "land ing%20"
+    contents = {"1.csv": "", "_2.csv": "x", ".3 [é].csv": "y" * 9, "4 %41.csv": "z", "5.csv": "abc"}
+    for n in (1, 2):
+        write_files(landing / f"dt={day(n)}", {**contents, "6.csv._COPYING_": "", ".7.csv.crc": ""})
+    write_files(landing / f"dt={day(1)}" / "nested", {"8.csv": "w"})
+    (landing / f"dt={day(3)}").mkdir()
+    monkeypatch.setattr(mounted, "FILES_PER_BATCH", 2)
+    monkeypatch.setattr(mounted, "BYTES_PER_BATCH", 2)
+    by_tasks = rows_of(read_landing(warehouse, str(landing)))
+    monkeypatch.setattr(folders, "is_mounted", lambda *_: False)
+    assert rows_of(read_landing(warehouse, str(landing))) == by_tasks
+    assert len(by_tasks) == 2 * len(contents)
+
+
+def test_a_file_that_changes_after_the_listing_is_left_to_the_next_one(warehouse, tmp_path):
+    folder = tmp_path / "landing" / f"dt={day(1)}"
+    write_files(folder, {"1.csv": "kept", "2.csv": "old"})
+    os.utime(folder / "2.csv", (0, 86_400))
+    files = read_landing(warehouse, str(folder.parent))
+    write_files(folder, {"2.csv": "new"})
+    assert rows_of(files, "file_id", "content") == [(2, "kept")]
+    assert rows_of(read_landing(warehouse, str(folder.parent)), "file_id", "content") == [(2, "kept"), (3, "new")]
+
+
 def test_lots_are_added_exactly_however_many_places_they_have(spark, warehouse, none_ignored):
     above, below = "0.0025" + "0" * 40 + "1", "0.0024" + "9" * 41
     lots = [f"AAA,a,{above},1,{above},0.01\n", f"AAA,a,{below},1,{above},1e-60\n", "BBB,b,1,1,1,1"]
