Shuffle holdings once, by fund, for value_change_attribution

Symptom: value_change_attribution wrote and read 258 MB of shuffle for 0.09 GB of holdings, and shuffled all of them a second time once its calendar was too large to broadcast.
Evidence: Partitioning by position scattered each fund over all tasks, so 177 MB of rows were followed by 1,640,083 partial sums (78 MB) for 220,124 results. The calendar's broadcast was already 27 MB, up from 3 MB on a tenth of the rows.
Fix: Partition by fund, with a large fund cut into blocks of whole positions, and let the calendar join and the window share that shuffle. Only a capped list of the largest funds is broadcast. fund_turnover uses the same steps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 630 -> 547 s, shuffle 4.92 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.65 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 503 -> 373 MB; at 6 GB of input CPU 3039 -> 1821 s, shuffle 34.16 -> 10.65 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 3.90 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 638 -> 340 MB; with hot keys, at 1 GB of input CPU 644 -> 531 s, shuffle 5.23 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.73 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 570 -> 405 MB.

@@ -10,7 +10,7 @@ date however large the fund is.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fundflow.operators.joins import join_lookup
@@ -30,9 +30,27 @@ def with_names(rows: DataFrame, stocks: DataFrame, *roles: str) -> DataFrame:
     return rows
 
 
-def join_snapshots(holdings: DataFrame, per_snapshot: DataFrame, how: str = "inner") -> DataFrame:
-    """Join holdings to a narrow table about their snapshots, without gathering a large fund in one task."""
-    return join_lookup(holdings, per_snapshot, SNAPSHOT_KEY, salt_by="stock_id", how=how)
+def join_snapshots(
+    holdings: DataFrame, per_snapshot: DataFrame, how: str = "inner", by_fund: bool = False
+) -> DataFrame:
+    """Join holdings to a narrow table about their snapshots, without gathering a large fund in one task.
+
+    With ``by_fund``, an inner join leaves the rows partitioned by ``etf_id`` and a column ``_block``. A small
+    fund is one block, and a large one is cut into blocks of whole positions.
+    """
+    if not by_fund or how != "inner":
+        return join_lookup(holdings, per_snapshot, SNAPSHOT_KEY, salt_by="stock_id", how=how)
+
+    # Spark partitions a join by all of its keys, so the date cannot be one. It is looked up in a map instead.
+    per_fund = (
+        per_snapshot.where("dt IS NOT NULL")
+        .groupBy(*SNAPSHOT_KEY)
+        .agg(F.collect_list(F.struct(*per_snapshot.drop(*SNAPSHOT_KEY).columns)).alias("matches"))
+        .groupBy("etf_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("dt", "matches"))).alias("matches_by_date"))
+    )
+    joined = join_lookup(holdings, per_fund, ["etf_id"], salt_by="stock_id", keep_blocks=True)
+    return joined.selectExpr(*holdings.columns, "_block", "inline(matches_by_date[dt])")
 
 
 def latest_dates(holdings: DataFrame) -> tuple[date | None, date | None]:
@@ -82,18 +100,23 @@ def fund_calendar(holdings: DataFrame, *series: str) -> DataFrame:
     )
 
 
-def with_previous(holdings: DataFrame, calendar: DataFrame, measures: Sequence[str]) -> DataFrame:
+def with_previous(
+    holdings: DataFrame, calendar: DataFrame, measures: Sequence[str], by_fund: bool = False
+) -> DataFrame:
     """The holdings on a calendar's dates, each next to the same position on ``previous_dt``.
 
     Adds the calendar's columns, ``was_held``, ``last_held_dt`` and ``previous_<measure>``. The last
     is null if the position had no row on ``previous_dt``, even if it was held before that.
+
+    Pass ``by_fund`` if the rows are summed per fund next. Joining a fund calendar and comparing then share
+    one shuffle, which keeps a fund's positions together. Otherwise the rows are partitioned by position.
     """
     rows = holdings.select(*HOLDING_KEY, *measures)
     if "etf_id" in calendar.columns:
-        dated = join_snapshots(rows, calendar)
+        dated = join_snapshots(rows, calendar, by_fund=by_fund)
     else:
         dated = rows.join(F.broadcast(calendar), "dt")
-    by_date = Window.partitionBy(*POSITION_KEY, *_series(calendar)).orderBy("dt")
+    by_date = _position_window(dated, calendar)
     lagged = dated.withColumns(
         {"last_held_dt": F.lag("dt").over(by_date)}
         | {f"previous_{measure}": F.lag(measure).over(by_date) for measure in measures}
@@ -105,13 +128,15 @@ def with_previous(holdings: DataFrame, calendar: DataFrame, measures: Sequence[s
     )
 
 
-def position_steps(holdings: DataFrame, calendar: DataFrame, measures: Sequence[str]) -> DataFrame:
+def position_steps(
+    holdings: DataFrame, calendar: DataFrame, measures: Sequence[str], by_fund: bool = False
+) -> DataFrame:
     """``with_previous``, plus a row with ``is_held`` false on each date by which a position is gone.
 
     This is the full outer join of each snapshot with the one before, for one shuffle instead of two.
     """
-    by_date = Window.partitionBy(*POSITION_KEY, *_series(calendar)).orderBy("dt")
-    held = with_previous(holdings, calendar, measures).withColumn("next_held_dt", F.lead("dt").over(by_date))
+    compared = with_previous(holdings, calendar, measures, by_fund)
+    held = compared.withColumn("next_held_dt", F.lead("dt").over(_position_window(compared, calendar)))
     closes = "next_dt IS NOT NULL AND next_dt IS DISTINCT FROM next_held_dt"
     return held.selectExpr("*", f"explode(IF({closes}, array(true, false), array(true))) AS is_held").selectExpr(
         *_series(calendar),
@@ -138,5 +163,11 @@ def number_runs(positions: DataFrame, continues: Column) -> DataFrame:
     return marked.withColumn("run", F.sum("run").over(so_far))
 
 
+def _position_window(rows: DataFrame, calendar: DataFrame) -> WindowSpec:
+    """One position's rows by date. They all lie in one block, so naming it only spares a shuffle."""
+    block = ["_block"] if "_block" in rows.columns else []
+    return Window.partitionBy(*POSITION_KEY, *block, *_series(calendar)).orderBy("dt")
+
+
 def _series(calendar: DataFrame) -> list[str]:
     return [name for name in calendar.columns if name not in (*SNAPSHOT_KEY, "previous_dt", "next_dt")]

@@ -121,7 +121,7 @@ def performance(holdings: DataFrame) -> DataFrame:
 
 def _steps(holdings: DataFrame) -> DataFrame:
     measures = ["num_shares", "market_value", "average_price"]
-    return snapshots.position_steps(holdings, snapshots.fund_calendar(holdings), measures)
+    return snapshots.position_steps(holdings, snapshots.fund_calendar(holdings), measures, by_fund=True)
 
 
 def _total(value: str, condition: str) -> Column:

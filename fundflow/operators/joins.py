@@ -15,6 +15,12 @@ MAX_GROUP_ROWS = 100_000
 # The same for a many-to-many join, in which each of these rows may meet very many others.
 ROWS_PER_BLOCK = 500
 
+# Blocks that outlast their join are about a megabyte each, so a task gets many and tasks come out even.
+KEPT_BLOCK_ROWS = 10_000
+
+# Only this many keys, the largest, are cut into such blocks. Any other has too small a share to unbalance a task.
+MAX_SPLIT_KEYS = 100_000
+
 # Room for any value of fixed width, a wide decimal included.
 _BYTES_PER_VALUE = 24
 
@@ -30,26 +36,27 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner", keep_blocks: bool = False
 ) -> DataFrame:
     """Join a very large table to a lookup that was computed from it. ``how`` is inner or a left kind.
 
     Spark takes an aggregate to be as large as its input, so it would shuffle the table before it
     learns otherwise. Here the lookup is measured first, and broadcast if it is small. If not, the
     rows of each hot key are dealt out by the column ``salt_by``, each share with a copy of its lookup.
+
+    ``keep_blocks`` is for rows that would be shuffled next anyway. The lookup is then never broadcast, and
+    the result stays partitioned by the keys and a column ``_block``, for a window over both to reuse.
     """
     lookup, keys = materialize(lookup), list(keys)
+    if keep_blocks:
+        dealt, copied = _split_hot_keys(rows, lookup, keys, salt_by, KEPT_BLOCK_ROWS, MAX_SPLIT_KEYS)
+        # A merge join would sort the rows in the same task that then sorts them for the window.
+        return dealt.repartition(*keys, "_block").join(copied.hint("shuffle_hash"), [*keys, "_block"], how)
     if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
-    # No more keys than there are tasks can exceed a task's fair share, which bounds this broadcast.
-    n_tasks = shuffle_partitions(rows.sparkSession)
-    hot = rows.groupBy(*keys).count().where(F.col("count") > MAX_GROUP_ROWS).orderBy(F.desc("count")).limit(n_tasks)
-    n_blocks = f"least(ceil(count / {MAX_GROUP_ROWS}), {n_tasks}) AS _n_blocks"
-    hot = F.broadcast(materialize(hot.selectExpr(*keys, n_blocks)))
-    blocks = F.expr("coalesce(_n_blocks, 1)")
-    dealt = _deal(rows.join(hot, keys, "left"), blocks, [salt_by]).drop("_n_blocks")
-    copied = _copy(lookup.join(hot, keys, "left"), blocks).drop("_n_blocks")
+    # No more keys than there are tasks can exceed a task's fair share.
+    dealt, copied = _split_hot_keys(rows, lookup, keys, salt_by, MAX_GROUP_ROWS, shuffle_partitions(rows.sparkSession))
     return dealt.join(copied, [*keys, "_block"], how).drop("_block")
 
 
@@ -100,6 +107,19 @@ def _fits_broadcast(lookup: DataFrame) -> bool:
     return lookup.selectExpr(f"zeroifnull(sum({row_bytes}))").first()[0] <= MAX_BROADCAST_BYTES
 
 
+def _split_hot_keys(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], salt_by: str, block_rows: int, limit: int
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides of a join a ``_block``. ``limit`` bounds the keys that are broadcast, and the blocks of each."""
+    hot = rows.groupBy(*keys).count().where(F.col("count") > block_rows).orderBy(F.desc("count")).limit(limit)
+    n_blocks = f"least(ceil(count / {block_rows}), {limit}) AS _n_blocks"
+    hot = F.broadcast(materialize(hot.selectExpr(*keys, n_blocks)))
+    blocks = F.expr("coalesce(_n_blocks, 1)")
+    dealt = _deal(rows.join(hot, keys, "left"), blocks, [salt_by]).drop("_n_blocks")
+    copied = _copy(lookup.join(hot, keys, "left"), blocks).drop("_n_blocks")
+    return dealt, copied
+
+
 def _deal(rows: DataFrame, n_blocks: Column, by: Sequence[str]) -> DataFrame:
     """Put each row into one block. A hash, unlike a random number, is the same when a task is retried."""
     return rows.withColumn("_block", F.pmod(F.xxhash64(*by), n_blocks))

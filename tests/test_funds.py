@@ -1,9 +1,20 @@
 """Composition and trading, worked by hand. Holdings are ``(fund, stock, day, shares, weight, value, price)``."""
 
+from tests.support import day, rows_of
 from tests.worked import assert_table
 
 SNAPSHOT = "etf_id bigint, dt date, n_positions bigint"
 
+# Made up for the tests: rows without a fund, a date or a security, a row that comes twice, and one of nulls.
+FAULTY = [
+    *[(fund, 1, dt, 99, 0, 99, 1) for fund, dt in [(None, 1), (None, 2), (1, None), (2, None)]],
+    (1, None, 1, 10, 0, 20, 2),
+    (1, None, 2, 8, 0, 24, 3),
+    (1, 1, 1, 1, 0, 5, 5),
+    *[(1, 1, 2, 2, 0, 10, 5)] * 2,
+    (1, 2, 3),
+]
+
 
 def valued(fund, *values):
     return [(fund, stock, 1, None, None, value) for stock, value in enumerate(values)]
@@ -74,6 +85,16 @@ def test_what_prices_trades_openings_and_closings_do_not_explain_is_the_residual
     assert_table(data.query("value_change_attribution"), columns, (1, 4, 1, 28, 9, 7, 10, 15, 1))
 
 
+def test_attribution_skips_rows_outside_a_snapshot_and_takes_a_repeated_row_as_opened(data):
+    data.holds(etf_holdings=FAULTY)
+    assert rows_of(data.query("value_change_attribution")) == [
+        (1, day(2), day(1), 19, 10, 0, 10, -1, 0),
+        (1, day(3), day(2), -44, 0, 44, 0, 0, 0),
+    ]
+    data.holds(etf_holdings=[])
+    assert data.query("value_change_attribution").isEmpty()
+
+
 def test_the_flow_is_the_median_ratio_of_three_or_more_continuing_positions(data):
     counts = {1: (10, 15, 25, 40, 0), 2: (10, 10, -1)}
     later = [(fund, stock, 2, count) for fund in counts for stock, count in enumerate(counts[fund])]

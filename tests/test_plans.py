@@ -5,14 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from fundflow.analytics import movers, snapshots
+from fundflow.analytics import movers, snapshots, trading
 from fundflow.jobs import cleaning
 from fundflow.operators import joins
 from fundflow.operators.ordering import top_n
+from fundflow.schemas import MEASURES
 from fundflow.session import materialize, shared_folder
 from fundflow.sources.dataset import read_history, read_table, read_tables
 from fundflow.sources.holdings_files import parse_lines
-from tests.support import day, executed_plan, holdings, rows_of, settings
+from tests.support import day, executed_plan, frame, holdings, rows_of, settings
 
 # Settings under which a few thousand rows behave like a table that is too large to broadcast.
 LIKE_A_LARGE_TABLE = {
@@ -33,6 +34,32 @@ def skewed(spark):
     )
 
 
+@pytest.fixture
+def five_days(spark):
+    """4,000 positions that change on each of five dates. Fund 0 has half of them, and 100 others have 20 each."""
+    keys = spark.range(20_000, numPartitions=4).selectExpr(
+        "id",
+        "IF(id % 2 = 0, 0, id % 200) AS etf_id",
+        "id % 4000 AS stock_id",
+        "date_from_unix_date(int(id div 4000)) AS dt",
+    )
+    return keys.withColumns({name: F.col("id").cast(kind) for name, kind in MEASURES.items()})
+
+
+def shuffles(result):
+    """The columns and the number of rows of each shuffle in a result's plan."""
+
+    def below(node):
+        if node.nodeName() == "Exchange":
+            yield set(node.schema().fieldNames()), node.metrics().apply("shuffleRecordsWritten").value()
+        for n in range(node.children().size()):
+            yield from below(node.children().apply(n))
+
+    with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        result.collect()
+    return list(below(result._jdf.queryExecution().executedPlan()))
+
+
 def test_a_hot_key_is_split_when_rows_meet_their_own_summary(spark, skewed):
     with settings(spark, LIKE_A_LARGE_TABLE):
         joined = joins.join_summary(skewed, skewed.groupBy("etf_id").count(), ["etf_id"])
@@ -67,6 +94,32 @@ def test_a_hub_of_a_many_to_many_join_is_spread_over_tasks(spark, skewed):
         assert joined.where("etf_id = 0").select(F.spark_partition_id()).distinct().count() >= 4
 
 
+def test_attribution_shuffles_each_holding_once_and_a_sum_per_snapshot(spark, five_days):
+    with settings(spark, LIKE_A_LARGE_TABLE):
+        assert sum(n_rows for _, n_rows in shuffles(trading.value_attribution(five_days))) < 1.05 * five_days.count()
+
+
+def test_steps_by_fund_keep_a_small_fund_in_one_task_and_share_out_a_large_one(spark, five_days, monkeypatch):
+    monkeypatch.setattr(joins, "KEPT_BLOCK_ROWS", 100)
+    rows = five_days.where("id % 7 != 0")
+    calendar = snapshots.fund_calendar(rows)
+    steps = snapshots.position_steps(rows, calendar, ["num_shares"], by_fund=True)
+    assert rows_of(steps) == rows_of(snapshots.position_steps(rows, calendar, ["num_shares"]))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        n_tasks = dict(rows_of(steps.select("etf_id", F.spark_partition_id()).distinct().groupBy("etf_id").count()))
+    assert n_tasks.pop(0) == 8 and set(n_tasks.values()) == {1}
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_join_by_fund_matches_null_missing_and_repeated_snapshots_like_any_join(spark, how):
+    keys = [(fund, dt) for fund in (1, 2, None) for dt in (day(1), day(2), None)]
+    rows = frame(spark, "etf_id bigint, dt date, stock_id bigint", [(*key, n) for key in keys for n in (1, 1, None)])
+    notes = [(1, day(1), "a"), (1, day(1), None), (1, day(3), "b"), (1, None, "c"), (None, day(1), "d")]
+    notes = frame(spark, "etf_id bigint, dt date, note string", notes)
+    joined = snapshots.join_snapshots(rows, notes, how, by_fund=True)
+    assert rows_of(joined, *rows.columns, "note") == rows_of(rows.join(notes, ["etf_id", "dt"], how))
+
+
 def test_no_join_of_a_load_carries_the_files_content(spark, sample_dir, monkeypatch):
     def carried(node, by_join):
         children = [node.children().apply(n) for n in range(node.children().size())]
