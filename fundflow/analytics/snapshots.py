Keep market values out of fund_turnover's shuffle of holdings

Symptom: fund_turnover still wrote and read 185 MB of shuffle for 0.09 GB of holdings, down from 234 MB before holdings were partitioned by fund.
Evidence: 167 MB of that was the shuffle that lines up each position's dates. Every row in it carried market_value, of which turnover needs only a sum per snapshot.
Fix: Sum market values in the scan that builds the fund calendar, and join their monthly mean to the monthly trades. Of a holding's measures only shares and price are shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 581 -> 424 s, shuffle 4.46 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.65 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 436 -> 403 MB; at 6 GB of input CPU 2488 -> 1447 s, shuffle 29.93 -> 8.19 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 3.90 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 537 -> 302 MB; with hot keys, at 1 GB of input CPU 591 -> 499 s, shuffle 4.51 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.73 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -87,17 +87,15 @@ def load_calendar(holdings: DataFrame) -> DataFrame:
     )
 
 
-def fund_calendar(holdings: DataFrame, *series: str) -> DataFrame:
+def fund_calendar(holdings: DataFrame, *series: str, **summaries: Column) -> DataFrame:
     """Every ``(etf_id, dt)`` with the fund's own ``previous_dt`` and ``next_dt``.
 
-    Columns named in ``series`` give each fund several independent calendars.
+    Columns named in ``series`` give each fund several independent calendars. ``summaries`` are aggregates of each
+    snapshot, taken in the same scan. Drop them before comparing positions, where they would count as series.
     """
     by_date = Window.partitionBy("etf_id", *series).orderBy("dt")
-    return (
-        holdings.select(*series, *SNAPSHOT_KEY)
-        .distinct()
-        .withColumns({"previous_dt": F.lag("dt").over(by_date), "next_dt": F.lead("dt").over(by_date)})
-    )
+    columns = {"previous_dt": F.lag("dt").over(by_date), "next_dt": F.lead("dt").over(by_date)} | summaries
+    return holdings.groupBy(*series, *SNAPSHOT_KEY).agg(*[column.alias(name) for name, column in columns.items()])
 
 
 def with_previous(

@@ -24,23 +24,21 @@ def monthly_turnover(holdings: DataFrame) -> DataFrame:
     """
     price = F.expr("IF(is_held, average_price, previous_average_price)")
     trade = F.when(F.col("previous_dt").isNotNull() & (price > 0), snapshots.net_change("num_shares") * price)
-    by_snapshot = (
-        _steps(holdings)
+    # A snapshot's value needs no comparison of positions, so it is summed before they are shuffled.
+    calendar = materialize(snapshots.fund_calendar(holdings, value=total("market_value")))
+    month = F.trunc("dt", "month").alias("month_start")
+    values = calendar.groupBy("etf_id", month).agg(ratio(F.sum("value"), F.count("*")).alias("average_value"))
+    trades = (
+        _steps(holdings, calendar.drop("value"))
         .withColumn("trade", trade)
-        .groupBy(*SNAPSHOT_KEY)
+        .groupBy("etf_id", month)
         .agg(
-            _total("trade", "trade > 0").alias("bought"),
-            _total("-trade", "trade < 0").alias("sold"),
-            total("market_value").alias("value"),
+            _total("trade", "trade > 0").cast(AMOUNT_PRODUCT).alias("bought"),
+            _total("-trade", "trade < 0").cast(AMOUNT_PRODUCT).alias("sold"),
         )
     )
-    by_month = by_snapshot.groupBy("etf_id", F.trunc("dt", "month").alias("month_start")).agg(
-        F.sum("bought").cast(AMOUNT_PRODUCT).alias("bought"),
-        F.sum("sold").cast(AMOUNT_PRODUCT).alias("sold"),
-        ratio(F.sum("value"), F.count("*")).alias("average_value"),
-    )
     turnover = F.when(F.col("average_value") > 0, ratio(F.least("bought", "sold"), "average_value"))
-    return by_month.withColumn("turnover", turnover)
+    return trades.join(values, ["etf_id", "month_start"]).withColumn("turnover", turnover)
 
 
 def value_attribution(holdings: DataFrame) -> DataFrame:
@@ -51,7 +49,7 @@ def value_attribution(holdings: DataFrame) -> DataFrame:
     price_effect = "previous_num_shares * (average_price - previous_average_price)"
     trade_effect = "(num_shares - previous_num_shares) * average_price"
     effects = (
-        _steps(holdings)
+        _steps(holdings, snapshots.fund_calendar(holdings))
         .where("previous_dt IS NOT NULL")
         .groupBy(*SNAPSHOT_KEY, "previous_dt")
         .agg(
@@ -119,9 +117,9 @@ def performance(holdings: DataFrame) -> DataFrame:
     return levels.withColumn("peak_ratio", ratio("index_level", F.max("index_level").over(so_far)))
 
 
-def _steps(holdings: DataFrame) -> DataFrame:
+def _steps(holdings: DataFrame, calendar: DataFrame) -> DataFrame:
     measures = ["num_shares", "market_value", "average_price"]
-    return snapshots.position_steps(holdings, snapshots.fund_calendar(holdings), measures, by_fund=True)
+    return snapshots.position_steps(holdings, calendar, measures, by_fund=True)
 
 
 def _total(value: str, condition: str) -> Column:

@@ -76,6 +76,13 @@ def test_turnover_prices_a_closing_at_the_old_price_and_belongs_to_the_later_mon
     )
 
 
+def test_turnover_skips_rows_outside_a_snapshot_and_takes_a_repeated_row_as_bought_then_sold(data):
+    data.holds(etf_holdings=FAULTY)
+    assert rows_of(data.query("fund_turnover")) == [(1, day(-1), 15, 50, 23.0, 15 / 23)]
+    data.holds(etf_holdings=[])
+    assert data.query("fund_turnover").isEmpty()
+
+
 def test_what_prices_trades_openings_and_closings_do_not_explain_is_the_residual(data):
     before = [(1, 1, 1, 10, 0, 20, 2), (1, 2, 1, 1, 0, 7, 7), (1, 4, 1, None, 0, None, 1)]
     data.holds(etf_holdings=before + [(1, 1, 4, 15, 0, 45, 3), (1, 3, 4, 1, 0, 9, 9), (1, 4, 4, 1, 0, 1, 1)])

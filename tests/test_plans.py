@@ -99,6 +99,12 @@ def test_attribution_shuffles_each_holding_once_and_a_sum_per_snapshot(spark, fi
         assert sum(n_rows for _, n_rows in shuffles(trading.value_attribution(five_days))) < 1.05 * five_days.count()
 
 
+def test_turnover_shuffles_only_the_shares_and_price_of_each_holding(spark, five_days):
+    with settings(spark, LIKE_A_LARGE_TABLE):
+        carried = [names for names, _ in shuffles(trading.monthly_turnover(five_days)) if "stock_id" in names]
+    assert [names & set(MEASURES) for names in carried] == [{"num_shares", "average_price"}]
+
+
 def test_steps_by_fund_keep_a_small_fund_in_one_task_and_share_out_a_large_one(spark, five_days, monkeypatch):
     monkeypatch.setattr(joins, "KEPT_BLOCK_ROWS", 100)
     rows = five_days.where("id % 7 != 0")
