Compare only possible repeats row by row in stale_snapshots

Symptom: stale_snapshots wrote and read 231 MB of shuffle for 0.09 GB of holdings, to return 4,700 rows.
Evidence: 210 MB of that was all 4,931,805 holdings, shuffled with four measures to meet the date before, although most snapshots differ from their neighbours.
Fix: Take an order-independent digest of each snapshot in the scan that builds the fund calendar, and keep only snapshots whose digest equals a neighbour's. Those are still compared position by position, so the result is exact. Their keys are broadcast only while they measure at most 32 MB.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 654 -> 282 s, shuffle 4.43 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 1.51 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 338 -> 72 MB; at 6 GB of input CPU 2641 -> 1384 s, shuffle 27.82 -> 12.38 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 9.20 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 634 -> 271 s, shuffle 4.27 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 1.55 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 369 -> 68 MB.

@@ -105,11 +105,11 @@ def missed_loads(holdings: DataFrame, urls: DataFrame, ignored: DataFrame) -> Da
 def repeated_snapshots(holdings: DataFrame) -> DataFrame:
     """Snapshots equal to the fund's one before, with the last fresh date and the repeats since.
 
-    Positions are compared one by one, not by digest, so the answer is exact.
+    A digest only rules snapshots out. In the rest, positions are compared one by one, so the answer is exact.
     """
     is_unchanged = " AND ".join(["was_held", *[f"{name} <=> previous_{name}" for name in MEASURES]])
     counted = (
-        with_previous(holdings, fund_calendar(holdings), list(MEASURES))
+        with_previous(holdings, _possible_repeats(holdings), list(MEASURES))
         .groupBy(*SNAPSHOT_KEY)
         .agg(F.count("*").alias("n_positions"), F.expr(f"every({is_unchanged}) AS all_unchanged"))
     )
@@ -137,3 +137,14 @@ def reconcile(
     )
     is_clean = f"abs(weight_sum - 1) <= {weight_tolerance} AND n_incomplete = 0 AND n_mismatched = 0"
     return checked.withColumn("is_clean", F.expr(is_clean))
+
+
+def _possible_repeats(holdings: DataFrame) -> DataFrame:
+    """The calendar of the snapshots that have the same digest as the fund's one before or after.
+
+    Equal snapshots have equal digests, so this holds every run of repeats and the fresh snapshot that starts it.
+    """
+    calendar = fund_calendar(holdings, digest=F.bit_xor(F.xxhash64("stock_id", *MEASURES)))
+    digest, by_date = F.col("digest"), Window.partitionBy("etf_id").orderBy("dt")
+    is_alike = (digest == F.lag(digest).over(by_date)) | (digest == F.lead(digest).over(by_date))
+    return calendar.withColumn("is_alike", is_alike).where("is_alike").select(*SNAPSHOT_KEY, "previous_dt")

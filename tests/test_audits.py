@@ -3,7 +3,7 @@
 import math
 
 from fundflow.functions.urls import PAGE_QUERY
-from tests.support import HEADER, NOON
+from tests.support import HEADER, NOON, day, rows_of
 from tests.worked import assert_table
 
 MASTER = [(1, "A", "Able"), (2, "B", "Twin"), (3, "C.U", "Twin")]
@@ -171,6 +171,28 @@ def test_a_snapshot_is_stale_only_if_all_its_rows_repeat(data):
     assert_table(data.query("stale_snapshots"), columns, (1, 2, 1, 1, 2), (1, 5, 1, 2, 2))
 
 
+def test_a_return_to_an_older_snapshot_is_fresh_and_starts_a_new_count(data):
+    data.holds(etf_holdings=[(1, 1, number, shares) for number, shares in enumerate([5, 5, 6, 5, 5, 5, 7, 7], 1)])
+    repeats = [(2, 1, 1), (5, 4, 1), (6, 4, 2), (8, 7, 1)]
+    assert rows_of(data.query("stale_snapshots")) == [(1, day(dt), day(fresh), n, 1) for dt, fresh, n in repeats]
+
+
+def test_equal_digests_are_not_enough_to_be_stale(data):
+    # A hash skips nulls, and a row that comes twice cancels itself out of a digest.
+    moved_to_another_measure = [(1, 1, 1, 5), (1, 1, 2, None, None, 5)]
+    gains_a_row_twice = [(2, 1, 1), (2, 1, 2), (2, 2, 2), (2, 2, 2)]
+    has_a_row_twice = [(3, 1, 1), (3, 1, 2)] * 2
+    data.holds(etf_holdings=moved_to_another_measure + gains_a_row_twice + has_a_row_twice)
+    assert data.query("stale_snapshots").isEmpty()
+
+
+def test_a_null_security_can_repeat_but_a_null_fund_or_date_makes_no_snapshot(data):
+    data.holds(etf_holdings=[(fund, None, dt) for fund in (1, None) for dt in (None, 1, 2)])
+    assert rows_of(data.query("stale_snapshots")) == [(1, day(2), day(1), 1, 1)]
+    data.holds(etf_holdings=[])
+    assert data.query("stale_snapshots").isEmpty()
+
+
 def test_a_snapshot_just_within_the_tolerances_is_clean(data):
     data.holds(etf_holdings=[(1, 1, 1, -1, 0.95, -100, 101), (2, 1, 1, 1, 1, 100, 101.01), (2, 2, 1, 1, None, 5)])
     assert_table(

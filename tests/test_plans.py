@@ -9,6 +9,7 @@ from fundflow.analytics import movers, snapshots, trading
 from fundflow.jobs import cleaning
 from fundflow.operators import joins
 from fundflow.operators.ordering import top_n
+from fundflow.quality.history import repeated_snapshots
 from fundflow.schemas import MEASURES
 from fundflow.session import materialize, shared_folder
 from fundflow.sources.dataset import read_history, read_table, read_tables
@@ -94,6 +95,13 @@ def test_a_hub_of_a_many_to_many_join_is_spread_over_tasks(spark, skewed):
         assert joined.where("etf_id = 0").select(F.spark_partition_id()).distinct().count() >= 4
 
 
+def test_only_the_holdings_of_possible_repeats_are_shuffled(five_days):
+    repeat = five_days.where("etf_id = 1 AND unix_date(dt) = 4").withColumn("dt", F.date_add("dt", 1))
+    stale = repeated_snapshots(five_days.union(repeat))
+    assert [n_rows for names, n_rows in shuffles(stale) if "stock_id" in names] == [2 * repeat.count()]
+    assert rows_of(stale, "etf_id", "n_repeats", "n_positions") == [(1, 1, 20)]
+
+
 def test_attribution_shuffles_each_holding_once_and_a_sum_per_snapshot(spark, five_days):
     with settings(spark, LIKE_A_LARGE_TABLE):
         assert sum(n_rows for _, n_rows in shuffles(trading.value_attribution(five_days))) < 1.05 * five_days.count()
